@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import stack_rows
 from swapmeet.operators.joins import splittable
-from swapmeet.sources.scratch import materialize, materialize_counted
+from swapmeet.sources.scratch import materialize
 
 SEQUENTIAL_CLAIMS = 50_000
 
@@ -27,18 +27,16 @@ def first_come_first_served(
     `sequential_claims` claims they are settled in one sweep.
     """
     granted = []
-    waiting, count = materialize_counted(claims.select("claimant", "resource"))
-    while count:
+    waiting = materialize(claims.select("claimant", "resource"))
+    while True:
         served = materialize(_first_in_every_line(waiting))
         granted.append(served)
         settled = waiting.join(served, "resource", "left_semi").select("claimant").distinct()
-        waiting, count = materialize_counted(
-            waiting.join(splittable(settled), "claimant", "left_anti")
-        )
-        if 0 < count <= sequential_claims:
-            granted.append(_one_at_a_time(waiting))
-            break
-    return stack_rows(granted) if granted else waiting
+        waiting = materialize(waiting.join(splittable(settled), "claimant", "left_anti"))
+        chains = waiting.limit(sequential_claims + 1).toArrow()
+        if chains.num_rows <= sequential_claims:
+            last = claims.sparkSession.createDataFrame(_one_at_a_time(chains), waiting.schema)
+            return stack_rows([*granted, last])
 
 
 def _first_in_every_line(claims: DataFrame) -> DataFrame:
@@ -47,13 +45,13 @@ def _first_in_every_line(claims: DataFrame) -> DataFrame:
     return fronts.join(splittable(queued.select("claimant").distinct()), "claimant", "left_anti")
 
 
-def _one_at_a_time(claims: DataFrame) -> DataFrame:
-    table = claims.toArrow().sort_by("claimant")
+def _one_at_a_time(claims: pa.Table) -> pa.Table:
+    claims = claims.sort_by("claimant")
     taken, granted = set(), []
-    for _, rows in groupby(table.to_pylist(), key=lambda row: row["claimant"]):
+    for _, rows in groupby(claims.to_pylist(), key=lambda row: row["claimant"]):
         wanted = [row["resource"] for row in rows]
         free = taken.isdisjoint(wanted)
         if free:
             taken.update(wanted)
         granted += [free] * len(wanted)
-    return claims.sparkSession.createDataFrame(table.filter(pa.array(granted)), claims.schema)
+    return claims.filter(pa.array(granted, pa.bool_()))

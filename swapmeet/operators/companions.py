@@ -15,7 +15,7 @@ from swapmeet.functions.columns import stack_rows
 from swapmeet.operators.joins import splittable
 from swapmeet.operators.ranking import top_per_group
 from swapmeet.session import shuffle_partitions
-from swapmeet.sources.scratch import materialize, materialize_with
+from swapmeet.sources.scratch import materialize
 
 SMALL_GROUP = 256
 
@@ -26,13 +26,14 @@ def top_companions(baskets: DataFrame, n: int, small_group: int = SMALL_GROUP) -
     `baskets` has the columns `basket` and `item`, and may repeat rows. `position` counts from 1
     and ties go to the smaller id. `small_group` shifts work around but never changes the result.
     """
-    contents, found = materialize_with(_contents(baskets, small_group), large=F.bool_or("large"))
+    contents = materialize(_contents(baskets, small_group))
     small = contents.where(~F.col("large")).drop("large")
-    if found["large"]:
-        pairs = _pairs_of_any_baskets(small, contents.where("large").drop("large"), n, small_group)
+    large = contents.where(F.col("large")).drop("large")
+    if large.isEmpty():
+        counted = _count_pairs(small, "basket", F.col("item")).toDF("item", "other", "shared")
+        pairs = _both_ways(counted.where(F.col("shared") >= 2))
     else:
-        counted = _count_pairs(small, "basket", F.struct("item")).where(F.col("shared") >= 2)
-        pairs = _both_ways(counted.select("first.item", F.col("second.item").alias("other"), "shared"))
+        pairs = _pairs_of_any_baskets(small, large, n, small_group)
     return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], n)
 
 

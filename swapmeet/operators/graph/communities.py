@@ -1,55 +1,52 @@
-"""Communities by modularity, after the Louvain method (Blondel and others, 2008)."""
+"""Communities by modularity, after the Louvain method (Blondel and others, 2008).
 
-from __future__ import annotations
+A node's strength is the weight of its edges, and a community's volume the strength of its nodes.
+A node gains from joining a community to which it is tied more than those two would explain, so
+a hub does not swallow everyone.
+"""
 
-from itertools import count
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import stack_rows
 from swapmeet.operators.graph.edges import both_directions, compose, relabel
 from swapmeet.operators.joins import splittable
-from swapmeet.sources.scratch import materialize, materialize_with
+from swapmeet.sources.scratch import materialize
 
 # If all nodes moved at once, neighbours would keep swapping places.
-MOVING_PERCENT = 70
-
-# Merging stops at the level that keeps more than this share of its nodes apart.
-SETTLED_SHARE = 0.45
+RESTING_PERCENT = 30
 
 
 def modularity_communities(
-    edges: DataFrame, resolution: float = 1.0, sweeps_per_level: int = 2, final_sweeps: int = 4
+    edges: DataFrame, resolution: float = 1.0, final_sweeps: int = 4
 ) -> DataFrame:
     """(`node`, `label`) for the nodes of undirected edges with an integer `weight`.
 
-    In a sweep, nodes move to the neighbouring community to which they are tied most beyond what
-    its size would explain, so a hub does not swallow everyone. After a few sweeps communities
-    become the nodes of a smaller graph, until that hardly shrinks. Final sweeps over the whole
-    graph then free the nodes that were merged too early. Higher `resolution` gives smaller
-    communities. The result depends on the edges alone, not on their order or layout.
+    At each level, nodes join their best neighbour and then move to their best community, and
+    the communities become the nodes of a smaller graph, until no two would gain from merging.
+    Final sweeps over the whole graph free the nodes that were merged too early. A higher
+    `resolution` gives smaller communities. The result does not depend on the order of the edges.
     """
     arcs = materialize(_summed(both_directions(edges)))
-    total_weight = arcs.agg(F.sum("weight")).first()[0] or 1
-    penalty = resolution / total_weight
-    seeds = count()
-    distinct = {name: F.approx_count_distinct(name, 0.02) for name in ("node", "label")}
+    penalty = resolution / (arcs.agg(F.sum("weight")).first()[0] or 1)
 
     graph, levels = arcs, []
     while True:
-        state = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-        state = materialize(state).withColumn("label", F.col("node"))
-        for _ in range(sweeps_per_level):
-            state, sizes = materialize_with(_sweep(graph, state, penalty, next(seeds)), **distinct)
-        levels.append(state)
-        if sizes["label"] >= SETTLED_SHARE * sizes["node"]:
+        turn = 2 * len(levels)
+        choices = materialize(_best_neighbours(graph, penalty))
+        if choices.where(F.col("choice").isNotNull()).isEmpty():
             break
-        graph = materialize(_summed(relabel(graph, state)))
+        joined = materialize(_follow(choices, turn))
+        levels.append(materialize(_sweep(graph, joined, penalty, turn + 1)))
+        graph = materialize(_summed(relabel(graph, levels[-1])))
+    if not levels:
+        return choices.select("node", F.col("node").alias("label"))
 
     state = materialize(levels[0].drop("label").join(compose(levels), "node"))
-    for _ in range(final_sweeps):
-        state = materialize(_sweep(arcs, state, penalty, next(seeds)))
+    for turn in range(final_sweeps):
+        state = materialize(_sweep(arcs, state, penalty, turn))
     return state.select("node", "label")
 
 
@@ -57,11 +54,40 @@ def _summed(arcs: DataFrame) -> DataFrame:
     return arcs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _sweep(arcs: DataFrame, state: DataFrame, penalty: float, seed: int) -> DataFrame:
-    """The (`node`, `strength`, `label`) rows after a hashed choice of nodes has moved."""
-    moving = F.pmod(F.xxhash64("src", F.lit(seed)), 100) < MOVING_PERCENT
+def _moves(node: str, turn: int) -> Column:
+    """Whether a node may move in a turn. None rests twice in a row."""
+    lot = F.pmod(F.xxhash64(node), 100) + turn * RESTING_PERCENT
+    return lot % 100 >= RESTING_PERCENT
+
+
+def _best_neighbours(arcs: DataFrame, penalty: float) -> DataFrame:
+    """Each `node` with its `strength` and the neighbour it gains most from joining, if any."""
+    strengths = splittable(arcs.groupBy("src").agg(F.sum("weight").cast("double")))
+    gain = F.col("weight") - penalty * (F.col("strength") * F.col("volume"))
+    appeal = F.when((gain > 0) & (F.col("src") != F.col("dst")), F.struct(gain, F.hash("dst"), "dst"))
+    return (
+        arcs.join(strengths.toDF("src", "strength"), "src")
+        .join(strengths.toDF("dst", "volume"), "dst")
+        .groupBy(F.col("src").alias("node"), "strength")
+        .agg(F.max_by("dst", appeal).alias("choice"))
+    )
+
+
+def _follow(choices: DataFrame, turn: int) -> DataFrame:
+    """Label nodes by their choice. Two that chose each other always merge, so each level shrinks."""
+    answers = choices.select(F.col("node").alias("choice"), F.col("choice").alias("answer"))
+    label = (
+        F.when(F.col("answer") == F.col("node"), F.least("node", "choice"))
+        .when(_moves("node", turn), F.coalesce("choice", "node"))
+        .otherwise(F.col("node"))
+    )
+    return choices.join(answers, "choice", "left").select("node", "strength", label.alias("label"))
+
+
+def _sweep(arcs: DataFrame, state: DataFrame, penalty: float, turn: int) -> DataFrame:
+    """The (`node`, `strength`, `label`) rows after nodes have moved to their best community."""
     ties = (
-        arcs.where(moving & (F.col("src") != F.col("dst")))
+        arcs.where(_moves("src", turn) & (F.col("src") != F.col("dst")))
         .join(state.select(F.col("node").alias("dst"), "label"), "dst")
         .select(F.col("src").alias("node"), "label", "weight")
     )
@@ -74,8 +100,8 @@ def _sweep(arcs: DataFrame, state: DataFrame, penalty: float, seed: int) -> Data
         stack_rows([ties, staying])
         .groupBy("node", "label")
         .agg(F.sum("weight").alias("weight"))
-        .join(splittable(volumes), "label")
         .join(state.withColumnRenamed("label", "current"), "node")
+        .join(splittable(volumes), "label")
         .groupBy("node", "strength")
-        .agg(F.max_by("label", F.struct(gain, own, F.xxhash64("label"))).alias("label"))
+        .agg(F.max_by("label", F.struct(gain, own, F.hash("label"), "label")).alias("label"))
     )

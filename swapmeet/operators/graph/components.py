@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import stack_rows
 from swapmeet.operators.graph.edges import both_directions, compose, relabel
-from swapmeet.sources.scratch import materialize, materialize_counted, materialize_with
+from swapmeet.sources.scratch import materialize
 
 _SMALLEST_LONG = -(2**63)
 
@@ -23,15 +23,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contracted graph. The order is a hash that changes from time to time, so that even a long
     chain shrinks by a constant factor per pass.
     """
-    levels, remaining = [], 1
-    while remaining:
+    levels = []
+    while not (levels and edges.isEmpty()):
         order = F.xxhash64("candidate", F.lit(len(levels) // 3))
-        offers = both_directions(edges).select(
-            F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("candidate")
+        labels = materialize(
+            both_directions(edges)
+            .select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("candidate"))
+            .groupBy("node")
+            .agg(F.min_by("candidate", order).alias("label"))
         )
-        labels = materialize(offers.groupBy("node").agg(F.min_by("candidate", order).alias("label")))
         levels.append(labels)
-        edges, remaining = materialize_counted(
+        edges = materialize(
             relabel(edges, labels)
             .where(F.col("src") != F.col("dst"))
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
@@ -50,8 +52,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     found = [edges.limit(0).select(F.col("src").alias("node"), _label(0, "dst"))]
     while True:
-        inner, busiest = materialize_with(_inner_nodes(edges), node=F.max_by("node", "paths"))
-        if busiest["node"] is None:
+        inner = materialize(_inner_nodes(edges))
+        busiest = inner.orderBy(F.desc("paths")).first()
+        if busiest is None:
             return stack_rows(found)
         ranks = inner.select("node", _rank(busiest["node"]).alias("label"))
         learned = _first_in_reach(relabel(edges, ranks), ranks.select("label"))
@@ -91,18 +94,17 @@ def _first_in_reach(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         "label",
         F.lit(True).alias("changed"),
     )
-    news = {"any": True}
-    while news["any"]:
+    while not state.where("changed").isEmpty():
         sent = arcs.join(state.where("changed"), ["forward", "node"])
         onward = state.select("forward", F.col("node").alias("label"), F.col("label").alias("next"))
         own = state.join(onward, ["forward", "label"]).select(
             "forward", "node", F.col("next").alias("label"), F.col("label").alias("before")
         )
-        state, news = materialize_with(
+        smallest = F.min("label")
+        state = materialize(
             stack_rows([own, sent.select("forward", F.col("neighbour").alias("node"), "label")])
             .groupBy("forward", "node")
-            .agg(F.min("label").alias("label"), (F.min("label") < F.min("before")).alias("changed")),
-            any=F.bool_or("changed"),
+            .agg(smallest.alias("label"), (smallest < F.min("before")).alias("changed"))
         )
     forward, label = F.col("forward"), F.col("label")
     return (

@@ -282,6 +282,11 @@ LINE_VERDICTS = " UNION ALL ".join(
     for table in _TABLES
 )
 
+GOOD_PURCHASE_LINES = f"""
+SELECT line_id, product_id, buyer_id, seller_id, amount, status, created_at, paid_at, delivered_at
+FROM {_judged("purchases")} WHERE NOT bad
+"""
+
 TYPED_VALUES = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, line_id, '{name}' AS column_name,

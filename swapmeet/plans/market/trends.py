@@ -13,7 +13,7 @@ from swapmeet.functions.statuses import has_status, is_sale
 from swapmeet.operators.levels import levels_per_period
 from swapmeet.plans.deals import first_sales, listed_sales, with_listing
 from swapmeet.plans.reports.sales import REPORT_DAY
-from swapmeet.sources.scratch import materialize_with
+from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
 
 TRAILING_DAYS = 28
@@ -123,7 +123,7 @@ def daily_sales_trend(purchases: DataFrame, products: DataFrame) -> DataFrame:
         buyers_28d=-F.col("pause_after"),
     )
     daily, trailing = ["total_orders", "revenue"], ["orders_28d", "revenue_28d", "buyers_28d"]
-    changes, span = materialize_with(
+    changes = materialize(
         listed_sales(purchases, products)
         .groupBy("category", "buyer_id", day_number("created_at").alias("day"))
         .agg(F.count("*").alias("orders"), F.sum("amount").alias("amount"))
@@ -131,11 +131,11 @@ def daily_sales_trend(purchases: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("pause_after", is_pause(F.lead(day).over(by_buyer) - day))
         .select("category", F.inline(F.array(entering, leaving)))
         .groupBy("category", "period")
-        .agg(*[F.sum(name).alias(name) for name in daily + trailing]),
-        last_sale=F.max(F.when(F.col("total_orders") > 0, F.col("period"))),
+        .agg(*[F.sum(name).alias(name) for name in daily + trailing])
     )
+    last_sale = changes.where(F.col("total_orders") > 0).agg(F.max("period")).first()[0]
     return (
-        levels_per_period(changes, ["category"], trailing, F.lit(span["last_sale"]))
+        levels_per_period(changes, ["category"], trailing, F.lit(last_sale))
         .fillna(0, daily)
         .withColumns({name: F.col(name).cast(TOTAL) for name in ("revenue", "revenue_28d")})
         .select("category", F.date_from_unix_date("period").alias("day"), *daily, *trailing)

@@ -13,7 +13,7 @@ from swapmeet.functions.statuses import has_status
 from swapmeet.plans.reports.people import count_per_user
 from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import publish
-from swapmeet.sources.scratch import materialize, materialize_counted, new_folder
+from swapmeet.sources.scratch import materialize, new_folder
 from swapmeet.sources.tables import read_tables
 
 ACTIVITIES = ("active_products", "purchases_made", "orders_received", "reviews_written")
@@ -42,8 +42,8 @@ def segment_users(
     for name, (rows, role) in zip(ACTIVITIES, sources):
         activity = activity.join(count_per_user(rows, role, name), "user_id", "left")
     activity = materialize(activity.fillna(0))
-    points, distinct = materialize_counted(activity.groupBy(*ACTIVITIES).count().orderBy(*ACTIVITIES))
-    if distinct < 2:
+    points = materialize(activity.groupBy(*ACTIVITIES).count().orderBy(*ACTIVITIES))
+    if len(points.head(2)) < 2:
         return activity.withColumn("segment", F.lit(0))
 
     features = array_to_vector(F.array(*map(F.log1p, ACTIVITIES)))

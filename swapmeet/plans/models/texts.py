@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from swapmeet.functions.statuses import NEGATIVE_RATING
 from swapmeet.functions.text import with_word_pairs, words
 from swapmeet.plans.models import DEFAULT_CUTOFF
 from swapmeet.session import shuffle_partitions
-from swapmeet.sources.scratch import materialize_with
+from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table
 
 CLASSIFIER_TERMS = 2**18
@@ -43,18 +43,16 @@ def suggest_listing_price(
         words("description"),
     ).alias("terms")
     earlier, later = _split(products, cutoff)
-    training, seen = materialize_with(
-        earlier.where(F.col("price") > 0).select(terms, F.log("price").alias("label")),
-        low=F.min("label"),
-        high=F.max("label"),
-    )
-    if seen["low"] == seen["high"]:
-        scored = later.withColumn("prediction", F.lit(seen["low"]).cast("double"))
+    priced = earlier.where(F.col("price") > 0)
+    training = materialize(priced.select(terms, F.log("price").alias("label")))
+    low, high = training.agg(F.min("label"), F.max("label")).first()
+    if low == high:
+        scored = later.withColumn("prediction", F.lit(low).cast("double"))
     else:
         counter = _fit_vocabulary(training, vocabulary)
         model = LinearRegression(regParam=PRICE_RIDGE).fit(counter.transform(training))
         scored = model.transform(counter.transform(later.select("product_id", "price", terms)))
-    within_seen = F.least(F.greatest("prediction", F.lit(seen["low"])), F.lit(seen["high"]))
+    within_seen = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
     return scored.select("product_id", "price", F.exp(within_seen).alias("suggested_price"))
 
 
@@ -98,7 +96,7 @@ def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return rows.where(earlier), rows.where(~earlier)
 
 
-def _fit_vocabulary(training: DataFrame, size: int):
+def _fit_vocabulary(training: DataFrame, size: int) -> CountVectorizerModel:
     counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size, binary=True)
     return counter.fit(training)
 
@@ -109,11 +107,8 @@ def _classify(training: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     Naive Bayes over `terms` needs only one aggregation of the training rows.
     """
     terms = F.array_append("terms", _ANY_TEXT).alias("terms")
-    training, seen = materialize_with(
-        training.select(terms, F.col(label).cast("string").alias("name")),
-        names=F.collect_set("name"),
-    )
-    names = sorted(seen["names"])
+    training = materialize(training.select(terms, F.col(label).cast("string").alias("name")))
+    names = sorted(training.agg(F.collect_set("name")).first()[0])
     if not names:
         return rows.withColumn("chances", F.lit(None).cast("map<string,double>"))
     counter = _fit_vocabulary(training, CLASSIFIER_TERMS)

@@ -13,7 +13,7 @@ from swapmeet.functions.numbers import discount_percent, exact_mean, ratio, tota
 from swapmeet.functions.statuses import awaits_delivery, has_status, is_sale
 from swapmeet.model import SALE_STATUSES
 from swapmeet.plans.deals import with_listing, with_parties
-from swapmeet.sources.scratch import materialize_counted
+from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
 
 # The day that the `run_` functions take for today unless told otherwise, so that they repeat.
@@ -46,8 +46,8 @@ def top_sales(
 
     delivered = purchases.where(has_status("delivered")).drop("status", "paid_at", "delivered_at")
     shortlist = delivered.orderBy(*order).limit(n + SPARE_CANDIDATES)
-    largest, found = materialize_counted(largest_of(shortlist))
-    if found < n:
+    largest = materialize(largest_of(shortlist))
+    if largest.count() < n:
         largest = largest_of(delivered)
     return largest.orderBy(*order).limit(n).select(
         "title",

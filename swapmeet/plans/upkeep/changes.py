@@ -56,7 +56,7 @@ def latest(name: str) -> Column:
 def apply_log(
     judged: DataFrame, apply: Callable[[DataFrame], DataFrame], output_dir: str, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Publish what `apply` makes of the counting changes as `name`, and the rest as `quarantine`.
+    """Publish as `name` what `apply` makes of the counting changes, and quarantine the others.
 
     Returns the published table and the changes that counted.
     """
@@ -65,7 +65,7 @@ def apply_log(
         judged.sparkSession,
         [
             lambda: publish(apply(counting(judged)), f"{output_dir}/{name}"),
-            lambda: publish(not_counting(judged), f"{output_dir}/quarantine"),
+            lambda: publish(not_counting(judged), f"{output_dir}/{name}_quarantine"),
         ],
     )
     return table, counting(judged)

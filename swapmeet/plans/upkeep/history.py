@@ -20,7 +20,7 @@ from swapmeet.plans.upkeep.changes import (
     latest,
 )
 from swapmeet.plans.upkeep.merges import EDITABLE
-from swapmeet.sources.scratch import materialize, materialize_with, new_folder
+from swapmeet.sources.scratch import materialize, new_folder
 from swapmeet.sources.tables import read_tables
 
 
@@ -139,12 +139,12 @@ def month_end_inventory(products: DataFrame, edits: DataFrame) -> DataFrame:
         .withColumn("active_sellers", (now > 0).cast("int") - (earlier > 0).cast("int"))
     )
     levels = [*stock, "active_sellers"]
-    changes, span = materialize_with(
-        seller_months.groupBy("category", "period").agg(*[F.sum(n).alias(n) for n in levels]),
-        last=F.max("period"),
+    changes = materialize(
+        seller_months.groupBy("category", "period").agg(*[F.sum(n).alias(n) for n in levels])
     )
+    last_month = changes.agg(F.max("period")).first()[0]
     return (
-        levels_per_period(changes, ["category"], levels, F.lit(span["last"]))
+        levels_per_period(changes, ["category"], levels, F.lit(last_month))
         .where(F.col("active_listings") > 0)
         .select(
             month_label("period").alias("month"),

@@ -25,6 +25,8 @@ ROWS_PER_FILE = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this makes the parser drop NUL characters from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",

@@ -15,7 +15,9 @@ def as_column(value: Column | str) -> Column:
 
 def matching(cases: Iterable[tuple[Column, Column]]) -> Column:
     """An array of the values whose condition is true, to test many rules in one pass."""
-    return F.array_compact(F.array(*[F.when(condition, value) for condition, value in cases]))
+    nothing = F.array()
+    found = [F.when(condition, F.array(value)).otherwise(nothing) for condition, value in cases]
+    return F.concat(nothing, *found)
 
 
 def zero_filled(*names: str) -> list[Column]:

@@ -52,8 +52,8 @@ def month_number(time: Column | str) -> Column:
 
 def month_label(month: Column | str) -> Column:
     """A `month_number` as text such as 2024-02."""
-    month = as_column(month)
-    return F.format_string("%04d-%02d", F.floor(month / 12), month % 12 + 1)
+    year, of_year = F.floor(as_column(month) / 12), as_column(month) % 12 + 1
+    return F.concat(F.lpad(year, 4, "0"), F.lit("-"), F.lpad(of_year, 2, "0"))
 
 
 def hour_start(time: Column | str) -> Column:

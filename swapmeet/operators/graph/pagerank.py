@@ -1,7 +1,15 @@
-"""PageRank with a fixed number of iterations."""
+"""PageRank with a fixed number of iterations.
+
+In every iteration, whatever the edges do not carry is shared equally among all nodes. Working
+out that share each time would take an extra job per iteration. But scores are linear in it, so
+it is enough to follow one unit from every node for 1, 2, ... steps, and to weigh those walks by
+the shares afterwards.
+"""
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,57 +17,76 @@ from swapmeet.functions.columns import stack_rows
 from swapmeet.session import shuffle_partitions
 from swapmeet.sources.scratch import materialize
 
-EDGES_PER_SHARD = 10_000
+STEPS_PER_WRITE = 4
+SHARDS_PER_PARTITION = 4
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """(`node`, `score`, `in_degree`), given distinct nodes and distinct edges among them.
 
     Scores start equal and always sum to 1: a node without outgoing edges spreads its score over
-    all nodes. The edges are shuffled only once, into shards of bounded size, and each iteration
-    brings a copy of a node's score to each of its shards.
+    all nodes.
     """
     edges = materialize(edges)
-    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
-    state = materialize(
-        stack_rows([nodes, ends])
+    start = nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))
+    walks = _walks(start, edges, iterations, damping)
+    carried = dict(walks.groupBy("step").agg(F.sum("mass")).collect())
+
+    # The latest share has not walked at all, the one before it one step, and so on.
+    shares = []
+    for _ in range(iterations + 1):
+        walking = sum(share * carried.get(step, 0) for step, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - walking) / carried.get(0, 1))
+
+    scores = walks.select("node", (F.col("mass") * F.get(F.lit(shares), "step")).alias("score"))
+    return (
+        stack_rows([scores, edges.withColumnRenamed("dst", "node")])
         .groupBy("node")
-        .agg(
-            F.count_if(F.col("end") == 0).alias("out_degree"),
-            F.count_if(F.col("end") == 1).alias("in_degree"),
-            F.lit(0.0).alias("received"),
+        .agg(F.sum("score").alias("score"), F.count("src").alias("in_degree"))
+    )
+
+
+def _walks(start: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
+    """The `mass` at each `node` after each `step`, from 0 on.
+
+    The edges are shuffled only once. Those of a hub are divided into shards, and every step
+    brings a copy of the hub's mass to each of them.
+    """
+    partitions = shuffle_partitions(edges.sparkSession)
+    shard_size = edges.count() // (SHARDS_PER_PARTITION * partitions) + 1
+    senders = materialize(
+        edges.groupBy(F.col("src").alias("node")).agg(
+            (damping / F.count("*")).alias("passed"),
+            F.ceil(F.count("*") / shard_size).alias("shards"),
         )
     )
-    size = max(state.count(), 1)
-    shards = F.ceil(F.col("out_degree") / EDGES_PER_SHARD)
-    shard = ["node", "shard"]
+    # Fewer than SHARDS_PER_PARTITION * partitions nodes can have more edges than one shard holds.
+    hubs = senders.where(F.col("shards") > 1).select("node", "shards").collect()
+    shards = F.create_map(*[F.lit(value) for hub in hubs for value in hub]).cast("map<long,long>")
+    each_shard = F.explode(F.sequence(F.lit(1), F.coalesce(shards[F.col("node")], F.lit(1))))
+    own_shard = F.pmod(F.xxhash64("dst"), "shards") + 1
     links = (
         edges.withColumnRenamed("src", "node")
-        .join(state, "node")
-        .select("node", F.pmod(F.xxhash64("dst"), shards).alias("shard"), "dst")
-        .repartition(shuffle_partitions(edges.sparkSession), *shard)
-        .sortWithinPartitions(*shard)
+        .join(senders, "node")
+        .select("node", own_shard.alias("shard"), "dst", "passed")
+        .where(F.col("dst").isNotNull())
+        .repartition(partitions, "node", "shard")
+        .sortWithinPartitions("node", "shard")
         .persist()
     )
-
-    def scored(state: DataFrame) -> DataFrame:
-        # What the edges did not carry is shared equally.
-        carried = state.agg(F.sum("received")).scalar()
-        return state.withColumn("score", F.col("received") + (1 - carried) / size)
-
+    written, current = [start], start
     try:
-        for _ in range(iterations):
-            offers = scored(state).where(shards > 0).select(
-                "node",
-                F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
-                (damping * F.col("score") / F.col("out_degree")).alias("received"),
-            )
-            sent = links.join(offers, shard).select(F.col("dst").alias("node"), "received")
-            state = materialize(
-                stack_rows([state.withColumn("received", F.lit(0.0)), sent])
-                .groupBy("node")
-                .agg(*[F.sum(name).alias(name) for name in state.columns[1:]])
-            )
+        for numbers in batched(range(1, steps + 1), STEPS_PER_WRITE):
+            walked = []
+            for step in numbers:
+                current = (
+                    links.join(current.withColumn("shard", each_shard), ["node", "shard"])
+                    .groupBy(F.col("dst").alias("node"))
+                    .agg(F.sum(F.col("mass") * F.col("passed")).alias("mass"))
+                )
+                walked.append(current.withColumn("step", F.lit(step)))
+            written.append(materialize(stack_rows(walked)))
+            current = written[-1].where(F.col("step") == step)
     finally:
         links.unpersist()
-    return scored(state).select("node", "score", "in_degree")
+    return stack_rows(written)

@@ -11,15 +11,23 @@ from swapmeet.functions.columns import stack_rows
 
 BROADCAST_ROWS = 50_000
 
+_MORE_THAN_ANY_PARTITIONS = 2**24
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is below its threshold for broadcasts."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
 
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its grouping key with rows that have hot keys.
 
     Adaptive execution splits a skewed join partition only if both sides were shuffled for that
     join. An aggregate is already partitioned by its key and would not be, so all rows of a hot
-    key would meet it in one task. Rebalancing the aggregate makes Spark forget that layout.
+    key would meet it in one task. A `coalesce` that merges nothing makes Spark forget that layout.
     """
-    return summary.hint("rebalance")
+    return summary.coalesce(_MORE_THAN_ANY_PARTITIONS)
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -28,6 +36,8 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
     Spark cannot foresee that an aggregate of a huge table is tiny, and would start to shuffle
     the other side of the join before it finds out.
     """
+    if fits_broadcast(summary):
+        return summary
     head = summary.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return splittable(summary)
@@ -35,12 +45,19 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of `table` whose keys occur in `rows`, ready for an outer or anti join with them.
+    """The part of `table` whose keys occur in `rows`."""
+    wanted = rows.select(*keys)
+    wanted = wanted if fits_broadcast(wanted) else splittable(wanted.distinct())
+    return splittable(table.join(wanted, list(keys), "left_semi"))
+
+
+def lookup_side(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`table` as the right side of an outer or anti join with `rows`, which may be few.
 
-    Such a join cannot broadcast `rows`, so it would shuffle all of `table` however few they are.
-    This semi join can.
+    Such a join cannot broadcast `rows`, so it would shuffle all of a large table. A semi join
+    can, so the table is narrowed first.
     """
-    return splittable(table.join(rows.select(*keys).distinct(), list(keys), "left_semi"))
+    return table if fits_broadcast(table) else narrowed_to(table, rows, keys)
 
 
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

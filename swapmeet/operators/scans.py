@@ -8,12 +8,14 @@ decides only how the work is spread; results are exact.
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from swapmeet.functions.columns import as_column
 from swapmeet.session import shuffle_partitions
@@ -22,11 +24,6 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 8192
 SAMPLE_PER_SLICE = 20
 
-_EXACT_TIMES = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-
 
 @dataclass(frozen=True)
 class Running:
@@ -86,25 +83,30 @@ def scan(
     `order` must tell a group's rows apart. With no keys, all rows form one group. `rows` is
     read up to four times, so materialize it first if it is more than a filtered scan.
     """
-    cuts = _Cuts.sample(rows, keys, order)
-    if cuts is None:
+    hashed = rows.withColumn("_group", F.xxhash64(*keys) if keys else F.lit(0))
+    points = hashed.select("_group", *order)
+    cuts = _cut_points(points)
+    if not cuts:
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: out.over(out.value, whole) for name, out in outputs.items()})
 
+    is_large = F.col("_group").isin(sorted({cut[0] for cut in cuts}))
+    sliced = hashed.withColumn("_slice", F.when(is_large, _cuts_up_to(points.schema, cuts)))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = cuts.with_slice(rows).withColumns(
+    local = sliced.withColumns(
         {f"_local_{name}": out.over(out.value, in_slice) for name, out in outputs.items()}
     )
     # At most two rows per cut, of which there are at most MAX_SLICES.
-    carried = F.broadcast(_from_other_slices(rows, cuts, outputs))
+    carried = F.broadcast(_from_other_slices(sliced.where(is_large), keys, order, outputs))
     results = {}
     for name, out in outputs.items():
         here, elsewhere = F.col(f"_local_{name}"), F.col(f"_carried_{name}")
         results[name] = (
             here + F.coalesce(elsewhere, F.lit(0)) if out.additive else F.coalesce(here, elsewhere)
         )
+    same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*keys, "_slice")]
     kept = [name for name in rows.columns if name not in outputs]
-    return local.join(carried, "_slice", "left").withColumns(results).select(*kept, *outputs)
+    return local.join(carried, same_slice, "left").withColumns(results).select(*kept, *outputs)
 
 
 def _summed(value: Column | str, end: int) -> Running:
@@ -118,72 +120,48 @@ def _summed(value: Column | str, end: int) -> Running:
     )
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Where the large groups are cut: a constant, sorted array of (group, place) points."""
-
-    row_point: Column
-    points: Column
-    count: int
-    group_hashes: list[int]
-
-    @classmethod
-    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-        """Evenly spaced points of a sample of bounded size, or None if no group is large."""
-        group = F.struct(*keys) if keys else F.lit(0)
-        row_point = F.struct(group.alias("group"), F.struct(*order).alias("place"))
-        slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        fraction = min(1.0, slices * SAMPLE_PER_SLICE / max(rows.count(), 1))
-        sample = rows.sample(fraction, seed=0).agg(
-            F.sort_array(F.collect_list(row_point)).alias("points")
-        )
-        spacing = F.ceil(F.size("points") / slices)
-        spaced = F.filter("points", lambda _point, index: index % spacing == 0)
-        candidates = (
-            sample.select(F.explode(spaced).alias("point"))
-            .select(F.xxhash64("point.group"), F.to_json("point", _EXACT_TIMES))
-            .collect()
-        )
-        # A group that holds only one of the points is smaller than two slices, and is left whole.
-        held = Counter(group_hash for group_hash, _ in candidates)
-        kept = [text for group_hash, text in candidates if held[group_hash] > 1]
-        if not kept:
-            return None
-        listed = F.lit(f"[{','.join(kept)}]")
-        points = F.from_json(listed, sample.schema["points"].dataType, _EXACT_TIMES)
-        return cls(row_point, points, len(kept), [key for key, count in held.items() if count > 1])
-
-    def large_groups(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.xxhash64(self.row_point["group"]).isin(self.group_hashes))
-
-    def with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, which rises along a large group and is null in the others.
-
-        It is found by binary search and depends on the row alone, so a recomputed partition
-        gets the same slices. No two groups share a slice number.
-        """
-        passed = F.col("_passed")
-        searched = rows.withColumn("_passed", F.lit(0))
-        for bit in reversed(range(self.count.bit_length())):
-            beyond = F.get(self.points, passed + (2**bit - 1)) <= self.row_point
-            searched = searched.withColumn("_passed", passed + F.when(beyond, 2**bit).otherwise(0))
-        after_cut = F.get(self.points, passed - 1)["group"] == self.row_point["group"]
-        before_first_cut = F.get(self.points, passed)["group"] == self.row_point["group"]
-        number = F.when(after_cut, passed * 2).when(before_first_cut, passed * 2 + 1)
-        return searched.withColumn("_slice", number).drop("_passed")
-
-
-def _from_other_slices(rows: DataFrame, cuts: _Cuts, outputs: dict[str, Running]) -> DataFrame:
+def _cut_points(points: DataFrame) -> list[tuple]:
+    """Evenly spaced (group, *order) points in the large groups, from a sample of bounded size."""
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(points.sparkSession), MAX_SLICES)
+    fraction = min(1.0, slices * SAMPLE_PER_SLICE / max(points.count(), 1))
+    sample = points.sample(fraction, seed=0).collect()
+    sample.sort(key=lambda point: [(value is not None, value) for value in point])
+    spaced = sample[:: len(sample) // slices + 1]
+    # A group that holds only one of the points is smaller than two slices, and is left whole.
+    held = Counter(point[0] for point in spaced)
+    return [point for point in spaced if held[point[0]] > 1]
+
+
+def _cuts_up_to(point: StructType, cuts: list[tuple]) -> Column:
+    """The number of cuts at or before a row, by binary search in constant arrays.
+
+    It depends on the row alone, so a partition that is computed again gets the same slices.
+    """
+
+    def advance(found: Column, step: Column) -> Column:
+        reached = F.lit(True)
+        for field, values in reversed(list(zip(point, zip(*cuts)))):
+            listed = F.from_json(F.lit(json.dumps(values, default=str)), "array<string>")
+            cut = F.get(listed.cast(ArrayType(field.dataType)), found + step - 1)
+            value = F.col(field.name)
+            reached = F.when(cut.eqNullSafe(value), reached).otherwise(cut.isNull() | (cut < value))
+        return F.when((found + step <= len(cuts)) & reached, found + step).otherwise(found)
+
+    steps = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _from_other_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: dict[str, Running]
+) -> DataFrame:
     """For each slice, what the other slices of its group contribute to each output."""
-    group, place = cuts.row_point["group"], cuts.row_point["place"]
-    summaries = (
-        cuts.with_slice(cuts.large_groups(rows))
-        .groupBy("_slice", group.alias("_group"))
-        .agg(*[out.summarize(out.value, place).alias(name) for name, out in outputs.items()])
+    place = F.struct(*order)
+    summaries = sliced.groupBy("_group", *keys, "_slice").agg(
+        *[out.summarize(out.value, place).alias(name) for name, out in outputs.items()]
     )
-    window = Window.partitionBy("_group").orderBy("_slice")
-    carried = []
+    window = Window.partitionBy("_group", *keys).orderBy("_slice")
+    carried = [F.col(name).alias(f"_of_{name}") for name in (*keys, "_slice")]
     for name, out in outputs.items():
         across = out.over(F.col(name), window)
         carried.append((across - F.col(name) if out.additive else across).alias(f"_carried_{name}"))
-    return summaries.select("_slice", *carried)
+    return summaries.select(*carried)

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from swapmeet.functions.columns import stack_rows
 from swapmeet.model import TABLES, Table
 from swapmeet.operators.claims import first_come_first_served
-from swapmeet.operators.joins import narrowed_to, splittable
+from swapmeet.operators.joins import lookup_side, splittable
 from swapmeet.operators.scans import running_sum, scan
 from swapmeet.plans.loading import rules
 from swapmeet.session import in_parallel
@@ -88,14 +88,16 @@ class Loader:
             feed = materialize(self._not_yet_judged(feed))
             if feed.isEmpty():
                 return
-        self._decisions.write(number, self._decide(judge(feed)))
+        stored = self.warehouse.read(self.table).agg(rules.largest_key(self.table))
+        lines, (largest,) = in_parallel(self.warehouse.spark, [partial(judge, feed), stored.first])
+        self._decisions.write(number, self._decide(lines, largest))
         self._carry_out(number, self.warehouse.append)
 
     def _not_yet_judged(self, feed: DataFrame) -> DataFrame:
         # The lower bound lets the scan skip the files of older loads.
         first_line = feed.agg(F.min("line_id")).scalar()
         recent = self._decisions.read().select("line_id").where(F.col("line_id") >= first_line)
-        return feed.join(narrowed_to(recent, feed, ["line_id"]), "line_id", "left_anti")
+        return feed.join(lookup_side(recent, feed, ["line_id"]), "line_id", "left_anti")
 
     def _judge_lines(self, feed: DataFrame) -> DataFrame:
         found = self._missing_parents(feed)
@@ -141,15 +143,14 @@ class Loader:
     def _clashes(self, feed: DataFrame) -> DataFrame:
         return rules.value_clashes(feed, self.table, self.warehouse.read(self.table))
 
-    def _decide(self, lines: DataFrame) -> DataFrame:
+    def _decide(self, lines: DataFrame, largest_key: int) -> DataFrame:
         """Give the accepted lines consecutive keys, and keep the others as they were sent."""
         accepted = F.col("accepted")
         placed = scan(lines, [], ["batch_id", "line_id"], place=running_sum(accepted.cast("int")))
-        start = self.warehouse.read(self.table).agg(rules.largest_key(self.table)).scalar()
         kinds = F.array_join(F.sort_array(F.array_distinct("violations.kind")), ",")
         return placed.withColumns(
             {
-                self.table.key: F.when(accepted, start + F.col("place")),
+                self.table.key: F.when(accepted, largest_key + F.col("place")),
                 "problems": F.nullif(kinds, F.lit("")),
                 "sent": F.when(~accepted, F.col("sent")),
             }

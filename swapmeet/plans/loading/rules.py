@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from swapmeet.functions.columns import matching, stack_rows
 from swapmeet.functions.parsing import char_count, fit_length, read_value
 from swapmeet.model import TABLES, TEXT, Field, Table
-from swapmeet.operators.joins import narrowed_to, splittable
+from swapmeet.operators.joins import lookup_side, splittable
 
 # In a column that has a default, this exact text says that the sender left the column out.
 LEFT_OUT = "DEFAULT"
@@ -119,7 +119,7 @@ def missing_parents(feeds: Mapping[str, DataFrame], stored: Mapping[str, DataFra
         for parent in sorted(parents)
     )
     on = ["parent", "key"]
-    return wanted.join(narrowed_to(keys, wanted, on), on, "left_anti").select(
+    return wanted.join(lookup_side(keys, wanted, on), on, "left_anti").select(
         "table_name", "line_id", "column_name", F.col("key").alias("missing_key")
     )
 
@@ -144,25 +144,23 @@ def value_clashes(feed: DataFrame, table: Table, stored: DataFrame) -> DataFrame
 
     on = ["column_name", "value"]
     claims = feed.select("line_id", "batch_id", stacked(sent)).where(F.col("value").isNotNull())
-    taken = narrowed_to(stored.select(stacked({name: F.col(name) for name in sent})), claims, on)
+    taken = lookup_side(stored.select(stacked({name: F.col(name) for name in sent})), claims, on)
+    first, last = F.min("line_id"), F.max("line_id")
+    in_stored = F.bool_or(F.col("line_id").isNull())
     per_value = (
         stack_rows([claims, taken])
         .groupBy(*on)
         .agg(
-            F.bool_or(F.col("line_id").isNull()).alias("in_stored"),
-            (F.min("batch_id") != F.max("batch_id")).alias("in_other_batch"),
-            F.min("line_id").alias("first_line_id"),
-            F.max("line_id").alias("last_line_id"),
+            in_stored.alias("in_stored"),
+            (F.min("batch_id") < F.max("batch_id")).alias("in_other_batch"),
+            first.alias("first_line_id"),
+            ((first < last) | (in_stored & first.isNotNull())).alias("clashes"),
         )
-        .where(F.col("in_stored") | (F.col("first_line_id") != F.col("last_line_id")))
-    )
-    per_batch = claims.groupBy(*on, "batch_id").agg(
-        (F.min("line_id") != F.max("line_id")).alias("in_batch")
     )
+    per_batch = claims.groupBy(*on, "batch_id").agg((first < last).alias("in_batch"))
     return (
         claims.distinct()
-        .join(splittable(per_value), on)
         .join(splittable(per_batch.where("in_batch")), [*on, "batch_id"], "left")
+        .join(splittable(per_value.where("clashes").drop("clashes")), on)
         .fillna({"in_batch": False})
-        .drop("last_line_id")
     )

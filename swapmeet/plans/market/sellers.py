@@ -11,7 +11,7 @@ from swapmeet.functions.columns import stack_rows
 from swapmeet.functions.dates import month_label, month_number, whole_seconds
 from swapmeet.functions.numbers import TOTAL, exact_mean, percent, total
 from swapmeet.functions.statuses import NEGATIVE_RATING, awaits_delivery, has_status, is_sale
-from swapmeet.operators.joins import narrowed_to
+from swapmeet.operators.joins import lookup_side
 from swapmeet.operators.ranking import exact_quantiles, top_per_group
 from swapmeet.operators.scans import group_sum, running_count, running_sum, scan
 from swapmeet.plans.deals import listed_sales
@@ -105,7 +105,7 @@ def top_sellers_per_category(
     names = users.select(F.col("user_id").alias("seller_id"), F.col("name").alias("seller"))
     return (
         leaders.join(markets, cell)
-        .join(narrowed_to(names, leaders, ["seller_id"]), "seller_id", "left")
+        .join(lookup_side(names, leaders, ["seller_id"]), "seller_id", "left")
         .select(
             month_label("month").alias("month"),
             "category",

@@ -69,6 +69,13 @@ def test_scan_spreads_a_single_group_at_a_single_instant(spark):
     assert max(Counter(task for *_, task in placed).values()) < 0.3 * len(placed)
 
 
+def test_scan_works_with_as_many_slices_as_a_large_cluster_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(scans, "SLICES_PER_PARTITION", scans.MAX_SLICES)
+    rows = spark.range(300_000).withColumn("key", F.col("id") % 3)
+    scanned = scans.scan(rows, ["key"], ["id"], place=scans.running_count())
+    assert rows_of(scanned.agg(F.count_if(F.expr("place = id div 3 + 1")))) == [(300_000,)]
+
+
 def test_quantiles_are_values_at_exact_places(skewed):
     groups = defaultdict(list)
     for key, amount in rows_of(skewed.select("key", "amount")):

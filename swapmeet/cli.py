@@ -1,22 +1,37 @@
-"""Command line: `python -m swapmeet JOB DATA_DIR`. Without arguments it lists the jobs."""
+"""Command line: `python -m swapmeet JOB DATA_DIR`. Without arguments it lists the jobs.
+
+A job is a function `run_<job>(spark, data_dir, ...)`. Its docstring is its help text and each
+further parameter becomes an option.
+"""
 
 from __future__ import annotations
 
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from swapmeet import plans, streaming
 from swapmeet.session import build_session
+from swapmeet.sources.csv_files import write_csv
+
+Job = Callable[..., DataFrame]
+
+# The options that behave differently here than the parameters that they stand for.
+SPECIAL_OPTIONS = {
+    "work_dir": {"required": True, "help": "where the job writes; reuse it to resume"},
+    "as_of": {"default": date.today(), "help": "default: today"},
+}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every `run_<job>(spark, data_dir)` function of the library, by job name."""
+def find_jobs() -> dict[str, Job]:
+    """Every job of the library, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
@@ -30,22 +45,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="swapmeet", description="Run a marketplace job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB")
     for name, job in sorted(find_jobs().items()):
-        summary = inspect.getdoc(job).splitlines()[0]
-        command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
-        command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder that holds each table as <name>.parquet")
-        command.add_argument("--output", help="new folder for the result; else the first rows show")
-        parameters = inspect.signature(job).parameters
-        if "work_dir" in parameters:
-            command.add_argument(
-                "--work-dir", required=True, help="where the job writes; reuse it to resume"
-            )
-        if "namespace" in parameters:
-            command.add_argument("--namespace", help="name of the tables' namespace in the catalog")
-        if "as_of" in parameters:
-            command.add_argument(
-                "--as-of", type=date.fromisoformat, default=date.today(), help="default: today"
-            )
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
@@ -55,9 +57,37 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not options:
         parser.print_help()
         return
-    job, output = options.pop("job"), options.pop("output")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+
+    job, output, file_format = options.pop("job"), options.pop("output"), options.pop("format")
     result = job(build_session(), **options)
-    if output:
-        result.write.parquet(output)
-    else:
+    if not output:
         result.show(truncate=40)
+    elif file_format == "csv":
+        write_csv(result, output)
+    else:
+        result.write.format(file_format).save(output)
+
+
+def duration(text: str) -> timedelta:
+    """A length of time written as H:MM:SS."""
+    hours, minutes, seconds = map(float, text.split(":"))
+    return timedelta(hours=hours, minutes=minutes, seconds=seconds)
+
+
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    command.set_defaults(job=job)
+    command.add_argument("data_dir", help="the folder that holds the tables")
+    command.add_argument("--output", help="a new folder for the result; else the first rows show")
+    command.add_argument("--format", choices=("parquet", "orc", "csv"), default="parquet")
+    _spark, _data_dir, *parameters = inspect.signature(job, eval_str=True).parameters.values()
+    for parameter in parameters:
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        settings = {
+            "type": {date: date.fromisoformat, timedelta: duration}.get(kind, kind),
+            "default": parameter.default,
+            "help": None if parameter.default is None else "default: %(default)s",
+            **SPECIAL_OPTIONS.get(parameter.name, {}),
+        }
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)

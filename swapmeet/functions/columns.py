@@ -25,6 +25,17 @@ def zero_filled(*names: str) -> list[Column]:
     return [F.coalesce(name, F.lit(0)).alias(name) for name in names]
 
 
+def summed(names: Iterable[str]) -> list[Column]:
+    """Aggregates: the sum of each named column, under the same name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def fingerprint(value: Column | str) -> Column:
+    """Aggregate: 128 bits that stand for a group's values, in any order, without gathering them."""
+    hashes = [F.xxhash64(F.lit(seed), value).cast("decimal(28,0)") for seed in range(2)]
+    return F.struct(*map(F.sum, hashes))
+
+
 def stack_rows(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name, with null where a frame lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

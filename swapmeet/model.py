@@ -106,6 +106,10 @@ class Table:
     def foreign_keys(self) -> tuple[Field, ...]:
         return tuple(field for field in self.fields if field.parent)
 
+    @property
+    def parents(self) -> set[str]:
+        return {field.parent for field in self.foreign_keys}
+
     @property
     def unique_fields(self) -> tuple[Field, ...]:
         """The fields besides the primary key in which no value may be stored twice."""
@@ -126,9 +130,14 @@ def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def _one_of(table: str, column: str, values: tuple[str, ...]) -> Check:
+def is_one_of(column: str, values: tuple[str, ...]) -> str:
+    """The SQL condition that a coded column has one of its allowed values."""
     listed = ", ".join(f"'{value}'" for value in values)
-    return Check(f"check_{table}_{column}", CheckKind.DOMAIN, f"{column} IN ({listed})")
+    return f"{column} IN ({listed})"
+
+
+def _one_of(table: str, column: str, values: tuple[str, ...]) -> Check:
+    return Check(f"check_{table}_{column}", CheckKind.DOMAIN, is_one_of(column, values))
 
 
 def _not_before(table: str, later: str, earlier: str) -> Check:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from swapmeet.functions.columns import stack_rows
 from swapmeet.operators.joins import splittable
 from swapmeet.sources.scratch import materialize
 
-SEQUENTIAL_CLAIMS = 50_000
+SEQUENTIAL_CLAIMS = 10_000
 
 
 def first_come_first_served(
@@ -21,22 +22,25 @@ def first_come_first_served(
     """The granted ones among `claims`, which are distinct (`claimant`, `resource`) rows.
 
     In ascending order, a claimant gets all its resources if none is taken yet, and otherwise
-    gets nothing and blocks nobody. One pass serves every claimant who is first in line for all
-    they want, and dismisses everyone who wants any of that. Only chains of claimants who wait
-    for each other are left. They shorten slowly, so once they hold no more than
-    `sequential_claims` claims they are settled in one sweep.
+    gets nothing and blocks nobody. A pass of joins serves every claimant who is first in line
+    for all they want, and dismisses everyone who wants any of that. This leaves only chains of
+    claimants who wait for each other, of which it would settle two per pass. So after each pass
+    the earliest `sequential_claims` of the rest are also walked through in order.
     """
     granted = []
-    waiting = materialize(claims.select("claimant", "resource"))
+    waiting = claims.select("claimant", "resource")
     while True:
-        served = materialize(_first_in_every_line(waiting))
-        granted.append(served)
-        settled = waiting.join(served, "resource", "left_semi").select("claimant").distinct()
-        waiting = materialize(waiting.join(splittable(settled), "claimant", "left_anti"))
-        chains = waiting.limit(sequential_claims + 1).toArrow()
-        if chains.num_rows <= sequential_claims:
-            last = claims.sparkSession.createDataFrame(_one_at_a_time(chains), waiting.schema)
-            return stack_rows([*granted, last])
+        waiting = materialize(waiting)
+        granted.append(materialize(_first_in_every_line(waiting)))
+        waiting = _still_waiting(waiting, granted[-1])
+
+        front = waiting.orderBy("claimant").limit(sequential_claims + 1).toArrow()
+        is_all = front.num_rows <= sequential_claims
+        walked = _one_at_a_time(front, last_is_whole=is_all)
+        granted.append(claims.sparkSession.createDataFrame(walked, waiting.schema))
+        if is_all:
+            return stack_rows(granted)
+        waiting = _still_waiting(waiting, granted[-1])
 
 
 def _first_in_every_line(claims: DataFrame) -> DataFrame:
@@ -45,13 +49,17 @@ def _first_in_every_line(claims: DataFrame) -> DataFrame:
     return fronts.join(splittable(queued.select("claimant").distinct()), "claimant", "left_anti")
 
 
-def _one_at_a_time(claims: pa.Table) -> pa.Table:
-    claims = claims.sort_by("claimant")
+def _still_waiting(claims: DataFrame, granted: DataFrame) -> DataFrame:
+    settled = claims.join(granted, "resource", "left_semi").select("claimant").distinct()
+    return claims.join(splittable(settled), "claimant", "left_anti")
+
+
+def _one_at_a_time(ordered: pa.Table, last_is_whole: bool) -> pa.Table:
+    turns = [list(rows) for _, rows in groupby(ordered.to_pylist(), key=itemgetter("claimant"))]
     taken, granted = set(), []
-    for _, rows in groupby(claims.to_pylist(), key=lambda row: row["claimant"]):
-        wanted = [row["resource"] for row in rows]
-        free = taken.isdisjoint(wanted)
-        if free:
-            taken.update(wanted)
-        granted += [free] * len(wanted)
-    return claims.filter(pa.array(granted, pa.bool_()))
+    for rows in turns if last_is_whole else turns[:-1]:
+        wanted = {row["resource"] for row in rows}
+        if taken.isdisjoint(wanted):
+            taken |= wanted
+            granted += rows
+    return pa.Table.from_pylist(granted, ordered.schema)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapmeet.functions.columns import stack_rows
+from swapmeet.functions.columns import fingerprint, stack_rows
 from swapmeet.operators.joins import splittable
 from swapmeet.operators.ranking import top_per_group
 from swapmeet.session import shuffle_partitions
@@ -45,7 +45,9 @@ def _contents(baskets: DataFrame, small_group: int) -> DataFrame:
     return kept.join(splittable(sizes.where("large")), "basket", "left").fillna({"large": False})
 
 
-def _pairs_of_any_baskets(small: DataFrame, large: DataFrame, n: int, small_group: int) -> DataFrame:
+def _pairs_of_any_baskets(
+    small: DataFrame, large: DataFrame, n: int, small_group: int
+) -> DataFrame:
     classes = materialize(_classes(large))
     with_small = _pairs_with_a_small_basket(small, large, classes)
 
@@ -67,16 +69,12 @@ def _pairs_of_any_baskets(small: DataFrame, large: DataFrame, n: int, small_grou
 
 
 def _classes(large: DataFrame) -> DataFrame:
-    """Per item of a large basket: how many it is in, a 64-bit filter of them, and its class.
-
-    Sets of baskets are compared by a 128-bit sum of hashes, so none is gathered in one place.
-    """
-    hashes = [F.xxhash64("basket", F.lit(seed)) for seed in range(2)]
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashes[0], 64).cast("int"))
+    """Per item of a large basket: how many it is in, a 64-bit filter of them, and its class."""
+    bit = F.expr("shiftleft(1L, int(pmod(xxhash64(basket), 64)))")
     items = large.groupBy("item").agg(
         F.count("*").alias("baskets"),
         F.bit_or(bit).alias("filter"),
-        F.struct(*[F.sum(value.cast("decimal(28,0)")) for value in hashes]).alias("fingerprint"),
+        fingerprint("basket").alias("fingerprint"),
     )
     names = items.groupBy("fingerprint").agg(F.min("item").alias("class"))
     return items.join(splittable(names), "fingerprint").drop("fingerprint")

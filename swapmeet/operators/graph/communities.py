@@ -64,7 +64,8 @@ def _best_neighbours(arcs: DataFrame, penalty: float) -> DataFrame:
     """Each `node` with its `strength` and the neighbour it gains most from joining, if any."""
     strengths = splittable(arcs.groupBy("src").agg(F.sum("weight").cast("double")))
     gain = F.col("weight") - penalty * (F.col("strength") * F.col("volume"))
-    appeal = F.when((gain > 0) & (F.col("src") != F.col("dst")), F.struct(gain, F.hash("dst"), "dst"))
+    worth_joining = (gain > 0) & (F.col("src") != F.col("dst"))
+    appeal = F.when(worth_joining, F.struct(gain, F.hash("dst"), "dst"))
     return (
         arcs.join(strengths.toDF("src", "strength"), "src")
         .join(strengths.toDF("dst", "volume"), "dst")
@@ -74,7 +75,7 @@ def _best_neighbours(arcs: DataFrame, penalty: float) -> DataFrame:
 
 
 def _follow(choices: DataFrame, turn: int) -> DataFrame:
-    """Label nodes by their choice. Two that chose each other always merge, so each level shrinks."""
+    """Label nodes by their choice. Two that chose each other always merge, so levels shrink."""
     answers = choices.select(F.col("node").alias("choice"), F.col("choice").alias("answer"))
     label = (
         F.when(F.col("answer") == F.col("node"), F.least("node", "choice"))

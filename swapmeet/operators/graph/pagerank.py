@@ -8,17 +8,18 @@ the shares afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import stack_rows
-from swapmeet.session import shuffle_partitions
+from swapmeet.operators.joins import splittable
 from swapmeet.sources.scratch import materialize
 
+# The steps of one write share a single shuffle of the edges.
 STEPS_PER_WRITE = 4
-SHARDS_PER_PARTITION = 4
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -28,17 +29,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     all nodes.
     """
     edges = materialize(edges)
-    start = nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))
-    walks = _walks(start, edges, iterations, damping)
+    senders = edges.groupBy("src").agg((damping / F.count("*")).alias("passed"))
+    links = materialize(edges.join(splittable(senders), "src"))
+    walks = stack_rows(_walks(nodes, links, iterations))
     carried = dict(walks.groupBy("step").agg(F.sum("mass")).collect())
-
-    # The latest share has not walked at all, the one before it one step, and so on.
-    shares = []
-    for _ in range(iterations + 1):
-        walking = sum(share * carried.get(step, 0) for step, share in enumerate(shares, start=1))
-        shares.insert(0, (1 - walking) / carried.get(0, 1))
-
-    scores = walks.select("node", (F.col("mass") * F.get(F.lit(shares), "step")).alias("score"))
+    share = F.get(F.lit(_shares(carried, iterations)), "step")
+    scores = walks.select("node", (F.col("mass") * share).alias("score"))
     return (
         stack_rows([scores, edges.withColumnRenamed("dst", "node")])
         .groupBy("node")
@@ -46,47 +42,33 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     )
 
 
-def _walks(start: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
-    """The `mass` at each `node` after each `step`, from 0 on.
+def _walks(nodes: DataFrame, links: DataFrame, steps: int) -> Iterator[DataFrame]:
+    """The `mass` at each `node` after each `step`, from 0 on."""
+    # With the nulls ruled out once, every step asks for the same edges and Spark reuses them.
+    links = links.where(F.col("dst").isNotNull()).withColumnRenamed("src", "node")
+    current = nodes.select("node", F.lit(1.0).alias("mass"), F.lit(0).alias("step"))
+    yield current
+    for numbers in batched(range(1, steps + 1), STEPS_PER_WRITE):
+        walked = []
+        for step in numbers:
+            current = (
+                links.join(splittable(current), "node")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("mass") * F.col("passed")).alias("mass"))
+            )
+            walked.append(current.withColumn("step", F.lit(step)))
+        written = materialize(stack_rows(walked))
+        yield written
+        current = written.where(F.col("step") == numbers[-1])
+
 
-    The edges are shuffled only once. Those of a hub are divided into shards, and every step
-    brings a copy of the hub's mass to each of them.
+def _shares(carried: Mapping[int, float], iterations: int) -> list[float]:
+    """What every node was given in each iteration, the latest first, from the mass per step.
+
+    The latest share has not walked at all, the one before it one step, and so on.
     """
-    partitions = shuffle_partitions(edges.sparkSession)
-    shard_size = edges.count() // (SHARDS_PER_PARTITION * partitions) + 1
-    senders = materialize(
-        edges.groupBy(F.col("src").alias("node")).agg(
-            (damping / F.count("*")).alias("passed"),
-            F.ceil(F.count("*") / shard_size).alias("shards"),
-        )
-    )
-    # Fewer than SHARDS_PER_PARTITION * partitions nodes can have more edges than one shard holds.
-    hubs = senders.where(F.col("shards") > 1).select("node", "shards").collect()
-    shards = F.create_map(*[F.lit(value) for hub in hubs for value in hub]).cast("map<long,long>")
-    each_shard = F.explode(F.sequence(F.lit(1), F.coalesce(shards[F.col("node")], F.lit(1))))
-    own_shard = F.pmod(F.xxhash64("dst"), "shards") + 1
-    links = (
-        edges.withColumnRenamed("src", "node")
-        .join(senders, "node")
-        .select("node", own_shard.alias("shard"), "dst", "passed")
-        .where(F.col("dst").isNotNull())
-        .repartition(partitions, "node", "shard")
-        .sortWithinPartitions("node", "shard")
-        .persist()
-    )
-    written, current = [start], start
-    try:
-        for numbers in batched(range(1, steps + 1), STEPS_PER_WRITE):
-            walked = []
-            for step in numbers:
-                current = (
-                    links.join(current.withColumn("shard", each_shard), ["node", "shard"])
-                    .groupBy(F.col("dst").alias("node"))
-                    .agg(F.sum(F.col("mass") * F.col("passed")).alias("mass"))
-                )
-                walked.append(current.withColumn("step", F.lit(step)))
-            written.append(materialize(stack_rows(walked)))
-            current = written[-1].where(F.col("step") == step)
-    finally:
-        links.unpersist()
-    return stack_rows(written)
+    shares: list[float] = []
+    for _ in range(iterations + 1):
+        walking = sum(share * carried.get(step, 0) for step, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - walking) / carried.get(0, 1))
+    return shares

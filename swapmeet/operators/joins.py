@@ -14,12 +14,6 @@ BROADCAST_ROWS = 50_000
 _MORE_THAN_ANY_PARTITIONS = 2**24
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of the rows' size is below its threshold for broadcasts."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its grouping key with rows that have hot keys.
 
@@ -36,8 +30,6 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
     Spark cannot foresee that an aggregate of a huge table is tiny, and would start to shuffle
     the other side of the join before it finds out.
     """
-    if fits_broadcast(summary):
-        return summary
     head = summary.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return splittable(summary)
@@ -45,19 +37,13 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of `table` whose keys occur in `rows`."""
-    wanted = rows.select(*keys)
-    wanted = wanted if fits_broadcast(wanted) else splittable(wanted.distinct())
-    return splittable(table.join(wanted, list(keys), "left_semi"))
+    """The part of `table` whose keys occur in `rows`.
 
-
-def lookup_side(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`table` as the right side of an outer or anti join with `rows`, which may be few.
-
-    Such a join cannot broadcast `rows`, so it would shuffle all of a large table. A semi join
-    can, so the table is narrowed first.
+    An outer or anti join cannot broadcast its left side, so looking up a few rows would shuffle
+    all of a large table. This semi join can, and leaves only the matches to be shuffled.
     """
-    return table if fits_broadcast(table) else narrowed_to(table, rows, keys)
+    wanted = splittable(rows.select(*keys).distinct())
+    return splittable(table.join(wanted, list(keys), "left_semi"))
 
 
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

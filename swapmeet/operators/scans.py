@@ -1,21 +1,21 @@
 """Running sums, row numbers and neighbouring values over groups of any size.
 
-A plain window sorts each group in one task, and without a key the whole table. `scan` samples
-the rows to find the groups that are large, cuts those into consecutive slices, runs the window
-in each slice, and corrects the results by a summary of the group's other slices. The sample
-decides only how the work is spread; results are exact.
+A plain window sorts each group in one task, and without a key the whole table. Here a sample
+finds the groups that are large. Those are cut into consecutive slices, the window runs in each
+slice, and its results are corrected by a summary of the group's other slices. The sample decides
+only how the work is spread; results are exact.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from swapmeet.functions.columns import as_column
 from swapmeet.session import shuffle_partitions
@@ -37,6 +37,11 @@ class Running:
     # Whether results add up across slices. If not, the nearest non-null one holds.
     additive: bool
 
+    def combine(self, in_slice: Column, from_others: Column) -> Column:
+        if self.additive:
+            return in_slice + F.coalesce(from_others, F.lit(0))
+        return F.coalesce(in_slice, from_others)
+
 
 def running_sum(value: Column | str) -> Running:
     """The sum of a non-null value up to and including each row."""
@@ -83,30 +88,79 @@ def scan(
     `order` must tell a group's rows apart. With no keys, all rows form one group. `rows` is
     read up to four times, so materialize it first if it is more than a filtered scan.
     """
-    hashed = rows.withColumn("_group", F.xxhash64(*keys) if keys else F.lit(0))
-    points = hashed.select("_group", *order)
-    cuts = _cut_points(points)
-    if not cuts:
-        whole = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: out.over(out.value, whole) for name, out in outputs.items()})
-
-    is_large = F.col("_group").isin(sorted({cut[0] for cut in cuts}))
-    sliced = hashed.withColumn("_slice", F.when(is_large, _cuts_up_to(points.schema, cuts)))
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = sliced.withColumns(
-        {f"_local_{name}": out.over(out.value, in_slice) for name, out in outputs.items()}
-    )
-    # At most two rows per cut, of which there are at most MAX_SLICES.
-    carried = F.broadcast(_from_other_slices(sliced.where(is_large), keys, order, outputs))
-    results = {}
-    for name, out in outputs.items():
-        here, elsewhere = F.col(f"_local_{name}"), F.col(f"_carried_{name}")
-        results[name] = (
-            here + F.coalesce(elsewhere, F.lit(0)) if out.additive else F.coalesce(here, elsewhere)
+    return OrderedGroups(rows, keys, order).scan(rows, **outputs).drop("_slice")
+
+
+class OrderedGroups:
+    """Where to cut the large groups of `keys`, learned from a sample of bounded size.
+
+    The rows to be scanned need only resemble `like`, so a stored table can stand in for a costly
+    frame that is derived from it.
+    """
+
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.keys = list(keys)
+        self.order = list(order)
+        self._group = F.xxhash64(*keys) if keys else F.lit(0)
+        points = like.select(self._group.alias("_group"), *order)
+        self._point_type = points.schema
+        self._cuts = _cut_points(points)
+
+    def scan(self, rows: DataFrame, **outputs: Running) -> DataFrame:
+        """Add the named outputs and `_slice`, with which a further scan needs no new shuffle."""
+        if not self._cuts:
+            whole = Window.partitionBy(*self.keys).orderBy(*self.order)
+            return rows.withColumns(
+                {name: output.over(output.value, whole) for name, output in outputs.items()}
+            )
+
+        is_large = self._group.isin(sorted({cut[0] for cut in self._cuts}))
+        if "_slice" not in rows.columns:
+            rows = rows.withColumn("_slice", F.when(is_large, self._cuts_passed()))
+        slice_keys = [*self.keys, "_slice"]
+        in_slice = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        local = {
+            f"_local_{name}": output.over(output.value, in_slice)
+            for name, output in outputs.items()
+        }
+        # At most two rows per cut, of which there are at most MAX_SLICES.
+        carried = F.broadcast(self._from_other_slices(rows.where(is_large), outputs))
+        same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in slice_keys]
+        results = [
+            output.combine(F.col(f"_local_{name}"), F.col(f"_carried_{name}")).alias(name)
+            for name, output in outputs.items()
+        ]
+        kept = [name for name in rows.columns if name not in outputs]
+        return rows.withColumns(local).join(carried, same_slice, "left").select(*kept, *results)
+
+    def _cuts_passed(self) -> Column:
+        """The number of cuts at or before a row, by binary search in a constant array.
+
+        It depends on the row alone, so a partition that is computed again gets the same slices.
+        """
+        listed = json.dumps([cut.asDict() for cut in self._cuts], default=str)
+        cuts = F.from_json(F.lit(listed), ArrayType(self._point_type))
+        point = F.struct(self._group.alias("_group"), *self.order)
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
+
+        steps = [2**bit for bit in reversed(range(len(self._cuts).bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    def _from_other_slices(self, sliced: DataFrame, outputs: Mapping[str, Running]) -> DataFrame:
+        """For each slice, what the other slices of its group contribute to each output."""
+        place = F.struct(*self.order)
+        summaries = sliced.groupBy(*self.keys, "_slice").agg(
+            *[output.summarize(output.value, place).alias(name) for name, output in outputs.items()]
         )
-    same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in (*keys, "_slice")]
-    kept = [name for name in rows.columns if name not in outputs]
-    return local.join(carried, same_slice, "left").withColumns(results).select(*kept, *outputs)
+        window = Window.partitionBy(*self.keys).orderBy("_slice")
+        carried = [F.col(name).alias(f"_of_{name}") for name in (*self.keys, "_slice")]
+        for name, output in outputs.items():
+            across = output.over(F.col(name), window)
+            others = across - F.col(name) if output.additive else across
+            carried.append(others.alias(f"_carried_{name}"))
+        return summaries.select(*carried)
 
 
 def _summed(value: Column | str, end: int) -> Running:
@@ -120,8 +174,8 @@ def _summed(value: Column | str, end: int) -> Running:
     )
 
 
-def _cut_points(points: DataFrame) -> list[tuple]:
-    """Evenly spaced (group, *order) points in the large groups, from a sample of bounded size."""
+def _cut_points(points: DataFrame) -> list[Row]:
+    """Evenly spaced (group, *order) points in the large groups."""
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(points.sparkSession), MAX_SLICES)
     fraction = min(1.0, slices * SAMPLE_PER_SLICE / max(points.count(), 1))
     sample = points.sample(fraction, seed=0).collect()
@@ -130,38 +184,3 @@ def _cut_points(points: DataFrame) -> list[tuple]:
     # A group that holds only one of the points is smaller than two slices, and is left whole.
     held = Counter(point[0] for point in spaced)
     return [point for point in spaced if held[point[0]] > 1]
-
-
-def _cuts_up_to(point: StructType, cuts: list[tuple]) -> Column:
-    """The number of cuts at or before a row, by binary search in constant arrays.
-
-    It depends on the row alone, so a partition that is computed again gets the same slices.
-    """
-
-    def advance(found: Column, step: Column) -> Column:
-        reached = F.lit(True)
-        for field, values in reversed(list(zip(point, zip(*cuts)))):
-            listed = F.from_json(F.lit(json.dumps(values, default=str)), "array<string>")
-            cut = F.get(listed.cast(ArrayType(field.dataType)), found + step - 1)
-            value = F.col(field.name)
-            reached = F.when(cut.eqNullSafe(value), reached).otherwise(cut.isNull() | (cut < value))
-        return F.when((found + step <= len(cuts)) & reached, found + step).otherwise(found)
-
-    steps = [2**bit for bit in reversed(range(len(cuts).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
-
-
-def _from_other_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: dict[str, Running]
-) -> DataFrame:
-    """For each slice, what the other slices of its group contribute to each output."""
-    place = F.struct(*order)
-    summaries = sliced.groupBy("_group", *keys, "_slice").agg(
-        *[out.summarize(out.value, place).alias(name) for name, out in outputs.items()]
-    )
-    window = Window.partitionBy("_group", *keys).orderBy("_slice")
-    carried = [F.col(name).alias(f"_of_{name}") for name in (*keys, "_slice")]
-    for name, out in outputs.items():
-        across = out.over(F.col(name), window)
-        carried.append((across - F.col(name) if out.additive else across).alias(f"_carried_{name}"))
-    return summaries.select(*carried)

@@ -74,9 +74,8 @@ def approx_busiest_sellers(purchases: DataFrame, share: float = 0.01) -> DataFra
     is sized for a tenth of `share`, and the cut lies halfway between the two guarantees.
     """
     cut = 0.75 * share
-    leaders = F.call_function(
-        "approx_top_k", F.col("seller_id"), F.lit(math.ceil(2 / share)), F.lit(math.ceil(30 / share))
-    )
+    reported, tracked = F.lit(math.ceil(2 / share)), F.lit(math.ceil(30 / share))
+    leaders = F.call_function("approx_top_k", F.col("seller_id"), reported, tracked)
     return (
         purchases.where(is_sale())
         .groupBy(month_number("created_at").alias("month"))
@@ -124,9 +123,11 @@ def run_approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_price_quantiles(*read_tables(spark, data_dir, "purchases", "products"))
 
 
-def run_approx_busiest_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sellers who hold at least about 1% of a month's sales."""
-    return approx_busiest_sellers(read_table(spark, data_dir, "purchases"))
+def run_approx_busiest_sellers(
+    spark: SparkSession, data_dir: str, share: float = 0.01
+) -> DataFrame:
+    """The sellers who hold a large share of a month's sales."""
+    return approx_busiest_sellers(read_table(spark, data_dir, "purchases"), share)
 
 
 def run_approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

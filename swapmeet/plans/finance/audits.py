@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
 
@@ -13,10 +14,12 @@ from swapmeet.functions.statuses import has_status, is_sale
 from swapmeet.model import PAYMENTS, PRODUCTS, PURCHASES, REVIEWS, Table
 from swapmeet.operators.joins import broadcast_if_small
 from swapmeet.operators.ranking import exact_quantiles
+from swapmeet.operators.repeats import quick_repeats
 from swapmeet.plans.deals import with_listing
 from swapmeet.sources.tables import read_table, read_tables
 
-OUTLIER_FACTOR = 20
+OUTLIER_FACTOR = Decimal(20)
+DOUBLE_ORDER_GAP = timedelta(minutes=10)
 
 
 def consistency_audit(
@@ -76,14 +79,15 @@ def consistency_audit(
     )
 
 
-def price_outliers(products: DataFrame, factor: int | Decimal = OUTLIER_FACTOR) -> DataFrame:
+def price_outliers(products: DataFrame, factor: Decimal = OUTLIER_FACTOR) -> DataFrame:
     """Active listings priced over `factor` times above or below the median of their peers.
 
     Peers are all listings of the same category and condition that have a positive price.
     """
     peers = ["category", "condition"]
     price, median = F.col("price"), F.col("median_price")
-    medians = exact_quantiles(products.where(price > 0), peers, "price", median_price=Fraction(1, 2))
+    priced = products.where(price > 0)
+    medians = exact_quantiles(priced, peers, "price", median_price=Fraction(1, 2))
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
         products.where(has_status("active"))
@@ -93,6 +97,17 @@ def price_outliers(products: DataFrame, factor: int | Decimal = OUTLIER_FACTOR)
     )
 
 
+def duplicate_orders(purchases: DataFrame, within: timedelta = DOUBLE_ORDER_GAP) -> DataFrame:
+    """Purchases that repeat the previous one's listing, parties and amount soon after.
+
+    Such an order was probably sent twice, and the reports count it twice.
+    """
+    alike = ["product_id", "buyer_id", "seller_id", "amount"]
+    return quick_repeats(purchases, alike, "created_at", "purchase_id", within).select(
+        "purchase_id", *alike, "status", "previous_purchase_id", "gap_seconds"
+    )
+
+
 def _warnings(table: Table, rows: DataFrame, **rules: Column) -> DataFrame:
     applying = matching((condition, F.lit(name)) for name, condition in rules.items())
     return rows.select(
@@ -108,6 +123,15 @@ def run_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency_audit(*tables)
 
 
-def run_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_duplicate_orders(
+    spark: SparkSession, data_dir: str, within: timedelta = DOUBLE_ORDER_GAP
+) -> DataFrame:
+    """Orders that were probably sent twice: the same deal again within minutes."""
+    return duplicate_orders(read_table(spark, data_dir, "purchases"), within)
+
+
+def run_price_outliers(
+    spark: SparkSession, data_dir: str, factor: Decimal = OUTLIER_FACTOR
+) -> DataFrame:
     """Active listings priced far from comparable ones, as by a slipped decimal point."""
-    return price_outliers(read_table(spark, data_dir, "products"))
+    return price_outliers(read_table(spark, data_dir, "products"), factor)

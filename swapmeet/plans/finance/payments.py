@@ -7,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmeet.functions.columns import stack_rows, zero_filled
-from swapmeet.functions.dates import month_label, month_number, whole_seconds
+from swapmeet.functions.columns import stack_rows
+from swapmeet.functions.dates import month_label, month_number
 from swapmeet.functions.numbers import SHARE, TOTAL, percent, total
 from swapmeet.functions.statuses import has_status, is_sale
 from swapmeet.model import MONEY
 from swapmeet.operators.joins import splittable
-from swapmeet.operators.scans import last_before, running_count, running_sum, scan
+from swapmeet.operators.repeats import quick_repeats
+from swapmeet.operators.scans import running_count, running_sum, scan
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
 
@@ -55,18 +56,10 @@ def payment_reconciliation(purchases: DataFrame, payments: DataFrame) -> DataFra
 
 def duplicate_payments(payments: DataFrame, within: timedelta = DOUBLE_CHARGE_GAP) -> DataFrame:
     """Completed payments that repeat the previous one's purchase, amount and method soon after."""
-    paired = scan(
-        payments.where(has_status("completed")),
-        ["purchase_id", "amount", "method"],
-        ["created_at", "payment_id"],
-        previous=last_before(F.struct("created_at", "payment_id")),
-    )
-    return paired.where(F.col("created_at") - F.col("previous.created_at") <= F.lit(within)).select(
-        "payment_id",
-        "purchase_id",
-        "amount",
-        F.col("previous.payment_id").alias("previous_payment_id"),
-        whole_seconds("previous.created_at", "created_at").alias("gap_seconds"),
+    completed = payments.where(has_status("completed"))
+    alike = ["purchase_id", "amount", "method"]
+    return quick_repeats(completed, alike, "created_at", "payment_id", within).select(
+        "payment_id", "purchase_id", "amount", "previous_payment_id", "gap_seconds"
     )
 
 
@@ -121,9 +114,11 @@ def run_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_reconciliation(*read_tables(spark, data_dir, "purchases", "payments"))
 
 
-def run_duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely double charges: the same completed payment again within ten minutes."""
-    return duplicate_payments(read_table(spark, data_dir, "payments"))
+def run_duplicate_payments(
+    spark: SparkSession, data_dir: str, within: timedelta = DOUBLE_CHARGE_GAP
+) -> DataFrame:
+    """Likely double charges: the same completed payment again within minutes."""
+    return duplicate_payments(read_table(spark, data_dir, "payments"), within)
 
 
 def run_payment_method_performance(spark: SparkSession, data_dir: str) -> DataFrame:

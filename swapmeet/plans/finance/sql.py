@@ -122,3 +122,17 @@ SELECT product_id, category, condition, price, median_price,
 FROM products JOIN peers USING (category, condition)
 WHERE status = 'active' AND (price > 20 * median_price OR 20 * price < median_price)
 """
+
+DUPLICATE_ORDERS = """
+SELECT purchase_id, product_id, buyer_id, seller_id, amount, status, previous_purchase_id,
+    gap // 1000000 AS gap_seconds
+FROM (
+    SELECT *, lag(purchase_id) OVER alike AS previous_purchase_id,
+        epoch_us(created_at) - epoch_us(lag(created_at) OVER alike) AS gap
+    FROM purchases
+    WINDOW alike AS (
+        PARTITION BY product_id, buyer_id, seller_id, amount ORDER BY created_at, purchase_id
+    )
+)
+WHERE gap <= 600 * 1000000
+"""

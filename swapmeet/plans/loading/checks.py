@@ -63,7 +63,7 @@ def conform_types(feeds: Frames) -> DataFrame:
             .drop("was_sent")
         )
 
-    return _for_each_feed(feeds, readings)
+    return rules.for_each_feed(feeds, readings)
 
 
 def apply_defaults(feeds: Frames) -> DataFrame:
@@ -82,14 +82,14 @@ def apply_defaults(feeds: Frames) -> DataFrame:
             .select("line_id", *_filling(_DEFAULTED_COLUMNS, values), used.alias("defaults_used"))
         )
 
-    return _for_each_feed(feeds, defaulted)
+    return rules.for_each_feed(feeds, defaulted)
 
 
 def assign_keys(feeds: Frames, stored: Frames) -> DataFrame:
     """Gapless keys after each table's largest, in order of batch and line, without validation."""
-    lines = _for_each_feed(feeds, lambda _table, feed: feed.select("batch_id", "line_id"))
+    lines = rules.for_each_feed(feeds, lambda _table, feed: feed.select(*rules.LINE_ORDER))
     lines = materialize(lines.distinct())
-    placed = scan(lines, ["table_name"], ["batch_id", "line_id"], place=running_count())
+    placed = scan(lines, ["table_name"], rules.LINE_ORDER, place=running_count())
     # One row per table.
     starts = stack_rows(
         stored[name].select(F.lit(name).alias("table_name"), rules.largest_key(TABLES[name]))
@@ -155,15 +155,6 @@ def check_foreign_keys(feeds: Frames, stored: Frames) -> DataFrame:
     return rules.missing_parents(children, stored).distinct()
 
 
-def _for_each_feed(feeds: Frames, job: Callable[[Table, DataFrame], DataFrame]) -> DataFrame:
-    return stack_rows(
-        job(TABLES[name], rules.complete_feed(feed, TABLES[name])).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, feed in feeds.items()
-    )
-
-
 def _findings(
     feeds: Frames,
     columns: str,
@@ -178,7 +169,7 @@ def _findings(
         findings = F.inline(matching(tested).cast(f"array<struct<{columns}>>"))
         return (lines if tested else lines.limit(0)).select("line_id", findings)
 
-    return _for_each_feed(feeds, found).distinct()
+    return rules.for_each_feed(feeds, found).distinct()
 
 
 def _is_numeric(field: Field) -> bool:

@@ -1,6 +1,7 @@
-"""The jobs that create and fill the warehouse.
+"""The jobs that load the feeds into the warehouse.
 
-The `run_` functions leave the data folder as it is and load into a working copy in `work_dir`.
+The `run_` functions load into a working copy of the tables in `work_dir`. To load in place, with
+no copy, give the data folder itself as `work_dir`.
 """
 
 from __future__ import annotations
@@ -20,36 +21,12 @@ from swapmeet.plans.loading.loader import Loader
 from swapmeet.plans.reports.publish import ReportOptions, publish_reports
 from swapmeet.plans.reports.sales import REPORT_DAY
 from swapmeet.session import in_parallel
-from swapmeet.sources.tables import read_feeds, read_stored, read_table
+from swapmeet.sources.tables import read_feeds, read_parents, read_stored, read_table
 from swapmeet.sources.warehouse import Warehouse, working_copy
 
 Loaders = Mapping[str, Loader]
 
 
-def describe_tables(warehouse: Warehouse) -> DataFrame:
-    """The catalog's view of every column: type, recorded rules and number of non-null values."""
-
-    def described(table: Table) -> DataFrame:
-        rows, recorded = warehouse.read(table), warehouse.rules(table)["columns"]
-        columns = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(position).alias("position"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.lit(recorded[field.name]["required"]).alias("required"),
-                F.lit(recorded[field.name]["max_length"]).cast("int").alias("max_length"),
-                F.lit(recorded[field.name]["parent_table"]).cast("string").alias("parent_table"),
-                F.count(field.name).alias("filled_values"),
-            )
-            for position, field in enumerate(rows.schema, start=1)
-        ]
-        return rows.agg(F.array(*columns).alias("columns")).select(
-            F.lit(table.name).alias("table_name"), F.inline("columns")
-        )
-
-    return stack_rows(map(described, TABLES.values()))
-
-
 def load_feeds(
     warehouse: Warehouse,
     feeds: Mapping[str, DataFrame],
@@ -62,9 +39,7 @@ def load_feeds(
     """
     loaders = {name: Loader(warehouse, TABLES[name], parents) for name in feeds}
     changing = set(feeds) - set(parents or ())
-    order = TopologicalSorter(
-        {name: {field.parent for field in TABLES[name].foreign_keys} & changing for name in feeds}
-    )
+    order = TopologicalSorter({name: TABLES[name].parents & changing for name in feeds})
     order.prepare()
     while ready := order.get_ready():
         in_parallel(warehouse.spark, [partial(load, loaders[name], feeds[name]) for name in ready])
@@ -100,32 +75,9 @@ def load_and_report(
     return published["category_sales"].join(new_sales, "category", "left").fillna({"new_sales": 0})
 
 
-def run_create_tables(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, namespace: str | None = None
-) -> DataFrame:
-    """Create and fill the five tables, create them again, and describe what they then hold."""
-    warehouse = working_copy(spark, data_dir, work_dir=work_dir, namespace=namespace)
-    warehouse.create()
-    return describe_tables(warehouse)
-
-
-def run_append_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Bulk-append the stored rows to the five tables, and give each one's size and key range."""
-    warehouse = working_copy(spark, data_dir, work_dir=work_dir)
-    return stack_rows(
-        warehouse.read(table).select(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.min(table.key).alias("first_key"),
-            F.max(table.key).alias("last_key"),
-        )
-        for table in TABLES.values()
-    )
-
-
 def _load_one(spark: SparkSession, data_dir: str, table: Table, work_dir: str | None) -> DataFrame:
     warehouse = working_copy(spark, data_dir, [table], work_dir)
-    loader = Loader(warehouse, table, parents=read_stored(spark, data_dir))
+    loader = Loader(warehouse, table, read_parents(spark, data_dir, table))
     loader.load_batches(read_table(spark, data_dir, table.feed))
     return loader.loaded()
 

@@ -8,6 +8,7 @@ next one completes it from those decisions before it judges anything else.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -18,8 +19,8 @@ from pyspark.sql.types import StructType
 from swapmeet.functions.columns import stack_rows
 from swapmeet.model import TABLES, Table
 from swapmeet.operators.claims import first_come_first_served
-from swapmeet.operators.joins import lookup_side, splittable
-from swapmeet.operators.scans import running_sum, scan
+from swapmeet.operators.joins import narrowed_to, splittable
+from swapmeet.operators.scans import OrderedGroups, running_sum
 from swapmeet.plans.loading import rules
 from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import Journal
@@ -29,6 +30,8 @@ from swapmeet.sources.warehouse import Warehouse
 VIOLATIONS = "array<struct<kind:string,subject:string>>"
 LEDGER = "batch_id long, line_count long, accepted boolean, first_key long, last_key long"
 
+log = logging.getLogger(__name__)
+
 
 class Loader:
     """The loads of one table. `parents` may name tables that lie outside the warehouse."""
@@ -83,21 +86,29 @@ class Loader:
         feed = rules.complete_feed(feed, self.table)
         number = self._decisions.next_number()
         if number:
-            if number - 1 not in self._ledger.numbers():
+            if self._ledger.folder(number - 1) is None:
+                log.warning("Completing the interrupted load %d of %s", number - 1, self.table.name)
                 self._carry_out(number - 1, self.warehouse.append_missing)
             feed = materialize(self._not_yet_judged(feed))
             if feed.isEmpty():
+                log.info("The feed of %s has no new lines", self.table.name)
                 return
-        stored = self.warehouse.read(self.table).agg(rules.largest_key(self.table))
-        lines, (largest,) = in_parallel(self.warehouse.spark, [partial(judge, feed), stored.first])
-        self._decisions.write(number, self._decide(lines, largest))
+        lines, in_order, (largest_key,) = in_parallel(
+            self.warehouse.spark,
+            [
+                partial(judge, feed),
+                partial(OrderedGroups, feed, [], rules.LINE_ORDER),
+                self.warehouse.read(self.table).agg(rules.largest_key(self.table)).first,
+            ],
+        )
+        self._decisions.write(number, self._decide(lines, in_order, largest_key))
         self._carry_out(number, self.warehouse.append)
 
     def _not_yet_judged(self, feed: DataFrame) -> DataFrame:
         # The lower bound lets the scan skip the files of older loads.
         first_line = feed.agg(F.min("line_id")).scalar()
         recent = self._decisions.read().select("line_id").where(F.col("line_id") >= first_line)
-        return feed.join(lookup_side(recent, feed, ["line_id"]), "line_id", "left_anti")
+        return feed.join(narrowed_to(recent, feed, ["line_id"]), "line_id", "left_anti")
 
     def _judge_lines(self, feed: DataFrame) -> DataFrame:
         found = self._missing_parents(feed)
@@ -121,12 +132,12 @@ class Loader:
 
     def _checked(self, feed: DataFrame, found: list[DataFrame]) -> DataFrame:
         """The distinct lines, typed, with their own violations and those `found` by joins."""
-        lines = rules.typed_lines(feed.dropDuplicates(["line_id"]), self.table)
+        lines = rules.typed_lines(feed.distinct(), self.table)
         own = lines.withColumn("violations", rules.row_violations(self.table))
         return materialize(_adding(own, found))
 
     def _missing_parents(self, feed: DataFrame) -> list[DataFrame]:
-        names = {field.parent for field in self.table.foreign_keys}
+        names = self.table.parents
         if not names:
             return []
         stored = {name: self.warehouse.read(TABLES[name]) for name in names - set(self._parents)}
@@ -135,7 +146,7 @@ class Loader:
 
     def _stragglers(self, feed: DataFrame) -> list[DataFrame]:
         """New lines of a batch that an earlier load has already accepted or rejected."""
-        if not self._ledger.numbers():
+        if self._ledger.folder(0) is None:
             return []
         late = feed.join(self.ledger(), "batch_id", "left_semi")
         return [late.select("line_id", rules.violation("closed", "batch_id").alias("violation"))]
@@ -143,10 +154,10 @@ class Loader:
     def _clashes(self, feed: DataFrame) -> DataFrame:
         return rules.value_clashes(feed, self.table, self.warehouse.read(self.table))
 
-    def _decide(self, lines: DataFrame, largest_key: int) -> DataFrame:
+    def _decide(self, lines: DataFrame, in_order: OrderedGroups, largest_key: int) -> DataFrame:
         """Give the accepted lines consecutive keys, and keep the others as they were sent."""
         accepted = F.col("accepted")
-        placed = scan(lines, [], ["batch_id", "line_id"], place=running_sum(accepted.cast("int")))
+        placed = in_order.scan(lines, place=running_sum(accepted.cast("int")))
         kinds = F.array_join(F.sort_array(F.array_distinct("violations.kind")), ",")
         return placed.withColumns(
             {
@@ -157,7 +168,7 @@ class Loader:
         ).select(*self._decisions.schema.names)
 
     def _carry_out(self, number: int, append: Callable[[Table, DataFrame], None]) -> None:
-        decided = self._decisions.read(number, number)
+        decided = self._decisions.read([number])
         key = self.table.key
         refused = decided.where(F.col(key).isNull()).select("sent.*", "problems", "violations")
         in_parallel(
@@ -174,6 +185,7 @@ class Loader:
             F.max(key).alias("last_key"),
         )
         self._ledger.write(number, ledger)
+        log.info("Load %d of %s is complete", number, self.table.name)
 
     def _keyed(self, decided: DataFrame) -> DataFrame:
         return decided.where(F.col(self.table.key).isNotNull())

@@ -6,7 +6,7 @@ which is the column or the check that it concerns.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from swapmeet.functions.columns import matching, stack_rows
 from swapmeet.functions.parsing import char_count, fit_length, read_value
 from swapmeet.model import TABLES, TEXT, Field, Table
-from swapmeet.operators.joins import lookup_side, splittable
+from swapmeet.operators.joins import narrowed_to, splittable
 
 # In a column that has a default, this exact text says that the sender left the column out.
 LEFT_OUT = "DEFAULT"
 
+# The order in which lines are given their keys.
+LINE_ORDER = ("batch_id", "line_id")
+
 
 def complete_feed(feed: DataFrame, table: Table) -> DataFrame:
     """The feed in its declared columns and types. An absent column counts as left out."""
+    if feed.schema == table.feed_schema:
+        return feed
     absent = {
         field.name: F.lit(LEFT_OUT if field.default else None)
         for field in table.inputs
@@ -31,6 +36,18 @@ def complete_feed(feed: DataFrame, table: Table) -> DataFrame:
     return feed.withColumns(absent).select(*declared)
 
 
+def for_each_feed(
+    feeds: Mapping[str, DataFrame], job: Callable[[Table, DataFrame], DataFrame]
+) -> DataFrame:
+    """What `job` makes of each feed, given by table name, stacked under a `table_name`."""
+    return stack_rows(
+        job(TABLES[name], complete_feed(feed, TABLES[name])).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name, feed in feeds.items()
+    )
+
+
 def is_parsed(field: Field) -> bool:
     """Whether the feed carries the field as text although it is stored as something else."""
     return field.data_type != TEXT and not field.parent
@@ -58,12 +75,8 @@ def stored_value(field: Field) -> Column:
 
 def typed_lines(feed: DataFrame, table: Table) -> DataFrame:
     """Each line as it would be stored, beside the whole original line in the struct `sent`."""
-    return feed.select(
-        "line_id",
-        "batch_id",
-        *[stored_value(field).alias(field.name) for field in table.inputs],
-        F.struct(*table.feed_schema.names).alias("sent"),
-    )
+    values = {field.name: stored_value(field) for field in table.inputs}
+    return feed.withColumns({**values, "sent": F.struct(*table.feed_schema.names)})
 
 
 def largest_key(table: Table) -> Column:
@@ -100,15 +113,14 @@ def missing_parents(feeds: Mapping[str, DataFrame], stored: Mapping[str, DataFra
     """
     mentions, parents = [], set()
     for name, feed in feeds.items():
-        fields = TABLES[name].foreign_keys
-        parents.update(field.parent for field in fields)
+        parents |= TABLES[name].parents
         entries = [
             F.struct(
                 F.lit(field.name).alias("column_name"),
                 F.lit(field.parent).alias("parent"),
                 F.col(field.name).alias("key"),
             )
-            for field in fields
+            for field in TABLES[name].foreign_keys
         ]
         mentions.append(
             feed.select(F.lit(name).alias("table_name"), "line_id", F.inline(F.array(*entries)))
@@ -119,7 +131,7 @@ def missing_parents(feeds: Mapping[str, DataFrame], stored: Mapping[str, DataFra
         for parent in sorted(parents)
     )
     on = ["parent", "key"]
-    return wanted.join(lookup_side(keys, wanted, on), on, "left_anti").select(
+    return wanted.join(narrowed_to(keys, wanted, on), on, "left_anti").select(
         "table_name", "line_id", "column_name", F.col("key").alias("missing_key")
     )
 
@@ -144,7 +156,7 @@ def value_clashes(feed: DataFrame, table: Table, stored: DataFrame) -> DataFrame
 
     on = ["column_name", "value"]
     claims = feed.select("line_id", "batch_id", stacked(sent)).where(F.col("value").isNotNull())
-    taken = lookup_side(stored.select(stacked({name: F.col(name) for name in sent})), claims, on)
+    taken = narrowed_to(stored.select(stacked({name: F.col(name) for name in sent})), claims, on)
     first, last = F.min("line_id"), F.max("line_id")
     in_stored = F.bool_or(F.col("line_id").isNull())
     per_value = (

@@ -6,7 +6,9 @@ the model shows up as a difference.
 
 from __future__ import annotations
 
-from swapmeet.plans.sql import IS_SALE, mean, total
+from collections.abc import Iterator
+
+from swapmeet.plans.sql import IS_SALE, mean, percent, total
 
 # Per table: feed, key, and the other columns as (name, type or parent table, default, required).
 _TABLES = {
@@ -429,3 +431,62 @@ TABLE_SIZES = " UNION ALL ".join(
     """
     for table, (_, key, _) in _TABLES.items()
 )
+
+
+def _stored_rules(table: str) -> Iterator[tuple[str, str, str]]:
+    """Kind, subject, and the condition under which the stored row `t` breaks the rule."""
+    _, key, columns = _TABLES[table]
+    for name, kind, _, required in [(key, "BIGINT", None, True), *columns]:
+        if required:
+            yield "not_null", name, f"{name} IS NULL"
+        if _limit(kind):
+            yield "length", name, f"length({name}) > {_limit(kind)}"
+        if name in (key, "email", "phone"):
+            yield "unique", name, f"(SELECT count(*) FROM {table} WHERE {name} = t.{name}) > 1"
+        if kind in _TABLES:
+            yield "foreign_key", name, f"{name} NOT IN (SELECT {_TABLES[kind][1]} FROM {kind})"
+    yield from (("check", name, broken) for owner, name, broken in _CHECKS if owner == table)
+
+
+STORED_RULE_COUNTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{kind}' AS kind, '{subject}' AS subject,
+        count(*) AS violations, min({key}) AS first_row_key
+    FROM {table} t WHERE {broken}
+    """
+    for table, (_, key, _) in _TABLES.items()
+    for kind, subject, broken in _stored_rules(table)
+)
+
+_BAD_ALONE = "count(*) FILTER (bad_check OR bad_length OR bad_not_null OR bad_type)"
+
+DAILY_FEED_FAULTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, day, count(*) AS lines, sum(copies - 1)::BIGINT AS repeats,
+        {_BAD_ALONE} AS bad_lines,
+        count(*) FILTER (bad_check) AS bad_check,
+        count(*) FILTER (bad_length) AS bad_length,
+        count(*) FILTER (bad_not_null) AS bad_not_null,
+        count(*) FILTER (bad_type) AS bad_type,
+        {percent(_BAD_ALONE, "count(*)", 5)} AS bad_percent
+    FROM {_judged(table)}
+    JOIN (SELECT line_id, received_at::DATE AS day, count(*) AS copies FROM {feed} GROUP BY ALL)
+        USING (line_id)
+    GROUP BY day
+    """
+    for table, (feed, _, _) in _TABLES.items()
+)
+
+RESENT_BATCHES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, batch_id,
+        min(batch_id) OVER (PARTITION BY contents) AS first_batch_id, len(contents) AS line_count
+    FROM (
+        SELECT batch_id,
+            list_sort(list(struct_pack({", ".join(name for name, *_ in columns)}))) AS contents
+        FROM (SELECT DISTINCT * FROM {feed}) GROUP BY batch_id
+    )
+    QUALIFY batch_id > first_batch_id
+    """
+    for table, (feed, _, columns) in _TABLES.items()
+)

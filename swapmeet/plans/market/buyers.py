@@ -38,7 +38,7 @@ def buyer_cohorts(purchases: DataFrame) -> DataFrame:
 
 
 def bought_together(purchases: DataFrame, n: int = 5) -> DataFrame:
-    """For each listing, the `n` others that most of its buyers also bought; at least two must have."""
+    """For each listing, the `n` others that most of its buyers, and at least two, also bought."""
     baskets = purchases.where(is_sale()).select(
         F.col("buyer_id").alias("basket"), F.col("product_id").alias("item")
     )
@@ -55,6 +55,6 @@ def run_buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyer_cohorts(read_table(spark, data_dir, "purchases"))
 
 
-def run_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each listing, the five others that most of its buyers also bought."""
-    return bought_together(read_table(spark, data_dir, "purchases"))
+def run_bought_together(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For each listing, the others that most of its buyers also bought."""
+    return bought_together(read_table(spark, data_dir, "purchases"), n)

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmeet.functions.columns import stack_rows
-from swapmeet.functions.dates import month_label, month_number, whole_seconds
+from swapmeet.functions.columns import stack_rows, summed
+from swapmeet.functions.dates import month_label, month_number, today, whole_seconds
 from swapmeet.functions.numbers import TOTAL, exact_mean, percent, total
 from swapmeet.functions.statuses import NEGATIVE_RATING, awaits_delivery, has_status, is_sale
-from swapmeet.operators.joins import lookup_side
+from swapmeet.model import TIME
+from swapmeet.operators.joins import narrowed_to, splittable
 from swapmeet.operators.ranking import exact_quantiles, top_per_group
 from swapmeet.operators.scans import group_sum, running_count, running_sum, scan
 from swapmeet.plans.deals import listed_sales
+from swapmeet.plans.reports.sales import REPORT_DAY
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
 
+# Fewer deliveries than this say too little about how long a seller usually takes.
+TRACK_RECORD = 10
+
 
 def seller_concentration(purchases: DataFrame) -> DataFrame:
     """All sellers ranked by revenue, with the share of the market that those up to each hold."""
@@ -46,9 +52,7 @@ def seller_scorecard(
     users: DataFrame, products: DataFrame, purchases: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     """Stock, sales, backlog, cancellations and reviews of everyone who has listed or sold."""
-    stock = products.select(
-        "seller_id", has_status("active").cast("long").alias("active_products")
-    )
+    stock = products.select("seller_id", has_status("active").cast("long").alias("active_products"))
     trade = purchases.groupBy("seller_id", "buyer_id").agg(
         F.count_if(is_sale()).alias("total_sales"),
         total("amount", is_sale()).alias("revenue"),
@@ -57,10 +61,8 @@ def seller_scorecard(
         F.count_if(awaits_delivery()).alias("backlog_orders"),
     )
     activity = stack_rows([stock, trade.drop("buyer_id")])
-    summed = [name for name in activity.columns if name != "seller_id"]
-    sellers = activity.groupBy(F.col("seller_id").alias("user_id")).agg(
-        *[F.sum(name).alias(name) for name in summed]
-    )
+    figures = [name for name in activity.columns if name != "seller_id"]
+    sellers = activity.groupBy(F.col("seller_id").alias("user_id")).agg(*summed(figures))
     standing = reviews.groupBy(F.col("reviewed_id").alias("user_id")).agg(
         F.count("*").alias("reviews_received"),
         F.count_if(F.col("rating") <= NEGATIVE_RATING).alias("negative_reviews"),
@@ -70,7 +72,7 @@ def seller_scorecard(
         users.select("user_id", "name")
         .join(sellers, "user_id")
         .join(standing, "user_id", "left")
-        .fillna(0, [*summed, "reviews_received", "negative_reviews"])
+        .fillna(0, [*figures, "reviews_received", "negative_reviews"])
         .withColumn("revenue", F.col("revenue").cast(TOTAL))
     )
 
@@ -90,6 +92,23 @@ def delivery_times(purchases: DataFrame) -> DataFrame:
     ).withColumnRenamed("row_count", "deliveries")
 
 
+def overdue_deliveries(
+    purchases: DataFrame, as_of: date | None = None, min_deliveries: int = TRACK_RECORD
+) -> DataFrame:
+    """The backlog's deals that, when `as_of` begins, have waited longer than their seller's p90.
+
+    A week is alarming from a seller who always ships at once, and normal from another.
+    """
+    usual = delivery_times(purchases).where(F.col("deliveries") >= min_deliveries)
+    return (
+        purchases.where(awaits_delivery())
+        .withColumn("waited_seconds", whole_seconds("paid_at", today(as_of).cast(TIME)))
+        .join(splittable(usual), "seller_id")
+        .where(F.col("waited_seconds") > F.col("p90_seconds"))
+        .select("purchase_id", "seller_id", "amount", "paid_at", "waited_seconds", "p90_seconds")
+    )
+
+
 def top_sellers_per_category(
     purchases: DataFrame, products: DataFrame, users: DataFrame, n: int = 5
 ) -> DataFrame:
@@ -105,7 +124,7 @@ def top_sellers_per_category(
     names = users.select(F.col("user_id").alias("seller_id"), F.col("name").alias("seller"))
     return (
         leaders.join(markets, cell)
-        .join(lookup_side(names, leaders, ["seller_id"]), "seller_id", "left")
+        .join(narrowed_to(names, leaders, ["seller_id"]), "seller_id", "left")
         .select(
             month_label("month").alias("month"),
             "category",
@@ -135,6 +154,14 @@ def run_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_times(read_table(spark, data_dir, "purchases"))
 
 
-def run_top_sellers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five sellers with the most revenue in each category and month."""
-    return top_sellers_per_category(*read_tables(spark, data_dir, "purchases", "products", "users"))
+def run_overdue_deliveries(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, min_deliveries: int = TRACK_RECORD
+) -> DataFrame:
+    """Undelivered deals that have waited longer than nine in ten of their seller's deliveries."""
+    return overdue_deliveries(read_table(spark, data_dir, "purchases"), as_of, min_deliveries)
+
+
+def run_top_sellers_per_category(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The sellers with the most revenue in each category and month."""
+    tables = read_tables(spark, data_dir, "purchases", "products", "users")
+    return top_sellers_per_category(*tables, n)

@@ -10,6 +10,7 @@ from swapmeet.plans.sql import (
     percent,
     total,
 )
+from swapmeet.plans.upkeep.sql import EDITS
 
 SELLER_CONCENTRATION = f"""
 WITH sellers AS (
@@ -116,8 +117,9 @@ GROUP BY day
 DAILY_SALES_TREND = f"""
 WITH sales AS (SELECT *, created_at::DATE AS sold_on FROM {LISTED_SALES}), days AS (
     SELECT category,
-        unnest(generate_series(min(sold_on), (SELECT max(sold_on) FROM sales), INTERVAL 1 DAY))::DATE
-            AS day
+        unnest(
+            generate_series(min(sold_on), (SELECT max(sold_on) FROM sales), INTERVAL 1 DAY)
+        )::DATE AS day
     FROM sales GROUP BY category
 )
 SELECT d.category, day, count(*) FILTER (sold_on = day) AS total_orders,
@@ -161,3 +163,29 @@ FROM bought a JOIN bought b ON a.buyer_id = b.buyer_id AND a.product_id != b.pro
 GROUP BY a.product_id, b.product_id HAVING count(*) >= 2
 QUALIFY position <= 5
 """
+
+OVERDUE_DELIVERIES = f"""
+SELECT purchase_id, seller_id, amount, paid_at,
+    (epoch_us(TIMESTAMP '2025-01-01') - epoch_us(paid_at)) // 1000000 AS waited_seconds, p90_seconds
+FROM purchases JOIN ({DELIVERY_TIMES}) USING (seller_id)
+WHERE {AWAITS_DELIVERY} AND deliveries >= 10 AND waited_seconds > p90_seconds
+"""
+
+PRICE_CHANGE_EFFECT = f"""
+WITH {EDITS}, closing AS (
+    SELECT product_id, changed_at::DATE AS day,
+        last(price ORDER BY changed_at, change_id) AS new_price
+    FROM edits WHERE price IS NOT NULL GROUP BY ALL
+), steps AS (
+    SELECT category, product_id, day,
+        new_price - coalesce(lag(new_price) OVER (PARTITION BY product_id ORDER BY day), price) step
+    FROM closing JOIN products USING (product_id)
+), counted AS (
+    SELECT category, if(step < 0, 'cut', 'raise') AS direction,
+        count(DISTINCT (product_id, day)) AS repricings,
+        count(*) FILTER (day - created_at::DATE BETWEEN 1 AND 14) AS sales_before,
+        count(*) FILTER (created_at::DATE - day BETWEEN 1 AND 14) AS sales_after
+    FROM steps LEFT JOIN {SALES} USING (product_id) WHERE step != 0 GROUP BY ALL
+)
+SELECT *, {percent("sales_after - sales_before", "sales_before")} AS change_percent FROM counted
+"""

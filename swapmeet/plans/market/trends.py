@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from swapmeet.functions.columns import summed
 from swapmeet.functions.dates import day_number, day_of, month_label, month_number, today
 from swapmeet.functions.numbers import SHARE, TOTAL, exact_mean, percent, ratio, total
 from swapmeet.functions.statuses import has_status, is_sale
@@ -84,7 +85,7 @@ def daily_backlog(purchases: DataFrame, as_of: date | None = None) -> DataFrame:
         purchases.where(is_sale() & F.col("paid_at").isNotNull() & ~undated_delivery)
         .select(F.inline(moves))
         .groupBy("period")
-        .agg(*[F.sum(name).alias(name) for name in levels])
+        .agg(*summed(levels))
     )
     return levels_per_period(changes, [], levels, day_number(today(as_of))).select(
         F.date_from_unix_date("period").alias("day"),
@@ -131,7 +132,7 @@ def daily_sales_trend(purchases: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("pause_after", is_pause(F.lead(day).over(by_buyer) - day))
         .select("category", F.inline(F.array(entering, leaving)))
         .groupBy("category", "period")
-        .agg(*[F.sum(name).alias(name) for name in daily + trailing])
+        .agg(*summed(daily + trailing))
     )
     last_sale = changes.where(F.col("total_orders") > 0).agg(F.max("period")).first()[0]
     return (
@@ -155,7 +156,7 @@ def sales_cube(purchases: DataFrame, products: DataFrame) -> DataFrame:
         name: F.when(level.bitwiseAND(bit) == 0, F.col(name))
         for name, bit in CUBE_DIMENSIONS.items()
     }
-    sums = [F.sum("sales").alias("sales"), F.sum("amount").alias("amount")]
+    sums = summed(["sales", "amount"])
     return (
         listed_sales(purchases, products, "condition")
         .withColumns({"month": month_number("created_at"), "sales": F.lit(1)})

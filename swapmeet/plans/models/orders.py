@@ -130,11 +130,16 @@ def predict_delivery_days(
     )
 
 
-def run_predict_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_predict_cancellation(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Estimate the risk that each new order is cancelled."""
-    return predict_cancellation(*read_tables(spark, data_dir, "purchases", "products", "users"))
+    tables = read_tables(spark, data_dir, "purchases", "products", "users")
+    return predict_cancellation(*tables, cutoff)
 
 
-def run_predict_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_predict_delivery_days(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Predict how long each newly paid order takes to arrive."""
-    return predict_delivery_days(*read_tables(spark, data_dir, "purchases", "products"))
+    return predict_delivery_days(*read_tables(spark, data_dir, "purchases", "products"), cutoff)

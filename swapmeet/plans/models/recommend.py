@@ -1,114 +1,120 @@
-"""Recommends sellers from where other buyers went next.
+"""Recommends sellers from what buyers of the same taste have bought.
 
-Two sellers are related as often as a buyer discovered one right after the other, which takes one
-pair per purchase where comparing whole baskets would take their square. The model keeps each
-seller's strongest relations. A seller's score for a buyer is the sum of its relations to the
-buyer's own sellers, plus its share of the market.
+A buyer's taste is named by their signature seller: the one that says most about them, because
+they keep returning to it although most buyers do not go there. Buyers with the same signature
+are peers. A seller's score for a buyer is the number of peers who bought from it, plus the number
+among PRIOR_BUYERS average buyers, which decides while the peers are few.
+
+Every buyer is in one group, so the model is a single aggregation of who bought from whom. No two
+buyers, and no two sellers of one buyer, are ever paired.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import stack_rows
 from swapmeet.functions.dates import midnight
 from swapmeet.functions.statuses import is_sale
-from swapmeet.operators.graph.edges import both_directions
-from swapmeet.operators.joins import splittable
 from swapmeet.operators.ranking import top_per_group
-from swapmeet.operators.scans import group_sum, last_before, running_count, scan
+from swapmeet.operators.scans import running_count, scan
 from swapmeet.plans.models import DEFAULT_CUTOFF
 from swapmeet.session import shuffle_partitions
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table
 
-RELATIONS_PER_SELLER = 20
-
-# The relations of a seller with fewer buyers than this are mostly chance, and count for less.
+# What fewer buyers than this have in common is mostly chance, and counts for less.
 PRIOR_BUYERS = 50
 
 _PLACES_PER_TASK = 4_096
 
 
-def recommend_sellers(purchases: DataFrame, cutoff: date = DEFAULT_CUTOFF, n: int = 10) -> DataFrame:
+def recommend_sellers(
+    purchases: DataFrame, cutoff: date = DEFAULT_CUTOFF, n: int = 10
+) -> DataFrame:
     """For each buyer before `cutoff`, the `n` best-scoring sellers they have not bought from.
 
-    The ranking is exact over all sellers. Those unrelated to a buyer score by popularity alone,
-    so it is enough to consider the related ones and the most popular.
+    The ranking is exact over all sellers. One that no peer knows scores by popularity alone, so
+    the best lie near the top of either the peers' ranking or the market's.
     """
     bought = materialize(
         purchases.where(is_sale() & (F.col("created_at") < midnight(cutoff)))
         .groupBy("buyer_id", "seller_id")
-        .agg(F.min("created_at").alias("first_at"))
+        .agg(F.count("*").alias("sales"))
+    )
+    all_buyers = bought.agg(F.count_distinct("buyer_id")).scalar()
+    sellers = materialize(
+        bought.groupBy("seller_id")
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("share", F.col("buyers") / all_buyers)
     )
-    sellers = materialize(_by_popularity(bought))
-    related = bought.withColumnRenamed("seller_id", "src").join(
-        splittable(_relations(bought, sellers)), "src"
+    buyers = materialize(_signatures(bought, sellers))
+    tastes = materialize(
+        bought.join(buyers, "buyer_id")
+        .groupBy("signature", "seller_id")
+        .agg(F.count("*").alias("votes"))
+        .join(sellers, "seller_id")
     )
+
+    prior_votes = PRIOR_BUYERS * F.col("share")
+    places = _places_needed(buyers, n)
     offers = stack_rows(
         [
-            related.select("buyer_id", "seller_id", "affinity", "share"),
-            _popular_places(bought, n).join(sellers, "place").select("buyer_id", "seller_id", "share"),
-            bought.select("buyer_id", "seller_id", F.lit(True).alias("known")),
+            _offers(places, sellers, [], prior_votes),
+            _offers(places, tastes, ["signature"], F.col("votes") + prior_votes),
+            bought.select("buyer_id", "seller_id", "sales"),
         ]
     )
-    score = F.coalesce(F.sum("affinity").cast("double"), F.lit(0.0)) + F.max("share")
     candidates = (
         offers.where(F.col("buyer_id") != F.col("seller_id"))
         .groupBy("buyer_id", "seller_id")
-        .agg(score.alias("score"), F.count("known").alias("known"))
+        .agg(F.max("score").alias("score"), F.count("sales").alias("known"))
         .where(F.col("known") == 0)
     )
     best = top_per_group(candidates, ["buyer_id"], [F.desc("score"), "seller_id"], n)
     return best.select("buyer_id", "position", "seller_id", "score")
 
 
-def _by_popularity(bought: DataFrame) -> DataFrame:
-    """Each seller's number of `buyers`, `place` by that and `share` of all such links."""
-    counts = materialize(bought.groupBy("seller_id").agg(F.count("*").alias("buyers")))
-    ranked = scan(
-        counts.withColumn("descending", -F.col("buyers")),
-        [],
-        ["descending", "seller_id"],
-        place=running_count(),
-        links=group_sum("buyers"),
+def _signatures(bought: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Each buyer's `signature` seller, by a discounted TF-IDF, and their `known_sellers`."""
+    reliability = F.col("buyers") / (F.col("buyers") + PRIOR_BUYERS)
+    telling = F.col("sales") * -F.log("share") * reliability
+    return (
+        bought.join(sellers, "seller_id")
+        .groupBy("buyer_id")
+        .agg(
+            F.max_by("seller_id", F.struct(telling, "seller_id")).alias("signature"),
+            F.count("*").alias("known_sellers"),
+        )
     )
-    share = F.col("buyers") / F.col("links")
-    return ranked.select("seller_id", "buyers", "place", share.alias("share"))
 
 
-def _relations(bought: DataFrame, sellers: DataFrame) -> DataFrame:
-    """From each seller `src` to its closest `seller_id`s: the share of its buyers who went there.
-
-    The affinity is a decimal, so that its sums do not depend on the order of addition.
-    """
-    steps = scan(bought, ["buyer_id"], ["first_at", "seller_id"], src=last_before("seller_id"))
-    pairs = both_directions(steps.select("src", F.col("seller_id").alias("dst")).dropna())
-    counted = pairs.groupBy("src", F.col("dst").alias("seller_id")).count()
-    ranked = counted.join(sellers.drop("buyers"), "seller_id")
-    closest = top_per_group(ranked, ["src"], [F.desc("count"), "place"], RELATIONS_PER_SELLER)
-    affinity = F.col("count") / (2 * (F.col("buyers") + PRIOR_BUYERS))
-    return closest.join(sellers.select(F.col("seller_id").alias("src"), "buyers"), "src").select(
-        "src", "seller_id", "share", affinity.cast("decimal(8,7)").alias("affinity")
-    )
-
-
-def _popular_places(bought: DataFrame, n: int) -> DataFrame:
-    """Per buyer, enough of the first places to leave `n` after their own sellers and themselves.
+def _places_needed(buyers: DataFrame, n: int) -> DataFrame:
+    """Per buyer, enough of a ranking's first places to leave `n` besides those that are ruled out.
 
     A busy buyer needs many places, so they are generated in blocks that go to different tasks.
     """
-    needed = bought.groupBy("buyer_id").agg((F.count("*") + n + 1).alias("last"))
-    blocks = needed.withColumn(
-        "first", F.explode(F.sequence(F.lit(1), "last", F.lit(_PLACES_PER_TASK)))
-    ).repartition(shuffle_partitions(bought.sparkSession), "buyer_id", "first")
-    places = F.sequence("first", F.least("last", F.col("first") + _PLACES_PER_TASK - 1))
-    return blocks.select("buyer_id", F.explode(places).alias("place"))
-
-
-def run_recommend_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend to each buyer ten sellers they have not bought from."""
-    return recommend_sellers(read_table(spark, data_dir, "purchases"))
+    last = F.col("known_sellers") + 1 + n
+    blocks = buyers.withColumn(
+        "first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_TASK)))
+    ).repartition(shuffle_partitions(buyers.sparkSession), "buyer_id", "first")
+    places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_TASK - 1))
+    return blocks.select("buyer_id", "signature", F.explode(places).alias("place"))
+
+
+def _offers(places: DataFrame, sellers: DataFrame, group: list[str], score: Column) -> DataFrame:
+    """The seller at each of the buyers' places, when each group's sellers are ranked by score."""
+    scored = sellers.withColumns({"score": score, "descending": -score})
+    ranked = scan(scored, group, ["descending", "seller_id"], place=running_count())
+    ranked = materialize(ranked.select(*group, "place", "seller_id", "score"))
+    return places.join(ranked, [*group, "place"]).select("buyer_id", "seller_id", "score")
+
+
+def run_recommend_sellers(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF, n: int = 10
+) -> DataFrame:
+    """Recommend to each buyer sellers they have not bought from."""
+    return recommend_sellers(read_table(spark, data_dir, "purchases"), cutoff, n)

@@ -138,6 +138,9 @@ def run_repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_sales_index(*read_tables(spark, data_dir, "purchases", "products"))
 
 
-def run_forecast_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each category's daily sales for four weeks."""
-    return forecast_category_sales(*read_tables(spark, data_dir, "purchases", "products"))
+def run_forecast_category_sales(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START, days: int = 28
+) -> DataFrame:
+    """Forecast each category's daily sales for the coming weeks."""
+    tables = read_tables(spark, data_dir, "purchases", "products")
+    return forecast_category_sales(*tables, start, days)

@@ -115,19 +115,26 @@ def _classify(training: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     indexer = StringIndexerModel.from_labels(names, inputCol="name", outputCol="label")
     model = NaiveBayes().fit(indexer.transform(counter.transform(training)))
     scored = model.transform(counter.transform(rows.withColumn("terms", terms)))
-    return scored.withColumn("chances", F.map_from_arrays(F.lit(names), vector_to_array("probability")))
+    chances = F.map_from_arrays(F.lit(names), vector_to_array("probability"))
+    return scored.withColumn("chances", chances)
 
 
-def run_suggest_listing_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_suggest_listing_price(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Suggest an asking price for each new listing, learned from earlier ones."""
-    return suggest_listing_price(read_table(spark, data_dir, "products"))
+    return suggest_listing_price(read_table(spark, data_dir, "products"), cutoff)
 
 
-def run_suggest_listing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_suggest_listing_category(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Suggest a category for each new listing from its text."""
-    return suggest_listing_category(read_table(spark, data_dir, "products"))
+    return suggest_listing_category(read_table(spark, data_dir, "products"), cutoff)
 
 
-def run_score_review_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_score_review_comments(
+    spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """Score how much each new review's comment reads like a complaint."""
-    return score_review_comments(read_table(spark, data_dir, "reviews"))
+    return score_review_comments(read_table(spark, data_dir, "reviews"), cutoff)

@@ -52,7 +52,8 @@ GROUP BY ALL
 DUPLICATE_ACCOUNTS = """
 WITH RECURSIVE contacts AS (
     SELECT user_id, 'email' AS kind, lower(trim(email, ' ')) AS contact FROM users
-    UNION ALL SELECT user_id, 'phone', ltrim(regexp_replace(phone, '[^0-9]', '', 'g'), '0') FROM users
+    UNION ALL
+    SELECT user_id, 'phone', ltrim(regexp_replace(phone, '[^0-9]', '', 'g'), '0') FROM users
 ), links AS (
     SELECT a.user_id AS here, b.user_id AS there
     FROM contacts a JOIN contacts b USING (kind, contact) WHERE contact != ''

@@ -56,7 +56,7 @@ def run_all_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_purchases_without_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that have no delivery time."""
     purchases = read_table(spark, data_dir, "purchases")
-    return purchases.where(F.col("delivered_at").isNull()).select("purchase_id", "status", "paid_at")
+    return purchases.where(F.isnull("delivered_at")).select("purchase_id", "status", "paid_at")
 
 
 def run_waiting_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,13 +105,17 @@ def run_two_sided_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return two_sided_users(*read_tables(spark, data_dir, "users", "products", "purchases"))
 
 
-def run_top_rated_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_top_rated_user_activity(
+    spark: SparkSession, data_dir: str, min_rating: Decimal = TOP_RATING
+) -> DataFrame:
     """What highly rated users list, buy and review."""
     tables = read_tables(spark, data_dir, "users", "products", "purchases", "reviews")
-    return top_rated_user_activity(*tables)
+    return top_rated_user_activity(*tables, min_rating)
 
 
-def run_negative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_negative_reviews(
+    spark: SparkSession, data_dir: str, max_rating: int = NEGATIVE_RATING
+) -> DataFrame:
     """Low-scoring reviews with both people and the listing."""
     tables = read_tables(spark, data_dir, "reviews", "users", "purchases", "products")
-    return negative_reviews(*tables)
+    return negative_reviews(*tables, max_rating)

@@ -99,9 +99,16 @@ def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_publish_reports(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: date = sales.REPORT_DAY
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    as_of: date = sales.REPORT_DAY,
+    top_sales: int = sales.TOP_SALES,
+    min_rating: Decimal = people.TOP_RATING,
+    max_rating: int = NEGATIVE_RATING,
 ) -> DataFrame:
     """Write the ten reports, and return a row count and a control total for each."""
     tables = read_tables(spark, data_dir, "users", "products", "purchases", "reviews")
     output_dir = work_dir or new_folder(spark, "reports")
-    return control_totals(publish_reports(*tables, output_dir, ReportOptions(as_of=as_of)))
+    options = ReportOptions(as_of, top_sales, min_rating=min_rating, max_rating=max_rating)
+    return control_totals(publish_reports(*tables, output_dir, options))

@@ -142,9 +142,9 @@ def monthly_sales(purchases: DataFrame, statuses: Sequence[str] = SALE_STATUSES)
     )
 
 
-def run_top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest delivered deals."""
-    return top_sales(*read_tables(spark, data_dir, "purchases", "products", "users"))
+def run_top_sales(spark: SparkSession, data_dir: str, n: int = TOP_SALES) -> DataFrame:
+    """The largest delivered deals."""
+    return top_sales(*read_tables(spark, data_dir, "purchases", "products", "users"), n)
 
 
 def run_delivery_backlog(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:

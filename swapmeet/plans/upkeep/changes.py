@@ -1,50 +1,75 @@
 """Decides which rows of the two change logs count.
 
-The logs are unchecked: rows repeat, come late, and name parents or values that do not exist.
-Judging adds two columns: `parent_start`, the time from which the listing or purchase exists,
-and `problem`.
+The logs are unchecked: rows repeat, come late, and name parents or values that do not exist. A
+change counts if its listing or purchase is stored, it is dated no earlier than that parent, and
+the values it gives are allowed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swapmeet.functions.statuses import has_status
-from swapmeet.model import CONDITIONS, LISTING_STATUSES, PURCHASE_STATUSES
+from swapmeet.model import CONDITIONS, LISTING_STATUSES, PURCHASE_STATUSES, is_one_of
 from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import publish
 from swapmeet.sources.scratch import materialize
 
 
-def gives_allowed_values() -> Column:
-    """Whether a listing edit's condition and status are each allowed or left unchanged."""
-    condition, status = F.col("condition"), F.col("status")
-    return (condition.isNull() | condition.isin(*CONDITIONS)) & (
-        status.isNull() | status.isin(*LISTING_STATUSES)
-    )
-
-
-def judge_listing_edits(changes: DataFrame, products: DataFrame) -> DataFrame:
-    """Each distinct edit with its `problem`, which is null if the edit counts."""
-    starts = products.select("product_id", F.col("valid_from").alias("parent_start"))
-    return _judged(changes, starts, "product_id", gives_allowed_values())
-
-
-def judge_status_events(changes: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each distinct event with its `problem`, which is null if the event counts."""
-    starts = purchases.select("purchase_id", F.col("created_at").alias("parent_start"))
-    return _judged(changes, starts, "purchase_id", has_status(*PURCHASE_STATUSES))
-
-
-def counting(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("problem").isNull()).drop("problem")
-
-
-def not_counting(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("problem").isNotNull())
+@dataclass(frozen=True)
+class ChangeLog:
+    """A log's rules: the parent's `key` and `start` columns, and a SQL test of the values."""
+
+    key: str
+    start: str
+    allowed: str
+
+    def is_well_formed(self) -> Column:
+        """The part of the rules that needs no parent."""
+        return F.col("changed_at").isNotNull() & F.expr(self.allowed)
+
+    def counting(self, changes: DataFrame, parents: DataFrame, *columns: Column | str) -> DataFrame:
+        """The changes that count, repeats included, with the given columns of their parent.
+
+        It keeps no state, so `changes` may be a stream.
+        """
+        return (
+            changes.where(self.is_well_formed())
+            .join(self._starts(parents, *columns), self.key)
+            .where(F.col("changed_at") >= F.col("parent_start"))
+            .drop("parent_start")
+        )
+
+    def judge(self, changes: DataFrame, parents: DataFrame) -> DataFrame:
+        """Each distinct change with its `problem`, which is null if the change counts."""
+        problem = (
+            F.when(F.col("parent_start").isNull(), "unknown_parent")
+            .when(F.col("changed_at").isNull(), "no_time")
+            .when(F.col("changed_at") < F.col("parent_start"), "before_parent")
+            .when(~F.expr(self.allowed).eqNullSafe(True), "value_not_allowed")
+        )
+        joined = changes.distinct().join(self._starts(parents), self.key, "left")
+        return joined.select(*changes.columns, problem.alias("problem"))
+
+    def _starts(self, parents: DataFrame, *columns: Column | str) -> DataFrame:
+        return parents.select(self.key, F.col(self.start).alias("parent_start"), *columns)
+
+
+# In a listing edit, null stands for a value that is left unchanged.
+LISTING_EDITS = ChangeLog(
+    key="product_id",
+    start="valid_from",
+    allowed=(
+        f"(condition IS NULL OR {is_one_of('condition', CONDITIONS)}) "
+        f"AND (status IS NULL OR {is_one_of('status', LISTING_STATUSES)})"
+    ),
+)
+STATUS_EVENTS = ChangeLog(
+    key="purchase_id", start="created_at", allowed=is_one_of("status", PURCHASE_STATUSES)
+)
 
 
 def latest(name: str) -> Column:
@@ -61,22 +86,13 @@ def apply_log(
     Returns the published table and the changes that counted.
     """
     judged = materialize(judged)
+    counts = F.col("problem").isNull()
+    counting = judged.where(counts).drop("problem")
     table, _ = in_parallel(
         judged.sparkSession,
         [
-            lambda: publish(apply(counting(judged)), f"{output_dir}/{name}"),
-            lambda: publish(not_counting(judged), f"{output_dir}/{name}_quarantine"),
+            lambda: publish(apply(counting), f"{output_dir}/{name}"),
+            lambda: publish(judged.where(~counts), f"{output_dir}/{name}_quarantine"),
         ],
     )
-    return table, counting(judged)
-
-
-def _judged(changes: DataFrame, starts: DataFrame, key: str, allowed: Column) -> DataFrame:
-    problem = (
-        F.when(F.col("parent_start").isNull(), "unknown_parent")
-        .when(F.col("changed_at").isNull(), "no_time")
-        .when(F.col("changed_at") < F.col("parent_start"), "before_parent")
-        .when(~allowed.eqNullSafe(True), "value_not_allowed")
-    )
-    joined = changes.distinct().join(starts, key, "left")
-    return joined.select(*changes.columns, "parent_start", problem.alias("problem"))
+    return table, counting

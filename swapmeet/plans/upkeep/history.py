@@ -5,27 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swapmeet.functions.columns import stack_rows
+from swapmeet.functions.columns import stack_rows, summed
 from swapmeet.functions.dates import month_label, month_number
 from swapmeet.functions.numbers import TOTAL, discount_percent
 from swapmeet.model import TIME
 from swapmeet.operators.asof import asof_join
 from swapmeet.operators.levels import levels_per_period
-from swapmeet.operators.scans import last_before, next_value, running_count, scan
-from swapmeet.plans.upkeep.changes import (
-    apply_log,
-    counting,
-    gives_allowed_values,
-    judge_listing_edits,
-    latest,
-)
+from swapmeet.operators.scans import OrderedGroups, last_before, next_value, running_count
+from swapmeet.plans.upkeep.changes import LISTING_EDITS, apply_log, latest
 from swapmeet.plans.upkeep.merges import EDITABLE
 from swapmeet.sources.scratch import materialize, new_folder
 from swapmeet.sources.tables import read_tables
 
+STOCK = ("active_listings", "inventory_value")
+
 
 def first_versions(products: DataFrame) -> DataFrame:
-    """The history of listings that have no edits. Stored `valid_to` and `is_current` are ignored."""
+    """The history of listings without edits. Stored `valid_to` and `is_current` are ignored."""
     return products.select(
         "product_id",
         F.lit(1).alias("version"),
@@ -44,28 +40,22 @@ def listing_history(products: DataFrame, edits: DataFrame) -> DataFrame:
     """
     # Without a change_id, the stored state sorts before any edit at the same instant.
     stored = products.select("product_id", *EDITABLE, F.col("valid_from").alias("changed_at"))
-    instants = (
-        stack_rows([stored, edits])
-        .groupBy("product_id", F.col("changed_at").alias("valid_from"))
-        .agg(*[latest(name).alias(name) for name in EDITABLE])
+    given = stack_rows([stored, edits])
+    instants = given.groupBy("product_id", "changed_at").agg(
+        *[latest(name).alias(name) for name in EDITABLE]
     )
+    timelines = OrderedGroups(given, ["product_id"], ["changed_at"])
     before = {f"old_{name}": last_before(name) for name in EDITABLE}
-    states = scan(materialize(instants), ["product_id"], ["valid_from"], **before).withColumns(
+    states = timelines.scan(instants, **before).withColumns(
         {name: F.coalesce(name, f"old_{name}") for name in EDITABLE}
     )
-    changed = states.where(~F.struct(*EDITABLE).eqNullSafe(F.struct(*before))).drop(*before)
-    versions = scan(
-        materialize(changed),
-        ["product_id"],
-        ["valid_from"],
-        version=running_count(),
-        valid_to=next_value("valid_from"),
-    )
+    changed = states.where(~F.struct(*EDITABLE).eqNullSafe(F.struct(*before)))
+    versions = timelines.scan(changed, version=running_count(), valid_to=next_value("changed_at"))
     return versions.select(
         "product_id",
         F.col("version").cast("int"),
         *EDITABLE,
-        "valid_from",
+        F.col("changed_at").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
@@ -83,8 +73,8 @@ def price_at_purchase(purchases: DataFrame, products: DataFrame, changes: DataFr
         F.struct("price", "valid_from").alias("value"),
     )
     repriced = (
-        changes.dropna(subset=["product_id", "price", "changed_at"])
-        .where(gives_allowed_values())
+        changes.where(LISTING_EDITS.is_well_formed())
+        .dropna(subset=["product_id", "price"])
         .groupBy("product_id", F.col("changed_at").alias("created_at"))
         .agg(F.max_by("price", "change_id").alias("price"), F.max("change_id").alias("change_id"))
         .withColumn("value", F.struct("price", "change_id", "created_at"))
@@ -107,44 +97,28 @@ def price_at_purchase(purchases: DataFrame, products: DataFrame, changes: DataFr
     )
 
 
-def month_end_inventory(products: DataFrame, edits: DataFrame) -> DataFrame:
+def month_end_inventory(products: DataFrame, changes: DataFrame) -> DataFrame:
     """The number, sellers and value of active listings per category at the end of every month.
 
     Listings are not repeated for each month. Only the months in which one changes yield a row,
     and those changes are summed up: per seller, to see when one starts or stops offering
     anything, and then per category. Every window holds at most one row per month.
     """
-    first = products.withColumnRenamed("valid_from", "changed_at")
-    tracked = ("category", "seller_id", "price", "status")
-    by_listing = Window.partitionBy("product_id").orderBy("period")
-    active = F.col("status") == "active"
-    listing_months = (
-        stack_rows([first, edits])
-        .groupBy("product_id", month_number("changed_at").alias("period"))
-        .agg(*[latest(name).alias(name) for name in tracked])
-        .withColumns({name: F.last(name, ignorenulls=True).over(by_listing) for name in tracked})
-        .withColumn("active_listings", active.cast("int"))
-        .withColumn("inventory_value", F.when(active, F.col("price")).otherwise(0))
-    )
-    stock = ("active_listings", "inventory_value")
     by_seller = Window.partitionBy("category", "seller_id").orderBy("period")
     now = F.sum("active_listings").over(by_seller)
     earlier = now - F.col("active_listings")
-    seller_months = (
-        listing_months.withColumns(
-            {name: F.col(name) - F.lag(name, default=0).over(by_listing) for name in stock}
-        )
+    levels = [*STOCK, "active_sellers"]
+    steps = materialize(
+        _stock_changes(products, changes)
         .groupBy("category", "seller_id", "period")
-        .agg(*[F.sum(name).alias(name) for name in stock])
+        .agg(*summed(STOCK))
         .withColumn("active_sellers", (now > 0).cast("int") - (earlier > 0).cast("int"))
+        .groupBy("category", "period")
+        .agg(*summed(levels))
     )
-    levels = [*stock, "active_sellers"]
-    changes = materialize(
-        seller_months.groupBy("category", "period").agg(*[F.sum(n).alias(n) for n in levels])
-    )
-    last_month = changes.agg(F.max("period")).first()[0]
+    last_month = steps.agg(F.max("period")).first()[0]
     return (
-        levels_per_period(changes, ["category"], levels, F.lit(last_month))
+        levels_per_period(steps, ["category"], levels, F.lit(last_month))
         .where(F.col("active_listings") > 0)
         .select(
             month_label("period").alias("month"),
@@ -156,13 +130,32 @@ def month_end_inventory(products: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def _stock_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """What each listing adds to the active stock in each `period` in which it begins or changes."""
+    listing = ["product_id", "category", "seller_id"]
+    edits = LISTING_EDITS.counting(changes, products, "category", "seller_id")
+    by_listing = Window.partitionBy("product_id").orderBy("period")
+    price = F.last("price", ignorenulls=True).over(by_listing)
+    status = F.last("status", ignorenulls=True).over(by_listing)
+    return (
+        stack_rows([products.withColumnRenamed("valid_from", "changed_at"), edits])
+        .groupBy(*listing, month_number("changed_at").alias("period"))
+        .agg(latest("price").alias("price"), latest("status").alias("status"))
+        .withColumn("active_listings", (status == "active").cast("int"))
+        .withColumn("inventory_value", F.when(F.col("active_listings") == 1, price).otherwise(0))
+        .withColumns(
+            {name: F.col(name) - F.lag(name, default=0).over(by_listing) for name in STOCK}
+        )
+    )
+
+
 def run_listing_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Write every listing's versions, and quarantine the edits that do not count."""
     products, changes = read_tables(spark, data_dir, "products", "product_changes")
     history, _ = apply_log(
-        judge_listing_edits(changes, products),
+        LISTING_EDITS.judge(changes, products),
         lambda edits: listing_history(products, edits),
         work_dir or new_folder(spark, "upkeep"),
         "listing_history",
@@ -178,5 +171,4 @@ def run_price_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_month_end_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and value of active listings per category at each month's end."""
-    products, changes = read_tables(spark, data_dir, "products", "product_changes")
-    return month_end_inventory(products, counting(judge_listing_edits(changes, products)))
+    return month_end_inventory(*read_tables(spark, data_dir, "products", "product_changes"))

@@ -14,12 +14,7 @@ from swapmeet.functions.numbers import exact_mean
 from swapmeet.functions.statuses import has_status
 from swapmeet.model import PRODUCTS, PURCHASES, USERS, Table
 from swapmeet.plans.deals import first_sales
-from swapmeet.plans.upkeep.changes import (
-    apply_log,
-    judge_listing_edits,
-    judge_status_events,
-    latest,
-)
+from swapmeet.plans.upkeep.changes import LISTING_EDITS, STATUS_EVENTS, apply_log, latest
 from swapmeet.sources.outputs import publish
 from swapmeet.sources.scratch import materialize, new_folder
 from swapmeet.sources.tables import read_tables
@@ -47,19 +42,29 @@ def merge_purchase_status(purchases: DataFrame, events: DataFrame) -> DataFrame:
     The latest event sets the status, even backwards. A payment or delivery time that is not
     stored yet comes from the earliest event of that kind.
     """
+    progress = status_progress(events, "purchase_id")
+    return advanced(purchases.join(progress, "purchase_id", "left")).select(*purchases.columns)
+
+
+def status_progress(events: DataFrame, *keys: str) -> DataFrame:
+    """What each purchase's events amount to, whatever their order and however often they repeat."""
     changed_at = F.col("changed_at")
-    progress = events.groupBy("purchase_id").agg(
+    return events.groupBy(*keys).agg(
         latest("status").alias("new_status"),
         F.min(F.when(has_status("paid"), changed_at)).alias("first_paid"),
         F.min(F.when(has_status("delivered"), changed_at)).alias("first_delivered"),
     )
-    updates = {
-        "status": F.coalesce("new_status", "status"),
-        "paid_at": F.coalesce("paid_at", "first_paid"),
-        "delivered_at": F.coalesce("delivered_at", "first_delivered"),
-    }
-    merged = purchases.join(progress, "purchase_id", "left")
-    return merged.withColumns(updates).select(*purchases.columns)
+
+
+def advanced(purchases: DataFrame) -> DataFrame:
+    """Apply the columns of `status_progress` to the purchases that they stand beside."""
+    return purchases.withColumns(
+        {
+            "status": F.coalesce("new_status", "status"),
+            "paid_at": F.coalesce("paid_at", "first_paid"),
+            "delivered_at": F.coalesce("delivered_at", "first_delivered"),
+        }
+    )
 
 
 def refresh_user_ratings(users: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def refresh_user_ratings(users: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def close_sold_listings(products: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The listings, with active ones that have a sale marked sold; adds `first_sale_at`, `closed`."""
+    """Mark the active listings that have a sale as sold; adds `first_sale_at` and `closed`."""
     closed = F.col("closed")
     touched = F.greatest("first_sale_at", "created_at", "updated_at")
     return (
@@ -104,7 +109,7 @@ def _with_change_count(table: DataFrame, changes: DataFrame, key: str, name: str
 
 
 def _publish_table(annotated: DataFrame, table: Table, work_dir: str | None) -> DataFrame:
-    """Publish the table's own columns, and return the annotated rows without computing them anew."""
+    """Publish the table's own columns, and return the annotated rows, computed only once."""
     annotated = materialize(annotated)
     output_dir = work_dir or new_folder(annotated.sparkSession, "upkeep")
     publish(annotated.select(*table.columns), f"{output_dir}/{table.name}")
@@ -117,7 +122,7 @@ def run_merge_listing_changes(
     """Merge the log of edits into the listings, and quarantine the edits that do not count."""
     products, changes = read_tables(spark, data_dir, "products", "product_changes")
     merged, edits = apply_log(
-        judge_listing_edits(changes, products),
+        LISTING_EDITS.judge(changes, products),
         lambda edits: merge_listing_changes(products, edits),
         work_dir or new_folder(spark, "upkeep"),
         PRODUCTS.name,
@@ -132,7 +137,7 @@ def run_merge_purchase_status(
     """Merge status events into the purchases, and quarantine the events that do not count."""
     purchases, changes = read_tables(spark, data_dir, "purchases", "purchase_changes")
     merged, events = apply_log(
-        judge_status_events(changes, purchases),
+        STATUS_EVENTS.judge(changes, purchases),
         lambda events: merge_purchase_status(purchases, events),
         work_dir or new_folder(spark, "upkeep"),
         PURCHASES.name,

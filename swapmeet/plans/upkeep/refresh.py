@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.dates import month_label, month_number
 from swapmeet.functions.numbers import TOTAL
+from swapmeet.functions.statuses import is_sale
+from swapmeet.model import SALE_STATUSES
 from swapmeet.operators.joins import broadcast_if_small
 from swapmeet.plans.reports.sales import MONTHLY_SALES_COLUMNS, monthly_sales
-from swapmeet.plans.upkeep.changes import counting, judge_status_events
-from swapmeet.plans.upkeep.merges import merge_purchase_status
+from swapmeet.plans.upkeep.changes import STATUS_EVENTS, latest
 from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import KeyedOutput
 from swapmeet.sources.scratch import materialize, new_folder
@@ -27,19 +28,22 @@ def refresh_monthly_sales(purchases: DataFrame, changes: DataFrame, report_dir:
     """
     spark = purchases.sparkSession
     report = KeyedOutput(spark, report_dir, MONTHLY_SALES_COLUMNS, ["month"])
-    _, events = in_parallel(
+    _, moves = in_parallel(
         spark,
         [
             lambda: report.merge(0, monthly_sales(purchases)),
-            lambda: materialize(counting(judge_status_events(changes, purchases))),
+            lambda: materialize(_moves(purchases, changes)),
         ],
     )
-    ordered_in = month_number("parent_start").alias("period")
-    touched = broadcast_if_small(events.select(ordered_in).distinct())
-    affected = purchases.join(touched, month_number("created_at") == F.col("period"), "left_semi")
+    touched = broadcast_if_small(moves.select("period").distinct())
+    corrections = moves.where("alters_sales").select("purchase_id", "new_status")
+    fresh = monthly_sales(
+        purchases.join(touched, month_number("created_at") == F.col("period"), "left_semi")
+        .join(corrections, "purchase_id", "left")
+        .withColumn("status", F.coalesce("new_status", "status"))
+    )
     stale = report.read().join(touched, F.col("month") == month_label("period"), "left_semi")
-    fresh = monthly_sales(merge_purchase_status(affected, events))
-    report.replace(report.writes.next_number(), stale, fresh)
+    report.replace(report.next_number(), stale, fresh)
 
     original = report.read(0).select("month", F.col("revenue").alias("original"))
     change = F.col("revenue") - F.coalesce("original", F.lit(0))
@@ -50,6 +54,26 @@ def refresh_monthly_sales(purchases: DataFrame, changes: DataFrame, report_dir:
     )
 
 
+def _moves(purchases: DataFrame, changes: DataFrame) -> DataFrame:
+    """The purchases that have a counting event, with their month as `period` and `new_status`.
+
+    If a purchase's latest event predates it then so do all others, so only that one is joined.
+    """
+    return (
+        changes.where(STATUS_EVENTS.is_well_formed())
+        .groupBy("purchase_id")
+        .agg(latest("status").alias("new_status"), F.max("changed_at").alias("changed_at"))
+        .join(purchases, "purchase_id")
+        .where(F.col("changed_at") >= F.col(STATUS_EVENTS.start))
+        .select(
+            "purchase_id",
+            month_number("created_at").alias("period"),
+            "new_status",
+            (is_sale() != F.col("new_status").isin(*SALE_STATUSES)).alias("alters_sales"),
+        )
+    )
+
+
 def run_refresh_monthly_sales(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from swapmeet.plans.reports.sql import MONTHLY_FIGURES, MONTHLY_SALES
 from swapmeet.plans.sql import IS_SALE, SALES, mean, month, percent, total
 
-_EDITS = """edits AS (
+EDITS = """edits AS (
     SELECT DISTINCT e.* FROM product_changes e JOIN products l USING (product_id)
     WHERE e.changed_at >= l.valid_from
         AND coalesce(e.condition IN ('new', 'like_new', 'good', 'fair', 'poor'), true)
@@ -22,7 +22,7 @@ def _newest(name: str) -> str:
 
 
 MERGED_LISTINGS = f"""
-WITH {_EDITS}
+WITH {EDITS}
 SELECT product_id,
     coalesce({_newest("price")}, l.price) AS price,
     coalesce({_newest("condition")}, l.condition) AS condition,
@@ -81,7 +81,7 @@ FROM (
 """
 
 LISTING_HISTORY = f"""
-WITH {_EDITS}, steps AS (
+WITH {EDITS}, steps AS (
     SELECT product_id, valid_from, NULL AS change_id, price, condition, status FROM products
     UNION ALL SELECT product_id, changed_at, change_id, price, condition, status FROM edits
 ), states AS (
@@ -105,7 +105,7 @@ FROM versions WINDOW in_order AS (PARTITION BY product_id ORDER BY valid_from)
 """
 
 PRICE_AT_PURCHASE = f"""
-WITH {_EDITS}
+WITH {EDITS}
 SELECT *, {percent("list_price - amount", "list_price")} AS discount_percent
 FROM (
     SELECT purchase_id, d.product_id, amount, coalesce(e.price, l.price) AS list_price, change_id
@@ -113,12 +113,13 @@ FROM (
     JOIN products l USING (product_id)
     LEFT JOIN (FROM edits WHERE price IS NOT NULL) e
         ON e.product_id = d.product_id AND changed_at <= d.created_at
-    QUALIFY row_number() OVER (PARTITION BY purchase_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY purchase_id ORDER BY changed_at DESC, change_id DESC) = 1
 )
 """
 
 MONTH_END_INVENTORY = f"""
-WITH {_EDITS}, months AS (
+WITH {EDITS}, months AS (
     SELECT unnest(generate_series(date_trunc('month', min(time)), max(time), INTERVAL 1 MONTH))
         AS first_day
     FROM (SELECT valid_from AS time FROM products UNION ALL SELECT changed_at FROM edits)

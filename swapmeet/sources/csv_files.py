@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
-from swapmeet.functions.parsing import read_number
-from swapmeet.model import TABLES, TEXT, Table
+from swapmeet.functions.parsing import read_value
+from swapmeet.model import TABLES, TEXT, TIME, Table
 from swapmeet.session import in_parallel
 from swapmeet.sources.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 
@@ -48,9 +48,13 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if sorted(header) != sorted(table.columns):
         raise ValueError(f"{path} has the columns {header}, but {table.name} has {table.columns}")
     declared = table.schema
-    # Spark's CSV reader drops commas from a decimal, and would take 12,50 for 1250.
-    decimals = {field.name: field for field in declared if isinstance(field.dataType, DecimalType)}
-    in_file = [StructField(name, TEXT) if name in decimals else declared[name] for name in header]
+    # These are read as strictly as in a feed. Spark's CSV reader would take 12,50 for 1250.
+    parsed = {
+        field.name: _parsed_or_refused(field)
+        for field in declared
+        if isinstance(field.dataType, DecimalType) or field.dataType == TIME
+    }
+    in_file = [StructField(name, TEXT) if name in parsed else declared[name] for name in header]
     rows = spark.read.options(
         **_DIALECT,
         multiLine=True,
@@ -59,21 +63,34 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
         # With any other word for null than the empty one, Spark tells `""` from an empty field.
         nullValue=uuid4().hex,
     ).csv(path, schema=StructType(in_file))
-    strict = {name: _strict_decimal(field) for name, field in decimals.items()}
-    return rows.withColumns(strict).select(*table.columns)
+    return rows.withColumns(parsed).select(*table.columns)
+
+
+def csv_paths(folder: str) -> dict[str, str]:
+    """Where each of the five tables lies in a folder of CSV files."""
+    return {name: f"{folder}/{name}.csv" for name in TABLES}
+
+
+def export_files(spark: SparkSession, stored: Mapping[str, DataFrame], folder: str) -> None:
+    """Write tables, given by name, to their `csv_paths`, which must not exist yet."""
+    paths = csv_paths(folder)
+    in_parallel(spark, [partial(write_csv, rows, paths[name]) for name, rows in stored.items()])
 
 
 def import_files(warehouse: Warehouse, paths: Mapping[str, str]) -> None:
-    """Append the CSV file or folder given for each table name. A malformed one appends nothing."""
+    """Append the CSV file or folder given for each table name. A malformed one appends nothing.
+
+    Rows whose key is stored already are skipped, so an interrupted import can be run again.
+    """
 
     def append(table: Table, path: str) -> None:
-        warehouse.append(table, read_csv(warehouse.spark, path, table))
+        warehouse.append_missing(table, read_csv(warehouse.spark, path, table))
 
     jobs = [partial(append, TABLES[name], path) for name, path in paths.items()]
     in_parallel(warehouse.spark, jobs)
 
 
-def _strict_decimal(field: StructField) -> Column:
+def _parsed_or_refused(field: StructField) -> Column:
     text = F.col(field.name)
     refusal = F.raise_error(F.concat(F.lit(f"Malformed value in {field.name}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(read_number(text, field.dataType), refusal))
+    return F.when(text.isNotNull(), F.coalesce(read_value(text, field.dataType), refusal))

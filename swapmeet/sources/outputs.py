@@ -8,14 +8,17 @@ storage's retention rules.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import posixpath
+from collections.abc import Callable, Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swapmeet.functions.columns import stack_rows
+from swapmeet.sources.paths import glob
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class Journal:
@@ -24,30 +27,24 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def numbers(self) -> list[int]:
-        """The numbers of the finished writes, in ascending order."""
-        return sorted(self._folders())
+        self.schema = None if schema is None else _as_schema(schema)
 
     def next_number(self) -> int:
         return max(self._folders(), default=-1) + 1
 
-    def folder(self, number: int) -> str:
-        return self._folders()[number]
+    def folder(self, number: int) -> str | None:
+        """Where the write with this number lies, if it has finished."""
+        return self._folders(f"{number:08d}").get(number)
 
-    def write(self, number: int, rows: DataFrame) -> None:
-        if number not in self._folders():
+    def write(self, number: int, rows: DataFrame, **options: str | int) -> None:
+        if self.folder(number) is None:
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.path}/{number:08d}-{uuid4().hex}")
-
-    def read(self, first: int = 0, last: int | None = None) -> DataFrame:
-        """The rows of the writes from `first` through `last`; by default, of all."""
-        folders = [
-            folder
-            for number, folder in self._folders().items()
-            if first <= number and (last is None or number <= last)
-        ]
+            writer.options(**options).parquet(f"{self.path}/{number:08d}-{uuid4().hex}")
+
+    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the finished writes with the given numbers; by default, of all."""
+        found = self._folders().values() if numbers is None else map(self.folder, numbers)
+        folders = [folder for folder in found if folder]
         if self.schema is None:
             if not folders:
                 raise FileNotFoundError(f"No finished write in {self.path}")
@@ -57,11 +54,10 @@ class Journal:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _folders(self) -> dict[int, str]:
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/[0-9]*-*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        finished = [marker.getPath().getParent() for marker in file_system.globStatus(markers)]
-        return {int(folder.getName().split("-")[0]): folder.toString() for folder in finished}
+    def _folders(self, pattern: str = "[0-9]*") -> dict[int, str]:
+        markers = glob(self.spark, f"{self.path}/{pattern}-*/_SUCCESS")
+        folders = [posixpath.dirname(marker) for marker in markers]
+        return {int(posixpath.basename(folder).split("-")[0]): folder for folder in folders}
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -72,71 +68,113 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     editions = Journal(rows.sparkSession, path, rows.schema)
     number = editions.next_number()
     editions.write(number, rows)
-    return editions.read(number, number)
+    return editions.read([number])
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The latest edition that `publish` finished at `path`."""
     editions = Journal(spark, path)
-    return editions.read(first=editions.next_number() - 1)
+    return editions.read([editions.next_number() - 1])
+
+
+class RollingLog:
+    """The rows of writes numbered without gaps, in few folders however long a stream runs.
+
+    Every `FAN_IN`-th write also takes in the ones since the last such write, every `FAN_IN`-th
+    of those does the same, and so on. Both the folders that a reader opens and the times that a
+    row is copied grow with the logarithm of the number of writes. Rows keep their `write_number`.
+    """
+
+    FAN_IN = 16
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        condense: Narrowing = lambda rows: rows,
+    ):
+        self.writes = Journal(spark, path, _as_schema(schema).add("write_number", "long"))
+        self._condense = condense
+
+    def append(self, number: int, rows: DataFrame) -> None:
+        typed = [F.col(field.name).cast(field.dataType) for field in self.writes.schema]
+        rows = rows.withColumn("write_number", F.lit(number)).select(*typed)
+        taken_in = set(self.holding(number - 1)) - set(self.holding(number))
+        if taken_in:
+            rows = self._condense(rows.union(self.writes.read(taken_in)))
+        self.writes.write(number, rows)
+
+    def read(self, last: int) -> DataFrame:
+        """The rows of all writes through `last`."""
+        return self.writes.read(self.holding(last))
+
+    def added(self, number: int) -> DataFrame:
+        """The rows of one write."""
+        return self.writes.read([number]).where(F.col("write_number") == number)
+
+    def holding(self, last: int) -> list[int]:
+        """The numbers of the folders that together hold all writes through `last`."""
+        numbers, span = [], 1
+        while last >= 0:
+            while (last + 1) % (span * self.FAN_IN) == 0:
+                span *= self.FAN_IN
+            numbers.append(last)
+            last -= span
+        return numbers
 
 
 class KeyedOutput:
     """An output that takes upserts and deletes; of each key, the latest write is in force.
 
-    A merge writes only the rows that change. Every `FULL_EVERY`-th write holds the whole table
-    instead, which limits how many folders a reader combines. Writes are numbered without gaps.
+    A merge writes only the rows that change. Writes are numbered without gaps.
     """
 
-    FULL_EVERY = 32
-
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
     ):
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        stored = StructType(list(schema)).add("write_number", "long").add("deleted", "boolean")
-        self.columns = schema.names
+        schema = _as_schema(schema)
+        self.columns = list(schema.names)
         self.key = list(key)
-        self.writes = Journal(spark, path, stored)
+        self._log = RollingLog(spark, path, schema.add("deleted", "boolean"), self._latest)
+
+    def next_number(self) -> int:
+        return self._log.writes.next_number()
 
-    def read(
-        self, last: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
+    def read(self, last: int | None = None, only: Narrowing = lambda rows: rows) -> DataFrame:
         """The table after write `last`, by default the latest.
 
         `only` narrows the stored rows by key columns before the latest ones are picked.
         """
-        last = self.writes.next_number() - 1 if last is None else last
-        first = max(last, 0) // self.FULL_EVERY * self.FULL_EVERY
-        rows = self.writes.read(first, last)
-        rows = only(rows) if only else rows
-        if last > first:
-            values = [name for name in rows.columns if name not in self.key]
-            latest = [F.max_by(name, "write_number").alias(name) for name in values]
-            rows = rows.groupBy(*self.key).agg(*latest)
+        last = self.next_number() - 1 if last is None else last
+        rows = only(self._log.read(last))
+        if len(self._log.holding(last)) > 1:
+            rows = self._latest(rows)
         return rows.where(~F.col("deleted")).select(*self.columns)
 
     def merge(self, number: int, changes: DataFrame) -> None:
         """Apply one row per key: a delete where a column `deleted` is true, else an upsert."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        changes = changes.select(*self.columns, "deleted")
-        if number and number % self.FULL_EVERY == 0:
-            kept = self.read(number - 1).join(changes, self.key, "left_anti")
-            changes = stack_rows([changes, kept.withColumn("deleted", F.lit(False))])
-        numbered = changes.withColumn("write_number", F.lit(number))
-        typed = [F.col(field.name).cast(field.dataType) for field in self.writes.schema]
-        self.writes.write(number, numbered.select(*typed))
+        self._log.append(number, changes)
 
     def replace(self, number: int, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in the place of the stored rows `old`, writing only what differs."""
 
         def packed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(*self.key, F.struct(*self.columns).alias(name))
+            return rows.select(*self.key, F.struct(*values).alias(name))
 
+        values = [name for name in self.columns if name not in self.key]
         both = packed(old, "old").join(packed(new, "new"), self.key, "full")
-        values = [F.col("new")[name].alias(name) for name in self.columns if name not in self.key]
-        changes = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
-            *self.key, *values, F.col("new").isNull().alias("deleted")
-        )
-        self.merge(number, changes)
+        changes = both.where(~F.col("old").eqNullSafe(F.col("new")))
+        self.merge(number, changes.select(*self.key, "new.*", F.isnull("new").alias("deleted")))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in self.key]
+        latest = [F.max_by(name, "write_number").alias(name) for name in values]
+        return rows.groupBy(*self.key).agg(*latest)
+
+
+def _as_schema(schema: StructType | str) -> StructType:
+    """A schema of its own, to which fields can be added."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))

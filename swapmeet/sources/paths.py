@@ -1,0 +1,26 @@
+"""The two questions about paths that PySpark cannot answer, put to Hadoop's file system API.
+
+That API covers whatever Spark can read, under the same settings and credentials.
+"""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path. The catalog would take a relative one as under its own root."""
+    file_system, parsed = _resolve(spark, path)
+    return file_system.makeQualified(parsed).toString()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    file_system, parsed = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(parsed) or []]
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

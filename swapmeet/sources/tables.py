@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapmeet.model import SCHEMAS, TABLES
+from swapmeet.model import SCHEMAS, TABLES, Table
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet file or folder under its declared schema; nothing is inferred."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -21,6 +25,11 @@ def read_stored(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in TABLES}
 
 
+def read_parents(spark: SparkSession, data_dir: str, table: Table) -> dict[str, DataFrame]:
+    """The stored tables that `table` refers to, by name."""
+    return {name: read_table(spark, data_dir, name) for name in table.parents}
+
+
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five feeds, each under the name of the table that it is meant for."""
     return {name: read_table(spark, data_dir, table.feed) for name, table in TABLES.items()}

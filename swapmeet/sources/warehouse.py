@@ -6,39 +6,57 @@ import hashlib
 import json
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swapmeet.model import TABLES, Table
 from swapmeet.session import in_parallel
+from swapmeet.sources.paths import qualified
 from swapmeet.sources.scratch import new_folder
-from swapmeet.sources.tables import read_table
+from swapmeet.sources.tables import read_table, table_path
 
 RULES_PROPERTY = "swapmeet.rules"
 
+# What each table is bucketed by, if at all. A purchase lies beside its payments and reviews.
+BUCKET_KEYS = {
+    "users": "user_id",
+    "products": "product_id",
+    "purchases": "purchase_id",
+    "payments": "purchase_id",
+    "reviews": "purchase_id",
+}
+
 
 class Warehouse:
-    """A namespace whose tables lie under `location`. It expects one writer per table at a time."""
+    """A namespace whose tables lie in `location`, which any job can read as its data folder.
+
+    It expects one writer per table at a time.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str):
         if not re.fullmatch(r"\w+", namespace, re.ASCII):
             raise ValueError(f"A namespace takes letters, digits and _ only, not {namespace!r}")
         self.spark = spark
         self.namespace = namespace
-        self.location = location
+        self.location = qualified(spark, location)
 
-    def create(self, tables: Iterable[Table] = TABLES.values()) -> None:
-        """Create what is missing. Existing tables stay, and files already in place are adopted."""
+    def create(self, tables: Iterable[Table] = TABLES.values(), buckets: int | None = None) -> None:
+        """Create what is missing. Existing tables stay, and files already in place are adopted.
+
+        With `buckets`, tables that come from `read` join on their `BUCKET_KEYS` without a
+        shuffle. Spark cannot split a bucket, so leave it out if one purchase may be a hot key.
+        """
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(self.location)}"
         )
         for table in tables:
+            layout = f"CLUSTERED BY ({BUCKET_KEYS[table.name]}) INTO {buckets} BUCKETS"
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({table.schema.toDDL()}) "
-                f"USING parquet LOCATION {_quoted(f'{self.location}/{table.name}')} "
+                f"USING parquet {layout if buckets else ''} "
+                f"LOCATION {_quoted(table_path(self.location, table.name))} "
                 f"TBLPROPERTIES ('{RULES_PROPERTY}' = {_quoted(_rules_json(table))})"
             )
 
@@ -48,6 +66,9 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self.name_of(table))
 
+    def read_all(self) -> dict[str, DataFrame]:
+        return {name: self.read(table) for name, table in TABLES.items()}
+
     def rules(self, table: Table) -> dict:
         """The keys, defaults, limits and checks that were recorded with the table."""
         shown = self.spark.sql(f"SHOW TBLPROPERTIES {self.name_of(table)} ('{RULES_PROPERTY}')")
@@ -72,12 +93,22 @@ class Warehouse:
             rows = rows.join(stored, table.key, "left_anti")
         self.append(table, rows)
 
+    def fill_from(self, data_dir: str, tables: Iterable[Table] = TABLES.values()) -> None:
+        """Copy what is missing from a data folder, unless that is this warehouse's own."""
+        if qualified(self.spark, data_dir) == self.location:
+            return
+        copies = [
+            partial(self.append_missing, table, read_table(self.spark, data_dir, table.name))
+            for table in tables
+        ]
+        in_parallel(self.spark, copies)
+
 
 def open_warehouse(
     spark: SparkSession, work_dir: str | None = None, namespace: str | None = None
 ) -> Warehouse:
     """The warehouse in `work_dir`, by default a new folder, under a name derived from the path."""
-    location = work_dir or new_folder(spark, "warehouse")
+    location = qualified(spark, work_dir or new_folder(spark, "warehouse"))
     namespace = namespace or f"market_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
     return Warehouse(spark, namespace, location)
 
@@ -85,21 +116,17 @@ def open_warehouse(
 def working_copy(
     spark: SparkSession,
     data_dir: str,
-    tables: Iterable[Table] = TABLES.values(),
+    tables: Collection[Table] = TABLES.values(),
     work_dir: str | None = None,
-    namespace: str | None = None,
 ) -> Warehouse:
-    """A warehouse that holds the given tables of a data folder, which itself is never changed."""
-    tables = list(tables)
-    warehouse = open_warehouse(spark, work_dir, namespace)
+    """A warehouse in `work_dir` that holds the given tables of a data folder.
+
+    The data folder stays as it is, unless it is `work_dir` itself: then nothing is copied, and
+    what is appended goes straight to its tables.
+    """
+    warehouse = open_warehouse(spark, work_dir)
     warehouse.create(tables)
-    in_parallel(
-        spark,
-        [
-            partial(warehouse.append_missing, table, read_table(spark, data_dir, table.name))
-            for table in tables
-        ],
-    )
+    warehouse.fill_from(data_dir, tables)
     return warehouse
 
 

@@ -18,9 +18,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from swapmeet.functions.columns import stack_rows
 from swapmeet.functions.dates import hour_start, month_label, month_number
 from swapmeet.functions.numbers import ratio
-from swapmeet.functions.statuses import has_status, is_sale
-from swapmeet.model import CHANGE_LOGS, PURCHASE_STATUSES
+from swapmeet.functions.statuses import is_sale
+from swapmeet.model import CHANGE_LOGS
 from swapmeet.plans.reports.sales import MONTHLY_SALES_COLUMNS
+from swapmeet.plans.upkeep.changes import STATUS_EVENTS
 from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import Journal, KeyedOutput
 from swapmeet.sources.scratch import materialize, new_folder
@@ -98,8 +99,7 @@ class StatusCounts:
         self.late_events = Journal(spark, f"{work_dir}/late", CHANGE_LOGS["purchase_changes"])
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        valid = changes.where(F.col("changed_at").isNotNull() & has_status(*PURCHASE_STATUSES))
-        events = sightings(valid, changes.columns)
+        events = sightings(changes.where(STATUS_EVENTS.is_well_formed()), changes.columns)
         return for_each_batch(events.where("is_new").drop("is_new"), self.work_dir, self.apply)
 
     def apply(self, events: DataFrame, number: int) -> None:

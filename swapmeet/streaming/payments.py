@@ -12,10 +12,10 @@ from swapmeet.functions.columns import stack_rows
 from swapmeet.functions.dates import EPOCH, midnight
 from swapmeet.functions.numbers import total
 from swapmeet.functions.statuses import has_status
-from swapmeet.sources.outputs import Journal, KeyedOutput
-from swapmeet.sources.scratch import new_folder
+from swapmeet.sources.outputs import KeyedOutput, RollingLog
+from swapmeet.sources.scratch import materialize, new_folder
 from swapmeet.sources.tables import read_table
-from swapmeet.streaming.runner import drain, for_each_batch, replay, touched_by
+from swapmeet.streaming.runner import TouchedKeys, drain, for_each_batch, replay
 
 PAYMENT_TERM = timedelta(hours=72)
 BURST_GAP = timedelta(minutes=30)
@@ -26,20 +26,19 @@ def match_payments(orders: DataFrame, completed: DataFrame, term: timedelta) ->
     """Each order with the completed payments made from its creation until `term` later."""
     deadlines = orders.select("purchase_id", F.col("created_at").alias("ordered_at"))
     ordered_at = F.col("ordered_at")
-    matches = (
-        completed.join(deadlines, "purchase_id")
-        .where(F.col("created_at").between(ordered_at, ordered_at + F.lit(term)))
+    matches = completed.join(deadlines, "purchase_id").where(
+        F.col("created_at").between(ordered_at, ordered_at + F.lit(term))
+    )
+    place = F.when(F.col("payment_id").isNotNull(), F.struct("created_at", "payment_id"))
+    return (
+        stack_rows([matches, orders.select("purchase_id", F.col("amount").alias("due"))])
         .groupBy("purchase_id")
         .agg(
-            F.count("*").alias("matched_payments"),
+            F.max("due").alias("amount"),
+            F.count("payment_id").alias("matched_payments"),
             total("amount").alias("matched_total"),
-            F.min_by("payment_id", F.struct("created_at", "payment_id")).alias("first_payment_id"),
+            F.min_by("payment_id", place).alias("first_payment_id"),
         )
-    )
-    return (
-        orders.select("purchase_id", "amount")
-        .join(matches, "purchase_id", "left")
-        .fillna(0, ["matched_payments", "matched_total"])
         .withColumn("covered", F.col("matched_total") >= F.col("amount"))
     )
 
@@ -60,20 +59,21 @@ class PaymentMatching:
     def __init__(self, spark: SparkSession, work_dir: str, term: timedelta = PAYMENT_TERM):
         self.work_dir = work_dir
         self.term = term
-        self.arrivals = Journal(spark, f"{work_dir}/arrivals", self.ARRIVALS)
+        self.arrivals = RollingLog(spark, f"{work_dir}/arrivals", self.ARRIVALS)
         self.matches = KeyedOutput(spark, f"{work_dir}/matches", self.COLUMNS, ["purchase_id"])
 
     def writer(self, purchases: DataFrame, payments: DataFrame) -> DataStreamWriter:
         both = stack_rows([purchases, payments.where(has_status("completed"))])
-        return for_each_batch(both.select(*self.arrivals.schema.names), self.work_dir, self.apply)
+        arrivals = both.select("purchase_id", "payment_id", "amount", "created_at")
+        return for_each_batch(arrivals, self.work_dir, self.apply)
 
     def apply(self, arrivals: DataFrame, number: int) -> None:
-        self.arrivals.write(number, arrivals)
-        touched = touched_by(self.arrivals.read(number, number), "purchase_id")
-        known = touched(self.arrivals.read(last=number))
-        is_order = F.col("payment_id").isNull()
-        matched = match_payments(known.where(is_order), known.where(~is_order), self.term)
-        self.matches.merge(number, matched)
+        self.arrivals.append(number, arrivals)
+        touched = TouchedKeys(self.arrivals.added(number), "purchase_id")
+        known, is_order = self.arrivals.read(number), F.col("payment_id").isNull()
+        orders = materialize(touched.only(known.where(is_order)))
+        completed = touched.around(known.where(~is_order))
+        self.matches.merge(number, match_payments(orders, completed, self.term))
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -104,17 +104,18 @@ class FailedPaymentBursts:
         self.work_dir = work_dir
         self.gap = gap
         self.min_failures = min_failures
-        self.slots = Journal(spark, f"{work_dir}/slots", f"slot long, {self.COLUMNS}")
+        self.slots = RollingLog(spark, f"{work_dir}/slots", f"slot long, {self.COLUMNS}")
         self.alerts = KeyedOutput(
             spark, f"{work_dir}/alerts", self.COLUMNS, ["buyer_id", "burst_start"]
         )
 
     def writer(self, payments: DataFrame) -> DataStreamWriter:
-        return for_each_batch(payments.where(has_status("failed")), self.work_dir, self.apply)
+        failed = payments.where(has_status("failed")).select("purchase_id", "amount", "created_at")
+        return for_each_batch(failed, self.work_dir, self.apply)
 
     def apply(self, failed: DataFrame, number: int) -> None:
         time = F.col("created_at")
-        buyers = touched_by(failed, "purchase_id")(self.buyers)
+        buyers = TouchedKeys(failed, "purchase_id").around(self.buyers)
         singles = failed.join(buyers, "purchase_id").select(
             "buyer_id",
             F.floor((time - midnight(EPOCH)).cast("long") / self.gap.total_seconds()).alias("slot"),
@@ -123,10 +124,10 @@ class FailedPaymentBursts:
             F.lit(1).alias("failures"),
             F.col("amount").alias("attempted_amount"),
         )
-        self.slots.write(number, singles.groupBy("slot", "buyer_id").agg(*_spanning()))
-        touched = touched_by(self.slots.read(number, number), "buyer_id")
-        bursts = self._bursts(touched(self.slots.read(last=number)))
-        self.alerts.replace(number, self.alerts.read(number - 1, only=touched), bursts)
+        self.slots.append(number, singles.groupBy("slot", "buyer_id").agg(*_spanning()))
+        touched = TouchedKeys(self.slots.added(number), "buyer_id")
+        bursts = self._bursts(touched.only(self.slots.read(number)))
+        self.alerts.replace(number, self.alerts.read(number - 1, touched.only), bursts)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

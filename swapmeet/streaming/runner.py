@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,39 +12,48 @@ from pyspark.sql.streaming import DataStreamWriter
 from swapmeet.model import SCHEMAS
 from swapmeet.operators.joins import narrowed_to
 from swapmeet.sources.outputs import Journal
-from swapmeet.sources.tables import read_table
+from swapmeet.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
+REPLAY_FILE_ROWS = 100_000
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in `folder`, under the declared schema of `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that land in `folder`, under the declared schema of `name`.
+
+    By default Spark passes over a file that is dated a week before the newest one it has seen.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(folder)
 
 
 def replay(
     spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of at least `batches` micro-batches, as for a backfill.
+    """A stored table as a stream of about `batches` micro-batches, as for a backfill.
 
-    A stream takes whole files. A table that has enough of them is read where it lies; any other
-    is first divided, once and unchanged, over more files in `work_dir`.
+    A table that is a folder is read where it lies, so a later run picks up the files added since.
+    A stream cannot take part of a file, so a table that is a single file is first divided, once
+    and unchanged, over several in `work_dir`.
     """
+    folder = table_path(data_dir, name)
     rows = read_table(spark, data_dir, name)
-    files = len(rows.inputFiles())
-    if files >= batches:
-        return read_stream(spark, f"{data_dir}/{name}.parquet", name, files // batches)
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
-    landing = Journal(spark, f"{work_dir}/landing/{name}")
-    landing.write(0, rows.repartition(batches * files_per_batch))
-    return read_stream(spark, landing.folder(0), name, files_per_batch)
+    if any(file.endswith(f"/{name}.parquet") for file in rows.inputFiles()):
+        landing = Journal(spark, f"{work_dir}/landing/{name}", SCHEMAS[name])
+        file_rows = min(math.ceil(rows.count() / batches), REPLAY_FILE_ROWS)
+        landing.write(0, rows, maxRecordsPerFile=file_rows)
+        folder, rows = landing.folder(0), landing.read()
+    return read_stream(spark, folder, name, math.ceil(len(rows.inputFiles()) / batches) or 1)
 
 
 def for_each_batch(
     stream: DataFrame, work_dir: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that passes each micro-batch's new or updated rows, and its number, to `apply`."""
+    """A writer that passes each micro-batch's new or updated rows, and its number, to `apply`.
+
+    Spark saves a stream's state while the rows are computed. If there is state, `apply` has to
+    compute them even when it replays a micro-batch whose writes it will skip.
+    """
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     return writer.option("checkpointLocation", f"{work_dir}/checkpoint")
 
@@ -53,11 +63,22 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter for the rows whose `key` occurs in `batch`.
+class TouchedKeys:
+    """The values of `key` in a micro-batch, as filters for the tables that it is matched with."""
 
-    Keys are handed out in order of time and new rows mostly concern recent ones, so the batch's
-    range of keys lets a scan skip most older files.
-    """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return lambda rows: narrowed_to(rows.where(F.col(key).between(low, high)), batch, [key])
+    def __init__(self, batch: DataFrame, key: str):
+        self._batch = batch
+        self._key = key
+        self._range = batch.agg(F.min(key), F.max(key)).first()
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The rows within the batch's range of keys.
+
+        Keys are handed out in order of time and new rows mostly concern recent ones, so this
+        lets a scan skip most older files.
+        """
+        return rows.where(F.col(self._key).between(*self._range))
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key occurs in the batch."""
+        return narrowed_to(self.around(rows), self._batch, [self._key])

@@ -1,8 +1,4 @@
-"""Streams that keep tables current with the very logic of the batch jobs.
-
-A change can come at any time and alter what earlier ones meant, so each job logs the changes
-that count and recomputes just the purchases or listings that a micro-batch touches.
-"""
+"""Streams that keep tables current with the very logic of the batch jobs."""
 
 from __future__ import annotations
 
@@ -16,14 +12,14 @@ from swapmeet.functions.dates import days_since
 from swapmeet.functions.statuses import awaits_delivery
 from swapmeet.model import CHANGE_LOGS, PURCHASES
 from swapmeet.plans.loading.loader import Loader
-from swapmeet.plans.upkeep.changes import counting, judge_listing_edits, judge_status_events
+from swapmeet.plans.upkeep.changes import LISTING_EDITS, STATUS_EVENTS
 from swapmeet.plans.upkeep.history import first_versions, listing_history
-from swapmeet.plans.upkeep.merges import merge_purchase_status
-from swapmeet.sources.outputs import Journal, KeyedOutput
+from swapmeet.plans.upkeep.merges import advanced, status_progress
+from swapmeet.sources.outputs import KeyedOutput, RollingLog
 from swapmeet.sources.scratch import materialize, new_folder
-from swapmeet.sources.tables import read_stored, read_table
+from swapmeet.sources.tables import read_parents, read_table
 from swapmeet.sources.warehouse import working_copy
-from swapmeet.streaming.runner import drain, for_each_batch, replay, touched_by
+from swapmeet.streaming.runner import TouchedKeys, drain, for_each_batch, replay
 
 BACKLOG_DAY = date(2025, 2, 1)
 
@@ -46,41 +42,47 @@ class ContinuousLoad:
 
 
 class DeliveryBacklog:
-    """The purchases that await delivery. It starts from the stored ones and follows the events."""
+    """The purchases that await delivery. It starts from the stored ones and follows the events.
+
+    The state is one row for each purchase that has had an event, however many that were.
+    """
 
     COLUMNS = ("purchase_id", "seller_id", "amount", "status", "paid_at")
 
     def __init__(self, purchases: DataFrame, work_dir: str):
-        spark = purchases.sparkSession
         self.purchases = purchases
         self.work_dir = work_dir
-        self.events = Journal(spark, f"{work_dir}/events", CHANGE_LOGS["purchase_changes"])
-        schema = purchases.select(*self.COLUMNS).schema
+        spark, schema = purchases.sparkSession, purchases.select(*self.COLUMNS).schema
         self.backlog = KeyedOutput(spark, f"{work_dir}/backlog", schema, ["purchase_id"])
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         self.backlog.merge(0, self.purchases.where(awaits_delivery()))
-        return for_each_batch(changes, self.work_dir, self.apply)
+        stored = F.struct("seller_id", "amount", "status", "paid_at", "delivered_at")
+        events = STATUS_EVENTS.counting(changes, self.purchases, stored.alias("stored"))
+        progress = status_progress(events, "purchase_id", "stored")
+        current = advanced(progress.select("*", "stored.*"))
+        updates = current.select(*self.COLUMNS, (~awaits_delivery()).alias("deleted"))
+        return for_each_batch(updates, self.work_dir, self.apply)
 
-    def apply(self, changes: DataFrame, number: int) -> None:
-        touched = touched_by(changes, "purchase_id")
-        purchases = materialize(touched(self.purchases))
-        self.events.write(number, counting(judge_status_events(changes, purchases)))
-        current = merge_purchase_status(purchases, touched(self.events.read(last=number)))
-        self.backlog.merge(number + 1, current.withColumn("deleted", ~awaits_delivery()))
+    def apply(self, updates: DataFrame, number: int) -> None:
+        self.backlog.merge(number + 1, materialize(updates))
 
     def result(self, as_of: date | None = None) -> DataFrame:
         return self.backlog.read().withColumn("days_waiting", days_since("paid_at", as_of))
 
 
 class ListingHistory:
-    """Every listing's versions. A late edit corrects, renumbers or removes the ones after it."""
+    """Every listing's versions. A late edit corrects, renumbers or removes the ones after it.
+
+    An edit can alter what any other meant, so the edits that count are logged, and the history
+    is worked out again for just the listings that a micro-batch touches.
+    """
 
     def __init__(self, products: DataFrame, work_dir: str):
         spark = products.sparkSession
         self.products = products
         self.work_dir = work_dir
-        self.edits = Journal(spark, f"{work_dir}/edits", CHANGE_LOGS["product_changes"])
+        self.edits = RollingLog(spark, f"{work_dir}/edits", CHANGE_LOGS["product_changes"])
         schema = first_versions(products).schema
         self.history = KeyedOutput(spark, f"{work_dir}/history", schema, ["product_id", "version"])
 
@@ -89,11 +91,12 @@ class ListingHistory:
         return for_each_batch(changes, self.work_dir, self.apply)
 
     def apply(self, changes: DataFrame, number: int) -> None:
-        touched = touched_by(changes, "product_id")
-        products = materialize(touched(first_versions(self.products)))
-        self.edits.write(number, counting(judge_listing_edits(changes, products)))
-        versions = listing_history(products, touched(self.edits.read(last=number)))
-        self.history.replace(number + 1, self.history.read(number, only=touched), versions)
+        touched = TouchedKeys(changes, "product_id")
+        products = materialize(touched.only(first_versions(self.products)))
+        self.edits.append(number, LISTING_EDITS.counting(changes, products))
+        edits = materialize(touched.only(self.edits.read(number)))
+        stored = self.history.read(number, touched.only)
+        self.history.replace(number + 1, stored, listing_history(products, edits))
 
     def result(self) -> DataFrame:
         return self.history.read()
@@ -104,7 +107,7 @@ def run_stream_load_purchases(
 ) -> DataFrame:
     """Validate and append incoming deals continuously, setting bad lines aside."""
     warehouse = working_copy(spark, data_dir, [PURCHASES], work_dir)
-    job = ContinuousLoad(Loader(warehouse, PURCHASES, parents=read_stored(spark, data_dir)))
+    job = ContinuousLoad(Loader(warehouse, PURCHASES, read_parents(spark, data_dir, PURCHASES)))
     drain(job.writer(replay(spark, data_dir, PURCHASES.feed, job.work_dir)))
     return job.result()
 

@@ -2,7 +2,7 @@
 
 One key holds a third of the rows of every child table. There are missing parents, unknown
 statuses, huge ids, equal times, times on every boundary that a job cares about, repeated lines,
-and feed text that is corrupted on purpose.
+resent batches, and feed text that is corrupted on purpose.
 """
 
 import random
@@ -35,6 +35,7 @@ DELAYS = [*BOUNDS, *[bound + TICK for bound in BOUNDS], -TICK, timedelta(seconds
 AMOUNTS = ["0", "-5.00", "0.01", "9.99", "10", "10", "10", "10.01", "200", "200.01", "99999999.99"]
 CATEGORIES = ["coins", "coins", "art", "toys"]
 SALE_HEAVY = [*PURCHASE_STATUSES, "delivered", "delivered", "delivered", "Paid", "paid "]
+METHODS = ["card", "card", "card", " Card", "ПЕРЕВОД", "перевод", "", "\tx"]
 TEXTS = [None, "", " ", "NULL", 'a "b", c\\', "two\nlines", "Всё отлично 🙂", "never again", "fine"]
 
 GOOD_NUMBERS = ["4.85", "4.5", " 3 ", "8.", ".5", "-2.005", "+0.004", "0004.44999", "DEFAULT"]
@@ -100,7 +101,9 @@ def _stored_tables(rng):
         user(
             key,
             name=rng.choice(["Ada", "Ada", " Ben ", "Çelik"]),
-            email=rng.choice([f"u{key}@example.com", f" É{key % 4}@X.test", f"é{key % 4}@x.test", " "]),
+            email=rng.choice(
+                [f"u{key}@example.com", f" É{key % 4}@X.test", f"é{key % 4}@x.test", " "]
+            ),
             phone=rng.choice([str(key)[-9:], str(key)[-9:], f"00-{key % 31}", "000", "n/a"]),
             rating=rng.choice(["4.8", "4.7", "5.0", "0", "-1.5", "9.9"]),
             created_at=rng.choice(MOMENTS),
@@ -152,7 +155,7 @@ def _stored_tables(rng):
                 key,
                 _key(rng, deal, "purchase_id"),
                 amount=rng.choice([deal["amount"], deal["amount"], rng.choice(AMOUNTS)]),
-                method=rng.choice(["card", "card", "card", " Card", "ПЕРЕВОД", "перевод", "", "\tx"]),
+                method=rng.choice(METHODS),
                 status=rng.choice([*PAYMENT_STATUSES, "completed", "failed", "Failed"]),
                 created_at=_after(rng, deal["created_at"]),
             )
@@ -203,7 +206,12 @@ def _feeds(rng, tables):
 
     def lines(values):
         batches = [7 if rng.random() < 0.1 else n // 2 + rng.randrange(3) for n in range(400)]
-        return [line(5 * n, batch, **values(n)) for n, batch in enumerate(batches)]
+        sent = [line(5 * n, batch, **values(n)) for n, batch in enumerate(batches)]
+        resent = [
+            {**row, "line_id": 9000 - row["line_id"], "batch_id": 900 + row["batch_id"]}
+            for row in sent[:20]
+        ]
+        return sent + resent
 
     return {
         "user_feed": lines(

@@ -67,7 +67,9 @@ def arrow_table(name, rows):
             return at(value)
         return Decimal(value) if value is not None and pa.types.is_decimal(kind) else value
 
-    columns = {field.name: [typed(row.get(field.name), field.type) for row in rows] for field in schema}
+    columns = {
+        field.name: [typed(row.get(field.name), field.type) for row in rows] for field in schema
+    }
     return pa.table(columns, schema)
 
 

@@ -1,9 +1,12 @@
-from datetime import date
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
 from swapmeet import cli
+from swapmeet.model import TABLES
 from swapmeet.plans.reports.sales import run_delivery_backlog
+from swapmeet.sources.tables import read_table
 from tests.support import bag_of
 
 
@@ -20,7 +23,31 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, sample_dir, tmp_pa
     assert bag_of(spark.read.parquet(output)) == bag_of(expected)
 
 
+@pytest.mark.parametrize(
+    "arguments, option, value",
+    [
+        ("top_sales data", "n", 5),
+        ("top_sales data --n 3", "n", 3),
+        ("top_rated_user_activity data --min-rating 4.9", "min_rating", Decimal("4.9")),
+        ("duplicate_payments data --within 1:30:00", "within", timedelta(minutes=90)),
+        ("create_tables data --work-dir w --buckets 64", "buckets", 64),
+    ],
+)
+def test_options_get_the_types_of_their_parameters(arguments, option, value):
+    assert vars(cli.build_parser().parse_args(arguments.split()))[option] == value
+
+
 def test_a_job_that_writes_must_be_told_where(sample_dir, capsys):
     with pytest.raises(SystemExit):
         cli.main(["load_users", sample_dir])
     assert "--work-dir" in capsys.readouterr().err
+
+
+def test_exported_tables_are_imported_once_into_a_data_folder(spark, awkward_dir, tmp_path):
+    exported, imported = str(tmp_path / "exported"), str(tmp_path / "imported")
+    cli.main(["export_csv", awkward_dir, "--work-dir", exported])
+    cli.main(["import_csv", exported, "--work-dir", imported])
+    cli.main(["import_csv", exported, "--work-dir", imported])
+    for name in TABLES:
+        original = read_table(spark, awkward_dir, name)
+        assert bag_of(read_table(spark, imported, name)) == bag_of(original)

@@ -69,7 +69,8 @@ def test_category_overlap_is_close_for_every_pair(spark, data_dir):
     buyers = {category: set(ids) for category, ids in duck(data_dir, groups).fetchall()}
     found = rows_of(sketches.run_approx_category_overlap(spark, data_dir))
 
-    assert sorted(row[:2] for row in found) == sorted((a, b) for a in buyers for b in buyers if a < b)
+    pairs = [(a, b) for a in buyers for b in buyers if a < b]
+    assert sorted(row[:2] for row in found) == sorted(pairs)
     for a, b, shared, either in found:
         tolerance = max(0.05 * len(buyers[a] | buyers[b]), 2)
         assert shared == pytest.approx(len(buyers[a] & buyers[b]), abs=tolerance)

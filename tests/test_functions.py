@@ -37,7 +37,8 @@ def test_a_share_of_a_huge_total_is_not_rounded_twice(spark):
 
 
 def test_numbers_are_read_strictly_at_their_scale(spark):
-    expected = {"4.85": "4.9", "-4.85": "-4.9", " 8. ": "8.0", "+.5": "0.5", "9.94" + "9" * 60: "9.9"}
+    expected = {"4.85": "4.9", "-4.85": "-4.9", " 8. ": "8.0", "+.5": "0.5"}
+    expected["9.94" + "9" * 60] = "9.9"
     refused = ["9.95", "1e0", "4,5", "", ".", "4\n", "\t4", "٤"]
     read = applied(
         spark, lambda text: parsing.read_number(text, DecimalType(2, 1)), [*expected, *refused]

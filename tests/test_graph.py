@@ -42,7 +42,7 @@ def test_strong_components_of_a_long_ring_and_rings_in_a_row(spark):
     assert groups_of(labels) == set(map(frozenset, rings))
 
 
-def test_pagerank_equals_power_iteration_when_a_hub_is_sharded(spark):
+def test_pagerank_equals_power_iteration_with_a_hub_and_dead_ends(spark):
     rng, size = random.Random(0), 40
     edges = {(0, node) for node in range(1, 35)}
     edges |= {(rng.randrange(20), rng.randrange(35)) for _ in range(60)}
@@ -62,10 +62,11 @@ def test_pagerank_equals_power_iteration_when_a_hub_is_sharded(spark):
 
 def test_three_cycles_around_hubs(spark):
     rng = random.Random(0)
-    weight = {
-        (rng.choice([5, rng.randrange(30)]), rng.choice([9, 5, rng.randrange(30)])): rng.randrange(9)
-        for _ in range(400)
-    }
+
+    def node(*hubs):
+        return rng.choice([*hubs, rng.randrange(30)])
+
+    weight = {(node(5), node(9, 5)): rng.randrange(9) for _ in range(400)}
     expected = Counter(
         (a, b, c, weight[a, b] + weight[b, c] + weight[c, a])
         for a, b in weight

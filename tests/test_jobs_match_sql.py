@@ -1,4 +1,4 @@
-"""Every job whose result can be stated in SQL gives that result, on three very different markets."""
+"""Every job whose result can be stated in SQL gives that result, on three unlike markets."""
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -39,8 +39,12 @@ STATEMENTS = {
     "check_time_order": loading.BROKEN_TIME_ORDERS,
     "check_self_dealing": loading.SELF_DEALS,
     "check_foreign_keys": loading.MISSING_PARENTS,
+    "feed_quality": loading.DAILY_FEED_FAULTS,
+    "resent_batches": loading.RESENT_BATCHES,
+    "audit_tables": loading.STORED_RULE_COUNTS,
     "create_tables": loading.TABLE_COLUMNS,
     "append_rows": loading.TABLE_SIZES,
+    "export_csv": loading.TABLE_SIZES,
     "load_users": loading.LOADED_USERS,
     "load_products": loading.LOADED_PRODUCTS,
     "load_purchases": loading.LOADED_PURCHASES,
@@ -63,10 +67,12 @@ STATEMENTS = {
     "payment_method_performance": finance.PAYMENT_METHOD_PERFORMANCE,
     "seller_ledger": finance.SELLER_LEDGER,
     "consistency_audit": finance.CONSISTENCY_AUDIT,
+    "duplicate_orders": finance.DUPLICATE_ORDERS,
     "price_outliers": finance.PRICE_OUTLIERS,
     "seller_concentration": market.SELLER_CONCENTRATION,
     "seller_scorecard": market.SELLER_SCORECARD,
     "delivery_times": market.DELIVERY_TIMES,
+    "overdue_deliveries": market.OVERDUE_DELIVERIES,
     "top_sellers_per_category": market.TOP_SELLERS_PER_CATEGORY,
     "purchase_funnel": market.PURCHASE_FUNNEL,
     "listing_sell_through": market.LISTING_SELL_THROUGH,
@@ -75,6 +81,7 @@ STATEMENTS = {
     "sales_cube": market.SALES_CUBE,
     "buyer_cohorts": market.BUYER_COHORTS,
     "bought_together": market.BOUGHT_TOGETHER,
+    "price_change_effect": market.PRICE_CHANGE_EFFECT,
     "circular_trades": network.CIRCULAR_TRADES,
     "trade_components": network.TRADE_COMPONENTS,
     "review_rings": network.REVIEW_RINGS,
@@ -147,7 +154,8 @@ def results(request, spark):
         result = jobs[job](spark, data_dir)
         return result.columns, rows_of(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["job"], case["data"]): pool.submit(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swapmeet.model import PAYMENTS, TABLES, USERS
-from swapmeet.plans.loading import checks, jobs, sql
+from swapmeet.plans.loading import checks, jobs, monitoring, sql
 from swapmeet.plans.loading.loader import Loader
 from swapmeet.sources.outputs import Journal
 from swapmeet.sources.tables import read_table
@@ -83,7 +83,7 @@ def test_a_growing_feed_loads_only_what_is_new_and_never_reopens_a_batch(spark,
 
 
 @pytest.mark.parametrize("rows_appended", [0, 1, 3])
-def test_an_interrupted_append_is_completed_exactly_once(spark, payments, monkeypatch, rows_appended):
+def test_an_interrupted_append_is_completed_once(spark, payments, monkeypatch, rows_appended):
     feed = frame(spark, "payment_feed", [attempt(n, 1) for n in (1, 2, 3)] + [attempt(4, 2, 9)])
     append = Warehouse.append
 
@@ -107,11 +107,12 @@ def test_quarantined_lines_are_kept_exactly_as_sent(spark, payments):
 
     refused = payments.refused()
     assert stored_keys(payments) == [10, 11]
-    assert bag_of(refused.drop("problems", "violations")) == bag_of(frame(spark, "payment_feed", [bad]))
+    sent = frame(spark, "payment_feed", [bad])
+    assert bag_of(refused.drop("problems", "violations")) == bag_of(sent)
     assert as_text(refused.select("problems")) == ["check,length,not_null,type"]
 
 
-def test_the_whole_load_resumes_after_a_stop_between_tables(spark, awkward_dir, tmp_path, monkeypatch):
+def test_the_whole_load_resumes_between_tables(spark, awkward_dir, tmp_path, monkeypatch):
     write = Journal.write
 
     def stop_at_purchases(journal, number, rows):
@@ -137,6 +138,32 @@ def test_the_whole_load_resumes_after_a_stop_between_tables(spark, awkward_dir,
         assert bag_of(warehouse.read(loader.table)) == bag_of(expected)
 
 
+def test_a_load_in_place_appends_to_the_data_folder_itself(spark, tmp_path):
+    contents = {
+        "purchases": [purchase(1)],
+        "payments": [payment(10)],
+        "payment_feed": [attempt(1, 1), attempt(2, 2, purchase_id=9)],
+    }
+    for name, rows in contents.items():
+        frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    jobs.run_load_payments(spark, str(tmp_path), work_dir=f"{tmp_path}/")
+
+    stored = read_table(spark, str(tmp_path), "payments")
+    assert sorted(as_text(stored.select("payment_id", "status"))) == ["10,completed", "11,pending"]
+
+
+def test_an_audit_finds_repeated_and_missing_primary_keys(spark):
+    stored = {name: frame(spark, name, []) for name in TABLES}
+    stored["users"] = frame(spark, "users", [user(1), user(2) | {"user_id": 1}])
+    stored["payments"] = frame(spark, "payments", [payment(None, None)])
+    assert sorted(as_text(monitoring.audit_tables(stored).where("violations > 0"))) == [
+        "payments,not_null,payment_id,1,",
+        "payments,not_null,purchase_id,1,",
+        "users,unique,user_id,2,1",
+    ]
+
+
 def test_an_absent_column_takes_its_default_or_null(spark):
     feed = frame(spark, "payment_feed", [attempt(1, 1, amount=None)]).drop("status", "method")
     assert as_text(checks.apply_defaults({"payments": feed})) == [

@@ -78,23 +78,23 @@ def test_every_row_gets_one_sane_prediction(request, spark, data):
 
 def test_predictions_do_not_depend_on_what_they_predict(spark, awkward_dir):
     def predictions(users, products, purchases, reviews, **_):
+        listings, start = stored["products"], date(2024, 7, 1)
         jobs = [
             lambda: texts.suggest_listing_price(products).drop("price"),
             lambda: texts.suggest_listing_category(products).drop("category"),
             lambda: texts.score_review_comments(reviews).drop("is_negative"),
-            lambda: orders.predict_cancellation(purchases, stored["products"], users).drop("cancelled"),
+            lambda: orders.predict_cancellation(purchases, listings, users).drop("cancelled"),
             lambda: recommend.recommend_sellers(purchases),
-            lambda: series.forecast_category_sales(
-                purchases, stored["products"], date(2024, 7, 1)
-            ).drop("actual_sales"),
+            lambda: series.forecast_category_sales(purchases, listings, start).drop("actual_sales"),
         ]
         results = in_parallel(spark, [partial(lambda job: rows_of(job()), job) for job in jobs])
         return {(n, *row[:-1]): row[-1] for n, rows in enumerate(results) for row in rows}
 
     def rewritten(table, **values):
         later = F.expr(f"created_at >= {CUTOFF}")
-        updates = {name: F.when(later, value).otherwise(F.col(name)) for name, value in values.items()}
-        return stored[table].withColumns(updates)
+        return stored[table].withColumns(
+            {name: F.when(later, value).otherwise(F.col(name)) for name, value in values.items()}
+        )
 
     stored = read_stored(spark, awkward_dir)
     altered = predictions(

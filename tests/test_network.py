@@ -28,7 +28,7 @@ def test_trust_equals_twenty_steps_worked_out_directly(request, spark, data):
         trust = {key: 0.15 / len(endorsed) + 0.85 * received[key] for key in endorsed}
 
     assert sorted(rows_of(run_trust_rank(spark, data_dir))) == [
-        (key, pytest.approx(trust[key], rel=1e-11), sum(key in group for group in endorsed.values()))
+        (key, pytest.approx(trust[key], rel=1e-11), sum(key in some for some in endorsed.values()))
         for key in sorted(endorsed)
     ]
 
@@ -36,7 +36,8 @@ def test_trust_equals_twenty_steps_worked_out_directly(request, spark, data):
 def test_communities_hold_far_more_trade_than_their_size_explains(spark, sample_dir):
     measures = f"""
         WITH arcs AS (
-            SELECT unnest([buyer_id, seller_id]) AS user_id, unnest([seller_id, buyer_id]) AS partner
+            SELECT unnest([buyer_id, seller_id]) AS user_id,
+                unnest([seller_id, buyer_id]) AS partner
             FROM {SALES}
         ), members AS (
             SELECT own.*, count(partner) AS deals,
@@ -46,11 +47,13 @@ def test_communities_hold_far_more_trade_than_their_size_explains(spark, sample_
         ), communities AS (
             SELECT count(*) AS size, sum(inside) / (SELECT count(*) FROM arcs) AS kept,
                 sum(deals) / (SELECT count(*) FROM arcs) AS volume,
-                bool_and(sales = deals AND (deals = 0 OR abs(inside_percent - 100 * inside / deals) < 0.006))
+                bool_and(sales = deals)
+                    AND bool_and(deals = 0 OR abs(inside_percent - 100 * inside / deals) < 0.006)
                     AND community_id = min(user_id) AND min(community_size) = count(*) AS consistent
             FROM members GROUP BY community_id
         )
-        SELECT sum(kept - volume ** 2), bool_and(consistent), sum(size) = (SELECT count(*) FROM users)
+        SELECT sum(kept - volume ** 2), bool_and(consistent),
+            sum(size) = (SELECT count(*) FROM users)
         FROM communities
     """
     found = run_collector_communities(spark, sample_dir)

@@ -76,14 +76,26 @@ def test_scan_works_with_as_many_slices_as_a_large_cluster_asks_for(spark, monke
     assert rows_of(scanned.agg(F.count_if(F.expr("place = id div 3 + 1")))) == [(300_000,)]
 
 
+def test_a_second_scan_goes_on_from_the_first_whatever_was_sampled(skewed):
+    window = Window.partitionBy("key").orderBy("time", "id")
+    expected = (
+        skewed.withColumn("so_far", F.sum("amount").over(window))
+        .where("so_far % 2 = 0")
+        .withColumn("place", F.row_number().over(window))
+    )
+    groups = scans.OrderedGroups(skewed.where("id < 500 AND time > 3"), ["key"], ["time", "id"])
+    even = groups.scan(skewed, so_far=scans.running_sum("amount")).where("so_far % 2 = 0")
+    assert bag_of(groups.scan(even, place=scans.running_count()).drop("_slice")) == bag_of(expected)
+
+
 def test_quantiles_are_values_at_exact_places(skewed):
     groups = defaultdict(list)
     for key, amount in rows_of(skewed.select("key", "amount")):
         groups[key].append(amount)
     wanted = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "high": Fraction(9, 10)}
     expected = {
-        (key, len(values), *[sorted(values)[math.ceil(q * len(values)) - 1] for q in wanted.values()])
-        for key, values in groups.items()
+        (key, len(group), *[sorted(group)[math.ceil(q * len(group)) - 1] for q in wanted.values()])
+        for key, group in groups.items()
     }
     assert set(rows_of(exact_quantiles(skewed, ["key"], "amount", **wanted))) == expected
 
@@ -97,7 +109,7 @@ def test_a_summary_is_broadcast_only_within_its_bound(spark, max_rows, join):
         assert joined.count() == 1000
 
 
-@pytest.mark.parametrize("sequential_claims", [0, 1000])
+@pytest.mark.parametrize("sequential_claims", [0, 5, 1000])
 def test_claims_are_settled_as_if_one_at_a_time(spark, sequential_claims):
     rng = random.Random(0)
     wants = {claimant: set(rng.sample(range(150), 2)) for claimant in range(100)}

@@ -97,7 +97,8 @@ def test_top_sales_break_ties_by_id_and_name_the_seller_of_the_deal(spark, marke
 def test_top_sales_look_past_any_number_of_deals_without_a_listing(spark):
     orphans = [purchase(key, product_id=99, amount="500") for key in range(10, 500)]
     purchases = frame(spark, "purchases", [*orphans, purchase(1, amount="7"), purchase(2)])
-    products, users = frame(spark, "products", [product(1)]), frame(spark, "users", [user(1), user(2)])
+    products = frame(spark, "products", [product(1)])
+    users = frame(spark, "users", [user(1), user(2)])
     found = sales.top_sales(purchases, products, users, n=3)
     assert as_text(found.select("sold_price")) == ["10.00", "7.00"]
 
@@ -163,7 +164,8 @@ def test_publishing_again_replaces_each_report_and_takes_the_options(spark, mark
     first = bag_of(publish.run_publish_reports(spark, market, str(tmp_path)))
     tables = read_tables(spark, market, "users", "products", "purchases", "reviews")
     options = publish.ReportOptions(as_of=sales.REPORT_DAY, top_sales=1, max_rating=0)
-    second = bag_of(publish.control_totals(publish.publish_reports(*tables, str(tmp_path), options)))
+    republished = publish.publish_reports(*tables, str(tmp_path), options)
+    second = bag_of(publish.control_totals(republished))
 
     assert {report for report, *_ in second - first} == {"top_sales", "negative_reviews"}
     assert read_published(spark, f"{tmp_path}/top_sales").count() == 1

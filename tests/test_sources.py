@@ -6,12 +6,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from swapmeet.model import PAYMENTS, PRODUCTS, USERS
+from swapmeet.model import PAYMENTS, PRODUCTS, PURCHASES, USERS
+from swapmeet.plans.finance.payments import payment_reconciliation, run_payment_reconciliation
 from swapmeet.sources.csv_files import import_files, read_csv, write_csv
-from swapmeet.sources.outputs import Journal, KeyedOutput, publish, read_published
+from swapmeet.sources.outputs import Journal, KeyedOutput, RollingLog, publish, read_published
 from swapmeet.sources.scratch import materialize, shared_folder
 from swapmeet.sources.warehouse import Warehouse, open_warehouse
-from tests.support import arrow_table, bag_of, frame, long_frame, product, rows_of, user
+from tests.support import (
+    arrow_table,
+    bag_of,
+    executed_plan,
+    frame,
+    long_frame,
+    product,
+    rows_of,
+    settings,
+    user,
+)
 
 
 @pytest.fixture
@@ -55,13 +66,28 @@ def test_a_failed_edition_leaves_the_previous_one_in_force(spark, tmp_path):
     assert rows_of(read_published(spark, str(tmp_path))) == [(1,)]
 
 
-def test_a_keyed_output_behaves_like_a_dictionary_across_full_writes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedOutput, "FULL_EVERY", 3)
+def test_a_rolling_log_keeps_every_row_once_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RollingLog, "FAN_IN", 3)
+    log = RollingLog(spark, str(tmp_path), "id long")
+    for number in range(13):
+        log.append(number, spark.range(number, number + 1, numPartitions=1))
+
+    for last in (-1, 0, 7, 8, 12):
+        assert sorted(rows_of(log.read(last))) == [(n, n) for n in range(last + 1)]
+    assert rows_of(log.added(8)) == [(8, 8)]
+    assert log.holding(12) == [12, 11, 8]
+    assert len(log.holding(10**6)) < 26
+
+
+def test_a_keyed_output_behaves_like_a_dictionary_as_writes_roll_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RollingLog, "FAN_IN", 2)
     output = KeyedOutput(spark, str(tmp_path), "key long, value long", ["key"])
     rng, expected = random.Random(0), {}
-    for number in range(5):
-        changes = [(key, rng.choice([None, number]), key % 3 == 0) for key in rng.sample(range(9), 5)]
-        changes = [(key, value, int(gone and number % 2)) for key, value, gone in changes]
+    for number in range(9):
+        changes = [
+            (key, rng.choice([None, number]), int(key % 3 == 0 and number % 2))
+            for key in rng.sample(range(9), 5)
+        ]
         rows = long_frame(spark, ["key", "value", "deleted"], changes)
         output.merge(number, rows.withColumn("deleted", F.col("deleted") == 1))
         for key, value, deleted in changes:
@@ -84,8 +110,20 @@ def test_tables_are_kept_when_created_again_and_adopted_by_a_new_catalog(spark,
     assert recorded["checks"]["check_products_valid_to"] == "valid_to >= valid_from"
 
 
+def test_bucketed_purchases_meet_their_payments_without_a_shuffle(spark, awkward_dir, tmp_path):
+    tables = [PURCHASES, PAYMENTS]
+    warehouse = open_warehouse(spark, str(tmp_path))
+    warehouse.create(tables, buckets=4)
+    warehouse.fill_from(awkward_dir, tables)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        reconciled = payment_reconciliation(*map(warehouse.read, tables))
+        assert "Exchange" not in executed_plan(reconciled)
+    assert bag_of(reconciled) == bag_of(run_payment_reconciliation(spark, awkward_dir))
+
+
 def test_an_append_does_not_pick_up_the_files_of_a_killed_one(spark, warehouse):
-    leftover = Path(warehouse.location, "users/_temporary/0/task_202501010000_0001_m_000000")
+    table = Path(warehouse.location.removeprefix("file:"), "users.parquet")
+    leftover = table / "_temporary/0/task_202501010000_0001_m_000000"
     leftover.mkdir(parents=True)
     pq.write_table(arrow_table("users", [user(9)]), leftover / "part-00000.parquet")
     warehouse.append_missing(USERS, frame(spark, "users", [user(1)]))
@@ -96,7 +134,8 @@ def test_an_append_does_not_pick_up_the_files_of_a_killed_one(spark, warehouse):
 @pytest.mark.parametrize("first_column", ["description", "is_current"])
 def test_csv_keeps_every_value(spark, tmp_path, first_column):
     # Text made up to upset a CSV parser.
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "NULL", "\\N", "🙂", "'", "\0", "a"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#"]
+    pieces += ["NULL", "\\N", "🙂", "'", "\0", "a"]
     rng = random.Random(0)
     texts = [None, "", '""', "x" * 30_000, *pieces]
     texts += ["".join(rng.choices(pieces, k=rng.randrange(1, 5))) for _ in range(1500)]

@@ -10,12 +10,12 @@ from tests.support import as_text, bag_of, change, frame, purchase, rows_of
 
 
 @pytest.mark.parametrize(
-    "run, merge, judge, table, log, updated",
+    "run, merge, rules, table, log, updated",
     [
         (
             merges.run_merge_listing_changes,
             merges.merge_listing_changes,
-            changes.judge_listing_edits,
+            changes.LISTING_EDITS,
             "products",
             "product_changes",
             ("price", "condition", "status", "updated_at"),
@@ -23,7 +23,7 @@ from tests.support import as_text, bag_of, change, frame, purchase, rows_of
         (
             merges.run_merge_purchase_status,
             merges.merge_purchase_status,
-            changes.judge_status_events,
+            changes.STATUS_EVENTS,
             "purchases",
             "purchase_changes",
             ("status", "paid_at", "delivered_at"),
@@ -31,7 +31,7 @@ from tests.support import as_text, bag_of, change, frame, purchase, rows_of
     ],
 )
 def test_a_log_is_split_between_table_and_quarantine_and_merges_only_once(
-    spark, awkward_dir, tmp_path, run, merge, judge, table, log, updated
+    spark, awkward_dir, tmp_path, run, merge, rules, table, log, updated
 ):
     stored, logged = read_tables(spark, awkward_dir, table, log)
     applied = sum(row[-1] for row in rows_of(run(spark, awkward_dir, str(tmp_path))))
@@ -48,13 +48,19 @@ def test_a_log_is_split_between_table_and_quarantine_and_merges_only_once(
         "before_parent",
         "value_not_allowed",
     }
-    assert bag_of(merge(written, changes.counting(judge(logged, written)))) == bag_of(written)
+    assert bag_of(merge(written, rules.counting(logged, written))) == bag_of(written)
 
 
 @pytest.mark.parametrize(
     "run, job, table, source, updated",
     [
-        (merges.run_refresh_user_ratings, merges.refresh_user_ratings, "users", "reviews", ["rating"]),
+        (
+            merges.run_refresh_user_ratings,
+            merges.refresh_user_ratings,
+            "users",
+            "reviews",
+            ["rating"],
+        ),
         (
             merges.run_close_sold_listings,
             merges.close_sold_listings,
@@ -90,7 +96,8 @@ def test_a_refresh_rewrites_only_changed_months_and_deletes_emptied_ones(spark,
     ]
 
     def refresh(events):
-        report = refresh_monthly_sales(purchases, frame(spark, "purchase_changes", events), str(tmp_path))
+        logged = frame(spark, "purchase_changes", events)
+        report = refresh_monthly_sales(purchases, logged, str(tmp_path))
         written = read_published(spark, str(tmp_path)).select("month", "deleted")
         return sorted(as_text(report.select("month", "revenue_change"))), sorted(as_text(written))
 

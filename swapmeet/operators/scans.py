@@ -116,7 +116,7 @@ class OrderedGroups:
 
         is_large = self._group.isin(sorted({cut[0] for cut in self._cuts}))
         if "_slice" not in rows.columns:
-            rows = rows.withColumn("_slice", F.when(is_large, self._cuts_passed()))
+            rows = self._sliced(rows, is_large)
         slice_keys = [*self.keys, "_slice"]
         in_slice = Window.partitionBy(*slice_keys).orderBy(*self.order)
         local = {
@@ -133,20 +133,21 @@ class OrderedGroups:
         kept = [name for name in rows.columns if name not in outputs]
         return rows.withColumns(local).join(carried, same_slice, "left").select(*kept, *results)
 
-    def _cuts_passed(self) -> Column:
-        """The number of cuts at or before a row, by binary search in a constant array.
+    def _sliced(self, rows: DataFrame, is_large: Column) -> DataFrame:
+        """Add `_slice`: the number of cuts at or before a row of a large group, by binary search.
 
         It depends on the row alone, so a partition that is computed again gets the same slices.
         """
         listed = json.dumps([cut.asDict() for cut in self._cuts], default=str)
-        cuts = F.from_json(F.lit(listed), ArrayType(self._point_type))
-        point = F.struct(self._group.alias("_group"), *self.order)
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= point, passed + step).otherwise(passed)
-
-        steps = [2**bit for bit in reversed(range(len(self._cuts).bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        search = {
+            "_cuts": F.from_json(F.lit(listed), ArrayType(self._point_type)),
+            "_point": F.struct(self._group.alias("_group"), *self.order),
+        }
+        rows = rows.withColumns({**search, "_slice": F.when(is_large, 0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            passed = f"get(_cuts, _slice + {2**bit - 1}) <= _point"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {2**bit}, 0)"))
+        return rows.drop(*search)
 
     def _from_other_slices(self, sliced: DataFrame, outputs: Mapping[str, Running]) -> DataFrame:
         """For each slice, what the other slices of its group contribute to each output."""

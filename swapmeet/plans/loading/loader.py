@@ -16,18 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swapmeet.functions.columns import stack_rows
 from swapmeet.model import TABLES, Table
-from swapmeet.operators.claims import first_come_first_served
-from swapmeet.operators.joins import narrowed_to, splittable
+from swapmeet.operators.joins import narrowed_to
 from swapmeet.operators.scans import OrderedGroups, running_sum
 from swapmeet.plans.loading import rules
+from swapmeet.plans.loading.judging import judge_batches, judge_lines
 from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import Journal
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.warehouse import Warehouse
 
-VIOLATIONS = "array<struct<kind:string,subject:string>>"
+VERDICT = "problems string, violations array<struct<kind:string,subject:string>>"
 LEDGER = "batch_id long, line_count long, accepted boolean, first_key long, last_key long"
 
 log = logging.getLogger(__name__)
@@ -41,24 +40,24 @@ class Loader:
     ):
         self.warehouse = warehouse
         self.table = table
-        self._parents = dict(parents or {})
+        self._outside = {name: parents[name] for name in table.parents.intersection(parents or ())}
 
-        verdict = StructType.fromDDL(f"problems string, violations {VIOLATIONS}")
+        spark, folder = warehouse.spark, f"{warehouse.location}/loads/{table.name}"
+        verdict = StructType.fromDDL(VERDICT)
         line = StructType.fromDDL("line_id long, batch_id long")
         decision = StructType([*line, *table.schema, *verdict]).add("sent", table.feed_schema)
-        journal = partial(Journal, warehouse.spark)
-        folder = f"{warehouse.location}/loads/{table.name}"
-        self._decisions = journal(f"{folder}/decisions", decision)
-        self._refused = journal(f"{folder}/refused", StructType([*table.feed_schema, *verdict]))
-        self._ledger = journal(f"{folder}/ledger", LEDGER)
+        refusal = StructType([*table.feed_schema, *verdict])
+        self._decisions = Journal(spark, f"{folder}/decisions", decision)
+        self._refused = Journal(spark, f"{folder}/refused", refusal)
+        self._ledger = Journal(spark, f"{folder}/ledger", LEDGER)
 
     def load_batches(self, feed: DataFrame) -> None:
         """Load each new batch whole or not at all, as if they came one by one in order of id."""
-        self._load(feed, self._judge_batches)
+        self._load(feed, whole_batches=True)
 
     def load_lines(self, feed: DataFrame) -> None:
         """Load each new line that is good, whatever else its batch holds."""
-        self._load(feed, self._judge_lines)
+        self._load(feed, whole_batches=False)
 
     def decisions(self) -> DataFrame:
         """Every line judged so far, with its typed values, its key if loaded, and `problems`."""
@@ -76,83 +75,60 @@ class Loader:
         return self._refused.read()
 
     def violations(self) -> DataFrame:
+        """One row per refused line and rule that it breaks."""
         return self.refused().select("batch_id", "line_id", F.inline("violations"))
 
     def ledger(self) -> DataFrame:
         """Per batch: its size, whether all of it was loaded, and the range of keys it got."""
         return self._ledger.read()
 
-    def _load(self, feed: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> None:
+    def _load(self, feed: DataFrame, whole_batches: bool) -> None:
         feed = rules.complete_feed(feed, self.table)
         number = self._decisions.next_number()
         if number:
-            if self._ledger.folder(number - 1) is None:
-                log.warning("Completing the interrupted load %d of %s", number - 1, self.table.name)
-                self._carry_out(number - 1, self.warehouse.append_missing)
+            self._complete(number - 1)
             feed = materialize(self._not_yet_judged(feed))
             if feed.isEmpty():
                 log.info("The feed of %s has no new lines", self.table.name)
                 return
-        lines, in_order, (largest_key,) = in_parallel(
+        stored = self._stored()
+        if whole_batches:
+            judge = partial(judge_batches, closed=self.ledger() if number else None)
+        else:
+            judge = judge_lines
+        lines, in_order, largest_key = in_parallel(
             self.warehouse.spark,
             [
-                partial(judge, feed),
+                partial(judge, feed, self.table, stored),
                 partial(OrderedGroups, feed, [], rules.LINE_ORDER),
-                self.warehouse.read(self.table).agg(rules.largest_key(self.table)).first,
+                partial(self._largest_key, stored[self.table.name], number),
             ],
         )
         self._decisions.write(number, self._decide(lines, in_order, largest_key))
         self._carry_out(number, self.warehouse.append)
 
+    def _complete(self, number: int) -> None:
+        if self._ledger.folder(number) is None:
+            log.warning("Completing the interrupted load %d of %s", number, self.table.name)
+            self._carry_out(number, self.warehouse.append_missing)
+
     def _not_yet_judged(self, feed: DataFrame) -> DataFrame:
         # The lower bound lets the scan skip the files of older loads.
         first_line = feed.agg(F.min("line_id")).scalar()
         recent = self._decisions.read().select("line_id").where(F.col("line_id") >= first_line)
         return feed.join(narrowed_to(recent, feed, ["line_id"]), "line_id", "left_anti")
 
-    def _judge_lines(self, feed: DataFrame) -> DataFrame:
-        found = self._missing_parents(feed)
-        if self.table.unique_fields:
-            repeated = F.col("in_stored") | (F.col("line_id") > F.col("first_line_id"))
-            found.append(_as_violations("unique", self._clashes(feed).where(repeated)))
-        return self._checked(feed, found).withColumn("accepted", F.size("violations") == 0)
-
-    def _judge_batches(self, feed: DataFrame) -> DataFrame:
-        found = self._missing_parents(feed) + self._stragglers(feed)
-        if self.table.unique_fields:
-            clashes = materialize(self._clashes(feed))
-            certain = clashes.where(F.col("in_stored") | F.col("in_batch"))
-            lines = self._checked(feed, [*found, _as_violations("unique", certain)])
-            outrun = _taken_by_earlier_batches(clashes.where("in_other_batch"), lines)
-            lines = materialize(_adding(lines, [_as_violations("unique", outrun)]))
-        else:
-            lines = self._checked(feed, found)
-        rejected = _faulty_batches(lines).withColumn("accepted", F.lit(False))
-        return lines.join(rejected, "batch_id", "left").fillna({"accepted": True})
-
-    def _checked(self, feed: DataFrame, found: list[DataFrame]) -> DataFrame:
-        """The distinct lines, typed, with their own violations and those `found` by joins."""
-        lines = rules.typed_lines(feed.distinct(), self.table)
-        own = lines.withColumn("violations", rules.row_violations(self.table))
-        return materialize(_adding(own, found))
-
-    def _missing_parents(self, feed: DataFrame) -> list[DataFrame]:
-        names = self.table.parents
-        if not names:
-            return []
-        stored = {name: self.warehouse.read(TABLES[name]) for name in names - set(self._parents)}
-        missing = rules.missing_parents({self.table.name: feed}, {**stored, **self._parents})
-        return [_as_violations("foreign_key", missing)]
-
-    def _stragglers(self, feed: DataFrame) -> list[DataFrame]:
-        """New lines of a batch that an earlier load has already accepted or rejected."""
-        if self._ledger.folder(0) is None:
-            return []
-        late = feed.join(self.ledger(), "batch_id", "left_semi")
-        return [late.select("line_id", rules.violation("closed", "batch_id").alias("violation"))]
-
-    def _clashes(self, feed: DataFrame) -> DataFrame:
-        return rules.value_clashes(feed, self.table, self.warehouse.read(self.table))
+    def _stored(self) -> dict[str, DataFrame]:
+        inside = {self.table.name, *self.table.parents} - set(self._outside)
+        return {**self._outside, **{name: self.warehouse.read(TABLES[name]) for name in inside}}
+
+    def _largest_key(self, stored: DataFrame, number: int) -> int:
+        handed_out = self.ledger().agg(F.max("last_key")).first()[0] if number else None
+        if handed_out is None:
+            return stored.agg(rules.largest_key(self.table)).first()[0]
+        # Only a bulk append can have added larger keys since, so the scan skips most files.
+        newer = stored.where(F.col(self.table.key) > handed_out)
+        return newer.agg(rules.largest_key(self.table, if_empty=handed_out)).first()[0]
 
     def _decide(self, lines: DataFrame, in_order: OrderedGroups, largest_key: int) -> DataFrame:
         """Give the accepted lines consecutive keys, and keep the others as they were sent."""
@@ -189,32 +165,3 @@ class Loader:
 
     def _keyed(self, decided: DataFrame) -> DataFrame:
         return decided.where(F.col(self.table.key).isNotNull())
-
-
-def _as_violations(kind: str, faults: DataFrame) -> DataFrame:
-    return faults.select("line_id", rules.violation(kind, F.col("column_name")).alias("violation"))
-
-
-def _adding(lines: DataFrame, found: list[DataFrame]) -> DataFrame:
-    """Extend each line's `violations`. A line has at most one for each rule of its table."""
-    if not found:
-        return lines
-    per_line = stack_rows(found).groupBy("line_id").agg(F.collect_set("violation").alias("found"))
-    extended = F.coalesce(F.concat("violations", "found"), "violations")
-    return lines.join(per_line, "line_id", "left").withColumn("violations", extended).drop("found")
-
-
-def _faulty_batches(lines: DataFrame) -> DataFrame:
-    return splittable(lines.where(F.size("violations") > 0).select("batch_id").distinct())
-
-
-def _taken_by_earlier_batches(shared: DataFrame, lines: DataFrame) -> DataFrame:
-    """Among values `shared` between batches, those that an earlier accepted batch has taken.
-
-    A rejected batch takes nothing, so each batch's fate depends on that of the ones before it.
-    """
-    shared = shared.withColumn("resource", F.concat_ws("=", "column_name", "value"))
-    contenders = shared.join(_faulty_batches(lines), "batch_id", "left_anti")
-    owners = first_come_first_served(contenders.withColumnRenamed("batch_id", "claimant"))
-    later = shared.where(~F.col("in_batch")).join(owners, "resource")
-    return later.where(F.col("batch_id") > F.col("claimant"))

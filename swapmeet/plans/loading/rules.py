@@ -1,7 +1,7 @@
 """The declared rules of a table, turned into expressions and joins over its feed.
 
-A violation has a `kind` (check, foreign_key, length, not_null, type or unique) and a `subject`,
-which is the column or the check that it concerns.
+A violation has a `kind` (check, closed, foreign_key, length, not_null, type or unique) and a
+`subject`, which is the column or the check that it concerns.
 """
 
 from __future__ import annotations
@@ -79,9 +79,9 @@ def typed_lines(feed: DataFrame, table: Table) -> DataFrame:
     return feed.withColumns({**values, "sent": F.struct(*table.feed_schema.names)})
 
 
-def largest_key(table: Table) -> Column:
-    """Aggregate: the largest primary key, or 0 in an empty table."""
-    return F.coalesce(F.max(table.key), F.lit(0)).alias("largest_key")
+def largest_key(table: Table, if_empty: int = 0) -> Column:
+    """Aggregate: the primary key after which new ones continue."""
+    return F.coalesce(F.max(table.key), F.lit(if_empty)).alias("largest_key")
 
 
 def violation(kind: str, subject: Column | str) -> Column:

@@ -13,10 +13,10 @@ from swapmeet.functions.dates import month_label, month_number, today, whole_sec
 from swapmeet.functions.numbers import TOTAL, exact_mean, percent, total
 from swapmeet.functions.statuses import NEGATIVE_RATING, awaits_delivery, has_status, is_sale
 from swapmeet.model import TIME
-from swapmeet.operators.joins import narrowed_to, splittable
+from swapmeet.operators.joins import splittable
 from swapmeet.operators.ranking import exact_quantiles, top_per_group
 from swapmeet.operators.scans import group_sum, running_count, running_sum, scan
-from swapmeet.plans.deals import listed_sales
+from swapmeet.plans.deals import listed_sales, with_names
 from swapmeet.plans.reports.sales import REPORT_DAY
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
@@ -121,20 +121,15 @@ def top_sellers_per_category(
     )
     markets = sellers.groupBy(*cell).agg(total("revenue").alias("market_revenue"))
     leaders = top_per_group(sellers, cell, [F.desc("revenue"), "seller_id"], n)
-    names = users.select(F.col("user_id").alias("seller_id"), F.col("name").alias("seller"))
-    return (
-        leaders.join(markets, cell)
-        .join(narrowed_to(names, leaders, ["seller_id"]), "seller_id", "left")
-        .select(
-            month_label("month").alias("month"),
-            "category",
-            "position",
-            "seller_id",
-            "seller",
-            "total_sales",
-            "revenue",
-            percent("revenue", "market_revenue").alias("share_percent"),
-        )
+    return with_names(leaders.join(markets, cell), users, "left", seller="seller_id").select(
+        month_label("month").alias("month"),
+        "category",
+        "position",
+        "seller_id",
+        "seller",
+        "total_sales",
+        "revenue",
+        percent("revenue", "market_revenue").alias("share_percent"),
     )
 
 

@@ -56,8 +56,8 @@ def publish_reports(
 ) -> dict[str, DataFrame]:
     """Publish each report in its own folder under `output_dir`, and return what was written.
 
-    The frames list their files when they are made, so every report sees the same rows even if a
-    load appends meanwhile.
+    The frames list their files when they are made, so every report sees the same rows even if
+    another session appends meanwhile.
     """
     deals = (purchases, products, users)
     reports = {

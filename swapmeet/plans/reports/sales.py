@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from swapmeet.functions.dates import days_since, month_label, month_number
 from swapmeet.functions.numbers import discount_percent, exact_mean, ratio, total
 from swapmeet.functions.statuses import awaits_delivery, has_status, is_sale
 from swapmeet.model import SALE_STATUSES
-from swapmeet.plans.deals import with_listing, with_parties
+from swapmeet.plans.deals import with_listing, with_names, with_parties
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
 
@@ -35,21 +35,23 @@ def top_sales(
 ) -> DataFrame:
     """The `n` largest delivered deals whose listing and parties exist; ties go to the smaller id.
 
-    Only a shortlist of the largest deals is looked up, so no table is shuffled. All deals are
-    joined only if too few of the shortlist turn out to be complete.
+    Only a shortlist of the largest deals is looked up. Its length is fixed, so it is broadcast
+    and no table is shuffled. All deals are joined only if too few of it turn out to be complete.
     """
-    order = [F.desc("amount"), F.asc("purchase_id")]
 
-    def largest_of(deals: DataFrame) -> DataFrame:
-        complete = with_parties(with_listing(deals, products, "title", "category"), users)
-        return complete.orderBy(*order).limit(n)
+    def largest(deals: DataFrame, count: int) -> DataFrame:
+        return deals.orderBy(F.desc("amount"), "purchase_id").limit(count)
+
+    def complete(deals: DataFrame, hint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        deals = with_listing(hint(deals), products, "title", "category")
+        deals = with_names(hint(deals), users, seller="seller_id")
+        return with_names(hint(deals), users, buyer="buyer_id")
 
     delivered = purchases.where(has_status("delivered")).drop("status", "paid_at", "delivered_at")
-    shortlist = delivered.orderBy(*order).limit(n + SPARE_CANDIDATES)
-    largest = materialize(largest_of(shortlist))
-    if largest.count() < n:
-        largest = largest_of(delivered)
-    return largest.orderBy(*order).limit(n).select(
+    candidates = materialize(complete(largest(delivered, n + SPARE_CANDIDATES), F.broadcast))
+    if len(candidates.take(n)) < n:
+        candidates = complete(delivered, lambda deals: deals)
+    return largest(candidates, n).select(
         "title",
         "category",
         F.col("amount").alias("sold_price"),

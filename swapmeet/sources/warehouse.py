@@ -64,6 +64,8 @@ class Warehouse:
         return f"`{self.namespace}`.`{table.name}`"
 
     def read(self, table: Table) -> DataFrame:
+        """The table as it is now, with whatever other sessions have appended."""
+        self.spark.catalog.refreshTable(self.name_of(table))
         return self.spark.table(self.name_of(table))
 
     def read_all(self) -> dict[str, DataFrame]:

@@ -3,16 +3,28 @@
 The people and the corrupted values in these feeds are made up.
 """
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from swapmeet.model import PAYMENTS, TABLES, USERS
+from swapmeet.model import PAYMENTS, PURCHASES, TABLES, USERS
 from swapmeet.plans.loading import checks, jobs, monitoring, sql
 from swapmeet.plans.loading.loader import Loader
 from swapmeet.sources.outputs import Journal
 from swapmeet.sources.tables import read_table
 from swapmeet.sources.warehouse import Warehouse, open_warehouse
-from tests.support import as_text, bag_of, duck, frame, line, payment, purchase, rows_of, user
+from tests.support import (
+    arrow_table,
+    as_text,
+    bag_of,
+    duck,
+    frame,
+    line,
+    payment,
+    purchase,
+    rows_of,
+    user,
+)
 
 
 class Stopped(Exception):
@@ -82,6 +94,22 @@ def test_a_growing_feed_loads_only_what_is_new_and_never_reopens_a_batch(spark,
     ]
 
 
+def test_a_load_sees_the_parents_and_keys_that_another_writer_has_added(spark, tmp_path):
+    def add_elsewhere(name, row):
+        pq.write_table(arrow_table(name, [row]), tmp_path / f"{name}.parquet/elsewhere.parquet")
+
+    warehouse = open_warehouse(spark, str(tmp_path))
+    warehouse.create([PURCHASES, PAYMENTS])
+    warehouse.append(PURCHASES, frame(spark, "purchases", [purchase(1)]))
+    loader = Loader(warehouse, PAYMENTS)
+    loader.load_lines(frame(spark, "payment_feed", [attempt(1, 1)]))
+    add_elsewhere("purchases", purchase(2))
+    add_elsewhere("payments", payment(50))
+    loader.load_lines(frame(spark, "payment_feed", [attempt(2, 2, purchase_id=2)]))
+
+    assert stored_keys(loader) == [1, 50, 51]
+
+
 @pytest.mark.parametrize("rows_appended", [0, 1, 3])
 def test_an_interrupted_append_is_completed_once(spark, payments, monkeypatch, rows_appended):
     feed = frame(spark, "payment_feed", [attempt(n, 1) for n in (1, 2, 3)] + [attempt(4, 2, 9)])

@@ -1,5 +1,6 @@
 """The standard reports on a market small enough to work out by hand: values, types and order."""
 
+import re
 from datetime import date
 
 import pytest
@@ -7,7 +8,18 @@ import pytest
 from swapmeet.plans.reports import listings, people, publish, sales
 from swapmeet.sources.outputs import read_published
 from swapmeet.sources.tables import read_tables
-from tests.support import as_text, bag_of, frame, product, purchase, review, user, write_data
+from tests.support import (
+    as_text,
+    bag_of,
+    executed_plan,
+    frame,
+    product,
+    purchase,
+    review,
+    settings,
+    user,
+    write_data,
+)
 
 USERS = [("Ada", "4.8"), ("Ben", "4.7"), ("Cy", "5.0"), ("Dee", "4.9"), ("Ben", "3.0")]
 
@@ -160,6 +172,27 @@ def test_a_sale_belongs_to_the_month_of_its_order(spark, market):
     ]
 
 
+@pytest.mark.parametrize(
+    "report, pushed",
+    [
+        (listings.run_above_category_average, "EqualTo(status,active)"),
+        (listings.run_seller_inventory, "EqualTo(status,active)"),
+        (people.run_two_sided_users, "EqualTo(status,active)"),
+        (people.run_top_rated_user_activity, "GreaterThanOrEqual(rating,4.8)"),
+        (people.run_negative_reviews, "LessThanOrEqual(rating,2)"),
+        (sales.run_delivery_backlog, "IsNull(delivered_at)"),
+        (sales.run_discounted_sales, "EqualTo(status,delivered)"),
+        (sales.run_category_sales, "In(status, [delivered,paid,shipped])"),
+        (sales.run_monthly_sales, "In(status, [delivered,paid,shipped])"),
+    ],
+)
+def test_filters_reach_the_files_and_unused_columns_stay_unread(spark, market, report, pushed):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(report(spark, market))
+    assert pushed in plan
+    assert not re.search("ReadSchema: .*(description|phone|updated_at)", plan)
+
+
 def test_publishing_again_replaces_each_report_and_takes_the_options(spark, market, tmp_path):
     first = bag_of(publish.run_publish_reports(spark, market, str(tmp_path)))
     tables = read_tables(spark, market, "users", "products", "purchases", "reviews")

@@ -11,10 +11,12 @@ from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
 from multiprocessing import get_context
 
 import pytest
+from pyspark.sql import functions as F
 
 from swapmeet.cli import find_jobs
 from swapmeet.model import SCHEMAS
 from swapmeet.session import build_session
+from swapmeet.sources.tables import read_table
 from tests.support import duck
 
 JOBS = [
@@ -63,7 +65,7 @@ FEW_ROWS = 12_000
 
 
 def write_hot_market(source, folder):
-    """The tables of `source`, with a third of the rows moved to one value of each reference."""
+    """The tables of `source`, with a third of the rows moved to one value of each hot column."""
     for name, schema in SCHEMAS.items():
         key, *others = schema.names
         columns = [
@@ -76,6 +78,11 @@ def write_hot_market(source, folder):
         duck(source, f"COPY ({rows}) TO '{folder}/{name}.parquet' (ROW_GROUP_SIZE 2048)")
 
 
+def plain_window(spark, data_dir):
+    place = F.expr("row_number() OVER (PARTITION BY product_id ORDER BY changed_at)")
+    return read_table(spark, data_dir, "product_changes").withColumn("place", place)
+
+
 def run_jobs(folder):
     spark = build_session(
         "local[8]",
@@ -93,14 +100,14 @@ def run_jobs(folder):
             "spark.eventLog.rolling.enabled": "false",
         },
     )
-    jobs = find_jobs()
+    jobs = {**find_jobs(), "plain_window": plain_window}
 
     def run(name):
         spark.sparkContext.setLocalProperty("job", name)
         jobs[name](spark, str(folder)).write.format("noop").mode("overwrite").save()
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(run, reversed(JOBS)))
+        list(pool.map(run, [*reversed(JOBS), "plain_window"]))
     spark.stop()
 
 
@@ -131,12 +138,19 @@ def observed(large_dir, tmp_path_factory):
     return by_job
 
 
+def lopsided_stages(seen):
+    stages = [tasks for tasks in seen["stages"] if sum(tasks)]
+    assert stages
+    return [tasks for tasks in stages if max(tasks) > max(FEW_ROWS, 0.2 * sum(tasks))]
+
+
+def test_a_plain_window_would_be_caught(observed):
+    assert lopsided_stages(observed["plain_window"])
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_no_task_gets_the_rows_of_a_hot_key(observed, job):
-    stages = [tasks for tasks in observed[job]["stages"] if sum(tasks)]
-    assert stages
-    for tasks in stages:
-        assert max(tasks) <= max(FEW_ROWS, 0.2 * sum(tasks))
+    assert not lopsided_stages(observed[job])
 
 
 @pytest.mark.parametrize("job", JOBS)

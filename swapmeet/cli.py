@@ -61,7 +61,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     job, output, file_format = options.pop("job"), options.pop("output"), options.pop("format")
-    result = job(build_session(), **options)
+    spark = build_session(settings=dict(options.pop("conf")))
+    result = job(spark, **options)
     if not output:
         result.show(truncate=40)
     elif file_format == "csv":
@@ -70,6 +71,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.format(file_format).save(output)
 
 
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", maxsplit=1)
+    return key, value
+
+
 def duration(text: str) -> timedelta:
     """A length of time written as H:MM:SS."""
     hours, minutes, seconds = map(float, text.split(":"))
@@ -81,6 +87,9 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="the folder that holds the tables")
     command.add_argument("--output", help="a new folder for the result; else the first rows show")
     command.add_argument("--format", choices=("parquet", "orc", "csv"), default="parquet")
+    command.add_argument(
+        "--conf", type=setting, action="append", default=[], help="a Spark setting, as KEY=VALUE"
+    )
     _spark, _data_dir, *parameters = inspect.signature(job, eval_str=True).parameters.values()
     for parameter in parameters:
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]

@@ -30,8 +30,8 @@ def top_companions(baskets: DataFrame, n: int, small_group: int = SMALL_GROUP) -
     small = contents.where(~F.col("large")).drop("large")
     large = contents.where(F.col("large")).drop("large")
     if large.isEmpty():
-        counted = _count_pairs(small, "basket", F.col("item")).toDF("item", "other", "shared")
-        pairs = _both_ways(counted.where(F.col("shared") >= 2))
+        counted = _pairs_within(small, "basket", F.col("item")).groupBy("first", "second").count()
+        pairs = _both_ways(counted.toDF("item", "other", "shared").where(F.col("shared") >= 2))
     else:
         pairs = _pairs_of_any_baskets(small, large, n, small_group)
     return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], n)
@@ -40,7 +40,9 @@ def top_companions(baskets: DataFrame, n: int, small_group: int = SMALL_GROUP) -
 def _contents(baskets: DataFrame, small_group: int) -> DataFrame:
     """The distinct rows whose item is in two baskets or more, and whether the basket is large."""
     repeated = baskets.groupBy("item").agg((F.min("basket") < F.max("basket")).alias("repeated"))
-    kept = baskets.distinct().join(splittable(repeated.where("repeated")), "item", "left_semi")
+    kept = materialize(
+        baskets.join(splittable(repeated.where("repeated")), "item", "left_semi").distinct()
+    )
     sizes = kept.groupBy("basket").agg((F.count("item") > small_group).alias("large"))
     return kept.join(splittable(sizes.where("large")), "basket", "left").fillna({"large": False})
 
@@ -84,11 +86,11 @@ def _pairs_with_a_small_basket(small: DataFrame, large: DataFrame, classes: Data
     """The pairs that share a small basket and at least two baskets in all, with the full count."""
     described = small.join(classes, "item", "left").fillna(0, ["baskets", "filter"])
     # Sorting by `baskets` makes `first` the item with fewer large baskets to look up.
-    pairs = _count_pairs(described, "basket", F.struct("baskets", "item", "filter")).select(
-        "first.item",
-        F.col("second.item").alias("other"),
-        "shared",
-        (F.col("first.filter").bitwiseAND(F.col("second.filter")) != 0).alias("maybe_more"),
+    maybe_more = F.col("first.filter").bitwiseAND(F.col("second.filter")) != 0
+    pairs = (
+        _pairs_within(described, "basket", F.struct("baskets", "item", "filter"))
+        .groupBy(F.col("first.item").alias("item"), F.col("second.item").alias("other"))
+        .agg(F.count("*").alias("shared"), F.bool_or(maybe_more).alias("maybe_more"))
     )
     pairs = materialize(pairs.where((F.col("shared") >= 2) | F.col("maybe_more")))
     more = (
@@ -136,11 +138,6 @@ def _pairs_within(rows: DataFrame, group: str, member: Column) -> DataFrame:
     )
 
 
-def _count_pairs(rows: DataFrame, group: str, member: Column) -> DataFrame:
-    pairs = _pairs_within(rows, group, member)
-    return pairs.groupBy("first", "second").agg(F.count("*").alias("shared"))
-
-
 def _both_ways(pairs: DataFrame) -> DataFrame:
     directions = F.stack(F.lit(2), "item", "other", "other", "item").alias("item", "other")
     return pairs.select(directions, "shared")

@@ -35,25 +35,10 @@ def repeat_sales_index(purchases: DataFrame, products: DataFrame) -> DataFrame:
     keeps a change in what is sold from passing for a change in prices. The earliest month is 100,
     and months that no chain of repeat sales links to it are left out.
 
-    Only a listing's first and last sale of a month can be in a pair, so the window sees one row
-    per month. The pairs are totalled per two months, and only those totals are solved for.
+    The pairs are totalled per two months, so the calendar bounds what is solved for a category.
     """
-    order = F.struct("created_at", "purchase_id")
-    by_listing = Window.partitionBy("product_id").orderBy("later")
-    pairs = (
-        purchases.where(is_sale() & (F.col("amount") > 0))
-        .groupBy("product_id", month_number("created_at").alias("later"))
-        .agg(F.min_by("amount", order).alias("first"), F.max_by("amount", order).alias("last"))
-        .withColumn("earlier", F.lag("later").over(by_listing))
-        .withColumn("growth", F.log("first") - F.log(F.lag("last").over(by_listing)))
-        .where(F.col("earlier").isNotNull())
-    )
-    totals = (
-        with_listing(pairs, products, "category")
-        .groupBy("category", "earlier", "later")
-        .agg(F.count("*").alias("pairs"), F.sum("growth").alias("growth"))
-    )
 
+    # Being nested, this function travels with the task, so executors need not have the package.
     def solve(links: pa.Table) -> pa.Table:
         ends = np.stack([links["earlier"].to_numpy(), links["later"].to_numpy()])
         months = np.unique(ends)
@@ -79,10 +64,33 @@ def repeat_sales_index(purchases: DataFrame, products: DataFrame) -> DataFrame:
         )
 
     columns = "category string, month int, price_index double, pair_count long"
-    solved = totals.groupBy("category").applyInArrow(solve, columns)
+    solved = _repeat_sales(purchases, products).groupBy("category").applyInArrow(solve, columns)
     return solved.withColumn("month", month_label("month"))
 
 
+def _repeat_sales(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category, `earlier` and `later` month: the `pairs` of sales and their log `growth`.
+
+    Only a listing's first and last sale of a month can be in a pair, so the window sees one row
+    per month.
+    """
+    order = F.struct("created_at", "purchase_id")
+    by_listing = Window.partitionBy("product_id").orderBy("later")
+    pairs = (
+        purchases.where(is_sale() & (F.col("amount") > 0))
+        .groupBy("product_id", month_number("created_at").alias("later"))
+        .agg(F.min_by("amount", order).alias("first"), F.max_by("amount", order).alias("last"))
+        .withColumn("earlier", F.lag("later").over(by_listing))
+        .withColumn("growth", F.log("first") - F.log(F.lag("last").over(by_listing)))
+        .where(F.col("earlier").isNotNull())
+    )
+    return (
+        with_listing(pairs, products, "category")
+        .groupBy("category", "earlier", "later")
+        .agg(F.count("*").alias("pairs"), F.sum("growth").alias("growth"))
+    )
+
+
 def forecast_category_sales(
     purchases: DataFrame, products: DataFrame, start: date = FORECAST_START, days: int = 28
 ) -> DataFrame:

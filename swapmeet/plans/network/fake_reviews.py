@@ -11,14 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swapmeet.functions.columns import matching
+from swapmeet.functions.columns import matching, stack_rows
 from swapmeet.functions.dates import fractional_days
 from swapmeet.functions.statuses import BEST_RATING, is_sale
 from swapmeet.functions.text import words
-from swapmeet.operators.graph.edges import both_directions
 from swapmeet.operators.joins import splittable
 from swapmeet.operators.scans import running_count, scan
-from swapmeet.plans.network.trade import trade_links
+from swapmeet.session import in_parallel
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_tables
 
@@ -89,42 +88,64 @@ def _signals() -> dict[str, Column]:
         & (between * 4 >= F.greatest("reviewer.sales", "reviewed.sales")),
         "copied_text": F.col("review_id") > F.col("first_with_text"),
         "mutual_trade": F.col("mutual"),
-        "new_account": fractional_days("joined_at", written_at).between(0, 3),
+        "new_account": fractional_days("reviewer.joined_at", written_at).between(0, 3),
         "extreme_score": ~rating.between(2, BEST_RATING - 1),
     }
 
 
 def _evidence(reviews: DataFrame, purchases: DataFrame, users: DataFrame) -> DataFrame:
     """Each review with its deal, its repeats and the trade of the two people."""
-    pairs = materialize(
-        both_directions(trade_links(purchases))
-        .groupBy(F.col("src").alias("reviewer_id"), F.col("dst").alias("reviewed_id"))
-        .agg(F.sum("sale_count").alias("pair_sales"), (F.count("*") == 2).alias("mutual"))
-    )
-    partners, sales = F.count("*"), F.sum("pair_sales")
-    in_circle = (partners <= CIRCLE_PARTNERS) & (sales >= partners * CIRCLE_SALES_PER_PARTNER)
-    traders = splittable(
-        pairs.groupBy("reviewer_id").agg(
-            F.struct(sales.alias("sales"), in_circle.alias("in_circle"))
-        )
+    comment = words("comment")
+    text = F.when(F.size(comment) >= COPIED_WORDS, F.xxhash64(comment))
+    slim, pairs = in_parallel(
+        reviews.sparkSession,
+        [
+            lambda: materialize(reviews.withColumn("text", text).drop("comment")),
+            lambda: materialize(_trading_pairs(purchases)),
+        ],
     )
+    people = materialize(_people(pairs, users))
     deal = F.struct(
         "buyer_id", "seller_id", "created_at", "delivered_at", is_sale().alias("is_sale")
     )
-    comment = words("comment")
-    text = F.when(F.size(comment) >= COPIED_WORDS, F.xxhash64(comment))
-    slim = materialize(reviews.withColumn("text", text).drop("comment"))
     same_deal, same_text = ["purchase_id", "reviewer_id", "reviewed_id"], ["reviewer_id", "text"]
-    joined = users.select("user_id", "created_at").toDF("reviewer_id", "joined_at")
     return (
         slim.join(_first_of_repeats(slim, same_deal, "first_on_deal"), same_deal, "left")
         .join(_first_of_repeats(slim, same_text, "first_with_text"), same_text, "left")
+        .withColumns(_unordered("reviewer_id", "reviewed_id"))
+        .join(pairs, ["one", "other"], "left")
         .join(purchases.select("purchase_id", deal.alias("deal")), "purchase_id", "left")
-        .join(pairs, ["reviewer_id", "reviewed_id"], "left")
-        .join(traders.toDF("reviewer_id", "reviewer"), "reviewer_id", "left")
-        .join(traders.toDF("reviewed_id", "reviewed"), "reviewed_id", "left")
-        .join(joined, "reviewer_id", "left")
+        .join(people.toDF("reviewer_id", "reviewer"), "reviewer_id", "left")
+        .join(people.toDF("reviewed_id", "reviewed"), "reviewed_id", "left")
+    )
+
+
+def _unordered(user: str, partner: str) -> dict[str, Column]:
+    return {"one": F.least(user, partner), "other": F.greatest(user, partner)}
+
+
+def _trading_pairs(purchases: DataFrame) -> DataFrame:
+    """Each two users who have dealt, with their sales and whether each has sold to the other."""
+    return (
+        purchases.where(is_sale() & (F.col("buyer_id") != F.col("seller_id")))
+        .withColumns(_unordered("buyer_id", "seller_id"))
+        .groupBy("one", "other")
+        .agg(
+            F.count("*").alias("pair_sales"),
+            (F.min("buyer_id") < F.max("buyer_id")).alias("mutual"),
+        )
+    )
+
+
+def _people(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Per user, a struct of their `sales`, whether they keep to a circle, and `joined_at`."""
+    trade = pairs.select(F.explode(F.array("one", "other")).alias("user_id"), "pair_sales")
+    partners, sales = F.count("pair_sales"), F.sum("pair_sales")
+    in_circle = (partners <= CIRCLE_PARTNERS) & (sales >= partners * CIRCLE_SALES_PER_PARTNER)
+    person = F.struct(
+        sales.alias("sales"), in_circle.alias("in_circle"), F.min("created_at").alias("joined_at")
     )
+    return stack_rows([trade, users]).groupBy("user_id").agg(person.alias("person"))
 
 
 def _first_of_repeats(reviews: DataFrame, keys: list[str], name: str) -> DataFrame:

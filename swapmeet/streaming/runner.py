@@ -16,6 +16,7 @@ from swapmeet.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 REPLAY_FILE_ROWS = 100_000
+MAX_FILES_PER_BATCH = 1_000
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
@@ -30,7 +31,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 def replay(
     spark: SparkSession, data_dir: str, name: str, work_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of about `batches` micro-batches, as for a backfill.
+    """A stored table as a stream of `batches` or more micro-batches, as for a backfill.
 
     A table that is a folder is read where it lies, so a later run picks up the files added since.
     A stream cannot take part of a file, so a table that is a single file is first divided, once
@@ -43,7 +44,8 @@ def replay(
         file_rows = min(math.ceil(rows.count() / batches), REPLAY_FILE_ROWS)
         landing.write(0, rows, maxRecordsPerFile=file_rows)
         folder, rows = landing.folder(0), landing.read()
-    return read_stream(spark, folder, name, math.ceil(len(rows.inputFiles()) / batches) or 1)
+    files_per_batch = max(round(len(rows.inputFiles()) / batches), 1)
+    return read_stream(spark, folder, name, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
 def for_each_batch(

@@ -30,6 +30,7 @@ def test_a_job_takes_its_options_and_writes_its_result(spark, sample_dir, tmp_pa
         ("top_sales data --n 3", "n", 3),
         ("top_rated_user_activity data --min-rating 4.9", "min_rating", Decimal("4.9")),
         ("duplicate_payments data --within 1:30:00", "within", timedelta(minutes=90)),
+        ("top_sales data --conf a=b=c --conf d=", "conf", [("a", "b=c"), ("d", "")]),
         ("create_tables data --work-dir w --buckets 64", "buckets", 64),
     ],
 )

@@ -1,12 +1,19 @@
-"""The two questions about paths that PySpark cannot answer, put to Hadoop's file system API.
+"""The three calls that Spark's Scala API offers and PySpark does not wrap.
 
-That API covers whatever Spark can read, under the same settings and credentials.
+Paths go through Hadoop's file system API, which covers whatever Spark can read, under the same
+settings and credentials.
 """
 
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of the rows' size is within its threshold for broadcasts."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import stack_rows
+from swapmeet.jvm import fits_broadcast
 
 BROADCAST_ROWS = 50_000
 
@@ -30,6 +31,8 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
     Spark cannot foresee that an aggregate of a huge table is tiny, and would start to shuffle
     the other side of the join before it finds out.
     """
+    if fits_broadcast(summary):
+        return summary
     head = summary.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return splittable(summary)
@@ -37,13 +40,20 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> Da
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of `table` whose keys occur in `rows`.
+    """The part of `table` whose keys occur in `rows`. Either side may have hot keys."""
+    wanted = rows.select(*keys)
+    wanted = wanted if fits_broadcast(wanted) else splittable(wanted.distinct())
+    return splittable(table.join(wanted, list(keys), "left_semi"))
+
 
-    An outer or anti join cannot broadcast its left side, so looking up a few rows would shuffle
-    all of a large table. This semi join can, and leaves only the matches to be shuffled.
+def lookup_side(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`table` as the right side of an outer or anti join with `rows`.
+
+    Such a join cannot broadcast `rows`, so looking up a few would shuffle all of a large table.
+    A semi join can, so in that case the table is narrowed first.
     """
-    wanted = splittable(rows.select(*keys).distinct())
-    return splittable(table.join(wanted, list(keys), "left_semi"))
+    worthwhile = fits_broadcast(rows.select(*keys)) and not fits_broadcast(table)
+    return narrowed_to(table, rows, keys) if worthwhile else table
 
 
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,7 @@ only how the work is spread; results are exact.
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -177,9 +178,11 @@ def _summed(value: Column | str, end: int) -> Running:
 
 def _cut_points(points: DataFrame) -> list[Row]:
     """Evenly spaced (group, *order) points in the large groups."""
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(points.sparkSession), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLE_PER_SLICE / max(points.count(), 1))
-    sample = points.sample(fraction, seed=0).collect()
+    count = max(points.count(), 1)
+    wanted = SLICES_PER_PARTITION * shuffle_partitions(points.sparkSession)
+    # Every cut lengthens the plan, so a micro-batch on a large cluster gets only a few.
+    slices = min(wanted, MAX_SLICES, math.isqrt(count))
+    sample = points.sample(min(1.0, slices * SAMPLE_PER_SLICE / count), seed=0).collect()
     sample.sort(key=lambda point: [(value is not None, value) for value in point])
     spaced = sample[:: len(sample) // slices + 1]
     # A group that holds only one of the points is smaller than two slices, and is left whole.

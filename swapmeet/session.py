@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads and graph passes cycle through more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark renders the whole plan as text after every stage; this form is the cheapest.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

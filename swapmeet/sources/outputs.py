@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from swapmeet.sources.paths import glob
+from swapmeet.jvm import glob
 
 Narrowing = Callable[[DataFrame], DataFrame]
 

@@ -11,9 +11,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swapmeet.jvm import qualified
 from swapmeet.model import TABLES, Table
 from swapmeet.session import in_parallel
-from swapmeet.sources.paths import qualified
 from swapmeet.sources.scratch import new_folder
 from swapmeet.sources.tables import read_table, table_path
 

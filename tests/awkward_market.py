@@ -2,7 +2,7 @@
 
 One key holds a third of the rows of every child table. There are missing parents, unknown
 statuses, huge ids, equal times, times on every boundary that a job cares about, repeated lines,
-resent batches, and feed text that is corrupted on purpose.
+resent batches and orders, and feed text that is corrupted on purpose.
 """
 
 import random
@@ -61,6 +61,10 @@ def awkward_market(seed):
     rng = random.Random(seed)
     tables = _stored_tables(rng)
     arriving = {**_feeds(rng, tables), **_change_logs(rng, tables)}
+    tables["purchases"] += [
+        {**deal, "purchase_id": 10**6 + number, "created_at": deal["created_at"] + delay}
+        for number, (deal, delay) in enumerate(zip(tables["purchases"], DELAYS))
+    ]
     for rows in arriving.values():
         rows += rng.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 2)
     for rows in (*tables.values(), *arriving.values()):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from swapmeet.operators import scans
 from swapmeet.operators.claims import first_come_first_served
 from swapmeet.operators.companions import top_companions
-from swapmeet.operators.joins import broadcast_if_small
+from swapmeet.operators.joins import broadcast_if_small, lookup_side
 from swapmeet.operators.ranking import exact_quantiles
 from tests.support import bag_of, executed_plan, long_frame, rows_of, settings
 
@@ -72,7 +72,8 @@ def test_scan_spreads_a_single_group_at_a_single_instant(spark):
 def test_scan_works_with_as_many_slices_as_a_large_cluster_asks_for(spark, monkeypatch):
     monkeypatch.setattr(scans, "SLICES_PER_PARTITION", scans.MAX_SLICES)
     rows = spark.range(300_000).withColumn("key", F.col("id") % 3)
-    scanned = scans.scan(rows, ["key"], ["id"], place=scans.running_count())
+    alike = spark.range(scans.MAX_SLICES**2).selectExpr("id % 300000 AS id", "id % 3 AS key")
+    scanned = scans.OrderedGroups(alike, ["key"], ["id"]).scan(rows, place=scans.running_count())
     assert rows_of(scanned.agg(F.count_if(F.expr("place = id div 3 + 1")))) == [(300_000,)]
 
 
@@ -109,6 +110,18 @@ def test_a_summary_is_broadcast_only_within_its_bound(spark, max_rows, join):
         assert joined.count() == 1000
 
 
+@pytest.mark.parametrize(
+    "wanted, stored, narrowed", [(10, 5000, True), (10, 10, False), (5000, 5000, False)]
+)
+def test_a_table_is_narrowed_only_if_that_spares_it_a_shuffle(spark, wanted, stored, narrowed):
+    rows, table = spark.range(-2, wanted), spark.range(stored)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        side = lookup_side(table, rows, ["id"])
+        assert side.count() == (wanted if narrowed else stored)
+        assert (side is not table) == narrowed
+        assert sorted(rows_of(rows.join(side, "id", "left_anti"))) == [(-2,), (-1,)]
+
+
 @pytest.mark.parametrize("sequential_claims", [0, 5, 1000])
 def test_claims_are_settled_as_if_one_at_a_time(spark, sequential_claims):
     rng = random.Random(0)

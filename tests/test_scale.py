@@ -93,7 +93,6 @@ def run_jobs(folder):
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": f"{folder}/shared",
             "spark.sql.warehouse.dir": f"{folder}/warehouse",
-            "spark.sql.ui.explainMode": "simple",
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": f"{folder}/events",
             "spark.eventLog.compress": "false",

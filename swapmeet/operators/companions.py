@@ -41,7 +41,7 @@ def _contents(baskets: DataFrame, small_group: int) -> DataFrame:
     """The distinct rows whose item is in two baskets or more, and whether the basket is large."""
     repeated = baskets.groupBy("item").agg((F.min("basket") < F.max("basket")).alias("repeated"))
     kept = materialize(
-        baskets.join(splittable(repeated.where("repeated")), "item", "left_semi").distinct()
+        baskets.distinct().join(splittable(repeated.where("repeated")), "item", "left_semi")
     )
     sizes = kept.groupBy("basket").agg((F.count("item") > small_group).alias("large"))
     return kept.join(splittable(sizes.where("large")), "basket", "left").fillna({"large": False})

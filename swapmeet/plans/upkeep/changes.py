@@ -32,10 +32,7 @@ class ChangeLog:
         return F.col("changed_at").isNotNull() & F.expr(self.allowed)
 
     def counting(self, changes: DataFrame, parents: DataFrame, *columns: Column | str) -> DataFrame:
-        """The changes that count, repeats included, with the given columns of their parent.
-
-        It keeps no state, so `changes` may be a stream.
-        """
+        """The changes that count, repeats included, with the given columns of their parent."""
         return (
             changes.where(self.is_well_formed())
             .join(self._starts(parents, *columns), self.key)

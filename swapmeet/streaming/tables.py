@@ -1,4 +1,9 @@
-"""Streams that keep tables current with the very logic of the batch jobs."""
+"""Streams that keep tables current with the very logic of the batch jobs.
+
+A change can come at any time and alter what earlier ones meant, so a job logs the changes that
+count and recomputes just the purchases or listings that a micro-batch touches. The state store is
+no help here: in a query with state, Spark would not split the join of a hot key with its parent.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from swapmeet.functions.dates import days_since
 from swapmeet.functions.statuses import awaits_delivery
@@ -42,41 +48,39 @@ class ContinuousLoad:
 
 
 class DeliveryBacklog:
-    """The purchases that await delivery. It starts from the stored ones and follows the events.
-
-    The state is one row for each purchase that has had an event, however many that were.
-    """
+    """The purchases that await delivery. It starts from the stored ones and follows the events."""
 
     COLUMNS = ("purchase_id", "seller_id", "amount", "status", "paid_at")
 
     def __init__(self, purchases: DataFrame, work_dir: str):
-        self.purchases = purchases
+        spark = purchases.sparkSession
+        # Each event is logged beside its stored purchase, so that is looked up only once.
+        stored = F.struct("seller_id", "amount", "status", "paid_at", "delivered_at")
+        self.purchases = purchases.withColumn("stored", stored)
         self.work_dir = work_dir
-        spark, schema = purchases.sparkSession, purchases.select(*self.COLUMNS).schema
+        logged = StructType([*CHANGE_LOGS["purchase_changes"], self.purchases.schema["stored"]])
+        self.events = RollingLog(spark, f"{work_dir}/events", logged)
+        schema = purchases.select(*self.COLUMNS).schema
         self.backlog = KeyedOutput(spark, f"{work_dir}/backlog", schema, ["purchase_id"])
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
         self.backlog.merge(0, self.purchases.where(awaits_delivery()))
-        stored = F.struct("seller_id", "amount", "status", "paid_at", "delivered_at")
-        events = STATUS_EVENTS.counting(changes, self.purchases, stored.alias("stored"))
-        progress = status_progress(events, "purchase_id", "stored")
-        current = advanced(progress.select("*", "stored.*"))
-        updates = current.select(*self.COLUMNS, (~awaits_delivery()).alias("deleted"))
-        return for_each_batch(updates, self.work_dir, self.apply)
+        return for_each_batch(changes, self.work_dir, self.apply)
 
-    def apply(self, updates: DataFrame, number: int) -> None:
-        self.backlog.merge(number + 1, materialize(updates))
+    def apply(self, changes: DataFrame, number: int) -> None:
+        touched = TouchedKeys(changes, "purchase_id")
+        purchases = touched.around(self.purchases)
+        self.events.append(number, STATUS_EVENTS.counting(changes, purchases, "stored"))
+        progress = status_progress(touched.only(self.events.read(number)), "purchase_id", "stored")
+        current = advanced(progress.select("*", "stored.*"))
+        self.backlog.merge(number + 1, current.withColumn("deleted", ~awaits_delivery()))
 
     def result(self, as_of: date | None = None) -> DataFrame:
         return self.backlog.read().withColumn("days_waiting", days_since("paid_at", as_of))
 
 
 class ListingHistory:
-    """Every listing's versions. A late edit corrects, renumbers or removes the ones after it.
-
-    An edit can alter what any other meant, so the edits that count are logged, and the history
-    is worked out again for just the listings that a micro-batch touches.
-    """
+    """Every listing's versions. A late edit corrects, renumbers or removes the ones after it."""
 
     def __init__(self, products: DataFrame, work_dir: str):
         spark = products.sparkSession

@@ -45,6 +45,7 @@ JOBS = [
     "price_change_effect",
     "purchases_with_reviews",
     "deals_above_seller_mean",
+    "bought_together",
     "stream_payment_matching",
 ]
 
@@ -58,6 +59,8 @@ MINIATURE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "30k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.files.openCostInBytes": "10k",
+    # Spark's default, so that the jobs hold up in a session without the library's settings too.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 # Fewer rows than the hot key has in any stored table or log.

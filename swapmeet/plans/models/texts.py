@@ -23,11 +23,16 @@ CLASSIFIER_TERMS = 2**18
 
 # Up to 4,096 terms, Spark fits the regression in a single pass; beyond that it iterates.
 PRICE_TERMS = 512
+
+# The ridge penalty, and the number of listings below which it prevails over what they show.
 PRICE_RIDGE = 0.01
+PRIOR_LISTINGS = 200
 
 # A term that every text gets, so that no vocabulary or feature vector is empty.
 _ANY_TEXT = "*"
 
+_TERM_FLAGS = {"inputCol": "terms", "outputCol": "features", "binary": True}
+
 
 def suggest_listing_price(
     products: DataFrame, cutoff: date = DEFAULT_CUTOFF, vocabulary: int = PRICE_TERMS
@@ -45,12 +50,14 @@ def suggest_listing_price(
     earlier, later = _split(products, cutoff)
     priced = earlier.where(F.col("price") > 0)
     training = materialize(priced.select(terms, F.log("price").alias("label")))
-    low, high = training.agg(F.min("label"), F.max("label")).first()
+    low, high, listings = training.agg(F.min("label"), F.max("label"), F.count("*")).first()
     if low == high:
         scored = later.withColumn("prediction", F.lit(low).cast("double"))
     else:
-        counter = _fit_vocabulary(training, vocabulary)
-        model = LinearRegression(regParam=PRICE_RIDGE).fit(counter.transform(training))
+        common = _most_common_terms(training, vocabulary)
+        counter = CountVectorizerModel.from_vocabulary(common, **_TERM_FLAGS)
+        ridge = PRICE_RIDGE + PRIOR_LISTINGS / listings
+        model = LinearRegression(regParam=ridge).fit(counter.transform(training))
         scored = model.transform(counter.transform(later.select("product_id", "price", terms)))
     within_seen = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
     return scored.select("product_id", "price", F.exp(within_seen).alias("suggested_price"))
@@ -96,9 +103,10 @@ def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return rows.where(earlier), rows.where(~earlier)
 
 
-def _fit_vocabulary(training: DataFrame, size: int) -> CountVectorizerModel:
-    counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=size, binary=True)
-    return counter.fit(training)
+def _most_common_terms(training: DataFrame, size: int) -> list[str]:
+    """Ties go by spelling. `CountVectorizer` leaves them to chance, so its runs would differ."""
+    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return [row["term"] for row in counts.orderBy(F.desc("count"), "term").take(size)]
 
 
 def _classify(training: DataFrame, rows: DataFrame, label: str) -> DataFrame:
@@ -111,7 +119,7 @@ def _classify(training: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     names = sorted(training.agg(F.collect_set("name")).first()[0])
     if not names:
         return rows.withColumn("chances", F.lit(None).cast("map<string,double>"))
-    counter = _fit_vocabulary(training, CLASSIFIER_TERMS)
+    counter = CountVectorizer(vocabSize=CLASSIFIER_TERMS, **_TERM_FLAGS).fit(training)
     indexer = StringIndexerModel.from_labels(names, inputCol="name", outputCol="label")
     model = NaiveBayes().fit(indexer.transform(counter.transform(training)))
     scored = model.transform(counter.transform(rows.withColumn("terms", terms)))

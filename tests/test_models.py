@@ -15,6 +15,7 @@ from swapmeet.plans.models import orders, recommend, segments, series, texts
 from swapmeet.plans.sql import IS_SALE, LISTED_SALES, SALES
 from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import read_published
+from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_stored
 from tests.support import duck, frame, product, purchase, review, rows_of, user
 
@@ -142,6 +143,15 @@ def test_suggested_prices_beat_the_category_median(spark, sample_dir):
     assert model <= 0.8 * naive
 
 
+def test_suggested_prices_do_not_depend_on_the_layout_of_the_rows(spark, sample_dir):
+    products = read_stored(spark, sample_dir)["products"]
+    first, second = (
+        dict(rows_of(texts.suggest_listing_price(rows).drop("price")))
+        for rows in (products, materialize(products.repartition(3)))
+    )
+    assert first == pytest.approx(second, rel=1e-6)
+
+
 def test_suggested_categories_are_mostly_right(spark, sample_dir):
     rows = rows_of(texts.run_suggest_listing_category(spark, sample_dir))
     assert np.mean([stored == suggested for _, stored, suggested, _ in rows]) >= 0.7

@@ -21,7 +21,7 @@ from swapmeet.plans.loading.loader import Loader
 from swapmeet.plans.reports.publish import ReportOptions, publish_reports
 from swapmeet.plans.reports.sales import REPORT_DAY
 from swapmeet.session import in_parallel
-from swapmeet.sources.tables import read_feeds, read_parents, read_stored, read_table
+from swapmeet.sources.tables import read_feeds, read_stored, read_table
 from swapmeet.sources.warehouse import Warehouse, working_copy
 
 Loaders = Mapping[str, Loader]
@@ -75,9 +75,20 @@ def load_and_report(
     return published["category_sales"].join(new_sales, "category", "left").fillna({"new_sales": 0})
 
 
-def _load_one(spark: SparkSession, data_dir: str, table: Table, work_dir: str | None) -> DataFrame:
+def open_loader(spark: SparkSession, data_dir: str, table: Table, work_dir: str | None) -> Loader:
+    """A loader for a working copy of one table.
+
+    A parent that an earlier job has put in `work_dir` is read there, any other in the data folder.
+    """
     warehouse = working_copy(spark, data_dir, [table], work_dir)
-    loader = Loader(warehouse, table, read_parents(spark, data_dir, table))
+    copied = {name for name in table.parents if warehouse.has_files(TABLES[name])}
+    warehouse.create(TABLES[name] for name in copied)
+    outside = {name: read_table(spark, data_dir, name) for name in table.parents - copied}
+    return Loader(warehouse, table, outside)
+
+
+def _load_one(spark: SparkSession, data_dir: str, table: Table, work_dir: str | None) -> DataFrame:
+    loader = open_loader(spark, data_dir, table, work_dir)
     loader.load_batches(read_table(spark, data_dir, table.feed))
     return loader.loaded()
 

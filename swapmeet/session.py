@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Narrow rows with one key compress so well that the default of 256m lets many millions by.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Splitting the join partition of a dominant seller is worth an extra shuffle after it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads and graph passes cycle through more generated classes than the default of 100.

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 from swapmeet.jvm import glob
 
+# Some clusters turn the marker off, so each write asks for it.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 Narrowing = Callable[[DataFrame], DataFrame]
 
 
@@ -38,8 +41,8 @@ class Journal:
 
     def write(self, number: int, rows: DataFrame, **options: str | int) -> None:
         if self.folder(number) is None:
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.options(**options).parquet(f"{self.path}/{number:08d}-{uuid4().hex}")
+            writer = rows.write.option(MARK_SUCCESS, True).options(**options)
+            writer.parquet(f"{self.path}/{number:08d}-{uuid4().hex}")
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the finished writes with the given numbers; by default, of all."""

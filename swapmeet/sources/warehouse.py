@@ -8,12 +8,14 @@ import random
 import re
 from collections.abc import Collection, Iterable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swapmeet.jvm import qualified
+from swapmeet.jvm import glob, qualified
 from swapmeet.model import TABLES, Table
 from swapmeet.session import in_parallel
+from swapmeet.sources.outputs import MARK_SUCCESS
 from swapmeet.sources.scratch import new_folder
 from swapmeet.sources.tables import read_table, table_path
 
@@ -63,6 +65,10 @@ class Warehouse:
     def name_of(self, table: Table) -> str:
         return f"`{self.namespace}`.`{table.name}`"
 
+    def has_files(self, table: Table) -> bool:
+        """Whether an append to the table has ever finished, whatever this catalog knows of it."""
+        return bool(glob(self.spark, f"{table_path(self.location, table.name)}/_SUCCESS"))
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, with whatever other sessions have appended."""
         self.spark.catalog.refreshTable(self.name_of(table))
@@ -82,9 +88,10 @@ class Warehouse:
             raise ValueError(f"{table.name} takes the columns {table.columns}, not {rows.columns}")
         # Under an attempt number of its own, the commit cannot pick up the task files that a
         # killed job left behind in the table's folder.
-        attempt = f"'mapreduce.job.application.attempt.id' = '{random.randrange(1, 2**31)}'"
+        attempt = random.randrange(1, 2**31)
+        options = f"'mapreduce.job.application.attempt.id' = '{attempt}', '{MARK_SUCCESS}' = 'true'"
         self.spark.sql(
-            f"INSERT INTO {self.name_of(table)} WITH ({attempt}) BY NAME SELECT * FROM {{rows}}",
+            f"INSERT INTO {self.name_of(table)} WITH ({options}) BY NAME SELECT * FROM {{rows}}",
             rows=rows,
         )
 
@@ -109,8 +116,16 @@ class Warehouse:
 def open_warehouse(
     spark: SparkSession, work_dir: str | None = None, namespace: str | None = None
 ) -> Warehouse:
-    """The warehouse in `work_dir`, by default a new folder, under a name derived from the path."""
-    location = qualified(spark, work_dir or new_folder(spark, "warehouse"))
+    """The warehouse in `work_dir`, by default a new folder, under a name derived from the path.
+
+    A namespace that exists stays where it is, since the record of its loads lies there too.
+    """
+    if namespace and spark.catalog.databaseExists(namespace):
+        location = qualified(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
+        if work_dir and qualified(spark, work_dir) != location:
+            raise ValueError(f"The namespace {namespace} lies in {location}, not in {work_dir}")
+    else:
+        location = qualified(spark, work_dir or new_folder(spark, "warehouse"))
     namespace = namespace or f"market_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
     return Warehouse(spark, namespace, location)
 

@@ -17,14 +17,14 @@ from pyspark.sql.types import StructType
 from swapmeet.functions.dates import days_since
 from swapmeet.functions.statuses import awaits_delivery
 from swapmeet.model import CHANGE_LOGS, PURCHASES
+from swapmeet.plans.loading.jobs import open_loader
 from swapmeet.plans.loading.loader import Loader
 from swapmeet.plans.upkeep.changes import LISTING_EDITS, STATUS_EVENTS
 from swapmeet.plans.upkeep.history import first_versions, listing_history
 from swapmeet.plans.upkeep.merges import advanced, status_progress
 from swapmeet.sources.outputs import KeyedOutput, RollingLog
 from swapmeet.sources.scratch import materialize, new_folder
-from swapmeet.sources.tables import read_parents, read_table
-from swapmeet.sources.warehouse import working_copy
+from swapmeet.sources.tables import read_table
 from swapmeet.streaming.runner import TouchedKeys, drain, for_each_batch, replay
 
 BACKLOG_DAY = date(2025, 2, 1)
@@ -110,8 +110,7 @@ def run_stream_load_purchases(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Validate and append incoming deals continuously, setting bad lines aside."""
-    warehouse = working_copy(spark, data_dir, [PURCHASES], work_dir)
-    job = ContinuousLoad(Loader(warehouse, PURCHASES, read_parents(spark, data_dir, PURCHASES)))
+    job = ContinuousLoad(open_loader(spark, data_dir, PURCHASES, work_dir))
     drain(job.writer(replay(spark, data_dir, PURCHASES.feed, job.work_dir)))
     return job.result()
 

@@ -24,6 +24,7 @@ from tests.support import (
     purchase,
     rows_of,
     user,
+    write_data,
 )
 
 
@@ -181,6 +182,19 @@ def test_a_load_in_place_appends_to_the_data_folder_itself(spark, tmp_path):
     assert sorted(as_text(stored.select("payment_id", "status"))) == ["10,completed", "11,pending"]
 
 
+def test_a_load_finds_the_parents_that_an_earlier_job_loaded(spark, tmp_path):
+    offer = {"category": "art", "title": "Print", "condition": "good"}
+    left_out = dict.fromkeys(["price", "status", "valid_from", "is_current"], "DEFAULT")
+    data_dir = write_data(
+        tmp_path / "data",
+        user_feed=[account(1, 1, "a", "1")],
+        product_feed=[line(1, 1, seller_id=1, **offer, **left_out)],
+    )
+    jobs.run_load_users(spark, data_dir, f"{tmp_path}/work")
+    loaded = jobs.run_load_products(spark, data_dir, f"{tmp_path}/work")
+    assert as_text(loaded.select("product_id", "seller_id")) == ["1,1"]
+
+
 def test_an_audit_finds_repeated_and_missing_primary_keys(spark):
     stored = {name: frame(spark, name, []) for name in TABLES}
     stored["users"] = frame(spark, "users", [user(1), user(2) | {"user_id": 1}])

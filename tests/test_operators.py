@@ -89,6 +89,14 @@ def test_a_second_scan_goes_on_from_the_first_whatever_was_sampled(skewed):
     assert bag_of(groups.scan(even, place=scans.running_count()).drop("_slice")) == bag_of(expected)
 
 
+def test_scan_gives_the_same_rows_after_its_shuffle_output_is_lost(spark, skewed):
+    scanned = scans.scan(skewed, ["key"], ["time", "id"], so_far=scans.running_sum("amount"))
+    before = Counter(scanned.collect())
+    executor = spark._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert Counter(scanned.collect()) == before
+
+
 def test_quantiles_are_values_at_exact_places(skewed):
     groups = defaultdict(list)
     for key, amount in rows_of(skewed.select("key", "amount")):

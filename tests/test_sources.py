@@ -110,6 +110,13 @@ def test_tables_are_kept_when_created_again_and_adopted_by_a_new_catalog(spark,
     assert recorded["checks"]["check_products_valid_to"] == "valid_to >= valid_from"
 
 
+def test_a_namespace_stays_where_it_was_created(spark, warehouse, tmp_path):
+    for work_dir in (None, warehouse.location.removeprefix("file:")):
+        assert open_warehouse(spark, work_dir, warehouse.namespace).location == warehouse.location
+    with pytest.raises(ValueError, match="lies in"):
+        open_warehouse(spark, str(tmp_path / "elsewhere"), warehouse.namespace)
+
+
 def test_bucketed_purchases_meet_their_payments_without_a_shuffle(spark, awkward_dir, tmp_path):
     tables = [PURCHASES, PAYMENTS]
     warehouse = open_warehouse(spark, str(tmp_path))

@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moment, and rows that come very late."""
 
+import os
 from collections import Counter
 from functools import partial
 from uuid import uuid4
@@ -14,6 +15,7 @@ from swapmeet.plans.loading.loader import Loader
 from swapmeet.plans.reports import sql as reports_sql
 from swapmeet.plans.upkeep import sql as upkeep_sql
 from swapmeet.session import in_parallel
+from swapmeet.sources.outputs import RollingLog
 from swapmeet.sources.tables import read_table
 from swapmeet.sources.warehouse import open_warehouse
 from swapmeet.streaming import alerts, counts, payments, sql, tables
@@ -83,6 +85,7 @@ def test_every_stream_resumes_without_losing_or_doubling_rows(
         result = run_with_a_crash(monkeypatch, job_class, job)
         assert bag_of(result) == Counter(duck(awkward_dir, statement).fetchall()), job_class
 
+    monkeypatch.setattr(RollingLog, "FAN_IN", 2)
     in_parallel(spark, [partial(check, *stream) for stream in STREAMS])
 
 
@@ -102,6 +105,23 @@ def test_the_continuous_load_appends_each_good_line_once(spark, awkward_dir, tmp
     assert Loader(warehouse, PURCHASES).refused().count() == lines - len(good)
 
 
+def test_a_rerun_takes_in_only_the_files_added_since_however_old(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RollingLog, "FAN_IN", 2)
+    table = tmp_path / "purchases.parquet"
+    table.mkdir()
+
+    def add_sale(key, buyer_id, days_ago):
+        file = table / f"{key}.parquet"
+        pq.write_table(arrow_table("purchases", [purchase(key, buyer_id=buyer_id)]), file)
+        written_at = file.stat().st_mtime - days_ago * 86_400
+        os.utime(file, (written_at, written_at))
+        return as_text(counts.run_stream_monthly_sales(spark, str(tmp_path), f"{tmp_path}/job"))
+
+    assert add_sale(1, buyer_id=2, days_ago=0) == ["2024-01,1,10.00,10.00,1,1"]
+    assert add_sale(2, buyer_id=2, days_ago=30) == ["2024-01,2,20.00,10.00,1,1"]
+    assert add_sale(3, buyer_id=3, days_ago=0) == ["2024-01,3,30.00,10.00,2,1"]
+
+
 def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     job = payments.FailedPaymentBursts(frame(spark, "purchases", [purchase(1)]), f"{tmp_path}/job")
 

@@ -13,6 +13,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from swapmeet.sources.csv_files import write_csv
 
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (plans, streaming)
+
 # The options that behave differently here than the parameters that they stand for.
 SPECIAL_OPTIONS = {
     "work_dir": {"required": True, "help": "where the job writes; reuse it to resume"},
@@ -30,10 +33,10 @@ SPECIAL_OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every job of the library, by name."""
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Job]:
+    """Every job of the packages, by name."""
     jobs = {}
-    for package in (plans, streaming):
+    for package in packages:
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(found.name)).items():
                 if name.startswith("run_"):
@@ -41,18 +44,18 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="swapmeet", description="Run a marketplace job on Spark.")
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="swapmeet", description="Run a job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(packages).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
+    parser = build_parser(packages)
     options = vars(parser.parse_args(argv))
     if not options:
         parser.print_help()

@@ -1,4 +1,4 @@
-"""The three calls that Spark's Scala API offers and PySpark does not wrap.
+"""The few calls that Spark's Scala API offers and PySpark does not wrap.
 
 Paths go through Hadoop's file system API, which covers whatever Spark can read, under the same
 settings and credentials.
@@ -6,6 +6,8 @@ settings and credentials.
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(parsed) or []]
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file. It is an error if the path exists."""
+    file_system, parsed = _resolve(spark, path)
+    with closing(file_system.create(parsed, False)) as stream:
+        stream.write(content)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
     return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

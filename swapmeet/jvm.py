@@ -24,6 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(parsed).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute, escaped URI, for libraries that do not share Hadoop's settings."""
+    file_system, parsed = _resolve(spark, path)
+    return file_system.makeQualified(parsed).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern with wildcards."""
     file_system, parsed = _resolve(spark, pattern)

@@ -54,12 +54,16 @@ def _target(left: int, role: str, pattern: str) -> Arc:
     return Arc(_reach(left, role, role == "target", 5), "aimed" if aimed else pattern)
 
 
-def _insult(left: int, role: str, pattern: str) -> Arc:
-    """An insult weighs little alone, and fully with a person before or right after it."""
-    state = _reach(left, role, role == "insult", 2)
-    if (role == "insult" and pattern == "aimed") or (role == "target" and left):
-        return Arc(state, "aimed insult")
-    return Arc(state, "insult", 0.25) if role == "insult" else Arc(state, pattern)
+def _insult(state: tuple[int, bool], role: str, pattern: str) -> Arc:
+    """An insult weighs little alone, more beside another, and fully with a person near it."""
+    left, insulted = state
+    is_insult = role == "insult"
+    after = _reach(left, role, is_insult, 2), is_insult or (insulted and role not in CLAUSE_ENDS)
+    if (is_insult and pattern == "aimed") or (role == "target" and left):
+        return Arc(after, "aimed insult")
+    if is_insult:
+        return Arc(after, "piled insults", 0.5) if insulted else Arc(after, "insult", 0.25)
+    return Arc(after, pattern)
 
 
 def _threat(state: tuple[int, int], role: str, pattern: str) -> Arc:
@@ -93,7 +97,7 @@ def _reported_speech(state: str, role: str, pattern: str) -> Arc:
 
 CASCADE = (
     Transducer(0, _target),
-    Transducer(0, _insult),
+    Transducer((0, False), _insult),
     Transducer((0, 0), _threat),
     Transducer(0, _negation),
     Transducer("own", _reported_speech),

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from math import log1p
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +23,16 @@ _TRIGGERS = frozenset(map(ROLES.index, ("insult", "harm")))
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """As it comes, a model knows English and the grammar's weights. `fit_toxicity` tunes one."""
+    """As it comes, a model knows English and the grammar's weights. `fit_toxicity` tunes one.
+
+    A document's evidence is the total weight of its clauses.
+    """
 
     lexicon: Mapping[str, str] = field(default_factory=SEED_LEXICON.copy)
     grammar: Grammar = field(default_factory=Grammar)
     # The patterns whose weight is no longer the grammar's.
     weights: Mapping[str, float] = field(default_factory=dict)
-    # What each of the `features` adds to the log odds.
+    # What each of the `features` of the evidence adds to the log odds.
     coefficients: tuple[float, ...] = (-4.0, 3.0, 2.0)
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[dict[str, int], int]]:
@@ -41,17 +43,24 @@ class ToxicityModel:
             clauses = () if _TRIGGERS.isdisjoint(roles) else self.grammar.clauses(roles)
             yield dict(Counter(clauses)), len(roles)
 
-    def features(self, clauses: Mapping[str, int], tokens: int) -> tuple[float, float, float]:
-        """A constant, and the amount and the density of the clauses' weight, on a log scale."""
-        evidence = sum(
-            count * self.weights.get(pattern, self.grammar.weights[pattern])
-            for pattern, count in sorted(clauses.items())
-        )
-        return 1.0, log1p(evidence), log1p(100 * evidence / (tokens + PADDING_TOKENS))
+    def scores(self, clauses: Sequence[Mapping[str, int]], tokens: Sequence[int]) -> np.ndarray:
+        weights = {**self.grammar.weights, **self.weights}
+        evidence = [sum(n * weights[pattern] for pattern, n in found.items()) for found in clauses]
+        return probabilities(features(np.array(evidence), np.array(tokens)), self.coefficients)
+
+
+def per_hundred(tokens: np.ndarray) -> np.ndarray:
+    return 100 / (tokens + PADDING_TOKENS)
+
+
+def features(evidence: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Per document: a constant, and the amount and density of its evidence on a log scale."""
+    density = evidence * per_hundred(tokens)
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence), np.log1p(density)])
 
 
-def probabilities(features: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh((features * coefficients).sum(axis=1) / 2)) / 2
+def probabilities(values: np.ndarray, coefficients: Sequence[float]) -> np.ndarray:
+    return (1 + np.tanh((values * coefficients).sum(axis=1) / 2)) / 2
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataFrame:
@@ -63,11 +72,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None) -> DataF
     """
     shared = share(docs.sparkSession, model or ToxicityModel())
 
-    def scored(texts: pa.Array) -> tuple[np.ndarray, list[dict[str, int]]]:
-        found = list(shared.value.matches(texts))
-        features = np.array([shared.value.features(*match) for match in found])
-        scores = probabilities(features, np.array(shared.value.coefficients))
-        return scores, [clauses for clauses, _ in found]
+    def scored(texts: pa.Array) -> tuple[np.ndarray, Sequence[dict[str, int]]]:
+        clauses, tokens = zip(*shared.value.matches(texts))
+        return shared.value.scores(clauses, tokens), clauses
 
     keep = other_columns(docs, ["score", "clauses"])
     return map_column(docs, keep, whole_text(), scored, "score double, clauses map<string, long>")

@@ -1,6 +1,6 @@
 """Tunes the toxicity model on a bounded sample of labelled documents.
 
-The labels teach three things in turn: more insults, in any language; how much each pattern of the
+The labels teach three things: more insults, in any language; how much each pattern of the
 grammar says about a document; and how much evidence makes a document toxic.
 """
 
@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 from itertools import chain
-from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +20,20 @@ from pyspark.sql import functions as F
 from swapmeet.functions.columns import summed
 from swapmeet.llm.columns import whole_text
 from swapmeet.llm.tasks import map_column, slices
-from swapmeet.llm.toxicity.scoring import ToxicityModel, probabilities
+from swapmeet.llm.toxicity.scoring import ToxicityModel, features, per_hundred, probabilities
 from swapmeet.llm.toxicity.words import SEED_LEXICON, TOKEN, entries_for, normalized
 from swapmeet.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
 CANDIDATE_ENTRIES = 20_000
 MIN_PRECISION = 0.5
-# An entry joins the lexicon if it explains about this many toxic documents that nothing else does.
-MIN_SUPPORT = 2.5
+# An entry gains up to 2 for each unexplained toxic document, and loses 1 for each clean one.
+MIN_GAIN = 3
 # What remains unexplained of a toxic document each time one of its words is known as an insult.
-UNEXPLAINED = 0.2
-# The grammar's weight of a pattern counts as much as this many documents that show it.
-PRIOR_DOCUMENTS = 5
-PRIOR_PRECISION = 0.25
-NEWTON_STEPS = 100
+UNEXPLAINED = 0.25
+COEFFICIENT_PRECISION = 0.25
+WEIGHT_PRECISION = 1.0
+FITTING_STEPS = 100
 
 
 def fit_toxicity(
@@ -72,8 +70,7 @@ def fit_toxicity(
         lambda texts: zip(*model.matches(texts)),
         "clauses map<string, long>, tokens long",
     )
-    matches = sorted(matched.collect(), key=lambda row: row.doc_id)
-    return _calibrated(replace(model, weights=_pattern_weights(model, matches)), matches)
+    return _calibrated(model, sorted(matched.collect(), key=lambda row: row.doc_id))
 
 
 def _learn_insults(examples: DataFrame) -> list[str]:
@@ -81,45 +78,60 @@ def _learn_insults(examples: DataFrame) -> list[str]:
 
     Taking all that lean towards toxic documents would take every rare word of a much-copied one.
     """
-    precision = _candidates(examples)
-    seeds = {entry for entry, role in SEED_LEXICON.items() if role == "insult"}
-    sought = seeds | set(precision)
-
-    def uses(texts: pa.Array) -> list[list[dict[str, int]]]:
-        entries = (_entries(TOKEN.findall(normalized(text))) for text in texts.to_pylist())
-        return [[dict(Counter(filter(sought.__contains__, found))) for found in entries]]
-
-    toxic = examples.where("toxic")
-    counted = map_column(toxic, ["doc_id"], F.col("text"), uses, "uses map<string, long>")
-    unexplained, strengths = {}, defaultdict(list)
-    for doc_id, counts in sorted(counted.collect(), key=lambda row: row.doc_id):
-        unexplained[doc_id] = UNEXPLAINED ** len(seeds & set(counts))
-        for entry, count in counts.items():
-            strengths[entry].append((doc_id, 1 + log(count)))
-
-    def support(entry: str) -> float:
-        explained = sum(unexplained[doc_id] * strength for doc_id, strength in strengths[entry])
-        return precision[entry] ** 2 * explained
-
-    # Support only falls, so an entry that still leads after being recomputed is the best one.
-    chosen, queue = [], sorted((-support(entry), entry) for entry in precision)
-    while queue and -queue[0][0] >= MIN_SUPPORT:
-        listed, entry = heapq.heappop(queue)
-        if support(entry) < -listed:
-            heapq.heappush(queue, (-support(entry), entry))
+    clean_documents = _candidates(examples)
+    known = {word for word, role in SEED_LEXICON.items() if role == "insult"}
+    unexplained, uses = {}, defaultdict(list)
+    for doc_id, counts in _matching_words(examples.where("toxic"), known | set(clean_documents)):
+        unexplained[doc_id] = UNEXPLAINED ** len(known & set(counts))
+        for word, count in counts.items():
+            for entry in entries_for(word):
+                uses[entry].append((doc_id, word, count))
+
+    def new_matches(entry: str) -> Counter[int]:
+        found = Counter()
+        for doc_id, word, count in uses[entry]:
+            if word not in known:
+                found[doc_id] += count
+        return found
+
+    def rank(entry: str) -> tuple[float, int, str]:
+        gain = sum(unexplained[doc_id] * min(n, 2) for doc_id, n in new_matches(entry).items())
+        return clean_documents[entry] - gain, -len(entry), entry
+
+    # Gains only fall, so an entry that still leads after being recomputed is the best one.
+    chosen, queue = [], sorted(map(rank, clean_documents))
+    while queue and -queue[0][0] >= MIN_GAIN:
+        *_, entry = listed = heapq.heappop(queue)
+        if (current := rank(entry)) > listed:
+            heapq.heappush(queue, current)
             continue
         chosen.append(entry)
-        for doc_id, _ in strengths[entry]:
+        for doc_id in new_matches(entry):
             unexplained[doc_id] *= UNEXPLAINED
+        known.update(word for _, word, _ in uses[entry])
     return chosen
 
 
+def _matching_words(examples: DataFrame, entries: set[str]) -> list[Row]:
+    """Per example, in order of `doc_id`: how often it has each word that one of `entries` fits."""
+
+    def counted(texts: pa.Array) -> list[list[dict[str, int]]]:
+        counts = (Counter(TOKEN.findall(normalized(text))) for text in texts.to_pylist())
+        return [[{word: n for word, n in words.items() if fits(word)} for words in counts]]
+
+    def fits(word: str) -> bool:
+        return not entries.isdisjoint(entries_for(word))
+
+    words = map_column(examples, ["doc_id"], F.col("text"), counted, "words map<string, long>")
+    return sorted(words.collect(), key=lambda row: row.doc_id)
+
+
 def _entries(tokens: Iterable[str]) -> Iterator[str]:
     return chain.from_iterable(map(entries_for, filter(str.isalpha, tokens)))
 
 
-def _candidates(examples: DataFrame) -> dict[str, float]:
-    """The entries found mostly in toxic documents, each with a cautious estimate of that share."""
+def _candidates(examples: DataFrame) -> dict[str, int]:
+    """The entries found mostly in toxic documents, each with the number of clean ones it is in."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -142,29 +154,30 @@ def _candidates(examples: DataFrame) -> dict[str, float]:
         .orderBy(F.desc(F.col("toxic") * F.col("precision")), "entry")
         .limit(CANDIDATE_ENTRIES)
     )
-    return {row.entry: row.precision for row in best.collect() if row.entry not in SEED_LEXICON}
-
-
-def _pattern_weights(model: ToxicityModel, matches: Sequence[Row]) -> Mapping[str, float]:
-    """Moves each pattern's weight towards the share of toxic documents among those that show it."""
-    shown = Counter(pattern for row in matches for pattern in row.clauses)
-    toxic = Counter(pattern for row in matches if row.toxic for pattern in row.clauses)
-    return {
-        pattern: (toxic[pattern] + PRIOR_DOCUMENTS * weight) / (shown[pattern] + PRIOR_DOCUMENTS)
-        for pattern, weight in model.grammar.weights.items()
-    }
+    return {row.entry: row.documents - row.toxic for row in best.collect()}
 
 
 def _calibrated(model: ToxicityModel, matches: Sequence[Row]) -> ToxicityModel:
-    """Logistic regression by damped Newton steps, with a Gaussian prior at the untrained model."""
-    features = np.array([model.features(row.clauses, row.tokens) for row in matches])
-    toxic = np.array([row.toxic for row in matches])
-    prior = np.array(model.coefficients)
+    """Fits the coefficients and the logarithms of the patterns' weights by damped Gauss-Newton.
+
+    A Gaussian prior holds them to the untrained model, so an unseen pattern keeps its weight.
+    """
+    patterns, weights = zip(*model.grammar.weights.items())
+    counts = np.array([[row.clauses.get(pattern, 0) for pattern in patterns] for row in matches])
+    tokens, toxic = np.array([(row.tokens, row.toxic) for row in matches]).T
+    prior = np.concatenate([model.coefficients, np.log(weights)])
+    firmness = np.repeat([COEFFICIENT_PRECISION, WEIGHT_PRECISION], [3, len(patterns)])
     fitted = prior.copy()
-    for _ in range(NEWTON_STEPS):
-        chances = probabilities(features, fitted)
-        slope = features.T @ (chances - toxic) + PRIOR_PRECISION * (fitted - prior)
-        curvature = (features.T * chances * (1 - chances)) @ features
-        step = np.linalg.solve(curvature + PRIOR_PRECISION * np.eye(len(prior)), slope)
-        fitted -= step / max(1.0, np.abs(step).max())
-    return replace(model, coefficients=tuple(fitted.tolist()))
+    for _ in range(FITTING_STEPS):
+        parts = counts * np.exp(fitted[3:])
+        evidence = parts.sum(axis=1)
+        values = features(evidence, tokens)
+        chances = probabilities(values, fitted[:3])
+        gain = fitted[1] / (1 + evidence) + fitted[2] / (1 / per_hundred(tokens) + evidence)
+        slopes = np.column_stack([values, parts * gain[:, None]])
+        gradient = slopes.T @ (chances - toxic) + firmness * (fitted - prior)
+        curvature = (slopes.T * chances * (1 - chances)) @ slopes + np.diag(firmness)
+        step = np.linalg.solve(curvature, gradient)
+        fitted -= step / max(2.0, np.abs(step).max())
+    tuned = dict(zip(patterns, np.exp(fitted[3:]).tolist()))
+    return replace(model, weights=tuned, coefficients=tuple(fitted[:3].tolist()))

@@ -43,6 +43,11 @@ def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    file_system, parsed = _resolve(spark, path)
+    file_system.delete(parsed, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
     return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from swapmeet.functions.columns import stack_rows
 from swapmeet.operators.graph.edges import both_directions, compose, relabel
 from swapmeet.operators.joins import splittable
-from swapmeet.sources.scratch import materialize
+from swapmeet.sources.scratch import materialize, release, supersede
 
 # If all nodes moved at once, neighbours would keep swapping places.
 RESTING_PERCENT = 30
@@ -39,14 +39,17 @@ def modularity_communities(
         if choices.where(F.col("choice").isNotNull()).isEmpty():
             break
         joined = materialize(_follow(choices, turn))
-        levels.append(materialize(_sweep(graph, joined, penalty, turn + 1)))
-        graph = materialize(_summed(relabel(graph, levels[-1])))
+        levels.append(supersede(_sweep(graph, joined, penalty, turn + 1), choices, joined))
+        smaller = _summed(relabel(graph, levels[-1]))
+        graph = materialize(smaller) if graph is arcs else supersede(smaller, graph)
+    release(graph)
     if not levels:
         return choices.select("node", F.col("node").alias("label"))
 
-    state = materialize(levels[0].drop("label").join(compose(levels), "node"))
+    state = supersede(levels[0].drop("label").join(compose(levels), "node"), choices, *levels)
     for turn in range(final_sweeps):
-        state = materialize(_sweep(arcs, state, penalty, turn))
+        state = supersede(_sweep(arcs, state, penalty, turn), state)
+    release(arcs)
     return state.select("node", "label")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import stack_rows
 from swapmeet.operators.graph.edges import both_directions, compose, relabel
-from swapmeet.sources.scratch import materialize
+from swapmeet.sources.scratch import materialize, release, supersede
 
 _SMALLEST_LONG = -(2**63)
 
@@ -33,13 +33,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("candidate", order).alias("label"))
         )
         levels.append(labels)
-        edges = materialize(
+        contracted = (
             relabel(edges, labels)
             .where(F.col("src") != F.col("dst"))
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
             .distinct()
         )
-    return materialize(compose(levels)) if len(levels) > 1 else levels[0]
+        edges = supersede(contracted, edges) if len(levels) > 1 else materialize(contracted)
+    release(edges)
+    return supersede(compose(levels), *levels) if len(levels) > 1 else levels[0]
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -51,17 +53,20 @@ def strong_components(edges: DataFrame) -> DataFrame:
     treated in the same way. The busiest node comes first, to settle a giant component at once.
     """
     found = [edges.limit(0).select(F.col("src").alias("node"), _label(0, "dst"))]
+    own_edges: list[DataFrame] = []
     while True:
         inner = materialize(_inner_nodes(edges))
         busiest = inner.orderBy(F.desc("paths")).first()
         if busiest is None:
+            release(inner, *own_edges)
             return stack_rows(found)
         ranks = inner.select("node", _rank(busiest["node"]).alias("label"))
         learned = _first_in_reach(relabel(edges, ranks), ranks.select("label"))
-        marks = materialize(ranks.join(learned, "label").drop("label"))
+        marks = supersede(ranks.join(_both_ends(learned), "label").drop("label"), inner, learned)
         settled = F.col("upstream") == F.col("downstream")
         found.append(marks.where(settled).select("node", _label(len(found), "upstream")))
-        edges = materialize(_within_classes(edges, marks.where(~settled)))
+        edges = supersede(_within_classes(edges, marks.where(~settled)), *own_edges)
+        own_edges = [edges]
 
 
 def _inner_nodes(edges: DataFrame) -> DataFrame:
@@ -78,12 +83,13 @@ def _rank(first: int) -> Column:
 
 
 def _first_in_reach(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per node, as `label`: the smallest node `upstream` of it and `downstream`, itself included.
+    """Per `node`, as `label`: the smallest node upstream (`forward`) or downstream, or itself.
 
     Both directions spread in the same passes. Only news is sent along edges, and each node also
     adopts what its current label has learned, which crosses long paths in few passes.
     """
-    arcs = materialize(edges).select(
+    edges = materialize(edges)
+    arcs = edges.select(
         F.stack(F.lit(2), F.lit(True), "src", "dst", F.lit(False), "dst", "src").alias(
             "forward", "node", "neighbour"
         )
@@ -101,11 +107,17 @@ def _first_in_reach(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             "forward", "node", F.col("next").alias("label"), F.col("label").alias("before")
         )
         smallest = F.min("label")
-        state = materialize(
+        state = supersede(
             stack_rows([own, sent.select("forward", F.col("neighbour").alias("node"), "label")])
             .groupBy("forward", "node")
-            .agg(smallest.alias("label"), (smallest < F.min("before")).alias("changed"))
+            .agg(smallest.alias("label"), (smallest < F.min("before")).alias("changed")),
+            state,
         )
+    release(edges)
+    return state
+
+
+def _both_ends(state: DataFrame) -> DataFrame:
     forward, label = F.col("forward"), F.col("label")
     return (
         state.groupBy("node")

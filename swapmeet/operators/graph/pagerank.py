@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import stack_rows
 from swapmeet.operators.joins import splittable
-from swapmeet.sources.scratch import materialize
+from swapmeet.sources.scratch import materialize, release
 
 # The steps of one write share a single shuffle of the edges.
 STEPS_PER_WRITE = 4
@@ -32,6 +32,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     senders = edges.groupBy("src").agg((damping / F.count("*")).alias("passed"))
     links = materialize(edges.join(splittable(senders), "src"))
     walks = stack_rows(_walks(nodes, links, iterations))
+    release(links)
     carried = dict(walks.groupBy("step").agg(F.sum("mass")).collect())
     share = F.get(F.lit(_shares(carried, iterations)), "step")
     scores = walks.select("node", (F.col("mass") * share).alias("score"))

@@ -11,13 +11,19 @@ import shutil
 import tempfile
 import threading
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swapmeet.jvm import delete_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
 
+# The folders that `materialize` has made in this process, by the frame that it returned.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
@@ -47,9 +53,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/swapmeet-{application}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` now, and return a frame that reads the stored result."""
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _made[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the tables that `materialize` wrote for these frames. Nothing may read them again.
+
+    Any other frame is left alone, so only folders made here, in this run, are ever removed.
+    """
+    for frame in frames:
+        if path := _made.pop(frame, None):
+            delete_folder(frame.sparkSession, path)
+
+
+def supersede(rows: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, and then release the tables that it was made from."""
+    stored = materialize(rows)
+    release(*earlier)
+    return stored

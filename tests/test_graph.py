@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -86,3 +87,14 @@ def test_communities_are_recovered_although_a_hub_touches_everyone(spark):
     frame = long_frame(spark, ["src", "dst"], edges).withColumn("weight", F.lit(1))
     labels = modularity_communities(frame).where(F.col("node") != 0)
     assert groups_of(labels) == set(map(frozenset, planted))
+
+
+@pytest.mark.parametrize("algorithm", [connected_components, modularity_communities])
+def test_a_loop_leaves_only_its_result_in_the_shared_folder(spark, algorithm):
+    def tables():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/step-*"))
+
+    before = tables()
+    edges = long_frame(spark, ["src", "dst"], cycle(range(40))).withColumn("weight", F.lit(1))
+    assert algorithm(edges).count() == 40
+    assert len(tables() - before) == 1

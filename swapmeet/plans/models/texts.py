@@ -4,49 +4,50 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swapmeet.functions.dates import midnight
 from swapmeet.functions.statuses import NEGATIVE_RATING
 from swapmeet.functions.text import with_word_pairs, words
+from swapmeet.operators.joins import splittable
+from swapmeet.operators.ranking import top_per_group
 from swapmeet.plans.models import DEFAULT_CUTOFF
 from swapmeet.session import shuffle_partitions
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table
 
-CLASSIFIER_TERMS = 2**18
-
-# Up to 4,096 terms, Spark fits the regression in a single pass; beyond that it iterates.
-PRICE_TERMS = 512
+# Common terms overlap, so this many of each source column are fitted jointly. Every other term
+# gets a factor of its own from what those leave unexplained.
+JOINT_TERMS = 256
 
 # The ridge penalty, and the number of listings below which it prevails over what they show.
 PRICE_RIDGE = 0.01
 PRIOR_LISTINGS = 200
+PRIOR_LISTINGS_PER_TERM = 10
 
-# A term that every text gets, so that no vocabulary or feature vector is empty.
+# A term that every text gets, so that even an empty one is scored for every label.
 _ANY_TEXT = "*"
 
-_TERM_FLAGS = {"inputCol": "terms", "outputCol": "features", "binary": True}
+# Sums are taken in decimals, so equal texts get equal scores in whatever order rows are added.
+_EXACT = "decimal(28,15)"
 
 
-def suggest_listing_price(
-    products: DataFrame, cutoff: date = DEFAULT_CUTOFF, vocabulary: int = PRICE_TERMS
-) -> DataFrame:
+def suggest_listing_price(products: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """An asking price for each listing created from `cutoff` on.
 
-    A ridge regression explains the logarithm of earlier prices by category, condition and the
-    most common words, so each of those scales the price by its own factor.
+    A ridge regression explains the logarithm of earlier prices by category, condition and words,
+    so each of those, however rare, scales the price by its own factor.
     """
-    terms = F.concat(
-        F.array(*[F.concat(F.lit(f"{name}="), name) for name in ("category", "condition")]),
-        F.transform(words("title"), lambda word: F.concat(F.lit("title="), word)),
-        words("description"),
-    ).alias("terms")
+
+    def tagged(name: str, values: Column) -> Column:
+        return F.transform(values, lambda value: F.concat(F.lit(f"{name}="), value))
+
+    coded = [tagged(name, F.array(name)) for name in ("category", "condition")]
+    written = [tagged(name, words(name)) for name in ("title", "description")]
+    terms = F.array_distinct(F.concat(*coded, *written)).alias("terms")
     earlier, later = _split(products, cutoff)
     priced = earlier.where(F.col("price") > 0)
     training = materialize(priced.select(terms, F.log("price").alias("label")))
@@ -54,11 +55,8 @@ def suggest_listing_price(
     if low == high:
         scored = later.withColumn("prediction", F.lit(low).cast("double"))
     else:
-        common = _most_common_terms(training, vocabulary)
-        counter = CountVectorizerModel.from_vocabulary(common, **_TERM_FLAGS)
-        ridge = PRICE_RIDGE + PRIOR_LISTINGS / listings
-        model = LinearRegression(regParam=ridge).fit(counter.transform(training))
-        scored = model.transform(counter.transform(later.select("product_id", "price", terms)))
+        rows = materialize(later.select("product_id", "price", terms))
+        scored = _regress(training, rows, "product_id", PRICE_RIDGE + PRIOR_LISTINGS / listings)
     within_seen = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
     return scored.select("product_id", "price", F.exp(within_seen).alias("suggested_price"))
 
@@ -69,15 +67,13 @@ def suggest_listing_category(products: DataFrame, cutoff: date = DEFAULT_CUTOFF)
         rows.select("product_id", "category", words("title", "description").alias("terms"))
         for rows in _split(products, cutoff)
     )
-    scored = _classify(earlier, later, "category")
-    chances = F.map_values("chances")
-    best = F.array_position(chances, F.array_max(chances)).cast("int")
-    return scored.select(
-        "product_id",
-        "category",
-        F.get(F.map_keys("chances"), best - 1).alias("suggested_category"),
-        F.array_max(chances).alias("confidence"),
+    best = F.max(F.struct("chance", "label"))
+    suggestions = (
+        _classify(earlier.withColumnRenamed("category", "label"), later, "product_id")
+        .groupBy("product_id")
+        .agg(best["label"].alias("suggested_category"), best["chance"].alias("confidence"))
     )
+    return later.drop("terms").join(suggestions, "product_id", "left")
 
 
 def score_review_comments(reviews: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -90,9 +86,10 @@ def score_review_comments(reviews: DataFrame, cutoff: date = DEFAULT_CUTOFF) ->
         )
         for rows in _split(reviews.where(F.trim("comment") != ""), cutoff)
     )
-    negative = F.coalesce(F.col("chances")["true"], F.lit(0.0))
-    scored = _classify(earlier, later, "is_negative")
-    return scored.select("review_id", "is_negative", negative.alias("negative_score"))
+    chances = _classify(earlier.withColumnRenamed("is_negative", "label"), later, "review_id")
+    return later.join(chances.where("label"), "review_id", "left").select(
+        "review_id", "is_negative", F.coalesce("chance", F.lit(0.0)).alias("negative_score")
+    )
 
 
 def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -103,28 +100,66 @@ def _split(rows: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return rows.where(earlier), rows.where(~earlier)
 
 
-def _most_common_terms(training: DataFrame, size: int) -> list[str]:
-    """Ties go by spelling. `CountVectorizer` leaves them to chance, so its runs would differ."""
+def _regress(training: DataFrame, rows: DataFrame, key: str, ridge: float) -> DataFrame:
+    """Add the `prediction` of `label` from `terms`. The rarer terms' effects stay in a table."""
     counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    return [row["term"] for row in counts.orderBy(F.desc("count"), "term").take(size)]
+    counts = counts.withColumn("source", F.substring_index("term", "=", 1))
+    leading = top_per_group(counts, ["source"], [F.desc("count"), "term"], JOINT_TERMS)
+    joint = sorted(row["term"] for row in leading.collect())
+    flags = CountVectorizerModel.from_vocabulary(joint, "terms", "features", binary=True)
+    model = LinearRegression(regParam=ridge).fit(flags.transform(training))
+
+    rare = F.filter("terms", lambda term: ~term.isin(joint))
+    residual = F.col("label") - F.col("prediction")
+    # A row's rare terms share its residual, so that together they do not explain it many times.
+    effect = F.sum("residual") / (F.sum("sharers") + PRIOR_LISTINGS_PER_TERM)
+    effects = (
+        model.transform(flags.transform(training))
+        .select(residual.alias("residual"), rare.alias("rare"), F.size(rare).alias("sharers"))
+        .withColumn("term", F.explode("rare"))
+        .groupBy("term")
+        .agg(effect.alias("effect"))
+    )
+    added = (
+        rows.select(key, F.explode(rare).alias("term"))
+        .join(splittable(effects), "term")
+        .groupBy(key)
+        .agg(F.sum("effect").alias("added"))
+    )
+    scored = model.transform(flags.transform(rows)).join(added, key, "left")
+    return scored.withColumn("prediction", F.col("prediction") + F.coalesce("added", F.lit(0.0)))
 
 
-def _classify(training: DataFrame, rows: DataFrame, label: str) -> DataFrame:
-    """Add `chances`, a map from each label seen in training, as text, to its probability.
+def _classify(training: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """For each row's `key`, the `chance` of every `label` seen in training, by naive Bayes.
 
-    Naive Bayes over `terms` needs only one aggregation of the training rows.
+    The model is a table of counts per term and label, so there is no limit on either.
     """
-    terms = F.array_append("terms", _ANY_TEXT).alias("terms")
-    training = materialize(training.select(terms, F.col(label).cast("string").alias("name")))
-    names = sorted(training.agg(F.collect_set("name")).first()[0])
-    if not names:
-        return rows.withColumn("chances", F.lit(None).cast("map<string,double>"))
-    counter = CountVectorizer(vocabSize=CLASSIFIER_TERMS, **_TERM_FLAGS).fit(training)
-    indexer = StringIndexerModel.from_labels(names, inputCol="name", outputCol="label")
-    model = NaiveBayes().fit(indexer.transform(counter.transform(training)))
-    scored = model.transform(counter.transform(rows.withColumn("terms", terms)))
-    chances = F.map_from_arrays(F.lit(names), vector_to_array("probability"))
-    return scored.withColumn("chances", chances)
+    term = F.explode(F.array_distinct(F.array_append("terms", _ANY_TEXT))).alias("term")
+    counts = materialize(training.select(term, "label").groupBy("term", "label").count())
+    per_term = F.collect_list(F.struct("label", F.log1p("count").cast(_EXACT).alias("weight")))
+    terms = materialize(counts.groupBy("term").agg(per_term.alias("weights")))
+    labels = counts.groupBy("label").agg(
+        F.log1p(F.max("count")).alias("prior"),
+        F.log(F.sum("count") + terms.count()).alias("cost_per_term"),
+    )
+    evidence = (
+        rows.select(key, term)
+        .join(terms, "term")
+        .select(key, F.posexplode("weights"))
+        .groupBy(key, F.col("col.label").alias("label"))
+        .agg(F.sum("col.weight").alias("weight"), F.count_if(F.col("pos") == 0).alias("terms"))
+        .join(splittable(labels), "label")
+    )
+    per_row = Window.partitionBy(key)
+    cost = F.sum("terms").over(per_row) * F.col("cost_per_term")
+    odds = F.exp(F.col("score") - F.max("score").over(per_row)).cast(_EXACT)
+    chance = F.col("odds").cast("double") / F.sum("odds").over(per_row)
+    return (
+        evidence.withColumn("score", F.col("prior") + F.col("weight") - cost)
+        .withColumn("odds", odds)
+        .select(key, "label", chance.alias("chance"))
+    )
 
 
 def run_suggest_listing_price(

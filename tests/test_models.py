@@ -258,3 +258,16 @@ def test_the_price_index_is_the_least_squares_fit_over_linked_months(spark):
         ("coins", f"2024-0{month}", pytest.approx(100 * math.exp(level)), pairs)
         for month, level, pairs in zip(range(1, 8), levels, np.abs(design).sum(axis=0))
     ]
+
+
+def test_a_word_that_is_rarer_than_thousands_of_others_moves_the_suggestions(spark):
+    listings = [product(n, title=f"word{n % 2000}") for n in range(8000)]
+    listings += [product(-n, title="zlato", price="900", category="art") for n in (1, 2, 3)]
+    listings += [product(9000, title="zlato", created_at="2024-08-01")]
+    listings += [product(9001, title="unseen", created_at="2024-08-01")]
+    products = frame(spark, "products", listings)
+    same_category = products.withColumn("category", F.lit("coins"))
+    prices = dict(rows_of(texts.suggest_listing_price(same_category).drop("price")))
+    for_coins = {key: last for key, *_, last in rows_of(texts.suggest_listing_category(products))}
+    assert prices[9000] > 1.5 * prices[9001]
+    assert 1 - for_coins[9000] > 10 * (1 - for_coins[9001])

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swapmeet.functions.columns import stack_rows
+from swapmeet.functions.columns import stack_rows, summed
 from swapmeet.functions.dates import day_number
-from swapmeet.functions.numbers import percent
+from swapmeet.functions.numbers import percent, ratio
 from swapmeet.functions.statuses import is_sale
 from swapmeet.plans.deals import with_listing
 from swapmeet.plans.upkeep.changes import LISTING_EDITS, latest
@@ -24,6 +24,9 @@ def price_change_effect(
     A repricing is a day that a listing ends at another price than it began with. The sales of
     that day count on neither side. Sales and edits are first reduced to one row per listing and
     day, so the calendar bounds every window and no edit is joined with all sales of its listing.
+
+    A window may reach back before the listing began, or past the market's last order. `days_before`
+    and `days_after` count the days that it could sell on, and the rates divide by those.
     """
     daily_sales = (
         purchases.where(is_sale())
@@ -41,6 +44,7 @@ def price_change_effect(
         stack_rows([daily_sales, closing_prices])
         .select(
             "product_id",
+            "day",
             "new_price",
             F.last("new_price", ignorenulls=True).over(earlier).alias("last_price"),
             F.sum("sales").over(by_listing.rangeBetween(-days, -1)).alias("before"),
@@ -50,15 +54,25 @@ def price_change_effect(
     )
     step = F.col("new_price") - F.coalesce("last_price", "price")
     before, after = (F.coalesce(F.sum(side), F.lit(0)) for side in ("before", "after"))
+    last_day = purchases.select(F.max(day_number("created_at"))).scalar()
+    spans = {
+        "days_before": F.col("day") - day_number("created_at"),
+        "days_after": F.coalesce(last_day - F.col("day"), F.lit(0)),
+    }
+    observed = {name: F.greatest(F.least(span, F.lit(days)), F.lit(0)) for name, span in spans.items()}
     return (
-        with_listing(edited, products, "category", "price")
+        with_listing(edited, products, "category", "price", "created_at")
         .where(step != 0)
+        .withColumns(observed)
         .groupBy("category", F.when(step < 0, "cut").otherwise("raise").alias("direction"))
         .agg(
             F.count("*").alias("repricings"),
             before.alias("sales_before"),
             after.alias("sales_after"),
             percent(after - before, before).alias("change_percent"),
+            *summed(observed),
+            ratio(100 * before, F.sum("days_before")).alias("per_100_days_before"),
+            ratio(100 * after, F.sum("days_after")).alias("per_100_days_after"),
         )
     )
 

@@ -21,9 +21,6 @@ from swapmeet.plans.reports.sales import REPORT_DAY
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
 
-# Fewer deliveries than this say too little about how long a seller usually takes.
-TRACK_RECORD = 10
-
 
 def seller_concentration(purchases: DataFrame) -> DataFrame:
     """All sellers ranked by revenue, with the share of the market that those up to each hold."""
@@ -92,20 +89,19 @@ def delivery_times(purchases: DataFrame) -> DataFrame:
     ).withColumnRenamed("row_count", "deliveries")
 
 
-def overdue_deliveries(
-    purchases: DataFrame, as_of: date | None = None, min_deliveries: int = TRACK_RECORD
-) -> DataFrame:
+def overdue_deliveries(purchases: DataFrame, as_of: date | None = None) -> DataFrame:
     """The backlog's deals that, when `as_of` begins, have waited longer than their seller's p90.
 
     A week is alarming from a seller who always ships at once, and normal from another.
+    `deliveries` tells how many deals that p90 rests on.
     """
-    usual = delivery_times(purchases).where(F.col("deliveries") >= min_deliveries)
+    usual = delivery_times(purchases).select("seller_id", "p90_seconds", "deliveries")
     return (
         purchases.where(awaits_delivery())
         .withColumn("waited_seconds", whole_seconds("paid_at", today(as_of).cast(TIME)))
         .join(splittable(usual), "seller_id")
         .where(F.col("waited_seconds") > F.col("p90_seconds"))
-        .select("purchase_id", "seller_id", "amount", "paid_at", "waited_seconds", "p90_seconds")
+        .select("purchase_id", "seller_id", "amount", "paid_at", "waited_seconds", *usual.columns[1:])
     )
 
 
@@ -150,10 +146,10 @@ def run_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_overdue_deliveries(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, min_deliveries: int = TRACK_RECORD
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY
 ) -> DataFrame:
     """Undelivered deals that have waited longer than nine in ten of their seller's deliveries."""
-    return overdue_deliveries(read_table(spark, data_dir, "purchases"), as_of, min_deliveries)
+    return overdue_deliveries(read_table(spark, data_dir, "purchases"), as_of)
 
 
 def run_top_sellers_per_category(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

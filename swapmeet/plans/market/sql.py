@@ -8,6 +8,7 @@ from swapmeet.plans.sql import (
     mean,
     month,
     percent,
+    ratio,
     total,
 )
 from swapmeet.plans.upkeep.sql import EDITS
@@ -166,9 +167,10 @@ QUALIFY position <= 5
 
 OVERDUE_DELIVERIES = f"""
 SELECT purchase_id, seller_id, amount, paid_at,
-    (epoch_us(TIMESTAMP '2025-01-01') - epoch_us(paid_at)) // 1000000 AS waited_seconds, p90_seconds
+    (epoch_us(TIMESTAMP '2025-01-01') - epoch_us(paid_at)) // 1000000 AS waited_seconds,
+    p90_seconds, deliveries
 FROM purchases JOIN ({DELIVERY_TIMES}) USING (seller_id)
-WHERE {AWAITS_DELIVERY} AND deliveries >= 10 AND waited_seconds > p90_seconds
+WHERE {AWAITS_DELIVERY} AND waited_seconds > p90_seconds
 """
 
 PRICE_CHANGE_EFFECT = f"""
@@ -177,7 +179,8 @@ WITH {EDITS}, closing AS (
         last(price ORDER BY changed_at, change_id) AS new_price
     FROM edits WHERE price IS NOT NULL GROUP BY ALL
 ), steps AS (
-    SELECT category, product_id, day,
+    SELECT category, product_id, day, day - created_at::DATE AS age,
+        coalesce((SELECT max(created_at)::DATE FROM purchases) - day, 0) AS days_left,
         new_price - coalesce(lag(new_price) OVER (PARTITION BY product_id ORDER BY day), price) step
     FROM closing JOIN products USING (product_id)
 ), counted AS (
@@ -186,6 +189,14 @@ WITH {EDITS}, closing AS (
         count(*) FILTER (day - created_at::DATE BETWEEN 1 AND 14) AS sales_before,
         count(*) FILTER (created_at::DATE - day BETWEEN 1 AND 14) AS sales_after
     FROM steps LEFT JOIN {SALES} USING (product_id) WHERE step != 0 GROUP BY ALL
+), observed AS (
+    SELECT category, if(step < 0, 'cut', 'raise') AS direction,
+        sum(greatest(least(age, 14), 0))::BIGINT AS days_before,
+        sum(greatest(least(days_left, 14), 0))::BIGINT AS days_after
+    FROM steps WHERE step != 0 GROUP BY ALL
 )
-SELECT *, {percent("sales_after - sales_before", "sales_before")} AS change_percent FROM counted
+SELECT counted.*, {percent("sales_after - sales_before", "sales_before")} AS change_percent,
+    days_before, days_after, {ratio("100 * sales_before", "days_before")} AS per_100_days_before,
+    {ratio("100 * sales_after", "days_after")} AS per_100_days_after
+FROM counted JOIN observed USING (category, direction)
 """

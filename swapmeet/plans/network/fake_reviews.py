@@ -28,6 +28,7 @@ WEIGHTS = {
     "closed_circle": 4.5,
     "outsider": 4.0,
     "before_purchase": 4.0,
+    "chorus": 2.5,
     "sent_twice": 2.0,
     "praise_without_delivery": 2.0,
     "main_partner": 1.5,
@@ -87,6 +88,7 @@ def _signals() -> dict[str, Column]:
         "main_partner": (between >= 3)
         & (between * 4 >= F.greatest("reviewer.sales", "reviewed.sales")),
         "copied_text": F.col("review_id") > F.col("first_with_text"),
+        "chorus": F.col("chorus"),
         "mutual_trade": F.col("mutual"),
         "new_account": fractional_days("reviewer.joined_at", written_at).between(0, 3),
         "extreme_score": ~rating.between(2, BEST_RATING - 1),
@@ -112,6 +114,7 @@ def _evidence(reviews: DataFrame, purchases: DataFrame, users: DataFrame) -> Dat
     return (
         slim.join(_first_of_repeats(slim, same_deal, "first_on_deal"), same_deal, "left")
         .join(_first_of_repeats(slim, same_text, "first_with_text"), same_text, "left")
+        .join(_choruses(slim), ["reviewed_id", "text"], "left")
         .withColumns(_unordered("reviewer_id", "reviewed_id"))
         .join(pairs, ["one", "other"], "left")
         .join(purchases.select("purchase_id", deal.alias("deal")), "purchase_id", "left")
@@ -148,6 +151,20 @@ def _people(pairs: DataFrame, users: DataFrame) -> DataFrame:
     return stack_rows([trade, users]).groupBy("user_id").agg(person.alias("person"))
 
 
+def _choruses(reviews: DataFrame) -> DataFrame:
+    """The texts that several accounts post about one user, and that are not a stock phrase.
+
+    A stock phrase is mostly said about others, so a chorus must hold most of a text's uses.
+    """
+    several = F.min("reviewer_id") < F.max("reviewer_id")
+    about = reviews.dropna(subset="text").groupBy("text", "reviewed_id")
+    about = about.agg(F.count("*").alias("uses"), several.alias("chorus"))
+    main = F.max(F.struct("uses", "reviewed_id", "chorus")).alias("main")
+    texts = about.groupBy("text").agg(main, F.sum("uses").alias("all_uses"))
+    choruses = texts.where("main.chorus AND 2 * main.uses > all_uses")
+    return splittable(choruses.select("text", "main.reviewed_id", "main.chorus"))
+
+
 def _first_of_repeats(reviews: DataFrame, keys: list[str], name: str) -> DataFrame:
     groups = reviews.groupBy(*keys).agg(F.min("review_id").alias(name), F.count("*").alias("size"))
     return splittable(groups.where(F.col("size") > 1).drop("size"))

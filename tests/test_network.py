@@ -83,6 +83,7 @@ def test_staged_reviews_rank_above_all_honest_ones(spark):
         review(101, 0, 77, 1, comment=pasted, created_at="2024-03-05"),
         review(102, 1, 77, 2, comment=pasted.upper() + "!", created_at="2024-03-05"),
         review(103, 2, 3, 10, created_at="2024-02-01"),
+        *[review(key, 0, key, 1, comment=f"{pasted} here", rating=4) for key in (104, 105)],
     ]
     ranked = detect_fake_reviews(
         frame(spark, "reviews", reviews),
@@ -94,6 +95,7 @@ def test_staged_reviews_rank_above_all_honest_ones(spark):
     assert list(signals)[-len(honest) :] == list(range(len(honest)))
     assert signals[len(honest)] == "closed_circle,main_partner,extreme_score"
     assert signals[102] == "outsider,copied_text,extreme_score"
+    assert signals[104] == signals[105] == "outsider,before_purchase,chorus"
 
 
 def test_every_review_is_ranked_once(spark, awkward_dir):

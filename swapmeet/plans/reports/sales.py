@@ -12,6 +12,7 @@ from swapmeet.functions.dates import days_since, month_label, month_number
 from swapmeet.functions.numbers import discount_percent, exact_mean, ratio, total
 from swapmeet.functions.statuses import awaits_delivery, has_status, is_sale
 from swapmeet.model import SALE_STATUSES
+from swapmeet.operators.joins import BROADCAST_ROWS
 from swapmeet.plans.deals import with_listing, with_names, with_parties
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
@@ -35,7 +36,7 @@ def top_sales(
 ) -> DataFrame:
     """The `n` largest delivered deals whose listing and parties exist; ties go to the smaller id.
 
-    Only a shortlist of the largest deals is looked up. Its length is fixed, so it is broadcast
+    Only a shortlist of the largest deals is looked up. Unless `n` is huge it is broadcast,
     and no table is shuffled. All deals are joined only if too few of it turn out to be complete.
     """
 
@@ -48,7 +49,8 @@ def top_sales(
         return with_names(hint(deals), users, buyer="buyer_id")
 
     delivered = purchases.where(has_status("delivered")).drop("status", "paid_at", "delivered_at")
-    candidates = materialize(complete(largest(delivered, n + SPARE_CANDIDATES), F.broadcast))
+    hint = F.broadcast if n + SPARE_CANDIDATES <= BROADCAST_ROWS else lambda deals: deals
+    candidates = materialize(complete(largest(delivered, n + SPARE_CANDIDATES), hint))
     if len(candidates.take(n)) < n:
         candidates = complete(delivered, lambda deals: deals)
     return largest(candidates, n).select(

@@ -2,45 +2,42 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from swapmeet.functions.columns import stack_rows
+from swapmeet.operators.graph.components import connected_components
 from swapmeet.operators.joins import splittable
-from swapmeet.sources.scratch import materialize
+from swapmeet.sources.scratch import materialize, release, supersede
 
-SEQUENTIAL_CLAIMS = 10_000
+ROWS_PER_BATCH = 4096
 
 
-def first_come_first_served(
-    claims: DataFrame, sequential_claims: int = SEQUENTIAL_CLAIMS
-) -> DataFrame:
+def first_come_first_served(claims: DataFrame) -> DataFrame:
     """The granted ones among `claims`, which are distinct (`claimant`, `resource`) rows.
 
     In ascending order, a claimant gets all its resources if none is taken yet, and otherwise
     gets nothing and blocks nobody. A pass of joins serves every claimant who is first in line
-    for all they want, and dismisses everyone who wants any of that. This leaves only chains of
-    claimants who wait for each other, of which it would settle two per pass. So after each pass
-    the earliest `sequential_claims` of the rest are also walked through in order.
+    for all they want, and dismisses everyone who wants any of that, however many they are. Passes
+    go on while each halves the claims. What is then left are chains of claimants who wait for each
+    other, and every chain is walked in order by a task.
     """
-    granted = []
-    waiting = claims.select("claimant", "resource")
-    while True:
-        waiting = materialize(waiting)
-        granted.append(materialize(_first_in_every_line(waiting)))
-        waiting = _still_waiting(waiting, granted[-1])
-
-        front = waiting.orderBy("claimant").limit(sequential_claims + 1).toArrow()
-        is_all = front.num_rows <= sequential_claims
-        walked = _one_at_a_time(front, last_is_whole=is_all)
-        granted.append(claims.sparkSession.createDataFrame(walked, waiting.schema))
-        if is_all:
-            return stack_rows(granted)
-        waiting = _still_waiting(waiting, granted[-1])
+    waiting = materialize(claims.select("claimant", "resource"))
+    granted, left = waiting.limit(0), waiting.count()
+    while left:
+        served = materialize(_first_in_every_line(waiting))
+        granted = granted.unionByName(served)
+        waiting = supersede(_still_waiting(waiting, served), waiting)
+        before, left = left, waiting.count()
+        if 2 * left > before:
+            return granted.unionByName(_walk_chains(waiting))
+    release(waiting)
+    return granted
 
 
 def _first_in_every_line(claims: DataFrame) -> DataFrame:
@@ -54,12 +51,31 @@ def _still_waiting(claims: DataFrame, granted: DataFrame) -> DataFrame:
     return claims.join(splittable(settled), "claimant", "left_anti")
 
 
-def _one_at_a_time(ordered: pa.Table, last_is_whole: bool) -> pa.Table:
-    turns = [list(rows) for _, rows in groupby(ordered.to_pylist(), key=itemgetter("claimant"))]
-    taken, granted = set(), []
-    for rows in turns if last_is_whole else turns[:-1]:
-        wanted = {row["resource"] for row in rows}
-        if taken.isdisjoint(wanted):
-            taken |= wanted
-            granted += rows
-    return pa.Table.from_pylist(granted, ordered.schema)
+def _walk_chains(claims: DataFrame) -> DataFrame:
+    """Settle each set of claimants who depend on each other, as a sorted stream.
+
+    A task remembers only the taken resources for which a claimant is still to come.
+    """
+    schema = to_arrow_schema(claims.schema)
+
+    def settled(rows: Iterable[dict]) -> Iterator[dict]:
+        taken = set()
+        for claimant, turn in groupby(rows, itemgetter("claimant")):
+            turn = list(turn)
+            wanted = {row["resource"] for row in turn}
+            if taken.isdisjoint(wanted):
+                taken |= wanted
+                yield from turn
+            taken -= {row["resource"] for row in turn if row["last"] == claimant}
+
+    def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for granted in batched(settled(rows), ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(granted, schema)
+
+    ends = claims.groupBy("resource").agg(F.max("claimant").alias("last"))
+    queued = supersede(claims.join(splittable(ends), "resource"), claims)
+    chains = connected_components(queued.select("claimant", "last").toDF("src", "dst"))
+    ordered = queued.join(chains.toDF("claimant", "chain"), "claimant").repartition("chain")
+    walked = ordered.sortWithinPartitions("chain", "claimant").mapInArrow(walk, claims.schema)
+    return supersede(walked, queued, chains)

@@ -18,6 +18,7 @@ from swapmeet.session import shuffle_partitions
 from swapmeet.sources.scratch import materialize
 
 SMALL_GROUP = 256
+TILE_ITEMS = 256
 
 
 def top_companions(baskets: DataFrame, n: int, small_group: int = SMALL_GROUP) -> DataFrame:
@@ -55,7 +56,7 @@ def _pairs_of_any_baskets(
 
     # A class is named after its first item, whose baskets stand for those of the whole class.
     names = classes.where((F.col("item") == F.col("class")) & (F.col("baskets") >= 2))
-    related = _overlaps(large.join(names.select("item", "baskets"), "item"), small_group)
+    related = _overlaps(large.join(names.select("item", "baskets"), "item"), n + 1, small_group)
     leaders = top_per_group(classes, ["class"], ["item"], n + 1)
     offers = related.toDF("class", "other_class", "shared").join(
         leaders.select(F.col("class").alias("other_class"), F.col("item").alias("other")),
@@ -103,21 +104,14 @@ def _pairs_with_a_small_basket(small: DataFrame, large: DataFrame, classes: Data
     return _both_ways(totals.where(F.col("shared") >= 2))
 
 
-def _overlaps(contents: DataFrame, small_group: int) -> DataFrame:
-    """(`item`, `other`, `shared`) for items with two or more baskets in common, or with itself.
+def _overlaps(contents: DataFrame, n: int, small_group: int) -> DataFrame:
+    """(`item`, `other`, `shared`) for at least each item's `n` best others, itself included.
 
     Items in few baskets meet on pairs of baskets, so sharing just one huge basket never brings
     two together. The rare items in many baskets would have too many pairs, and meet on baskets.
     """
     popular = F.col("baskets") > small_group
-    keyed = _pairs_within(contents.where(~popular), "item", F.col("basket"))
-    # Items with s baskets in common meet on s * (s - 1) / 2 pairs.
-    shared = F.ceil(F.sqrt(2 * F.count("*"))).alias("shared")
-    among_rare = (
-        keyed.join(keyed.withColumnRenamed("item", "other"), ["first", "second"])
-        .groupBy("item", "other")
-        .agg(shared)
-    )
+    among_rare = best_overlaps(contents.where(~popular), n)
     with_popular = (
         contents.where(popular)
         .join(contents.select("basket", F.col("item").alias("other")), "basket")
@@ -128,6 +122,57 @@ def _overlaps(contents: DataFrame, small_group: int) -> DataFrame:
     return among_rare.unionByName(_both_ways(with_popular).distinct())
 
 
+def best_overlaps(contents: DataFrame, n: int) -> DataFrame:
+    """(`item`, `other`, `shared`) for all the pairs that were compared to find each item's best.
+
+    Every item must be in a bounded number of baskets. A pair of baskets first offers just its `n`
+    smallest items to all that it holds, which gives each item an n-th best to beat. With baskets
+    ordered from rare to common, two items belong to the first pair of baskets that they share, and
+    can share no more than the baskets from there on. An item looks at the rest of a pair only if
+    that could beat its n-th best, so baskets that everyone is in pair nobody up.
+    """
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    rare_first = F.sort_array(F.collect_list(F.struct("size", "basket")))["basket"]
+    listed = materialize(
+        contents.join(splittable(sizes), "basket").groupBy("item").agg(rare_first.alias("own"))
+    )
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = splittable(pairs.select("item", "other").distinct()).join(listed, "item")
+        shared = F.size(F.array_intersect("own", "others")).cast("long").alias("shared")
+        return both.join(listed.toDF("other", "others"), "other").select("item", "other", shared)
+
+    pair, count = ["first", "second"], F.size("own")
+    keyed = (
+        listed.select("*", F.posexplode("own").alias("i", "first"))
+        .select("*", F.posexplode(F.slice("own", F.col("i") + 2, count)).alias("j", "second"))
+        .select(*pair, "item", (count - F.col("i") - F.col("j")).alias("at_most"))
+    )
+    members = keyed.select(*pair, F.col("item").alias("other"))
+    leaders = materialize(top_per_group(members, pair, ["other"], n))
+    offered = materialize(compared(keyed.join(leaders, pair)))
+
+    is_last = F.col("position") == n
+    nth = top_per_group(offered, ["item"], [F.desc("shared"), "other"], n).where(is_last)
+    full = leaders.where(is_last).select(*pair, F.col("other").alias("last_leader"))
+    could_tie = (F.col("at_most") == F.col("shared")) & (F.col("last_leader") < F.col("other"))
+    probes = materialize(
+        keyed.join(full, pair)
+        .join(splittable(nth), "item")
+        .where((F.col("at_most") > F.col("shared")) | could_tie)
+        .select(*pair, "item")
+    )
+    return offered.union(compared(_joined_in_tiles(probes, members, pair))).distinct()
+
+
+def _joined_in_tiles(probes: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which a key with many probes is spread over as many tasks as it needs."""
+    tiles = materialize(probes.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ITEMS).alias("tiles")))
+    left = probes.join(tiles, keys).withColumn("tile", F.pmod(F.xxhash64("item"), F.col("tiles")))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    return left.join(members.join(tiles, keys).withColumn("tile", every_tile), [*keys, "tile"])
+
+
 def _pairs_within(rows: DataFrame, group: str, member: Column) -> DataFrame:
     """Each `first` member with each larger `second` one, for groups known to be small."""
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), group)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from swapmeet.operators import scans
 from swapmeet.operators.claims import first_come_first_served
-from swapmeet.operators.companions import top_companions
+from swapmeet.operators.companions import best_overlaps, top_companions
 from swapmeet.operators.joins import broadcast_if_small, lookup_side
 from swapmeet.operators.ranking import exact_quantiles
 from tests.support import bag_of, executed_plan, long_frame, rows_of, settings
@@ -130,12 +130,13 @@ def test_a_table_is_narrowed_only_if_that_spares_it_a_shuffle(spark, wanted, sto
         assert sorted(rows_of(rows.join(side, "id", "left_anti"))) == [(-2,), (-1,)]
 
 
-@pytest.mark.parametrize("sequential_claims", [0, 5, 1000])
-def test_claims_are_settled_as_if_one_at_a_time(spark, sequential_claims):
+@pytest.mark.parametrize("chains, length", [(0, 0), (500, 23), (1, 12_000)])
+def test_claims_are_settled_as_if_one_at_a_time(spark, chains, length):
     rng = random.Random(0)
     wants = {claimant: set(rng.sample(range(150), 2)) for claimant in range(100)}
     wants |= {claimant: {999, rng.randrange(150)} for claimant in range(100, 150)}
     wants |= {claimant: {claimant, claimant + 1} for claimant in range(200, 207)}
+    wants |= {n: {n, n + chains} for n in range(1000, 1000 + chains * length)}
     taken, expected = set(), set()
     for claimant, resources in sorted(wants.items()):
         if not taken & resources:
@@ -144,7 +145,7 @@ def test_claims_are_settled_as_if_one_at_a_time(spark, sequential_claims):
 
     rows = [(claimant, resource) for claimant in wants for resource in wants[claimant]]
     claims = long_frame(spark, ["claimant", "resource"], rows)
-    granted = first_come_first_served(claims, sequential_claims).select("claimant", "resource")
+    granted = first_come_first_served(claims).select("claimant", "resource")
     assert bag_of(granted) == Counter(expected)
 
 
@@ -172,3 +173,31 @@ def test_companions_of_two_huge_baskets_are_found_without_pairing_them_up(spark)
     )
     totals = top_companions(baskets, 2).agg(F.count("*"), F.max("other"), F.min("shared"))
     assert rows_of(totals) == [(2 * items, 2, 2)]
+
+
+def classes_behind_busy_buyers(items, busy):
+    """Each item is in all the busy baskets, and in two of its own that its neighbours share."""
+    return {item: {*range(-busy, 0), item, item + 1} for item in range(items)}
+
+
+def contents_of(spark, baskets_by_item):
+    rows = [(basket, item) for item, baskets in baskets_by_item.items() for basket in baskets]
+    return long_frame(spark, ["basket", "item"], rows)
+
+
+def test_companions_are_exact_when_thousands_of_classes_share_two_baskets(spark):
+    baskets = classes_behind_busy_buyers(2000, busy=2)
+    expected = Counter()
+    for item, own in baskets.items():
+        ranked = sorted((-len(own & baskets[other]), other) for other in baskets if other != item)
+        expected.update((item, other, -n, place) for place, (n, other) in enumerate(ranked[:5], 1))
+    assert bag_of(top_companions(contents_of(spark, baskets), 5, small_group=0)) == expected
+
+
+@pytest.mark.parametrize("busy", [2, 4])
+def test_twice_the_classes_behind_busy_buyers_take_twice_the_comparisons(spark, busy):
+    few, many = (
+        best_overlaps(contents_of(spark, classes_behind_busy_buyers(items, busy)), 6).count()
+        for items in (2000, 4000)
+    )
+    assert few <= 10 * 2000 and many <= 2.05 * few

@@ -51,6 +51,9 @@ SALE_STATUSES = ("paid", "shipped", "delivered")
 # The default of a time column: the moment at which the feed line was received.
 LOAD_TIME = "received_at"
 
+# In a column that has a default, this exact text says that the sender left the column out.
+LEFT_OUT = "DEFAULT"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -125,11 +128,29 @@ class Table:
         values = {field.name: ID if field.parent else TEXT for field in self.inputs}
         return _schema(line_id=ID, batch_id=ID, received_at=TIME, **values)
 
+    @property
+    def sent_schema(self) -> StructType:
+        """A feed line as it is read: `feed_schema`, then the key in case the sender supplies one.
+
+        Where a file lacks a column, Spark's reader gives that file's lines the column's existence
+        default, or else null. So the files of one folder may differ in their columns.
+        """
+        left_out = {"EXISTS_DEFAULT": f"'{LEFT_OUT}'"}
+        absent = {field.name: left_out for field in self.inputs if field.default}
+        schema = StructType()
+        for column in self.feed_schema:
+            schema.add(column.name, column.dataType, metadata=absent.get(column.name))
+        return schema.add(self.key, ID)
+
 
 def _schema(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def _types(table: Table) -> dict[str, DataType]:
+    return {field.name: field.data_type for field in table.fields}
+
+
 def is_one_of(column: str, values: tuple[str, ...]) -> str:
     """The SQL condition that a coded column has one of its allowed values."""
     listed = ", ".join(f"'{value}'" for value in values)
@@ -254,9 +275,21 @@ CHANGE_LOGS = {
     ),
 }
 
+# Dumps are typed but unchecked rows that bring their own keys. The last serves two tables.
+DUMPS = {
+    "user_dump": _schema(line_id=ID, **_types(USERS)),
+    "product_dump": _schema(line_id=ID, **_types(PRODUCTS)),
+    "purchase_dump": _schema(line_id=ID, **_types(PURCHASES)),
+    "payment_review_dump": _schema(
+        line_id=ID, is_review=BooleanType(), **_types(PAYMENTS) | _types(REVIEWS)
+    ),
+}
+
 # The declared schema of everything that a job can read.
 SCHEMAS = {
     **{table.name: table.schema for table in TABLES.values()},
     **{table.feed: table.feed_schema for table in TABLES.values()},
     **CHANGE_LOGS,
+    **DUMPS,
 }
+READ_SCHEMAS = SCHEMAS | {table.feed: table.sent_schema for table in TABLES.values()}

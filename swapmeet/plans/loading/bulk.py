@@ -1,18 +1,20 @@
-"""The jobs that create the five tables and move their rows in bulk, without checking them."""
+"""The jobs that create the five tables and move their rows in bulk, checking only their keys."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import stack_rows
 from swapmeet.model import TABLES, Table
-from swapmeet.sources.csv_files import csv_paths, export_files, import_files
+from swapmeet.session import in_parallel
+from swapmeet.sources.csv_files import csv_paths, export_files, import_files, read_csv
 from swapmeet.sources.scratch import new_folder
 from swapmeet.sources.tables import read_stored
-from swapmeet.sources.warehouse import Warehouse, open_warehouse, working_copy
+from swapmeet.sources.warehouse import Warehouse, open_warehouse
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
@@ -69,19 +71,24 @@ def run_create_tables(
 
 def run_append_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bulk-append the stored rows to the five tables, and give each one's size and key range."""
-    return table_sizes(working_copy(spark, data_dir, work_dir=work_dir).read_all())
+    warehouse, stored = open_warehouse(spark, work_dir), read_stored(spark, data_dir)
+    warehouse.create()
+    appends = [partial(warehouse.append_missing, TABLES[name], stored[name]) for name in TABLES]
+    in_parallel(spark, appends)
+    return table_sizes(warehouse.read_all())
 
 
 def run_export_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Write the five tables as new folders `<name>.csv`, in the form that `import_csv` takes."""
-    stored = read_stored(spark, data_dir)
-    export_files(spark, stored, work_dir or new_folder(spark, "csv"))
-    return table_sizes(stored)
+    """Write the five tables in the form that `import_csv` takes, and count what the files hold."""
+    folder = work_dir or new_folder(spark, "csv")
+    export_files(spark, read_stored(spark, data_dir), folder)
+    paths = csv_paths(spark, folder)
+    return table_sizes({name: read_csv(spark, paths[name], TABLES[name]) for name in TABLES})
 
 
 def run_import_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append the files or folders `<name>.csv` to the five tables, skipping keys already stored."""
+    """Append the files or folders `<name>.csv` to the five tables, skipping rows already stored."""
     warehouse = open_warehouse(spark, work_dir)
     warehouse.create()
-    import_files(warehouse, csv_paths(data_dir))
+    import_files(warehouse, csv_paths(spark, data_dir))
     return table_sizes(warehouse.read_all())

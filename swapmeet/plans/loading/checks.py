@@ -152,7 +152,7 @@ def check_unique(feed: DataFrame, stored: DataFrame, table: Table = USERS) -> Da
 def check_foreign_keys(feeds: Frames, stored: Frames) -> DataFrame:
     """Foreign keys that match no stored row. Lines that wait in a feed are not parents."""
     children = {name: feed for name, feed in feeds.items() if TABLES[name].foreign_keys}
-    return rules.missing_parents(children, stored).distinct()
+    return rules.missing_parents(children, stored).drop("batch_id").distinct()
 
 
 def _findings(

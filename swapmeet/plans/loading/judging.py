@@ -1,7 +1,8 @@
 """Decides which lines of a feed may be loaded, without changing any table.
 
 Both judges return the feed's distinct lines as `rules.typed_lines`, with their `violations` and
-whether they are `accepted`. `stored` holds the table and its parents, by name.
+whether they are `accepted`. Only the narrow list of violations is stored on the way, never the
+lines. `stored` holds the table and its parents, by name.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ from swapmeet.sources.scratch import materialize
 
 def judge_lines(feed: DataFrame, table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
     """Accept each line that breaks no rule. Only the first line with a unique value may have it."""
-    found = _missing_parents(feed, table, stored)
+    found = _violations(feed, table, stored)
     if table.unique_fields:
-        clashes = rules.value_clashes(feed, table, stored[table.name])
+        clashes = rules.value_clashes(feed.drop(table.key), table, stored[table.name])
         repeated = F.col("in_stored") | (F.col("line_id") > F.col("first_line_id"))
         found.append(_as_violations("unique", clashes.where(repeated)))
-    return _checked(feed, table, found).withColumn("accepted", F.size("violations") == 0)
+    lines = _lines_with(materialize(stack_rows(found)), feed, table)
+    return lines.withColumn("accepted", F.size("violations") == 0)
 
 
 def judge_batches(
@@ -37,61 +39,63 @@ def judge_batches(
     `closed` lists the `batch_id`s that were judged before. A line that comes after the rest of
     its batch is refused, since it could no longer share their fate.
     """
-    found = _missing_parents(feed, table, stored)
+    found = _violations(feed, table, stored)
     if closed is not None:
         late = feed.join(closed, "batch_id", "left_semi")
         found.append(_as_violations("closed", late.withColumn("column_name", F.lit("batch_id"))))
     if table.unique_fields:
-        clashes = materialize(rules.value_clashes(feed, table, stored[table.name]))
+        clashes = materialize(rules.value_clashes(feed.drop(table.key), table, stored[table.name]))
         certain = clashes.where(F.col("in_stored") | F.col("in_batch"))
-        lines = _checked(feed, table, [*found, _as_violations("unique", certain)])
-        outrun = _taken_by_earlier_batches(clashes.where("in_other_batch"), lines)
-        lines = materialize(_adding(lines, [_as_violations("unique", outrun)]))
+        faults = materialize(stack_rows([*found, _as_violations("unique", certain)]))
+        outrun = _taken_by_earlier_batches(clashes.where("in_other_batch"), faults)
+        faults = faults.union(_as_violations("unique", outrun))
     else:
-        lines = _checked(feed, table, found)
-    rejected = _faulty_batches(lines).withColumn("accepted", F.lit(False))
+        faults = materialize(stack_rows(found))
+    rejected = _faulty_batches(faults).withColumn("accepted", F.lit(False))
+    lines = _lines_with(faults, feed, table)
     return lines.join(rejected, "batch_id", "left").fillna({"accepted": True})
 
 
-def _checked(feed: DataFrame, table: Table, found: list[DataFrame]) -> DataFrame:
-    """The distinct lines, typed, with their own violations and those `found` by joins."""
-    lines = rules.typed_lines(feed.distinct(), table)
-    own = lines.withColumn("violations", rules.row_violations(table))
-    return materialize(_adding(own, found))
-
-
-def _missing_parents(
-    feed: DataFrame, table: Table, stored: Mapping[str, DataFrame]
-) -> list[DataFrame]:
-    if not table.parents:
-        return []
-    return [_as_violations("foreign_key", rules.missing_parents({table.name: feed}, stored))]
+def _violations(feed: DataFrame, table: Table, stored: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """What each line breaks on its own or against its parents, once for every time it was sent."""
+    own = F.explode(rules.row_violations(table)).alias("violation")
+    found = [rules.typed_lines(feed, table).select(*rules.LINE_ORDER, own)]
+    if table.parents:
+        orphans = rules.missing_parents({table.name: feed}, stored)
+        found.append(_as_violations("foreign_key", orphans))
+    return found
 
 
 def _as_violations(kind: str, faults: DataFrame) -> DataFrame:
-    return faults.select("line_id", rules.violation(kind, F.col("column_name")).alias("violation"))
+    violation = rules.violation(kind, F.col("column_name")).alias("violation")
+    return faults.select(*rules.LINE_ORDER, violation)
 
 
-def _adding(lines: DataFrame, found: list[DataFrame]) -> DataFrame:
-    """Extend each line's `violations`. A line has at most one for each rule of its table."""
-    if not found:
-        return lines
-    per_line = stack_rows(found).groupBy("line_id").agg(F.collect_set("violation").alias("found"))
-    extended = F.coalesce(F.concat("violations", "found"), "violations")
-    return lines.join(per_line, "line_id", "left").withColumn("violations", extended).drop("found")
+def _lines_with(faults: DataFrame, feed: DataFrame, table: Table) -> DataFrame:
+    """One shuffle both drops repeated lines and gives each at most one violation per rule."""
+    values = [name for name in feed.columns if name not in rules.LINE_ORDER]
+    lines = (
+        stack_rows([feed, faults])
+        .groupBy(*rules.LINE_ORDER)
+        .agg(
+            *[F.any_value(name, F.lit(True)).alias(name) for name in values],
+            F.collect_set("violation").alias("violations"),
+        )
+    )
+    return rules.typed_lines(lines, table)
 
 
-def _faulty_batches(lines: DataFrame) -> DataFrame:
-    return splittable(lines.where(F.size("violations") > 0).select("batch_id").distinct())
+def _faulty_batches(faults: DataFrame) -> DataFrame:
+    return splittable(faults.select("batch_id").distinct())
 
 
-def _taken_by_earlier_batches(shared: DataFrame, lines: DataFrame) -> DataFrame:
+def _taken_by_earlier_batches(shared: DataFrame, faults: DataFrame) -> DataFrame:
     """Among values `shared` between batches, those that an earlier accepted batch has taken.
 
     A rejected batch takes nothing, so each batch's fate depends on that of the ones before it.
     """
     shared = shared.withColumn("resource", F.concat_ws("=", "column_name", "value"))
-    contenders = shared.join(_faulty_batches(lines), "batch_id", "left_anti")
+    contenders = shared.join(_faulty_batches(faults), "batch_id", "left_anti")
     owners = first_come_first_served(contenders.withColumnRenamed("batch_id", "claimant"))
     later = shared.where(~F.col("in_batch")).join(owners, "resource")
     return later.where(F.col("batch_id") > F.col("claimant"))

@@ -22,7 +22,7 @@ from swapmeet.operators.scans import OrderedGroups, running_sum
 from swapmeet.plans.loading import rules
 from swapmeet.plans.loading.judging import judge_batches, judge_lines
 from swapmeet.session import in_parallel
-from swapmeet.sources.outputs import Journal
+from swapmeet.sources.outputs import Journal, RollingLog
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.warehouse import Warehouse
 
@@ -45,11 +45,13 @@ class Loader:
         spark, folder = warehouse.spark, f"{warehouse.location}/loads/{table.name}"
         verdict = StructType.fromDDL(VERDICT)
         line = StructType.fromDDL("line_id long, batch_id long")
-        decision = StructType([*line, *table.schema, *verdict]).add("sent", table.feed_schema)
-        refusal = StructType([*table.feed_schema, *verdict])
+        decision = StructType([*line, *table.schema, *verdict]).add("sent", table.sent_schema)
+        refusal = StructType([*table.sent_schema, *verdict])
         self._decisions = Journal(spark, f"{folder}/decisions", decision)
         self._refused = Journal(spark, f"{folder}/refused", refusal)
         self._ledger = Journal(spark, f"{folder}/ledger", LEDGER)
+        # What a load needs to know of the earlier ones, in few folders however many there were.
+        self._judged = RollingLog(spark, f"{folder}/judged", "line_id long, key long", ["line_id"])
 
     def load_batches(self, feed: DataFrame) -> None:
         """Load each new batch whole or not at all, as if they came one by one in order of id."""
@@ -67,6 +69,11 @@ class Loader:
         """The rows appended so far, each with the `line_id` that it came from."""
         return self._keyed(self._decisions.read()).select("line_id", *self.table.columns)
 
+    def read_back(self) -> DataFrame:
+        """Like `loaded`, but with the values that the table holds now."""
+        lines = self.loaded().select("line_id", self.table.key)
+        return lines.join(self.warehouse.read(self.table), self.table.key)
+
     def refused(self) -> DataFrame:
         """The quarantine: each line that was not loaded, unchanged, with what is wrong with it.
 
@@ -87,7 +94,7 @@ class Loader:
         number = self._decisions.next_number()
         if number:
             self._complete(number - 1)
-            feed = materialize(self._not_yet_judged(feed))
+            feed = materialize(self._not_yet_judged(feed, number))
             if feed.isEmpty():
                 log.info("The feed of %s has no new lines", self.table.name)
                 return
@@ -110,12 +117,15 @@ class Loader:
     def _complete(self, number: int) -> None:
         if self._ledger.folder(number) is None:
             log.warning("Completing the interrupted load %d of %s", number, self.table.name)
-            self._carry_out(number, self.warehouse.append_missing)
+            self._carry_out(number, partial(self.warehouse.append_missing, distinct_keys=True))
+        for earlier in range(self._judged.writes.next_number(), number + 1):
+            decided = self._decisions.read([earlier])
+            self._judged.append(earlier, decided.withColumnRenamed(self.table.key, "key"))
 
-    def _not_yet_judged(self, feed: DataFrame) -> DataFrame:
+    def _not_yet_judged(self, feed: DataFrame, number: int) -> DataFrame:
         # The lower bound lets the scan skip the files of older loads.
         first_line = feed.agg(F.min("line_id")).scalar()
-        recent = self._decisions.read().select("line_id").where(F.col("line_id") >= first_line)
+        recent = self._judged.read(number - 1).select("line_id").where(F.col("line_id") >= first_line)
         return feed.join(lookup_side(recent, feed, ["line_id"]), "line_id", "left_anti")
 
     def _stored(self) -> dict[str, DataFrame]:
@@ -123,12 +133,12 @@ class Loader:
         return {**self._outside, **{name: self.warehouse.read(TABLES[name]) for name in inside}}
 
     def _largest_key(self, stored: DataFrame, number: int) -> int:
-        handed_out = self.ledger().agg(F.max("last_key")).first()[0] if number else None
-        if handed_out is None:
-            return stored.agg(rules.largest_key(self.table)).first()[0]
-        # Only a bulk append can have added larger keys since, so the scan skips most files.
-        newer = stored.where(F.col(self.table.key) > handed_out)
-        return newer.agg(rules.largest_key(self.table, if_empty=handed_out)).first()[0]
+        handed_out = _largest(self._judged.read(number - 1), "key") if number else None
+        if handed_out is not None:
+            # Only a bulk append can have added larger keys since, so the scan skips most files.
+            stored = stored.where(F.col(self.table.key) > handed_out)
+        largest = _largest(stored, self.table.key)
+        return (handed_out or 0) if largest is None else largest
 
     def _decide(self, lines: DataFrame, in_order: OrderedGroups, largest_key: int) -> DataFrame:
         """Give the accepted lines consecutive keys, and keep the others as they were sent."""
@@ -165,3 +175,9 @@ class Loader:
 
     def _keyed(self, decided: DataFrame) -> DataFrame:
         return decided.where(F.col(self.table.key).isNotNull())
+
+
+def _largest(rows: DataFrame, name: str) -> int | None:
+    """A column's maximum. Taking the first row in order needs no shuffle, unlike an aggregate."""
+    first = rows.select(name).orderBy(F.desc(name)).first()
+    return first and first[0]

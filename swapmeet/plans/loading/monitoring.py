@@ -29,7 +29,7 @@ def stored_violations(stored: Mapping[str, DataFrame]) -> DataFrame:
     Loads let no such row in, but bulk appends and imports are unchecked.
     """
     children = {
-        name: rows.withColumn("line_id", F.col(TABLES[name].key))
+        name: rows.withColumns(dict.fromkeys(rules.LINE_ORDER, F.col(TABLES[name].key)))
         for name, rows in stored.items()
         if TABLES[name].foreign_keys
     }

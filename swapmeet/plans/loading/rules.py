@@ -1,7 +1,8 @@
 """The declared rules of a table, turned into expressions and joins over its feed.
 
-A violation has a `kind` (check, closed, foreign_key, length, not_null, type or unique) and a
-`subject`, which is the column or the check that it concerns.
+A violation has a `kind` (check, closed, foreign_key, length, not_null, supplied_key, type or
+unique) and a `subject`, which is the column or the check that it concerns. A load hands out the
+keys itself, so it refuses a line that brings one; such rows belong in a dump.
 """
 
 from __future__ import annotations
@@ -13,26 +14,23 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import matching, stack_rows
 from swapmeet.functions.parsing import char_count, fit_length, read_value
-from swapmeet.model import TABLES, TEXT, Field, Table
+from swapmeet.model import LEFT_OUT, TABLES, TEXT, Field, Table
 from swapmeet.operators.joins import lookup_side, splittable
 
-# In a column that has a default, this exact text says that the sender left the column out.
-LEFT_OUT = "DEFAULT"
-
 # The order in which lines are given their keys.
 LINE_ORDER = ("batch_id", "line_id")
 
 
 def complete_feed(feed: DataFrame, table: Table) -> DataFrame:
     """The feed in its declared columns and types. An absent column counts as left out."""
-    if feed.schema == table.feed_schema:
+    if feed.schema == table.sent_schema:
         return feed
     absent = {
         field.name: F.lit(LEFT_OUT if field.default else None)
-        for field in table.inputs
+        for field in table.fields
         if field.name not in feed.columns
     }
-    declared = [F.col(field.name).cast(field.dataType) for field in table.feed_schema]
+    declared = [F.col(field.name).cast(field.dataType) for field in table.sent_schema]
     return feed.withColumns(absent).select(*declared)
 
 
@@ -76,7 +74,7 @@ def stored_value(field: Field) -> Column:
 def typed_lines(feed: DataFrame, table: Table) -> DataFrame:
     """Each line as it would be stored, beside the whole original line in the struct `sent`."""
     values = {field.name: stored_value(field) for field in table.inputs}
-    return feed.withColumns({**values, "sent": F.struct(*table.feed_schema.names)})
+    return feed.withColumns({**values, "sent": F.struct(*table.sent_schema.names)})
 
 
 def largest_key(table: Table, if_empty: int = 0) -> Column:
@@ -102,6 +100,7 @@ def row_violations(table: Table) -> Column:
                 yield char_count(value) > field.max_length, violation("length", field.name)
         for check in table.checks:
             yield ~F.expr(check.condition), violation("check", check.name)
+        yield F.col("sent")[table.key].isNotNull(), violation("supplied_key", table.key)
 
     return matching(cases())
 
@@ -123,7 +122,7 @@ def missing_parents(feeds: Mapping[str, DataFrame], stored: Mapping[str, DataFra
             for field in TABLES[name].foreign_keys
         ]
         mentions.append(
-            feed.select(F.lit(name).alias("table_name"), "line_id", F.inline(F.array(*entries)))
+            feed.select(F.lit(name).alias("table_name"), *LINE_ORDER, F.inline(F.array(*entries)))
         )
     wanted = stack_rows(mentions).where(F.col("key").isNotNull())
     keys = stack_rows(
@@ -132,7 +131,7 @@ def missing_parents(feeds: Mapping[str, DataFrame], stored: Mapping[str, DataFra
     )
     on = ["parent", "key"]
     return wanted.join(lookup_side(keys, wanted, on), on, "left_anti").select(
-        "table_name", "line_id", "column_name", F.col("key").alias("missing_key")
+        "table_name", *LINE_ORDER, "column_name", F.col("key").alias("missing_key")
     )
 
 

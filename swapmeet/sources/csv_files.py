@@ -18,6 +18,7 @@ from pyspark.sql.types import DecimalType, StructField, StructType
 from swapmeet.functions.parsing import read_value
 from swapmeet.model import TABLES, TEXT, TIME, Table
 from swapmeet.session import in_parallel
+from swapmeet.sources.outputs import MARK_SUCCESS, Journal
 from swapmeet.sources.warehouse import Warehouse
 
 ROWS_PER_FILE = 1_000_000
@@ -35,7 +36,8 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Export rows to a new folder, in the form that `read_csv` takes."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    writer = rows.write.option(MARK_SUCCESS, True)
+    writer.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -66,21 +68,31 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return rows.withColumns(parsed).select(*table.columns)
 
 
-def csv_paths(folder: str) -> dict[str, str]:
-    """Where each of the five tables lies in a folder of CSV files."""
-    return {name: f"{folder}/{name}.csv" for name in TABLES}
+def csv_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where each of the five tables lies: `<name>.csv`, or the latest export in that folder."""
+
+    def latest(path: str) -> str:
+        editions = Journal(spark, path)
+        return editions.folder(editions.next_number() - 1) or path
+
+    return {name: latest(f"{folder}/{name}.csv") for name in TABLES}
 
 
 def export_files(spark: SparkSession, stored: Mapping[str, DataFrame], folder: str) -> None:
-    """Write tables, given by name, to their `csv_paths`, which must not exist yet."""
-    paths = csv_paths(folder)
-    in_parallel(spark, [partial(write_csv, rows, paths[name]) for name, rows in stored.items()])
+    """Write tables, given by name, as the next edition of each `<name>.csv` in `folder`."""
+
+    def export(name: str, rows: DataFrame) -> None:
+        editions = Journal(spark, f"{folder}/{name}.csv")
+        write_csv(rows, editions.new_folder(editions.next_number()))
+
+    in_parallel(spark, [partial(export, name, rows) for name, rows in stored.items()])
 
 
 def import_files(warehouse: Warehouse, paths: Mapping[str, str]) -> None:
     """Append the CSV file or folder given for each table name. A malformed one appends nothing.
 
-    Rows whose key is stored already are skipped, so an interrupted import can be run again.
+    Rows that are stored already are skipped, so an interrupted import can be run again. A key
+    that is repeated, or stored with other values, raises `KeyConflict`.
     """
 
     def append(table: Table, path: str) -> None:

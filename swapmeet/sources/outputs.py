@@ -27,27 +27,39 @@ Narrowing = Callable[[DataFrame], DataFrame]
 class Journal:
     """An append-only output, whose writes are numbered by load or by micro-batch."""
 
+    # Later writes lie in subfolders, so that finding one never lists all that came before.
+    WRITES_PER_SHELF = 1000
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
         self.schema = None if schema is None else _as_schema(schema)
 
     def next_number(self) -> int:
-        return max(self._folders(), default=-1) + 1
+        latest_first = sorted(glob(self.spark, f"{self.path}/from-*"), reverse=True)
+        found = filter(None, map(self._folders, [*latest_first, self.path]))
+        return max(next(found, [-1])) + 1
 
     def folder(self, number: int) -> str | None:
         """Where the write with this number lies, if it has finished."""
-        return self._folders(f"{number:08d}").get(number)
+        return self._folders(self._shelf(number), f"{number:08d}").get(number)
+
+    def new_folder(self, number: int) -> str:
+        """Where to attempt the write with this number."""
+        return f"{self._shelf(number)}/{number:08d}-{uuid4().hex}"
 
     def write(self, number: int, rows: DataFrame, **options: str | int) -> None:
         if self.folder(number) is None:
             writer = rows.write.option(MARK_SUCCESS, True).options(**options)
-            writer.parquet(f"{self.path}/{number:08d}-{uuid4().hex}")
+            writer.parquet(self.new_folder(number))
 
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the finished writes with the given numbers; by default, of all."""
-        found = self._folders().values() if numbers is None else map(self.folder, numbers)
-        folders = [folder for folder in found if folder]
+        if numbers is None:
+            shelves = (self.path, f"{self.path}/from-*")
+            folders = [folder for shelf in shelves for folder in self._folders(shelf).values()]
+        else:
+            folders = list(filter(None, map(self.folder, numbers)))
         if self.schema is None:
             if not folders:
                 raise FileNotFoundError(f"No finished write in {self.path}")
@@ -57,8 +69,12 @@ class Journal:
             return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _folders(self, pattern: str = "[0-9]*") -> dict[int, str]:
-        markers = glob(self.spark, f"{self.path}/{pattern}-*/_SUCCESS")
+    def _shelf(self, number: int) -> str:
+        first = number - number % self.WRITES_PER_SHELF
+        return f"{self.path}/from-{first:012d}" if first > 0 else self.path
+
+    def _folders(self, shelf: str, pattern: str = "[0-9]*") -> dict[int, str]:
+        markers = glob(self.spark, f"{shelf}/{pattern}-*/_SUCCESS")
         folders = [posixpath.dirname(marker) for marker in markers]
         return {int(posixpath.basename(folder).split("-")[0]): folder for folder in folders}
 
@@ -74,6 +90,13 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return editions.read([number])
 
 
+def publish_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The output at `path`, which is computed and published only if there is none yet."""
+    if Journal(spark, path).next_number():
+        return read_published(spark, path)
+    return publish(compute(), path)
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The latest edition that `publish` finished at `path`."""
     editions = Journal(spark, path)
@@ -86,6 +109,7 @@ class RollingLog:
     Every `FAN_IN`-th write also takes in the ones since the last such write, every `FAN_IN`-th
     of those does the same, and so on. Both the folders that a reader opens and the times that a
     row is copied grow with the logarithm of the number of writes. Rows keep their `write_number`.
+    They are clustered by `order`, so that a filter on its first column skips most of them.
     """
 
     FAN_IN = 16
@@ -95,9 +119,11 @@ class RollingLog:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
+        order: Sequence[str] = (),
         condense: Narrowing = lambda rows: rows,
     ):
         self.writes = Journal(spark, path, _as_schema(schema).add("write_number", "long"))
+        self._order = order
         self._condense = condense
 
     def append(self, number: int, rows: DataFrame) -> None:
@@ -106,6 +132,10 @@ class RollingLog:
         taken_in = set(self.holding(number - 1)) - set(self.holding(number))
         if taken_in:
             rows = self._condense(rows.union(self.writes.read(taken_in)))
+        if self._order:
+            # The first write, which may be a backfill, and those that take others in are large.
+            rows = rows.repartitionByRange(*self._order) if taken_in or not number else rows
+            rows = rows.sortWithinPartitions(*self._order)
         self.writes.write(number, rows)
 
     def read(self, last: int) -> DataFrame:
@@ -139,7 +169,8 @@ class KeyedOutput:
         schema = _as_schema(schema)
         self.columns = list(schema.names)
         self.key = list(key)
-        self._log = RollingLog(spark, path, schema.add("deleted", "boolean"), self._latest)
+        logged = schema.add("deleted", "boolean")
+        self._log = RollingLog(spark, path, logged, self.key, self._latest)
 
     def next_number(self) -> int:
         return self._log.writes.next_number()

@@ -11,7 +11,9 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swapmeet.functions.columns import stack_rows
 from swapmeet.jvm import glob, qualified
 from swapmeet.model import TABLES, Table
 from swapmeet.session import in_parallel
@@ -20,6 +22,7 @@ from swapmeet.sources.scratch import new_folder
 from swapmeet.sources.tables import read_table, table_path
 
 RULES_PROPERTY = "swapmeet.rules"
+CONFLICTS_SHOWN = 10
 
 # What each table is bucketed by, if at all. A purchase lies beside its payments and reviews.
 BUCKET_KEYS = {
@@ -31,6 +34,10 @@ BUCKET_KEYS = {
 }
 
 
+class KeyConflict(ValueError):
+    """Rows that would break a primary key. The message names the first few keys."""
+
+
 class Warehouse:
     """A namespace whose tables lie in `location`, which any job can read as its data folder.
 
@@ -95,22 +102,32 @@ class Warehouse:
             rows=rows,
         )
 
-    def append_missing(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet, which is safe to repeat."""
+    def append_missing(self, table: Table, rows: DataFrame, distinct_keys: bool = False) -> None:
+        """Append the rows that are not stored yet, which is safe to repeat.
+
+        If a key is null, comes twice or is stored with other values, this raises `KeyConflict` and
+        appends nothing. `distinct_keys` vouches for the rows themselves, and spares their shuffle.
+        """
         stored = self.read(table)
+        faults = [] if distinct_keys else [_repeated_keys(table, rows)]
         if stored.inputFiles():
+            faults.append(_contradicted_keys(table, rows, stored))
             rows = rows.join(stored, table.key, "left_anti")
+        if faults and (found := stack_rows(faults).orderBy(table.key).take(CONFLICTS_SHOWN)):
+            listed = ", ".join(f"{key} {fault}" for key, fault in found)
+            raise KeyConflict(f"Nothing was appended to {table.name}; {table.key} {listed}")
         self.append(table, rows)
 
     def fill_from(self, data_dir: str, tables: Iterable[Table] = TABLES.values()) -> None:
         """Copy what is missing from a data folder, unless that is this warehouse's own."""
         if qualified(self.spark, data_dir) == self.location:
             return
-        copies = [
-            partial(self.append_missing, table, read_table(self.spark, data_dir, table.name))
-            for table in tables
-        ]
-        in_parallel(self.spark, copies)
+
+        def copy(table: Table) -> None:
+            rows = read_table(self.spark, data_dir, table.name)
+            self.append_missing(table, rows, distinct_keys=True)
+
+        in_parallel(self.spark, [partial(copy, table) for table in tables])
 
 
 def open_warehouse(
@@ -147,6 +164,21 @@ def working_copy(
     return warehouse
 
 
+def _repeated_keys(table: Table, rows: DataFrame) -> DataFrame:
+    fault = F.when(F.isnull(table.key), "is not a key").when(F.count("*") > 1, "is repeated")
+    return rows.groupBy(table.key).agg(fault.alias("fault")).where(F.isnotnull("fault"))
+
+
+def _contradicted_keys(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    whole = F.struct(*[F.col(field.name).cast(field.dataType) for field in table.schema])
+    return (
+        rows.select(table.key, whole.alias("sent"))
+        .join(stored.select(table.key, whole.alias("held")), table.key)
+        .where(~F.col("sent").eqNullSafe(F.col("held")))
+        .select(table.key, F.lit("is stored with other values").alias("fault"))
+    )
+
+
 def _rules_json(table: Table) -> str:
     columns = {
         field.name: {

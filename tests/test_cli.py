@@ -44,8 +44,9 @@ def test_a_job_that_writes_must_be_told_where(sample_dir, capsys):
     assert "--work-dir" in capsys.readouterr().err
 
 
-def test_exported_tables_are_imported_once_into_a_data_folder(spark, awkward_dir, tmp_path):
+def test_the_latest_export_is_imported_once(spark, sample_dir, awkward_dir, tmp_path):
     exported, imported = str(tmp_path / "exported"), str(tmp_path / "imported")
+    cli.main(["export_csv", sample_dir, "--work-dir", exported])
     cli.main(["export_csv", awkward_dir, "--work-dir", exported])
     cli.main(["import_csv", exported, "--work-dir", imported])
     cli.main(["import_csv", exported, "--work-dir", imported])

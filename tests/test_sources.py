@@ -10,8 +10,8 @@ from swapmeet.model import PAYMENTS, PRODUCTS, PURCHASES, USERS
 from swapmeet.plans.finance.payments import payment_reconciliation, run_payment_reconciliation
 from swapmeet.sources.csv_files import import_files, read_csv, write_csv
 from swapmeet.sources.outputs import Journal, KeyedOutput, RollingLog, publish, read_published
-from swapmeet.sources.scratch import materialize, shared_folder
-from swapmeet.sources.warehouse import Warehouse, open_warehouse
+from swapmeet.sources.scratch import materialize, release, shared_folder, supersede
+from swapmeet.sources.warehouse import KeyConflict, Warehouse, open_warehouse
 from tests.support import (
     arrow_table,
     bag_of,
@@ -184,3 +184,44 @@ def test_a_malformed_file_appends_nothing(warehouse, tmp_path, text):
     with pytest.raises(Exception, match="(?i)malformed|header|has the columns"):
         import_files(warehouse, {"payments": str(delivery)})
     assert warehouse.read(PAYMENTS).count() == 1
+
+
+@pytest.mark.parametrize(
+    "rows, message",
+    [
+        ([user(3), user(3)], "3 is repeated"),
+        ([user(1, name="Other")], "1 is stored with other values"),
+        ([user(3) | {"user_id": None}], "None is not a key"),
+    ],
+)
+def test_a_bulk_append_reports_a_broken_key_and_appends_nothing(spark, warehouse, rows, message):
+    for _ in range(2):
+        warehouse.append_missing(USERS, frame(spark, "users", [user(1)]))
+    with pytest.raises(KeyConflict, match=f"user_id {message}"):
+        warehouse.append_missing(USERS, frame(spark, "users", [user(2), *rows]))
+    assert rows_of(warehouse.read(USERS).select("user_id")) == [(1,)]
+
+
+def test_a_long_journal_keeps_its_folder_listings_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Journal, "WRITES_PER_SHELF", 3)
+    journal = Journal(spark, str(tmp_path), "id long")
+    for number in range(9):
+        assert journal.next_number() == number
+        journal.write(number, spark.range(number, number + 1, numPartitions=1))
+    Path(journal.new_folder(9)).mkdir(parents=True)
+
+    assert journal.next_number() == 9
+    assert sorted(rows_of(journal.read())) == [(number,) for number in range(9)]
+    assert len(list(tmp_path.iterdir())) == 6
+
+
+def test_only_scratch_tables_are_ever_released(spark, tmp_path):
+    def exists(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://")).exists()
+
+    given = publish(spark.range(3), str(tmp_path))
+    first = supersede(given.where("id > 0"), given)
+    second = supersede(first.where("id > 1"), first)
+    release(second.select("id"), first)
+    assert [exists(rows) for rows in (given, first, second)] == [True, False, True]
+    assert rows_of(second) == [(2,)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from swapmeet.functions.statuses import NEGATIVE_RATING
@@ -10,7 +11,7 @@ from swapmeet.plans.reports.people import described_negative_reviews
 from swapmeet.sources.outputs import Journal
 from swapmeet.sources.scratch import new_folder
 from swapmeet.sources.tables import read_tables
-from swapmeet.streaming.runner import drain, for_each_batch, replay
+from swapmeet.streaming.runner import TouchedKeys, drain, for_each_batch, replay
 
 
 class NegativeReviewAlerts:
@@ -29,16 +30,21 @@ class NegativeReviewAlerts:
         work_dir: str,
         max_rating: int = NEGATIVE_RATING,
     ):
-        self.tables = (users, purchases, products)
+        self.users, self.purchases, self.products = users, purchases, products
         self.work_dir = work_dir
         self.max_rating = max_rating
         self.alerts = Journal(users.sparkSession, f"{work_dir}/alerts", self.COLUMNS)
 
     def writer(self, reviews: DataFrame) -> DataStreamWriter:
-        alerts = described_negative_reviews(reviews, *self.tables, self.max_rating)
-        return for_each_batch(alerts, self.work_dir, self.apply)
-
-    def apply(self, alerts: DataFrame, number: int) -> None:
+        low = reviews.where(F.col("rating") <= self.max_rating)
+        return for_each_batch(low, self.work_dir, self.apply)
+
+    def apply(self, reviews: DataFrame, number: int) -> None:
+        people = reviews.select(F.explode(F.array("reviewer_id", "reviewed_id")).alias("user_id"))
+        users = TouchedKeys(people, "user_id").around(self.users)
+        purchases = TouchedKeys(reviews, "purchase_id").only(self.purchases)
+        products = TouchedKeys(purchases, "product_id").around(self.products)
+        alerts = described_negative_reviews(reviews, users, purchases, products, self.max_rating)
         self.alerts.write(number, alerts)
 
     def result(self) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The state holds one row per distinct thing seen. It is kept by a streaming aggregation and not by
 `dropDuplicates`, because an aggregation combines repeats before the shuffle, so a dominant
-seller or a flood of redeliveries does not land on one task. On a cluster, use the RocksDB state
-store.
+seller or a flood of redeliveries does not land on one task. It lies in RocksDB, off the heap,
+unless the session names another store.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from swapmeet.functions.columns import stack_rows
+from swapmeet.functions.columns import stack_rows, summed
 from swapmeet.functions.dates import hour_start, month_label, month_number
-from swapmeet.functions.numbers import ratio
+from swapmeet.functions.numbers import TOTAL, ratio, total
 from swapmeet.functions.statuses import is_sale
 from swapmeet.model import CHANGE_LOGS
 from swapmeet.plans.reports.sales import MONTHLY_SALES_COLUMNS
@@ -29,57 +29,57 @@ from swapmeet.streaming.runner import drain, for_each_batch, replay
 
 LATE_AFTER = timedelta(hours=24)
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def sightings(stream: DataFrame, keys: Sequence[Column | str], *totals: Column) -> DataFrame:
-    """The groups that a micro-batch touches, with `totals` so far and whether the group `is_new`.
 
-    In a stream the current time is that of the micro-batch, and is the same when it is replayed.
+def with_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream's rows, and for each group in a micro-batch one more with its `sightings` so far.
+
+    This also makes RocksDB the session's state store, if none has been chosen.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    is_new = F.min("batch_time") == F.max("batch_time")
-    return stamped.groupBy(*keys).agg(*totals, is_new.alias("is_new"))
+    settings = stream.sparkSession.conf
+    settings.set(STATE_STORE, settings.get(STATE_STORE, ROCKSDB))
+    return stack_rows([stream, stream.groupBy(*keys).agg(F.count("*").alias("sightings"))])
+
+
+def is_new() -> Column:
+    """Aggregate over a group of `with_sightings`: whether this micro-batch holds all its rows."""
+    return (F.count_if(F.isnull("sightings")) == F.max("sightings")).alias("is_new")
 
 
 class MonthlySales:
     """The monthly sales report, with each month rewritten when a sale of it arrives."""
 
+    SEEN = ("month", "buys", "user_id")
+
     def __init__(self, spark: SparkSession, work_dir: str):
         self.work_dir = work_dir
         self.report = KeyedOutput(spark, f"{work_dir}/report", MONTHLY_SALES_COLUMNS, ["month"])
 
     def writer(self, purchases: DataFrame) -> DataStreamWriter:
-        # A sale counts for its buyer, for its seller and, under no user, for the month as a whole.
-        roles = F.map_from_arrays(
-            F.lit(["buyer", "seller", "month"]), F.array("buyer_id", "seller_id", F.lit(None))
-        )
-        state = sightings(
-            purchases.where(is_sale()).select("*", F.explode(roles).alias("role", "user_id")),
-            [month_number("created_at").alias("month"), "role", "user_id"],
-            F.count("*").alias("orders"),
-            F.sum("amount").alias("amount"),
+        roles = F.stack(F.lit(2), F.lit(True), "buyer_id", F.lit(False), "seller_id")
+        parts = purchases.where(is_sale()).select(
+            month_number("created_at").alias("month"), roles.alias("buys", "user_id"), "amount"
         )
-        return for_each_batch(state, self.work_dir, self.apply)
-
-    def apply(self, updated: DataFrame, number: int) -> None:
-        role, is_new = F.col("role"), F.col("is_new")
-        months = materialize(
-            updated.groupBy("month").agg(
-                F.max(F.when(role == "month", F.col("orders"))).alias("total_orders"),
-                F.max(F.when(role == "month", F.col("amount"))).alias("revenue"),
-                F.count_if(is_new & (role == "buyer")).alias("new_buyers"),
-                F.count_if(is_new & (role == "seller")).alias("new_sellers"),
+        return for_each_batch(with_sightings(parts, self.SEEN), self.work_dir, self.apply)
+
+    def apply(self, parts: DataFrame, number: int) -> None:
+        buys, new = F.col("buys"), F.col("is_new")
+        added = materialize(
+            parts.groupBy(*self.SEEN)
+            .agg(is_new(), F.count("amount").alias("orders"), F.sum("amount").alias("amount"))
+            .groupBy(month_label("month").alias("month"))
+            .agg(
+                F.sum(F.when(buys, F.col("orders"))).alias("total_orders"),
+                total("amount", buys).alias("revenue"),
+                F.count_if(new & buys).alias("unique_buyers"),
+                F.count_if(new & ~buys).alias("active_sellers"),
             )
         )
-        before = self.report.read(number - 1).select("month", "unique_buyers", "active_sellers")
-        self.report.merge(
-            number,
-            months.withColumn("month", month_label("month"))
-            .join(before, "month", "left")
-            .fillna(0)
-            .withColumn("avg_order_value", ratio("revenue", "total_orders"))
-            .withColumn("unique_buyers", F.col("unique_buyers") + F.col("new_buyers"))
-            .withColumn("active_sellers", F.col("active_sellers") + F.col("new_sellers")),
-        )
+        totals = _added_to(self.report, number, added)
+        mean = ratio(F.col("revenue").cast(TOTAL), "total_orders")
+        self.report.merge(number, totals.withColumn("avg_order_value", mean))
 
     def result(self) -> DataFrame:
         return self.report.read().orderBy(F.desc("month"))
@@ -99,33 +99,25 @@ class StatusCounts:
         self.late_events = Journal(spark, f"{work_dir}/late", CHANGE_LOGS["purchase_changes"])
 
     def writer(self, changes: DataFrame) -> DataStreamWriter:
-        events = sightings(changes.where(STATUS_EVENTS.is_well_formed()), changes.columns)
-        return for_each_batch(events.where("is_new").drop("is_new"), self.work_dir, self.apply)
+        events = with_sightings(changes.where(STATUS_EVENTS.is_well_formed()), ["change_id"])
+        return for_each_batch(events, self.work_dir, self.apply)
 
     def apply(self, events: DataFrame, number: int) -> None:
-        events = materialize(events)
+        key, *others = CHANGE_LOGS["purchase_changes"].names
+        distinct = events.groupBy(key).agg(is_new(), *[F.max(name).alias(name) for name in others])
+        events = materialize(distinct.where("is_new").drop("is_new"))
         late = F.col("received_at") - F.col("changed_at") > F.lit(self.late_after)
         added = events.select(
             hour_start("changed_at").alias("window_start"),
             "status",
             (~late).cast("long").alias("on_time_events"),
             late.cast("long").alias("late_events"),
-            F.lit(True).alias("touched"),
-        )
-        totals = (
-            stack_rows([added, self.counts.read(number - 1)])
-            .groupBy(*self.counts.key)
-            .agg(
-                F.sum("on_time_events").alias("on_time_events"),
-                F.sum("late_events").alias("late_events"),
-                F.bool_or("touched").alias("touched"),
-            )
         )
         in_parallel(
             events.sparkSession,
             [
                 lambda: self.late_events.write(number, events.where(late)),
-                lambda: self.counts.merge(number, totals.where("touched")),
+                lambda: self.counts.merge(number, _added_to(self.counts, number, added)),
             ],
         )
 
@@ -133,6 +125,17 @@ class StatusCounts:
         return self.counts.read()
 
 
+def _added_to(output: KeyedOutput, number: int, added: DataFrame) -> DataFrame:
+    """For the keys in `added`, its figures plus those stored before the write with this number."""
+    figures = [name for name in added.columns if name not in output.key]
+    return (
+        stack_rows([added.withColumn("touched", F.lit(True)), output.read(number - 1)])
+        .groupBy(*output.key)
+        .agg(*summed(figures), F.bool_or("touched").alias("touched"))
+        .where("touched")
+    )
+
+
 def run_stream_monthly_sales(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

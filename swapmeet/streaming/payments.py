@@ -59,7 +59,9 @@ class PaymentMatching:
     def __init__(self, spark: SparkSession, work_dir: str, term: timedelta = PAYMENT_TERM):
         self.work_dir = work_dir
         self.term = term
-        self.arrivals = RollingLog(spark, f"{work_dir}/arrivals", self.ARRIVALS)
+        self.arrivals = RollingLog(
+            spark, f"{work_dir}/arrivals", self.ARRIVALS, ["purchase_id", "payment_id"]
+        )
         self.matches = KeyedOutput(spark, f"{work_dir}/matches", self.COLUMNS, ["purchase_id"])
 
     def writer(self, purchases: DataFrame, payments: DataFrame) -> DataStreamWriter:
@@ -104,7 +106,9 @@ class FailedPaymentBursts:
         self.work_dir = work_dir
         self.gap = gap
         self.min_failures = min_failures
-        self.slots = RollingLog(spark, f"{work_dir}/slots", f"slot long, {self.COLUMNS}")
+        self.slots = RollingLog(
+            spark, f"{work_dir}/slots", f"slot long, {self.COLUMNS}", ["buyer_id", "slot"]
+        )
         self.alerts = KeyedOutput(
             spark, f"{work_dir}/alerts", self.COLUMNS, ["buyer_id", "burst_start"]
         )

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from swapmeet.model import SCHEMAS
-from swapmeet.operators.joins import narrowed_to
+from swapmeet.model import READ_SCHEMAS
+from swapmeet.operators.joins import BROADCAST_ROWS, narrowed_to
 from swapmeet.sources.outputs import Journal
 from swapmeet.sources.tables import read_table, table_path
 
@@ -18,6 +21,10 @@ REPLAY_BATCHES = 3
 REPLAY_FILE_ROWS = 100_000
 MAX_FILES_PER_BATCH = 1_000
 
+MAX_RANGES = 16
+CELL_BITS = 8
+SALTS = 16
+
 
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in `folder`, under the declared schema of `name`.
@@ -25,7 +32,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     By default Spark passes over a file that is dated a week before the newest one it has seen.
     """
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.schema(SCHEMAS[name]).parquet(folder)
+    return reader.schema(READ_SCHEMAS[name]).parquet(folder)
 
 
 def replay(
@@ -40,7 +47,7 @@ def replay(
     folder = table_path(data_dir, name)
     rows = read_table(spark, data_dir, name)
     if any(file.endswith(f"/{name}.parquet") for file in rows.inputFiles()):
-        landing = Journal(spark, f"{work_dir}/landing/{name}", SCHEMAS[name])
+        landing = Journal(spark, f"{work_dir}/landing/{name}", READ_SCHEMAS[name])
         file_rows = min(math.ceil(rows.count() / batches), REPLAY_FILE_ROWS)
         landing.write(0, rows, maxRecordsPerFile=file_rows)
         folder, rows = landing.folder(0), landing.read()
@@ -69,18 +76,41 @@ class TouchedKeys:
     """The values of `key` in a micro-batch, as filters for the tables that it is matched with."""
 
     def __init__(self, batch: DataFrame, key: str):
-        self._batch = batch
         self._key = key
-        self._range = batch.agg(F.min(key), F.max(key)).first()
+        self._keys = batch.select(key).dropna().distinct()
+        # The keys of a large batch are summed up in ever coarser cells, until these are few.
+        for bits in range(0, 64, CELL_BITS):
+            cells = self._keys.select(F.shiftright(key, bits).alias(key)).distinct()
+            cells = cells.limit(BROADCAST_ROWS + 1).toArrow()
+            if cells.num_rows <= BROADCAST_ROWS:
+                break
+        self._few = None if bits else batch.sparkSession.createDataFrame(cells, self._keys.schema)
+        self.ranges = _covering_ranges(np.sort(cells[key].to_numpy()), bits)
 
     def around(self, rows: DataFrame) -> DataFrame:
-        """The rows within the batch's range of keys.
+        """The rows within a few ranges that hold all of the batch's keys.
 
-        Keys are handed out in order of time and new rows mostly concern recent ones, so this
-        lets a scan skip most older files.
+        The ranges reach the scan, which skips the files and pages of a table in key order that
+        lie between them. One very old key thus costs one more page, not all the history since.
         """
-        return rows.where(F.col(self._key).between(*self._range))
-
-    def only(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key occurs in the batch."""
-        return narrowed_to(self.around(rows), self._batch, [self._key])
+        within = [F.expr(f"{self._key} BETWEEN {low}L AND {high}L") for low, high in self.ranges]
+        return rows.where(reduce(or_, within, F.lit(False)))
+
+    def only(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        """The rows whose key occurs in the batch. A hot key's rows must differ in `spread_by`."""
+        rows = self.around(rows)
+        if self._few is not None:
+            return rows.join(F.broadcast(self._few), self._key, "left_semi")
+        if not spread_by:
+            return narrowed_to(rows, self._keys, [self._key])
+        salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), SALTS))
+        keys = self._keys.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+        return narrowed_to(salted, keys, [self._key, "salt"]).drop("salt")
+
+
+def _covering_ranges(cells: np.ndarray, bits: int) -> list[tuple[int, int]]:
+    """Ranges of keys that cover the ascending cells and leave out the widest gaps between them."""
+    gaps = np.diff(cells.astype(np.float64))
+    widest = np.argsort(-gaps, kind="stable")[: MAX_RANGES - 1]
+    runs = np.split(cells, np.sort(widest[gaps[widest] > 1]) + 1)
+    return [(int(run[0]) << bits, ((int(run[-1]) + 1) << bits) - 1) for run in runs if len(run)]

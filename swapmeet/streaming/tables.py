@@ -59,7 +59,7 @@ class DeliveryBacklog:
         self.purchases = purchases.withColumn("stored", stored)
         self.work_dir = work_dir
         logged = StructType([*CHANGE_LOGS["purchase_changes"], self.purchases.schema["stored"]])
-        self.events = RollingLog(spark, f"{work_dir}/events", logged)
+        self.events = RollingLog(spark, f"{work_dir}/events", logged, ["purchase_id", "change_id"])
         schema = purchases.select(*self.COLUMNS).schema
         self.backlog = KeyedOutput(spark, f"{work_dir}/backlog", schema, ["purchase_id"])
 
@@ -71,7 +71,8 @@ class DeliveryBacklog:
         touched = TouchedKeys(changes, "purchase_id")
         purchases = touched.around(self.purchases)
         self.events.append(number, STATUS_EVENTS.counting(changes, purchases, "stored"))
-        progress = status_progress(touched.only(self.events.read(number)), "purchase_id", "stored")
+        events = touched.only(self.events.read(number), "change_id")
+        progress = status_progress(events, "purchase_id", "stored")
         current = advanced(progress.select("*", "stored.*"))
         self.backlog.merge(number + 1, current.withColumn("deleted", ~awaits_delivery()))
 
@@ -86,7 +87,9 @@ class ListingHistory:
         spark = products.sparkSession
         self.products = products
         self.work_dir = work_dir
-        self.edits = RollingLog(spark, f"{work_dir}/edits", CHANGE_LOGS["product_changes"])
+        self.edits = RollingLog(
+            spark, f"{work_dir}/edits", CHANGE_LOGS["product_changes"], ["product_id", "change_id"]
+        )
         schema = first_versions(products).schema
         self.history = KeyedOutput(spark, f"{work_dir}/history", schema, ["product_id", "version"])
 
@@ -98,7 +101,7 @@ class ListingHistory:
         touched = TouchedKeys(changes, "product_id")
         products = materialize(touched.only(first_versions(self.products)))
         self.edits.append(number, LISTING_EDITS.counting(changes, products))
-        edits = materialize(touched.only(self.edits.read(number)))
+        edits = materialize(touched.only(self.edits.read(number), "change_id"))
         stored = self.history.read(number, touched.only)
         self.history.replace(number + 1, stored, listing_history(products, edits))
 

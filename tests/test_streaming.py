@@ -18,8 +18,8 @@ from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import RollingLog
 from swapmeet.sources.tables import read_table
 from swapmeet.sources.warehouse import open_warehouse
-from swapmeet.streaming import alerts, counts, payments, sql, tables
-from swapmeet.streaming.runner import drain, read_stream
+from swapmeet.streaming import alerts, counts, payments, runner, sql, tables
+from swapmeet.streaming.runner import TouchedKeys, drain, read_stream
 from tests.support import (
     arrow_table,
     as_text,
@@ -27,6 +27,7 @@ from tests.support import (
     change,
     duck,
     frame,
+    long_frame,
     payment,
     product,
     purchase,
@@ -161,3 +162,17 @@ def test_a_late_event_goes_to_the_side_output_once(spark, tmp_path):
 
     assert as_text(job.result()) == ["2024-01-01 10:00:00,paid,1,1"]
     assert as_text(job.late_events.read().select("change_id")) == ["2"]
+    assert list((tmp_path / "job/checkpoint/state").rglob("*.zip")), "no RocksDB snapshot"
+
+
+@pytest.mark.parametrize("broadcast_rows", [20, 1000])
+def test_touched_keys_select_the_same_rows_from_small_and_large_batches(
+    spark, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(runner, "BROADCAST_ROWS", broadcast_rows)
+    keys = [-(2**63), -5, 2**63 - 1, *range(10_000, 10_900, 9)]
+    rows = [(key, n) for n, key in enumerate([*range(-20, 12_000), *keys, *[10_009] * 500])]
+    touched = TouchedKeys(long_frame(spark, ["key"], [(key,) for key in [None, *keys]]), "key")
+    table = long_frame(spark, ["key", "n"], rows)
+    assert bag_of(touched.only(table, "n")) == Counter(row for row in rows if row[0] in keys)
+    assert touched.around(table).count() < 2000

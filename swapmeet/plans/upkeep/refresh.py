@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import reduce
+from itertools import groupby
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swapmeet.functions.columns import stack_rows, summed
 from swapmeet.functions.dates import month_label, month_number
-from swapmeet.functions.numbers import TOTAL
+from swapmeet.functions.numbers import TOTAL, total
 from swapmeet.functions.statuses import is_sale
-from swapmeet.model import SALE_STATUSES
-from swapmeet.operators.joins import broadcast_if_small
+from swapmeet.model import SALE_STATUSES, TIME
 from swapmeet.plans.reports.sales import MONTHLY_SALES_COLUMNS, monthly_sales
 from swapmeet.plans.upkeep.changes import STATUS_EVENTS, latest
 from swapmeet.session import in_parallel
@@ -17,45 +22,68 @@ from swapmeet.sources.outputs import KeyedOutput
 from swapmeet.sources.scratch import materialize, new_folder
 from swapmeet.sources.tables import read_tables
 
+DIGEST = "decimal(38,0)"
+
 
 def refresh_monthly_sales(purchases: DataFrame, changes: DataFrame, report_dir: str) -> DataFrame:
-    """Bring the report in `report_dir` up to date with `changes`, the whole log of events so far.
+    """Bring the report in `report_dir` up to date with the purchases and the whole log of events.
 
-    The first call writes the report for the stored statuses. Every call then recomputes only
-    the months of purchases that have a counting event, upserts those that differ, and deletes
-    those left without a sale. Returns the report with each month's `revenue_change` since that
-    first state.
+    The first call writes the report for the stored statuses. Each month is stored with a digest
+    of its sales, a sum of hashes that takes one scan and no shuffle of the purchases. Only months
+    whose digest differs, after the events that make or undo a sale, are recomputed or deleted.
+    Returns the report with each month's `revenue_change` against the stored statuses.
     """
     spark = purchases.sparkSession
-    report = KeyedOutput(spark, report_dir, MONTHLY_SALES_COLUMNS, ["month"])
-    _, moves = in_parallel(
+    report = KeyedOutput(spark, report_dir, f"{MONTHLY_SALES_COLUMNS}, digest {DIGEST}", ["month"])
+    by_month = purchases.where(is_sale()).groupBy(month_number("created_at").alias("month"))
+    as_stored = by_month.agg(F.sum(_hash()).alias("digest"), total("amount").alias("original"))
+    as_stored, flips = in_parallel(
         spark,
         [
-            lambda: report.merge(0, monthly_sales(purchases)),
-            lambda: materialize(_moves(purchases, changes)),
+            lambda: materialize(as_stored.withColumn("month", month_label("month"))),
+            lambda: materialize(_flips(purchases, changes)),
         ],
     )
-    touched = broadcast_if_small(moves.select("period").distinct())
-    corrections = moves.where("alters_sales").select("purchase_id", "new_status")
-    fresh = monthly_sales(
-        purchases.join(touched, month_number("created_at") == F.col("period"), "left_semi")
-        .join(corrections, "purchase_id", "left")
-        .withColumn("status", F.coalesce("new_status", "status"))
-    )
-    stale = report.read().join(touched, F.col("month") == month_label("period"), "left_semi")
-    report.replace(report.next_number(), stale, fresh)
+    report.merge(0, monthly_sales(purchases).join(as_stored, "month"))
+
+    digests = stack_rows([as_stored, flips]).groupBy("month").agg(*summed(["digest"]))
+    gaps = digests.union(report.read().select("month", -F.col("digest"))).groupBy("month").sum()
+    if touched := [month for month, gap in gaps.collect() if gap]:
+        fresh = monthly_sales(
+            purchases.where(created_in(touched))
+            .join(flips.select("purchase_id", "new_status"), "purchase_id", "left")
+            .withColumn("status", F.coalesce("new_status", "status"))
+        )
+        stale = report.read().where(F.col("month").isin(touched))
+        report.replace(report.next_number(), stale, fresh.join(digests, "month"))
 
-    original = report.read(0).select("month", F.col("revenue").alias("original"))
     change = F.col("revenue") - F.coalesce("original", F.lit(0))
     return (
         report.read()
-        .join(original, "month", "left")
-        .select(*report.columns, change.cast(TOTAL).alias("revenue_change"))
+        .join(as_stored.drop("digest"), "month", "left")
+        .withColumn("revenue_change", change.cast(TOTAL))
+        .drop("digest", "original")
     )
 
 
-def _moves(purchases: DataFrame, changes: DataFrame) -> DataFrame:
-    """The purchases that have a counting event, with their month as `period` and `new_status`.
+def created_in(months: Iterable[str]) -> Column:
+    """Whether `created_at` is in one of the months, as ranges that a scan can skip files by."""
+
+    def start(number: int) -> Column:
+        return F.make_date(F.lit(number // 12), F.lit(number % 12 + 1), F.lit(1)).cast(TIME)
+
+    numbers = sorted(int(month[:-3]) * 12 + int(month[-2:]) - 1 for month in months)
+    runs = [list(run) for _, run in groupby(enumerate(numbers), lambda pair: pair[1] - pair[0])]
+    time = F.col("created_at")
+    return reduce(or_, [(time >= start(run[0][1])) & (time < start(run[-1][1] + 1)) for run in runs])
+
+
+def _hash() -> Column:
+    return F.xxhash64("purchase_id", "buyer_id", "seller_id", "amount").cast(DIGEST)
+
+
+def _flips(purchases: DataFrame, changes: DataFrame) -> DataFrame:
+    """The purchases that events make a sale or no longer one, with what that adds to the digest.
 
     If a purchase's latest event predates it then so do all others, so only that one is joined.
     """
@@ -65,11 +93,12 @@ def _moves(purchases: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(latest("status").alias("new_status"), F.max("changed_at").alias("changed_at"))
         .join(purchases, "purchase_id")
         .where(F.col("changed_at") >= F.col(STATUS_EVENTS.start))
+        .where(is_sale() != F.col("new_status").isin(*SALE_STATUSES))
         .select(
             "purchase_id",
-            month_number("created_at").alias("period"),
+            month_label(month_number("created_at")).alias("month"),
             "new_status",
-            (is_sale() != F.col("new_status").isin(*SALE_STATUSES)).alias("alters_sales"),
+            F.when(is_sale(), -_hash()).otherwise(_hash()).alias("digest"),
         )
     )
 

@@ -490,3 +490,86 @@ RESENT_BATCHES = " UNION ALL ".join(
     """
     for table, (feed, _, columns) in _TABLES.items()
 )
+
+
+_DUMPS = {
+    "users": "user_dump",
+    "products": "product_dump",
+    "purchases": "purchase_dump",
+    "payments": "(FROM payment_review_dump WHERE NOT is_review)",
+    "reviews": "(FROM payment_review_dump WHERE is_review)",
+}
+
+# The lines that contest a value are taken one by one, with the values taken so far in a list.
+_ACCEPTED_USER_LINES = """user_claims AS (
+    SELECT line_id, ['k' || user_id, 'e' || email, 'p' || phone] AS wants FROM users_lines
+    WHERE NOT invalid AND user_id NOT IN (SELECT user_id FROM users)
+        AND email NOT IN (SELECT email FROM users) AND phone NOT IN (SELECT phone FROM users)
+), turns AS (
+    SELECT *, row_number() OVER (ORDER BY line_id) AS turn FROM user_claims WHERE line_id IN (
+        SELECT line_id FROM (SELECT line_id, unnest(wants) AS want FROM user_claims)
+        QUALIFY count(*) OVER (PARTITION BY want) > 1)
+), walk(turn, line_id, refused, taken) AS (
+    SELECT 0::BIGINT, NULL::BIGINT, false, []::VARCHAR[]
+    UNION ALL
+    SELECT t.turn, t.line_id, list_has_any(taken, wants),
+        if(list_has_any(taken, wants), taken, list_concat(taken, wants))
+    FROM walk JOIN turns t ON t.turn = walk.turn + 1
+), users_accepted AS (SELECT line_id FROM user_claims EXCEPT SELECT line_id FROM walk WHERE refused)
+"""
+
+
+def _dump_steps(table: str) -> str:
+    _, key, columns = _TABLES[table]
+    names = ", ".join([key, *[name for name, *_ in columns]])
+    limits = {name: _limit(kind) for name, kind, *_ in columns if _limit(kind)}
+    values = [
+        f"if(length(rtrim({name}, ' ')) <= {limits[name]}, left({name}, {limits[name]}), {name})"
+        if name in limits
+        else name
+        for name, *_ in columns
+    ]
+    faults = [f"{key} IS NULL", *[f"{name} IS NULL" for name, *_, required in columns if required]]
+    faults += [f"length({name}) > {limit}" for name, limit in limits.items()]
+    faults += [broken for of, _, broken in _CHECKS if of == table]
+    orphans = [
+        f"{name} NOT IN (SELECT {_TABLES[parent][1]} FROM {parent}_held)"
+        for name, parent, *_ in columns
+        if parent in _TABLES
+    ]
+    same = " AND ".join(f"l.{name} IS NOT DISTINCT FROM h.{name}" for name, *_ in columns)
+    earlier = "coalesce(h.line_id < l.line_id, true)"
+    accepted, taken = (
+        f"""{table}_accepted AS (
+            SELECT min(line_id) FROM {table}_lines
+            WHERE NOT invalid AND NOT orphan AND {key} NOT IN (SELECT {key} FROM {table})
+            GROUP BY {key})""",
+        "false",
+    )
+    if table == "users":
+        accepted = _ACCEPTED_USER_LINES
+        taken = " OR ".join(
+            f"EXISTS (FROM users_held h WHERE h.{name} = l.{name} AND {earlier})"
+            for name in ("email", "phone")
+        )
+    return f"""{table}_lines AS (
+        SELECT *, coalesce({" OR ".join(faults)}, false) AS invalid,
+            {" OR ".join(orphans) or "false"} AS orphan
+        FROM (SELECT line_id, {key}, {", ".join(values)} FROM {_DUMPS[table]}) cut(line_id, {names})
+    ), {accepted}, {table}_held AS (
+        SELECT line_id, {names} FROM {table}_lines WHERE line_id IN (FROM {table}_accepted)
+        UNION ALL SELECT NULL, {names} FROM {table}
+    ), {table}_outcomes AS (
+        SELECT '{table}' AS table_name, l.line_id, l.{key} AS row_key,
+            CASE WHEN invalid THEN 'invalid'
+                WHEN h.{key} IS NOT NULL THEN if({same}, 'present', 'key_conflict')
+                WHEN {taken} THEN 'taken' WHEN orphan THEN 'orphan' ELSE 'appended' END AS outcome,
+            if(invalid, NULL, h.line_id) AS held_line_id
+        FROM {table}_lines l LEFT JOIN {table}_held h ON h.{key} = l.{key} AND {earlier}
+    )"""
+
+
+DUMP_OUTCOMES = f"""
+WITH RECURSIVE {", ".join(map(_dump_steps, _TABLES))}
+{" UNION ALL ".join(f"FROM {table}_outcomes" for table in _TABLES)}
+"""

@@ -8,7 +8,7 @@ resent batches and orders, and feed text that is corrupted on purpose.
 import random
 from datetime import timedelta
 
-from swapmeet.model import CONDITIONS, LISTING_STATUSES, PAYMENT_STATUSES, PURCHASE_STATUSES
+from swapmeet.model import CONDITIONS, LISTING_STATUSES, PAYMENT_STATUSES, PURCHASE_STATUSES, TABLES
 from tests.support import at, line, payment, product, purchase, review, user
 
 MOMENTS = [
@@ -69,7 +69,7 @@ def awkward_market(seed):
         rows += rng.choices(rows, k=len(rows) // 10) + [rows[0]] * (len(rows) // 2)
     for rows in (*tables.values(), *arriving.values()):
         rng.shuffle(rows)
-    return {**tables, **arriving}
+    return {**tables, **arriving, **_dumps(rng, tables)}
 
 
 def _ids(count):
@@ -313,3 +313,38 @@ def _change_logs(rng, tables):
             lambda: {"status": rng.choice([*SALE_HEAVY, None])},
         ),
     }
+
+
+def _dumps(rng, tables):
+    """Stored rows again, many under one of a few new keys, and some spoiled in one column."""
+
+    def new_key():
+        return 10**7 + rng.choice([0, rng.randrange(60), rng.randrange(60)])
+
+    def dumped(name, **extra):
+        table = TABLES[name]
+        row = {**rng.choice(tables[name]), **extra}
+        if rng.random() < 0.8:
+            row[table.key] = new_key()
+            for field in table.unique_fields:
+                row[field.name] = rng.choice([row[field.name], *[str(rng.randrange(70))] * 9])
+            for field in table.foreign_keys:
+                row[field.name] = rng.choice([new_key(), *[row[field.name]] * 3])
+        field = rng.choice(table.fields)
+        if rng.random() < 0.25:
+            padded = f"{row.get(field.name)}{' ' * 300}{rng.choice(['', 'x'])}"
+            row[field.name] = padded if field.max_length else None
+        return row
+
+    def numbered(rows):
+        rows += rng.choices(rows, k=len(rows) // 3)
+        return [{**row, "line_id": n} for row, n in zip(rows, rng.sample(range(10**4), len(rows)))]
+
+    mixed = [dumped("payments", is_review=False, rating=9) for _ in range(150)]
+    mixed += [dumped("reviews", is_review=True, status="ignored") for _ in range(100)]
+    return {
+        "user_dump": numbered([dumped("users") for _ in range(200)]),
+        "product_dump": numbered([dumped("products") for _ in range(150)]),
+        "purchase_dump": numbered([dumped("purchases") for _ in range(150)]),
+        "payment_review_dump": numbered(mixed),
+    }

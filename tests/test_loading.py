@@ -3,16 +3,19 @@
 The people and the corrupted values in these feeds are made up.
 """
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from swapmeet.model import PAYMENTS, PURCHASES, TABLES, USERS
-from swapmeet.plans.loading import checks, jobs, monitoring, sql
+from swapmeet.plans.loading import checks, dumps, jobs, monitoring, sql
 from swapmeet.plans.loading.loader import Loader
 from swapmeet.sources.outputs import Journal
 from swapmeet.sources.tables import read_table
 from swapmeet.sources.warehouse import Warehouse, open_warehouse
+from swapmeet.streaming.tables import run_stream_load_purchases
 from tests.support import (
     arrow_table,
     as_text,
@@ -21,6 +24,7 @@ from tests.support import (
     frame,
     line,
     payment,
+    product,
     purchase,
     rows_of,
     user,
@@ -136,7 +140,7 @@ def test_quarantined_lines_are_kept_exactly_as_sent(spark, payments):
 
     refused = payments.refused()
     assert stored_keys(payments) == [10, 11]
-    sent = frame(spark, "payment_feed", [bad])
+    sent = frame(spark, "payment_feed", [bad]).withColumn("payment_id", F.lit(None))
     assert bag_of(refused.drop("problems", "violations")) == bag_of(sent)
     assert as_text(refused.select("problems")) == ["check,length,not_null,type"]
 
@@ -225,3 +229,99 @@ def test_primary_keys_are_checked_when_the_feed_supplies_them(spark):
         "3,user_id,False,False,True",
         "4,user_id,True,False,False",
     ]
+
+
+def uneven_data(folder, stored, **feeds):
+    """A data folder in which each feed line is a file with just the columns that it names."""
+    folder.mkdir()
+    for name, rows in stored.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    for name, lines in feeds.items():
+        (folder / f"{name}.parquet").mkdir()
+        for number, values in enumerate(lines, start=1):
+            row = {"line_id": number, "batch_id": number, "received_at": "2025-01-10", **values}
+            file = arrow_table(name, [row])
+            for column in set(row) - set(file.column_names):
+                file = file.append_column(column, [[row[column]]])
+            pq.write_table(file.select(list(row)), folder / f"{name}.parquet/{number}.parquet")
+    return str(folder)
+
+
+def test_each_file_says_for_itself_which_columns_take_their_default(spark, tmp_path):
+    def person(n, **values):
+        return {"email": f"e{n}", "name": "Ada", "phone": f"p{n}", **values}
+
+    offer = {"seller_id": 1, "category": "art", "title": "Print", "condition": "good"}
+    data_dir = uneven_data(
+        tmp_path / "data",
+        dict.fromkeys(["users", "products", "purchase_feed", "payment_feed", "review_feed"], []),
+        user_feed=[person(1), person(2, rating="4.5"), person(3, rating=None), {"email": "e4"}],
+        product_feed=[offer, offer | {"is_current": None}],
+    )
+    assert sorted(as_text(checks.run_apply_defaults(spark, data_dir))) == [
+        "products,1,0.00,active,2025-01-10,2025-01-10,True,5",
+        "products,2,0.00,active,2025-01-10,2025-01-10,,4",
+        "users,1,0.00,,2025-01-10,,,2",
+        "users,2,4.50,,2025-01-10,,,1",
+        "users,3,,,2025-01-10,,,1",
+        "users,4,0.00,,2025-01-10,,,2",
+    ]
+    assert sorted(as_text(jobs.run_load_users(spark, data_dir, f"{tmp_path}/work"))) == [
+        "1,1,e1,Ada,p1,0.0,2025-01-10,",
+        "2,2,e2,Ada,p2,4.5,2025-01-10,",
+    ]
+    assert as_text(jobs.run_load_products(spark, data_dir, f"{tmp_path}/work")) == [
+        "1,1,1,art,Print,,0.00,good,active,2025-01-10,,2025-01-10,,True"
+    ]
+
+
+def test_a_stream_takes_files_that_differ_in_their_columns(spark, tmp_path):
+    deal = {"product_id": 1, "buyer_id": 2, "seller_id": 1}
+    data_dir = uneven_data(
+        tmp_path / "data",
+        {"users": [user(1), user(2)], "products": [product(1)], "purchases": []},
+        purchase_feed=[deal, deal | {"status": "paid"}, deal | {"status": None}],
+    )
+    loaded = run_stream_load_purchases(spark, data_dir).select("line_id", "amount", "status")
+    assert sorted(as_text(loaded)) == ["1,0.00,pending", "2,0.00,paid"]
+
+
+def test_a_key_in_a_file_is_checked_and_never_silently_replaced(spark, tmp_path):
+    lines = [{"email": f"e{n}", "name": "Ada", "phone": f"p{n}"} for n in range(4)]
+    keyed = [values | {"user_id": key} for values, key in zip(lines, (7, 8, 8))]
+    data_dir = uneven_data(tmp_path / "data", {"users": [user(7)]}, user_feed=[*keyed, lines[3]])
+    assert sorted(as_text(checks.run_check_unique(spark, data_dir))) == [
+        "1,user_id,True,False,False",
+        "2,user_id,False,False,True",
+        "3,user_id,False,False,True",
+    ]
+    loaded = jobs.run_load_users(spark, data_dir, f"{tmp_path}/work")
+    violations = Loader(open_warehouse(spark, f"{tmp_path}/work"), USERS).violations()
+    assert as_text(loaded.select("line_id", "user_id")) == ["4,8"]
+    assert as_text(violations.select("kind", "subject")) == ["supplied_key,user_id"] * 3
+
+
+def test_dumps_are_imported_once_however_often_the_import_is_started(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    append = Warehouse.append
+
+    def stop_within_the_new_listings(warehouse, table, rows):
+        stopping = table.name == "products" and warehouse.has_files(table)
+        append(warehouse, table, rows.limit(3) if stopping else rows)
+        if stopping:
+            raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Warehouse, "append", stop_within_the_new_listings)
+        dumps.run_import_keyed_dumps(spark, awkward_dir, str(tmp_path))
+    expected = duck(awkward_dir, sql.DUMP_OUTCOMES).fetchall()
+    assert len({outcome for *_, outcome, _ in expected}) == 6
+    for _ in range(2):
+        outcomes = dumps.run_import_keyed_dumps(spark, awkward_dir, str(tmp_path))
+        assert bag_of(outcomes) == Counter(expected)
+
+    for name, table in TABLES.items():
+        new = [(key,) for of, _, key, outcome, _ in expected if (of, outcome) == (name, "appended")]
+        before, after = (read_table(spark, str(folder), name) for folder in (awkward_dir, tmp_path))
+        assert bag_of(after.select(table.key)) == bag_of(before.select(table.key)) + Counter(new)

@@ -1,5 +1,6 @@
 """The upkeep jobs' results in DuckDB's SQL."""
 
+from swapmeet.plans.network.sql import DUPLICATE_ACCOUNTS
 from swapmeet.plans.reports.sql import MONTHLY_FIGURES, MONTHLY_SALES
 from swapmeet.plans.sql import IS_SALE, SALES, mean, month, percent, total
 
@@ -133,3 +134,91 @@ JOIN months ON v.valid_from < first_day + INTERVAL 1 MONTH
 WHERE v.status = 'active'
 GROUP BY 1, 2
 """
+
+
+def _changes(table: str, key: str, final: str, *names: str) -> str:
+    def text(side: str, name: str) -> str:
+        is_time = name.endswith("_at")
+        return f"strftime({side}.{name}, '%Y-%m-%d %X.%f')" if is_time else f"{side}.{name}::TEXT"
+
+    return " UNION ALL ".join(
+        f"""SELECT '{table}' AS table_name, {key} AS row_key, '{name}' AS column_name,
+            {text("a", name)} AS old_value, {text("b", name)} AS new_value
+        FROM {table} a JOIN {final} b USING ({key}) WHERE a.{name} IS DISTINCT FROM b.{name}"""
+        for name in names
+    )
+
+
+NIGHTLY_CHANGES = f"""
+WITH deals AS {PURCHASES_AFTER_EVENTS}, listings AS (
+    SELECT product_id, m.price, m.condition, m.status = 'active' AND sold_at IS NOT NULL AS closed,
+        if(closed, 'sold', m.status) AS status,
+        if(closed, greatest(sold_at, created_at, m.updated_at), m.updated_at) AS updated_at
+    FROM ({MERGED_LISTINGS}) m JOIN products USING (product_id) LEFT JOIN (
+        SELECT product_id, min(created_at) AS sold_at
+        FROM deals JOIN (SELECT purchase_id, product_id FROM purchases) USING (purchase_id)
+        WHERE {IS_SALE} GROUP BY product_id
+    ) USING (product_id)
+), people AS (SELECT user_id, new_rating AS rating FROM ({REFRESHED_USER_RATINGS}))
+{_changes("users", "user_id", "people", "rating")} UNION ALL
+{_changes("products", "product_id", "listings", "price", "condition", "status", "updated_at")}
+UNION ALL {_changes("purchases", "purchase_id", "deals", "status", "paid_at", "delivered_at")}
+"""
+
+
+def _naming(table: str, column: str) -> str:
+    return f"(SELECT count(*) FROM {table} JOIN fates f ON f.was = {column} WHERE f.now = u.now)"
+
+
+MERGED_ACCOUNTS = f"""
+WITH members AS ({DUPLICATE_ACCOUNTS}), blocked_groups AS (
+    SELECT DISTINCT a.main_user_id, true AS stays FROM purchases
+    JOIN members a ON a.user_id = buyer_id JOIN members b ON b.user_id = seller_id
+    WHERE a.main_user_id = b.main_user_id
+), fates AS (
+    SELECT user_id AS was, coalesce(stays, false) AS blocked,
+        if(blocked, user_id, coalesce(main_user_id, user_id)) AS now
+    FROM users LEFT JOIN members USING (user_id) LEFT JOIN blocked_groups USING (main_user_id)
+)
+SELECT now AS user_id, accounts, blocked, {_naming("products", "seller_id")} AS listings,
+    {_naming("purchases", "buyer_id")} AS purchases_made,
+    {_naming("purchases", "seller_id")} AS orders_received,
+    {_naming("reviews", "reviewer_id")} AS reviews_written,
+    {_naming("reviews", "reviewed_id")} AS reviews_received
+FROM (SELECT now, blocked, count(*) AS accounts FROM fates GROUP BY ALL) u
+"""
+
+ARCHIVED_ROWS = f"""
+WITH deals AS (
+    FROM purchases WHERE status IN ('delivered', 'cancelled')
+        AND greatest(created_at, paid_at, delivered_at) < '2024-01-01'
+        AND purchase_id NOT IN (
+            SELECT purchase_id FROM payments WHERE status = 'pending' OR created_at >= '2024-01-01'
+            UNION SELECT purchase_id FROM reviews WHERE created_at >= '2024-01-01')
+), moved(table_name, row_key, created_at) AS (
+    SELECT 'purchases', purchase_id, created_at FROM deals
+    UNION ALL SELECT 'payments', payment_id, created_at FROM payments
+        SEMI JOIN deals USING (purchase_id)
+    UNION ALL SELECT 'reviews', review_id, created_at FROM reviews
+        SEMI JOIN deals USING (purchase_id)
+    UNION ALL SELECT 'products', product_id, created_at FROM products
+    WHERE status IN ('sold', 'archived') AND greatest(created_at, updated_at) < '2024-01-01'
+        AND product_id NOT IN (SELECT product_id FROM purchases ANTI JOIN deals USING (purchase_id))
+)
+SELECT table_name, row_key, {month("created_at")} AS month FROM moved
+"""
+
+# What erasing does to each account. The contact details that it hands out are not stated here.
+ACCOUNT_FATES = """
+WITH mentions(user_id, time, busy) AS (
+    SELECT seller_id, created_at, status = 'active' FROM products
+    UNION ALL SELECT buyer_id, created_at, status IN ('pending', 'paid', 'shipped') FROM purchases
+    UNION ALL SELECT seller_id, created_at, status IN ('pending', 'paid', 'shipped') FROM purchases
+    UNION ALL SELECT reviewer_id, created_at, false FROM reviews
+    UNION ALL SELECT reviewed_id, NULL, false FROM reviews
+)
+SELECT user_id, max(greatest(created_at, updated_at, time)) AS last_active_at,
+    CASE WHEN last_active_at >= '2024-01-01' OR bool_or(busy) THEN 'kept'
+        WHEN count(busy) = 0 THEN 'deleted' ELSE 'anonymized' END AS action
+FROM users LEFT JOIN mentions USING (user_id) GROUP BY user_id
+"""

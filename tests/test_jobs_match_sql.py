@@ -53,6 +53,10 @@ STATEMENTS = {
     "load_marketplace": loading.BATCH_LEDGER,
     "load_with_quarantine": loading.LINE_VERDICTS,
     "load_and_report": loading.CATEGORY_SALES_AFTER_LOAD,
+    "import_keyed_dumps": loading.DUMP_OUTCOMES,
+    "nightly_upkeep": upkeep.NIGHTLY_CHANGES,
+    "merge_duplicate_accounts": upkeep.MERGED_ACCOUNTS,
+    "archive_closed_deals": upkeep.ARCHIVED_ROWS,
     "merge_listing_changes": upkeep.MERGED_LISTINGS,
     "merge_purchase_status": upkeep.MERGED_PURCHASES,
     "refresh_user_ratings": upkeep.REFRESHED_USER_RATINGS,

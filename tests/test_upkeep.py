@@ -1,12 +1,28 @@
 """What the upkeep jobs write, and that applying them again changes nothing."""
 
+import re
+from collections import Counter
+from datetime import date
+
 import pytest
 
-from swapmeet.plans.upkeep import changes, merges
-from swapmeet.plans.upkeep.refresh import refresh_monthly_sales
-from swapmeet.sources.outputs import read_published
-from swapmeet.sources.tables import read_tables
-from tests.support import as_text, bag_of, change, frame, purchase, rows_of
+from swapmeet.model import TABLES
+from swapmeet.plans.upkeep import accounts, archive, changes, merges, nightly, sql
+from swapmeet.plans.upkeep.refresh import created_in, refresh_monthly_sales
+from swapmeet.sources.outputs import Journal, read_published
+from swapmeet.sources.tables import read_stored, read_table, read_tables
+from tests.support import (
+    as_text,
+    bag_of,
+    change,
+    duck,
+    executed_plan,
+    frame,
+    product,
+    purchase,
+    rows_of,
+    user,
+)
 
 
 @pytest.mark.parametrize(
@@ -103,8 +119,128 @@ def test_a_refresh_rewrites_only_changed_months_and_deletes_emptied_ones(spark,
 
     refreshed = ["2024-01,0.00", "2024-03,10.00"]
     assert refresh(log) == (refreshed, ["2024-02,True", "2024-03,False"])
-    assert refresh(log) == (refreshed, [])
+    written = sorted(tmp_path.iterdir())
+    assert refresh(log)[0] == refreshed and sorted(tmp_path.iterdir()) == written
     assert refresh([*log, change(3, "2024-04-02", purchase_id=2, status="shipped")]) == (
         sorted([*refreshed, "2024-02,0.00"]),
         ["2024-02,False"],
     )
+
+
+def test_a_refresh_takes_in_purchases_that_were_added_or_changed_since(spark, tmp_path):
+    def refresh(*amounts):
+        rows = [
+            purchase(key, amount=amount, created_at=f"2024-0{1 + key % 3}-05")
+            for key, amount in enumerate(amounts)
+        ]
+        tables = frame(spark, "purchases", rows), frame(spark, "purchase_changes", [])
+        report = refresh_monthly_sales(*tables, str(tmp_path)).orderBy("month")
+        written = read_published(spark, str(tmp_path)).select("month")
+        return as_text(report.select("revenue", "revenue_change")), sorted(as_text(written))
+
+    refresh("1", "2")
+    assert refresh("1", "2", "3", "4") == (
+        ["5.00,0.00", "2.00,0.00", "3.00,0.00"],
+        ["2024-01", "2024-03"],
+    )
+    assert refresh("1", "9", "3", "4") == (["5.00,0.00", "9.00,0.00", "3.00,0.00"], ["2024-02"])
+
+
+def test_the_months_to_refresh_reach_the_scan(spark, sample_dir):
+    months = ["2023-12", "2024-01", "2024-05"]
+    chosen = read_table(spark, sample_dir, "purchases").where(created_in(months))
+    assert re.search(r"PushedFilters: \[Or\(And\(GreaterThanOrEqual\(created", executed_plan(chosen))
+    assert sorted({time[:7] for time in as_text(chosen.select("created_at"))}) == months
+
+
+def stop_before(monkeypatch, ending, run):
+    """Run a job until it is about to write the output whose path has this ending."""
+    write = Journal.write
+
+    def write_or_stop(journal, number, rows):
+        if journal.path.endswith(ending):
+            raise InterruptedError
+        write(journal, number, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Journal, "write", write_or_stop)
+        run()
+
+
+def test_the_nightly_job_resumes_without_repeating_a_stage(spark, awkward_dir, tmp_path, monkeypatch):
+    def run():
+        return nightly.run_nightly_upkeep(spark, awkward_dir, str(tmp_path))
+
+    stop_before(monkeypatch, "/users", run)
+    expected = Counter(duck(awkward_dir, sql.NIGHTLY_CHANGES).fetchall())
+    assert bag_of(run()) == bag_of(run()) == expected
+    outputs = Counter(marker.parents[1] for marker in tmp_path.rglob("_SUCCESS"))
+    assert list(outputs.values()) == [1] * 18
+    for table, updated in nightly.UPDATED.items():
+        final = read_published(spark, f"{tmp_path}/2025-02-01/{table.name}").drop(*updated)
+        assert bag_of(final) == bag_of(read_table(spark, awkward_dir, table.name).drop(*updated))
+
+
+def test_every_row_is_live_or_archived_through_stops_and_later_cutoffs(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    stored = read_stored(spark, sample_dir)
+    kept = archive.Archive(stored, str(tmp_path))
+
+    def archived_rows():
+        for name in archive.FOLLOWS:
+            assert bag_of(kept.live(name).union(kept.archived(name))) == bag_of(stored[name])
+            for field in TABLES[name].foreign_keys:
+                if field.parent in archive.FOLLOWS:
+                    assert kept.live(name).join(kept.archived(field.parent), field.name).isEmpty()
+        return sum(kept.archived(name).count() for name in archive.FOLLOWS)
+
+    kept.move_closed_deals(date(2023, 1, 1))
+    first = archived_rows()
+    stop_before(monkeypatch, "live/payments", lambda: kept.move_closed_deals(date(2023, 7, 1)))
+    assert archived_rows() == first > 0
+    expected = Counter(duck(sample_dir, sql.ARCHIVED_ROWS).fetchall())
+    for _ in range(2):
+        assert bag_of(archive.run_archive_closed_deals(spark, sample_dir, str(tmp_path))) == expected
+    assert archived_rows() == len(expected) > first
+
+
+def test_merged_accounts_lose_no_row_and_merge_no_further(spark, sample_dir, tmp_path):
+    def merged(tables, folder):
+        accounts.merge_duplicate_accounts(tables, f"{tmp_path}/{folder}")
+        names = ["users", "merged_accounts", *accounts.REFERENCES]
+        return {name: read_published(spark, f"{tmp_path}/{folder}/{name}") for name in names}
+
+    stored = read_stored(spark, sample_dir)
+    once = merged(stored, "once")
+    twice = merged(once, "twice")
+    assert stored["users"].count() - once["users"].count() == once["merged_accounts"].count() > 0
+    assert once["purchases"].where("buyer_id = seller_id").isEmpty()
+    assert twice.pop("merged_accounts").isEmpty()
+    assert all(bag_of(rows) == bag_of(once[name]) for name, rows in twice.items())
+    for name, columns in accounts.REFERENCES.items():
+        assert bag_of(once[name].drop(*columns)) == bag_of(stored[name].drop(*columns))
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_dormant_accounts_lose_their_contact_details_and_no_others_do(request, spark, data):
+    data_dir = request.getfixturevalue(data)
+    found = rows_of(accounts.run_erase_dormant_accounts(spark, data_dir))
+    before = duck(data_dir, "SELECT user_id, name, email, phone FROM users").fetchall()
+    stored = {value for row in before for value in row}
+
+    assert {row[:3] for row in found} == set(duck(data_dir, sql.ACCOUNT_FATES).fetchall())
+    for user_id, _, action, name, email, phone in found:
+        if action == "anonymized":
+            assert name == "ERASED" and len(phone) <= 10 and stored.isdisjoint({email, phone})
+            stored |= {email, phone}
+        else:
+            assert (user_id, name, email, phone) in before if action == "kept" else name is None
+
+
+def test_a_pseudonym_that_is_in_use_is_passed_over(spark, tmp_path):
+    people = [user(1, phone="x000000000"), user(2, email="x000000002@erased.invalid")]
+    rows = {"users": people, "products": [product(n, n, status="sold") for n in (1, 2)]}
+    stored = {name: frame(spark, name, rows.get(name, [])) for name in TABLES}
+    erased = accounts.erase_dormant_accounts(stored, str(tmp_path), date(2030, 1, 1))
+    assert sorted(as_text(erased.select("user_id", "phone"))) == ["1,x000000001", "2,x000000003"]

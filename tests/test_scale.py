@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from swapmeet.cli import find_jobs
 from swapmeet.model import SCHEMAS
 from swapmeet.session import build_session
+from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table
+from swapmeet.streaming.tables import DeliveryBacklog
 from tests.support import duck
 
 JOBS = [
@@ -47,6 +49,30 @@ JOBS = [
     "deals_above_seller_mean",
     "bought_together",
     "stream_payment_matching",
+    "stream_listing_history",
+    "stream_delivery_backlog",
+    "stream_negative_reviews",
+    "stream_monthly_sales",
+    "stream_status_counts",
+    "stream_failed_payment_bursts",
+    "stream_load_purchases",
+    "refresh_monthly_sales",
+    "nightly_upkeep",
+    "archive_closed_deals",
+    "merge_duplicate_accounts",
+    "erase_dormant_accounts",
+    "import_keyed_dumps",
+    "suggest_listing_price",
+    "suggest_listing_category",
+    "score_review_comments",
+    "predict_cancellation",
+    "predict_delivery_days",
+    "detect_fake_reviews",
+    "circular_trades",
+    "trade_components",
+    "trust_rank",
+    "review_rings",
+    "collector_communities",
 ]
 
 HOT_COLUMNS = ("batch_id", "seller_id", "buyer_id", "product_id", "purchase_id", "reviewed_id")
@@ -66,6 +92,9 @@ MINIATURE = {
 # Fewer rows than the hot key has in any stored table or log.
 FEW_ROWS = 12_000
 
+HISTORY_ROWS = 400_000
+TIMES = ("created", "paid", "delivered", "changed", "received")
+
 
 def write_hot_market(source, folder):
     """The tables of `source`, with a third of the rows moved to one value of each hot column."""
@@ -86,6 +115,24 @@ def plain_window(spark, data_dir):
     return read_table(spark, data_dir, "product_changes").withColumn("place", place)
 
 
+def small_batch(spark, data_dir):
+    """After a long history of events, a micro-batch about the newest purchases and the oldest."""
+    rows = spark.range(HISTORY_ROWS, numPartitions=40).selectExpr(
+        *[f"id AS {name}_id" for name in ("change", "purchase", "seller")],
+        *[f"TIMESTAMP_NTZ '2024-01-01' AS {name}_at" for name in TIMES],
+        "9.99 AS amount",
+        "'paid' AS status",
+    )
+    events = rows.select(*SCHEMAS["purchase_changes"].names)
+    spark.sparkContext.setLocalProperty("job", "history")
+    job = DeliveryBacklog(materialize(rows), f"{data_dir}/backlog")
+    job.apply(events, 0)
+    batch = materialize(events.where(f"purchase_id = 0 OR purchase_id > {HISTORY_ROWS - 100}"))
+    spark.sparkContext.setLocalProperty("job", "small_batch")
+    job.apply(batch, 1)
+    return batch
+
+
 def run_jobs(folder):
     spark = build_session(
         "local[8]",
@@ -102,28 +149,28 @@ def run_jobs(folder):
             "spark.eventLog.rolling.enabled": "false",
         },
     )
-    jobs = {**find_jobs(), "plain_window": plain_window}
+    jobs = {**find_jobs(), "plain_window": plain_window, "small_batch": small_batch}
 
     def run(name):
         spark.sparkContext.setLocalProperty("job", name)
         jobs[name](spark, str(folder)).write.format("noop").mode("overwrite").save()
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(run, [*reversed(JOBS), "plain_window"]))
+        list(pool.map(run, [*reversed(JOBS), "plain_window", "small_batch"]))
     spark.stop()
 
 
 @pytest.fixture(scope="module")
 def observed(large_dir, tmp_path_factory):
-    """Per job: the shuffled rows that each task of each stage read, and the text of its plans."""
+    """Per job: the shuffled and the stored rows that each task of each stage read, and its plans."""
     folder = tmp_path_factory.mktemp("hot")
     (folder / "events").mkdir()
     write_hot_market(large_dir, folder)
     with ProcessPoolExecutor(1, get_context("spawn")) as pool:
         pool.submit(run_jobs, folder).result()
 
-    plans, reads = {}, defaultdict(list)
-    by_job = defaultdict(lambda: {"stages": [], "plans": set()})
+    plans, reads, scans = {}, defaultdict(list), defaultdict(list)
+    by_job = defaultdict(lambda: {"stages": [], "scans": [], "plans": set()})
     (log,) = (folder / "events").glob("local-*")
     with log.open() as lines:
         for event in map(json.loads, lines):
@@ -133,10 +180,13 @@ def observed(large_dir, tmp_path_factory):
                 properties = event["Properties"]
                 seen = by_job[properties.get("job")]
                 seen["stages"] += [reads[stage] for stage in event["Stage IDs"]]
+                seen["scans"] += [scans[stage] for stage in event["Stage IDs"]]
                 seen["plans"].add(plans.get(properties.get("spark.sql.execution.id"), ""))
             elif "Task Metrics" in event:
                 shuffled = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
                 reads[event["Stage ID"]].append(shuffled)
+                scanned = event["Task Metrics"]["Input Metrics"]["Records Read"]
+                scans[event["Stage ID"]].append(scanned)
     return by_job
 
 
@@ -150,6 +200,11 @@ def test_a_plain_window_would_be_caught(observed):
     assert lopsided_stages(observed["plain_window"])
 
 
+def test_a_micro_batch_with_one_very_old_key_reads_little_of_the_history(observed):
+    purchases_and_events = 2 * HISTORY_ROWS
+    assert 0 < sum(map(sum, observed["small_batch"]["scans"])) < 0.2 * purchases_and_events
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_no_task_gets_the_rows_of_a_hot_key(observed, job):
     assert not lopsided_stages(observed[job])

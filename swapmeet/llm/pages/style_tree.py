@@ -61,7 +61,8 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     host = F.nullif(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))
     site = F.coalesce(host, F.xxhash64("html").cast("string"))
     sited = F.concat_ws(" ", site, whole_text("html"))
-    return materialize(map_column(pages, ["page_id", "url"], sited, _outlines, _OUTLINE))
+    outlines = map_column(pages, ["page_id", "url"], sited, _outlines, _OUTLINE)
+    return materialize(outlines, compression="zstd")
 
 
 def style_tree(outlines: DataFrame) -> DataFrame:

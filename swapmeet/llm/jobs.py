@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +12,9 @@ from swapmeet.llm.mixing import mix_sources, repeating
 from swapmeet.llm.pages.style_tree import extract_main_text
 from swapmeet.llm.quality import judge_quality
 from swapmeet.llm.search import quantized, top_k
-from swapmeet.llm.tasks import map_column, offsets_of
 from swapmeet.llm.tokens.bpe import LEXICON_WORDS, BytePairCodec
 from swapmeet.llm.tokens.ledger import TokenLedger
-from swapmeet.llm.tokens.shards import read_token_shards, write_token_shards
+from swapmeet.llm.tokens.shards import digest_token_shards, write_token_shards
 from swapmeet.llm.toxicity.scoring import ToxicityModel, score_toxicity
 from swapmeet.llm.toxicity.training import MAX_EXAMPLES, fit_toxicity
 from swapmeet.sources.scratch import new_folder
@@ -85,16 +80,9 @@ def run_token_shards(
     tokenizer_file: str | None = None,
 ) -> DataFrame:
     """Write all token ids as seekable Zstandard files, and report what reading them back gives."""
-
-    def digests(lists: pa.ListArray) -> tuple[pa.Array, list[int]]:
-        ids = lists.values.to_numpy()
-        spans = pairwise(offsets_of(lists).tolist())
-        return lists.value_lengths(), [zlib.crc32(ids[a:b].astype("<u4")) for a, b in spans]
-
     folder = work_dir or new_folder(spark, "token-shards")
     write_token_shards(read_corpus(spark, data_dir), folder, tokenizer_file)
-    stored, added = read_token_shards(spark, folder), "n_tokens long, ids_crc32 long"
-    return map_column(stored, ["doc_id", "start"], F.col("ids"), digests, added)
+    return digest_token_shards(spark, folder)
 
 
 def run_nearest_vectors(

@@ -47,6 +47,8 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cuts = np.flatnonzero(np.diff((before - before[0]) // SLICE_SIZE)) + 1
             for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
                 yield batch.slice(start, end - start)
+    # A worker outlives its task, and Arrow's allocator would keep what the task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(values: pa.Array) -> np.ndarray:

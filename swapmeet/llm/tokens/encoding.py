@@ -11,12 +11,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from swapmeet.llm.tokens.words import WordSplitter, concatenated, lists_by_owner, splits_into_words
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 2**19
-WORDS_PER_CALL = 2048
+WORDS_PER_CALL = 512
 
 IDS = pa.list_(pa.int32())
 
@@ -44,6 +45,9 @@ class Encoder:
         self.largest_id = max(self._tokenizer.get_vocab().values())
         added = [token["content"] for token in config["added_tokens"]]
         self._splitter = WordSplitter(added) if splits_into_words(config) else None
+        if self._splitter:
+            # The library gets whole words, and need not look for their edges again.
+            self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

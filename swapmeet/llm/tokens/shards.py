@@ -7,7 +7,8 @@ behind that a reader would see. Writing to the same folder again publishes a new
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 from uuid import uuid4
 
@@ -34,6 +35,9 @@ SHARD_DOCUMENTS = 2**19
 
 _INDEX = "doc_id long, n_tokens long, file string, frame long"
 
+# Makes columns from the ids of some documents.
+_Describe = Callable[[list[np.ndarray]], list]
+
 
 def write_token_shards(
     docs: DataFrame,
@@ -89,6 +93,29 @@ def read_token_shards(
     documents are read, and each frame's checksum is verified. Null and unknown ids find nothing,
     and asking twice finds a document once.
     """
+
+    def listed(ids: list[np.ndarray]) -> list[pa.Array]:
+        return [as_lists(np.cumsum([0, *map(len, ids)]), np.hstack(ids).astype(np.int32))]
+
+    return _read(spark, folder, wanted, listed, "ids array<int>")
+
+
+def digest_token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every document back, and give its `start`, `n_tokens` and `ids_crc32`.
+
+    The CRC covers the ids as little-endian 32-bit integers, so it can be compared with that of a
+    copy in any other format. The ids themselves never leave the reading process.
+    """
+
+    def digests(ids: list[np.ndarray]) -> list[list[int]]:
+        return [list(map(len, ids)), [zlib.crc32(one.astype("<u4")) for one in ids]]
+
+    return _read(spark, folder, None, digests, "n_tokens long, ids_crc32 long")
+
+
+def _read(
+    spark: SparkSession, folder: str, wanted: DataFrame | None, describe: _Describe, added: str
+) -> DataFrame:
     shards = read_published(spark, f"{folder}/manifest")
     if wanted is not None:
         editions = [shard["edition"] for shard in shards.head(1)]
@@ -101,11 +128,11 @@ def read_token_shards(
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
-                yield from _read_shard(uri, shard)
+                yield from _read_shard(uri, shard, describe)
 
     # A row of the manifest stands for a whole file, so the rows are spread whatever their size.
     spread = shards.repartition(shuffle_partitions(spark), "file")
-    return spread.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return spread.mapInArrow(read, f"doc_id long, start long, {added}")
 
 
 def _write_shards(
@@ -129,18 +156,16 @@ def _write_shards(
         yield pa.record_batch({"doc_id": pa.array(writer.doc_ids, pa.int64()), **index})
 
 
-def _read_shard(uri: str, shard: dict) -> Iterator[pa.RecordBatch]:
+def _read_shard(uri: str, shard: dict, describe: _Describe) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(uri)
     with file_system.open_input_file(f"{folder}/{shard['file']}") as file:
         reader = FrameReader(file)
         frames = np.array(shard.get("frames", range(len(reader.doc_ids))))
         cuts = np.flatnonzero(np.diff(reader.starts[frames] // SLICE_SIZE)) + 1
         for numbers in np.split(frames, cuts):
-            ids = [reader.ids(number) for number in numbers]
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array([reader.doc_ids[number] for number in numbers], pa.int64()),
-                    "start": shard["start"] + reader.starts[numbers],
-                    "ids": as_lists(np.cumsum([0, *map(len, ids)]), np.hstack(ids).astype("i4")),
-                }
-            )
+            columns = [
+                pa.array([reader.doc_ids[number] for number in numbers], pa.int64()),
+                shard["start"] + reader.starts[numbers],
+                *describe([reader.ids(number) for number in numbers]),
+            ]
+            yield pa.record_batch(columns, names=list(map(str, range(len(columns)))))

@@ -19,7 +19,9 @@ GROUPS = set("details dialog dl fieldset figure h1 menu ol ul".split())
 PARAGRAPHS = set(
     "address blockquote caption dd dt figcaption h2 h3 h4 h5 h6 li p pre summary th tr".split()
 )
-UNREAD = set("button iframe noscript object script select style svg template textarea title".split())
+UNREAD = set(
+    "button iframe noscript object script select style svg template textarea title".split()
+)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag closes if their own end tag was left out.
 CLOSED_BY = {"li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -43,12 +45,17 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 @dataclass
 class Node:
-    key: int
     parent: int
     tag: str
+    # The tag and names without their numbers, and its place among the siblings with that label.
+    label: str = ""
+    ordinal: int = 0
     furniture: bool = False
+    key: int = 0
     # The labels of its children in order, without immediate repeats: how it presents its content.
     style: list[str] = field(default_factory=list)
+    # Whether it holds a run of like containers, as a list of comments or teasers does.
+    records: bool = False
 
 
 @dataclass
@@ -64,7 +71,8 @@ class _Element:
     tag: str
     node: int
     unread: bool = False
-    unnamed_children: int = 0
+    # Per label, the ordinal of each of its children by what tells them apart.
+    children: dict[str, dict[str | int, int]] = field(default_factory=dict)
 
 
 class Outline(HTMLParser):
@@ -72,9 +80,9 @@ class Outline(HTMLParser):
 
     def __init__(self, host: str, html: str):
         super().__init__()
-        self.nodes = [Node(fingerprint(host), -1, "body")]
+        self.nodes = [Node(-1, "body", key=fingerprint(host))]
         self.blocks: list[Block] = []
-        self._places: dict[tuple[int, str], int] = {}
+        self._places: dict[tuple[int, str, int], int] = {}
         self._stack = [_Element("", 0)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -82,6 +90,11 @@ class Outline(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        # The second of three columns is not the same node as the second of two.
+        siblings = Counter((node.parent, node.label) for node in self.nodes)
+        for node in self.nodes[1:]:
+            place = f"{node.ordinal} of {siblings[node.parent, node.label]}"
+            node.key = fingerprint(f"{self.nodes[node.parent].key}/{node.label} {place}")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: value or "" for name, value in attrs}
@@ -145,18 +158,18 @@ class Outline(HTMLParser):
         label = f"{tag} {without_numbers(names)}"
         if parent.style[-1:] != [label]:
             parent.style.append(label)
+        elif tag in ("article", "div"):
+            parent.records = True
         if not names and tag in PARAGRAPHS:
             return holder.node
-        # Where no name tells the parts of a layout apart, their order or their numbers have to.
-        if not names and tag in ("div", "td"):
-            holder.unnamed_children += 1
-            label += str(holder.unnamed_children)
-        elif len(names) <= 4:
-            label += names
-        place = self._places.setdefault((holder.node, label), len(self.nodes))
+        # Siblings with the same names are one node. Without any, only their order tells them apart.
+        ordinals = holder.children.setdefault(label, {})
+        identity = len(ordinals) if not names and tag in ("div", "td") else names
+        ordinal = ordinals.setdefault(identity, len(ordinals))
+        place = self._places.setdefault((holder.node, label, ordinal), len(self.nodes))
         if place == len(self.nodes):
-            key = fingerprint(f"{parent.key}/{label}")
-            self.nodes.append(Node(key, holder.node, tag, self._is_furniture(tag, names)))
+            furniture = self._is_furniture(tag, names)
+            self.nodes.append(Node(holder.node, tag, label, ordinal, furniture))
         return place
 
     def _is_furniture(self, tag: str, names: str) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import dropwhile
 
 from swapmeet.llm.pages.outline import CONTAINERS
 
@@ -15,11 +16,11 @@ NOISE_LEVEL = 0.5
 # text has more than the second.
 DOMINANT_SHARE = 2 / 3
 OWN_TEXT_SHARE = 0.1
-# How many times the information counts that the author marked as `article` or `main`.
+# How many times information counts in an `article` or `main` element, or beside a title.
 LANDMARK_FACTOR = 4
 
 
-@dataclass
+@dataclass(eq=False)
 class Branch:
     """A node of a layout. The figures are those of all pages of the site that have the node."""
 
@@ -27,6 +28,7 @@ class Branch:
     tag: str
     furniture: bool
     styles: int
+    records: bool
     # Importances in [0, 1]: the entropies of how the node is laid out and of what it says.
     presentation: float
     content: float
@@ -55,15 +57,23 @@ class Branch:
 
     @property
     def weight(self) -> float:
-        return self.information * (LANDMARK_FACTOR if self.tag in ("article", "main") else 1)
+        titles = [child.information for child in self.children if child.is_title]
+        if titles or self.tag in ("article", "main"):
+            return sum(titles) + LANDMARK_FACTOR * (self.information - sum(titles))
+        return self.information
+
+    @property
+    def is_title(self) -> bool:
+        """Whether it is a top heading other than the name of the site."""
+        return self.tag == "h1" and self.content >= NOISE_LEVEL
 
 
 def kept_nodes(nodes: Sequence[Branch]) -> list[bool]:
     """For each node of a layout, parents first, whether its text belongs to the article.
 
     The article is the smallest branch with most of the information, which is text outside links
-    that differs from page to page. All around it goes, but for a title. Within it go the branches
-    of low importance, such as the buttons and notes that a template puts between paragraphs.
+    that differs from page to page. All around it goes, but for a title and a lead. Within it go the
+    branches of low importance, such as the notes that a template puts between paragraphs.
     """
     _link(nodes, [True] * len(nodes))
     # Comments and adverts vary as much as articles do, so their markup has to tell. It is
@@ -76,15 +86,26 @@ def kept_nodes(nodes: Sequence[Branch]) -> list[bool]:
     _link(nodes, readable)
 
     article = _article(nodes[0])
-    least = NOISE_LEVEL * article.importance
+    introduction = _introduction(nodes, article)
+    # Beside an article's own paragraphs, a list of records is one of comments or teasers.
+    plain = article.chars * article.content > article.information / 2
     kept: list[bool] = []
     for node, is_readable in zip(nodes, readable):
-        inside = node.parent >= 0 and kept[node.parent]
-        title = node.tag == "h1" and not any(child.titled for child in article.children)
-        kept.append(node is article or (is_readable and node.peak >= least and (inside or title)))
+        inside = node in introduction or (node.parent >= 0 and kept[node.parent])
+        noise = node.peak < NOISE_LEVEL * article.importance or (plain and node.records)
+        kept.append(node is article or (is_readable and inside and not noise))
     return kept
 
 
+def _introduction(nodes: Sequence[Branch], article: Branch) -> set[Branch]:
+    """For an article without a title in it: the titles, and its siblings that follow one."""
+    if any(child.titled for child in article.children):
+        return set()
+    earlier = [node for node in nodes[: nodes.index(article)] if node.parent == article.parent]
+    lead = dropwhile(lambda node: not node.is_title, earlier)
+    return {*lead, *(node for node in nodes if node.tag == "h1")}
+
+
 def _link(nodes: Sequence[Branch], included: Sequence[bool]) -> None:
     for node in nodes:
         node.children = []

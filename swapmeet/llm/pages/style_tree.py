@@ -29,10 +29,10 @@ HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#\s]*)"
 _OUTLINE = """
     layout binary,
     nodes array<struct<key: long, parent: int, tag: string, furniture: boolean>>,
-    features array<struct<key: long, feature: long, chars: long, plain: long>>,
+    features array<struct<key: long, feature: long, chars: long, plain: long, records: boolean>>,
     blocks array<struct<node: int, text: string>>
 """
-_BRANCH = ("parent", "tag", "furniture", "styles", "presentation", "content", "chars")
+_BRANCH = ("parent", "tag", "furniture", "styles", "records", "presentation", "content", "chars")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -80,14 +80,15 @@ def style_tree(outlines: DataFrame) -> DataFrame:
 
     is_style = F.col("chars") == 0
     styled = F.when(is_style, F.col("pages"))
-    pages = F.sum(styled)
+    pages, records = F.sum(styled), F.bool_or("records").alias("records")
     return (
         outlines.select(F.inline("features"))
         .groupBy("key", "feature")
-        .agg(F.count("*").alias("pages"), *summed(["chars", "plain"]))
+        .agg(F.count("*").alias("pages"), *summed(["chars", "plain"]), records)
         .groupBy("key")
         .agg(
             F.count_if(is_style).alias("styles"),
+            records,
             # Rounding hides the order in which the sums were taken.
             F.round(importance(styled, pages), 9).alias("presentation"),
             F.round(importance(F.col("plain"), F.sum("chars")), 9).alias("content"),
@@ -107,8 +108,8 @@ def _outline(host: str, html: str) -> tuple[bytes, list[tuple], list[tuple], lis
         feature = page.nodes[block.node].key, fingerprint(without_numbers(block.text))
         chars[feature] += len(block.text)
         plain[feature] += block.plain
-    texts = [(*feature, chars[feature], plain[feature]) for feature in chars]
-    styles = [(node.key, fingerprint(f"\n{node.style}"), 0, 0) for node in page.nodes]
+    texts = [(*feature, chars[feature], plain[feature], False) for feature in chars]
+    styles = [(node.key, fingerprint(f"\n{node.style}"), 0, 0, node.records) for node in page.nodes]
     nodes = [(node.key, node.parent, node.tag, node.furniture) for node in page.nodes]
     blocks = [(block.node, block.text) for block in page.blocks]
     return xxh3_128_digest(repr(nodes).encode()), nodes, styles + texts, blocks

@@ -4,6 +4,8 @@ import html
 import random
 import re
 
+import pytest
+
 from swapmeet.llm.jobs import read_corpus, run_main_text
 from swapmeet.llm.pages.style_tree import extract_main_text
 from tests.llm.support import by_id, prose, with_clashes
@@ -55,6 +57,32 @@ def test_marked_furniture_goes_even_if_it_differs_on_every_page(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='c71'>{title}{lead}{body}</div><div class='c72'>{comments}</div>",
+        "<div>{title}<div>{lead}</div><div>{body}</div><div>{comments}</div></div>",
+        "<main>{title}{lead}{body}<div class='kq'><h3>Voices</h3>{comments}</div></main>",
+        "<table><tr><td>{comments}<td>{title}{lead}{body}</table>",
+    ],
+)
+def test_unmarked_comments_and_notices_go(spark, layout):
+    pages, articles = [], []
+    for number in range(12):
+        title, lead, *body = [prose(f"{number} {part}", 25) for part in range(3 + number)]
+        voices = [prose(f"{number} voice {part}", 12) for part in range(number % 4)]
+        content = layout.format(
+            title=f"<h1>{title}</h1>",
+            lead=paragraphs([lead]),
+            body=f"{paragraphs(body[:-1])}<ul><li>{body[-1]}</ul>",
+            comments="".join(f"<div><b>Reader</b><p>{voice}</p></div>" for voice in voices),
+        )
+        notice = f"<div>{prose(1, 20)}</div>" if number % 2 else ""
+        pages.append(f"{notice}{content}<div>{prose(2, 20)}</div>")
+        articles.append("\n".join([title, lead, *body]))
+    assert extracted(spark, pages) == articles
+
+
 def test_markup_references_and_white_space(spark):
     long = prose(1, 100_000)
     cases = {
@@ -63,7 +91,7 @@ def test_markup_references_and_white_space(spark):
         "just  text": "just text",
         "<nav>menu</nav><footer>legal</footer>": "",
         "<p> a\n\t<b>b</b>c<br>d &amp;lt; &#x1F600; &eacute; 1 < 2": "a bc d &lt; 😀 é 1 < 2",
-        "<title>t</title><style>p{}</style><p>a<script>x='</p>'</script>b<!-- <p>c --><p>d": "ab\nd",
+        "<title>t</title><style>p{}</style>a<script>x='</p>'</script>b<!-- <p>c --><p>d": "ab\nd",
         "<p>a<span hidden><span>x</span>y</span> b</p><![odd]></div><ul><li>c<li>d": "a b\nc\nd",
         "<div>" * 3000 + "deep": "deep",
         paragraphs([long, "end"]): f"{long}\nend",

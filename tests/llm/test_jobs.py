@@ -50,7 +50,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, library_ids
     _, civil, shortened, distinct, mixed, encoded = results
 
     labels = jobs.read_corpus(spark, sample_dir, "labels")
-    before, after = (bag_of(rows.select("toxic")) for rows in (labels, labels.join(civil, "doc_id")))
+    before = bag_of(labels.select("toxic"))
+    after = bag_of(labels.join(civil, "doc_id").select("toxic"))
     assert after[(1,)] <= 0.1 * before[(1,)] and after[(0,)] >= 0.98 * before[(0,)]
     assert shortened.join(civil, ["doc_id", "text"], "left_anti").count() > 0
     assert shortened.where("n_chars != length(text)").count() == 0

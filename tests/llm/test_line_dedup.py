@@ -51,7 +51,7 @@ def test_bytes_decide_even_if_every_chunk_is_suspected(spark, monkeypatch):
 
 def test_a_passage_is_removed_wherever_it_is_shifted_to_and_nothing_else_is(spark):
     passage = lines_from(0, 60)
-    originals = [lines_from(100 * i, i) + passage + lines_from(-100 * i - 5000, 3) for i in range(1, 9)]
+    originals = [lines_from(100 * i, i) + passage + lines_from(1000 * i, 3) for i in range(1, 9)]
     cleaned = by_id(remove_repeated_chunks(documents(spark, list(map("\n".join, originals)))))
     assert cleaned[0].text == "\n".join(originals[0])
     for doc_id, lines in list(enumerate(originals))[1:]:

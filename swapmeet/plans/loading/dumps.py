@@ -74,8 +74,9 @@ def judge_dump(dump: DataFrame, table: Table, stored: Mapping[str, DataFrame]) -
     lines = lines.join(held.select(table.key, "held_line_id", row.alias("held")), table.key, "left")
     if table.unique_fields:
         values = _resources(table.unique_fields)
-        taken = lines.select("line_id", values).join(held.select("held_line_id", values), "resource")
-        taken = taken.where(in_time).select("line_id", F.lit(True).alias("taken")).distinct()
+        holders = held.select("held_line_id", values)
+        taken = lines.select("line_id", values).join(holders, "resource").where(in_time)
+        taken = taken.select("line_id", F.lit(True).alias("taken")).distinct()
         lines = lines.join(splittable(taken), "line_id", "left")
         outcome = outcome.when(F.col("taken"), "taken")
     return lines.select(
@@ -118,7 +119,8 @@ def _checked(dump: DataFrame, table: Table, stored: Mapping[str, DataFrame]) ->
     faults += [~F.expr(check.condition) for check in table.checks]
     fitted = {name: fit_length(F.col(name), limit) for name, limit in limits.items()}
     lines = dump.select("line_id", *table.columns).withColumns(fitted)
-    lines = lines.withColumns({"invalid": reduce(or_, faults).eqNullSafe(True), "orphan": F.lit(False)})
+    invalid = reduce(or_, faults).eqNullSafe(True)
+    lines = lines.withColumns({"invalid": invalid, "orphan": F.lit(False)})
     for field in table.foreign_keys:
         keys = stored[field.parent].select(F.col(TABLES[field.parent].key).alias("parent"))
         lines = lines.join(keys, F.col(field.name) == F.col("parent"), "left")

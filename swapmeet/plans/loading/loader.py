@@ -125,7 +125,8 @@ class Loader:
     def _not_yet_judged(self, feed: DataFrame, number: int) -> DataFrame:
         # The lower bound lets the scan skip the files of older loads.
         first_line = feed.agg(F.min("line_id")).scalar()
-        recent = self._judged.read(number - 1).select("line_id").where(F.col("line_id") >= first_line)
+        judged = self._judged.read(number - 1).select("line_id")
+        recent = judged.where(F.col("line_id") >= first_line)
         return feed.join(lookup_side(recent, feed, ["line_id"]), "line_id", "left_anti")
 
     def _stored(self) -> dict[str, DataFrame]:

@@ -59,7 +59,9 @@ def price_change_effect(
         "days_before": F.col("day") - day_number("created_at"),
         "days_after": F.coalesce(last_day - F.col("day"), F.lit(0)),
     }
-    observed = {name: F.greatest(F.least(span, F.lit(days)), F.lit(0)) for name, span in spans.items()}
+    observed = {
+        name: F.greatest(F.least(span, F.lit(days)), F.lit(0)) for name, span in spans.items()
+    }
     return (
         with_listing(edited, products, "category", "price", "created_at")
         .where(step != 0)

@@ -95,13 +95,14 @@ def overdue_deliveries(purchases: DataFrame, as_of: date | None = None) -> DataF
     A week is alarming from a seller who always ships at once, and normal from another.
     `deliveries` tells how many deals that p90 rests on.
     """
-    usual = delivery_times(purchases).select("seller_id", "p90_seconds", "deliveries")
+    record = ("p90_seconds", "deliveries")
+    usual = delivery_times(purchases).select("seller_id", *record)
     return (
         purchases.where(awaits_delivery())
         .withColumn("waited_seconds", whole_seconds("paid_at", today(as_of).cast(TIME)))
         .join(splittable(usual), "seller_id")
         .where(F.col("waited_seconds") > F.col("p90_seconds"))
-        .select("purchase_id", "seller_id", "amount", "paid_at", "waited_seconds", *usual.columns[1:])
+        .select("purchase_id", "seller_id", "amount", "paid_at", "waited_seconds", *record)
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
-from itertools import groupby
+from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,10 +72,11 @@ def created_in(months: Iterable[str]) -> Column:
     def start(number: int) -> Column:
         return F.make_date(F.lit(number // 12), F.lit(number % 12 + 1), F.lit(1)).cast(TIME)
 
-    numbers = sorted(int(month[:-3]) * 12 + int(month[-2:]) - 1 for month in months)
-    runs = [list(run) for _, run in groupby(enumerate(numbers), lambda pair: pair[1] - pair[0])]
+    numbers = {int(month[:-3]) * 12 + int(month[-2:]) - 1 for month in months}
+    # Where a run of consecutive months begins, and where it has ended.
+    edges = sorted(numbers ^ {number + 1 for number in numbers})
     time = F.col("created_at")
-    return reduce(or_, [(time >= start(run[0][1])) & (time < start(run[-1][1] + 1)) for run in runs])
+    return reduce(or_, [(time >= start(a)) & (time < start(b)) for a, b in batched(edges, 2)])
 
 
 def _hash() -> Column:

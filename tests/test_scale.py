@@ -162,7 +162,7 @@ def run_jobs(folder):
 
 @pytest.fixture(scope="module")
 def observed(large_dir, tmp_path_factory):
-    """Per job: the shuffled and the stored rows that each task of each stage read, and its plans."""
+    """Per job: the shuffled and stored rows that each stage's tasks read, and its plans."""
     folder = tmp_path_factory.mktemp("hot")
     (folder / "events").mkdir()
     write_hot_market(large_dir, folder)

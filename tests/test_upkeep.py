@@ -1,6 +1,5 @@
 """What the upkeep jobs write, and that applying them again changes nothing."""
 
-import re
 from collections import Counter
 from datetime import date
 
@@ -149,7 +148,7 @@ def test_a_refresh_takes_in_purchases_that_were_added_or_changed_since(spark, tm
 def test_the_months_to_refresh_reach_the_scan(spark, sample_dir):
     months = ["2023-12", "2024-01", "2024-05"]
     chosen = read_table(spark, sample_dir, "purchases").where(created_in(months))
-    assert re.search(r"PushedFilters: \[Or\(And\(GreaterThanOrEqual\(created", executed_plan(chosen))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(created_at" in executed_plan(chosen)
     assert sorted({time[:7] for time in as_text(chosen.select("created_at"))}) == months
 
 
@@ -167,7 +166,7 @@ def stop_before(monkeypatch, ending, run):
         run()
 
 
-def test_the_nightly_job_resumes_without_repeating_a_stage(spark, awkward_dir, tmp_path, monkeypatch):
+def test_the_nightly_job_resumes_and_repeats_no_stage(spark, awkward_dir, tmp_path, monkeypatch):
     def run():
         return nightly.run_nightly_upkeep(spark, awkward_dir, str(tmp_path))
 
@@ -201,7 +200,8 @@ def test_every_row_is_live_or_archived_through_stops_and_later_cutoffs(
     assert archived_rows() == first > 0
     expected = Counter(duck(sample_dir, sql.ARCHIVED_ROWS).fetchall())
     for _ in range(2):
-        assert bag_of(archive.run_archive_closed_deals(spark, sample_dir, str(tmp_path))) == expected
+        moved = archive.run_archive_closed_deals(spark, sample_dir, str(tmp_path))
+        assert bag_of(moved) == expected
     assert archived_rows() == len(expected) > first
 
 

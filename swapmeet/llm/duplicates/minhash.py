@@ -53,20 +53,20 @@ class Similarity:
         """Columns of set sizes, digests of the word sequences, and signatures."""
         return zip(*map(self._sketch, texts.cast(pa.binary()).to_pylist()))
 
+    def shingle_hashes(self, texts: pa.Array) -> list[list[np.ndarray]]:
+        """A column with the hashes of each text's shingles."""
+        return [[self._hashes(_words(text)).view(np.int64) for text in texts.to_pylist()]]
+
     def screen(self, tile: list[dict]) -> Iterator[dict]:
         """The members of a tile that may have a link in it, with the `partners` left to check.
 
         Pairs are compared a batch of signature values at a time, and go as soon as the posterior
         probability of their reaching the threshold is too small.
         """
-        ids, components, sizes, probes = (
-            np.array([member[name] for member in tile])
-            for name in ("doc_id", "component", "n_shingles", "probe")
-        )
+        ids, sizes = _column(tile, "doc_id"), _column(tile, "n_shingles")
         signatures = np.frombuffer(b"".join(member["signature"] for member in tile), np.uint8)
         signatures = signatures.reshape(len(tile), -1)
-        meets = ids[:, None] < ids if tile[0]["left"] == tile[0]["right"] else ~probes
-        a, b = np.nonzero(probes[:, None] & meets & (components[:, None] != components))
+        a, b = _pairs_with_hubs(tile) if "hubs" in tile[0] else _pairs_with_probes(tile)
         fit = 100 * np.minimum(sizes[a], sizes[b]) >= self.percent * np.maximum(sizes[a], sizes[b])
         a, b = a[fit], b[fit]
 
@@ -127,18 +127,21 @@ class Similarity:
         shifted = [words[i:] for i in range(min(self.shingle_words, len(words)))]
         return map(b" ".join, zip(*shifted))
 
-    def _sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
-        words = _words(text)
-        if not words:
-            return 0, None, None
+    def _hashes(self, words: list[bytes]) -> np.ndarray:
+        """The distinct 64-bit hashes of the shingles of at least one word."""
         hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         length = min(self.shingle_words, len(words))
         shingles = np.zeros(len(words) - length + 1, np.uint64)
         for i in range(length):
             shingles = shingles * _MIX_64 + hashes[i : i + len(shingles)]
         shingles.sort()
-        distinct = 1 + np.count_nonzero(shingles[1:] != shingles[:-1])
+        return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
+    def _sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
+        words = _words(text)
+        if not words:
+            return 0, None, None
+        shingles = self._hashes(words)
         values = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
         lowest = np.full(len(self._multipliers), 2**32 - 1, np.uint32)
         for start in range(0, len(values), SHINGLES_PER_STEP):
@@ -146,7 +149,7 @@ class Similarity:
             np.minimum(lowest, permuted.min(axis=0), out=lowest)
         # One byte of each minimum is kept. Chance agreement can only add candidates.
         signature = (lowest * _MIX_32 >> np.uint32(24)).astype(np.uint8)
-        return distinct, sha256(b" ".join(words)).digest()[:20], signature.tobytes()
+        return len(shingles), sha256(b" ".join(words)).digest()[:20], signature.tobytes()
 
 
 def least_matches(compared: int, threshold: float, doubt: float) -> int:
@@ -164,6 +167,24 @@ def least_matches(compared: int, threshold: float, doubt: float) -> int:
     return sum(mass < doubt for mass in accumulate(map(chance_of, range(compared))))
 
 
+def _pairs_with_hubs(tile: list[dict]) -> tuple[np.ndarray, ...]:
+    """The places in the tile of each member and of the `hubs` that it names."""
+    places = {member["doc_id"]: place for place, member in enumerate(tile)}
+    pairs = [(place, places[hub]) for place, member in enumerate(tile) for hub in member["hubs"]]
+    return tuple(np.array(pairs).T)
+
+
+def _pairs_with_probes(tile: list[dict]) -> tuple[np.ndarray, ...]:
+    """The places of each `probe` and of the members of other components that it has to meet."""
+    ids, components, probes = (_column(tile, name) for name in ("doc_id", "component", "probe"))
+    meets = ids[:, None] < ids if tile[0]["left"] == tile[0]["right"] else ~probes
+    return np.nonzero(probes[:, None] & meets & (components[:, None] != components))
+
+
+def _column(tile: list[dict], name: str) -> np.ndarray:
+    return np.array([member[name] for member in tile])
+
+
 def _words(text: bytes) -> list[bytes]:
     """On bytes, `lower` changes only A-Z and `split` cuts only at ASCII white space."""
     return text.lower().split()

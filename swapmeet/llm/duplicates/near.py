@@ -8,6 +8,9 @@ share a bucket, that is, one band of their signatures. No bucket's pairs are eve
 2. Where a bucket still holds several components, the members outside its largest are compared with
    all the others, in tiles of bounded size. So every candidate pair is either compared or already
    connected, and nothing is capped.
+
+A passage that very many texts share would crowd a bucket with documents that are not alike. Those
+with too many shingles of their own to reach the threshold leave the buckets first.
 """
 
 from __future__ import annotations
@@ -26,9 +29,12 @@ from swapmeet.sources.scratch import materialize
 BLOCK_MEMBERS = 256
 # Blocks of long documents have fewer members, so that a tile's sets fit in memory.
 BLOCK_SHINGLES = 250_000
+# For the members of a bucket with more blocks than this, it pays to count their own shingles.
+CROWDED_BLOCKS = 2
 
+_BUCKET = ["band", "bucket"]
 # In a tile, the probes of block `left` meet the members of block `right`.
-_TILE = ["band", "bucket", "left", "right"]
+_TILE = [*_BUCKET, "left", "right"]
 _SCREENED = (
     "band int, bucket long, left long, right long, doc_id long, component long,"
     " partners array<long>"
@@ -83,10 +89,13 @@ class _Search:
     ):
         self._sketches = sketches
         self._similarity = similarity
-        self._members = materialize(self._shared_buckets(block_members))
+        self._members = _in_shared_buckets(self._memberships(block_members))
         candidates = materialize(self._members.select("doc_id").distinct())
         texts = texts.join(broadcast_if_fits(candidates), "doc_id", "left_semi")
         self._texts = materialize(texts.withColumn("text", F.col("text").cast("binary")))
+        crowded = self._members.where(F.col("blocks") > CROWDED_BLOCKS).select("doc_id")
+        if not crowded.isEmpty():
+            self._members = self._without_hopeless(materialize(crowded.distinct()))
 
     def components(self) -> DataFrame:
         """(`node`, `label`) for every document with a link."""
@@ -100,43 +109,65 @@ class _Search:
         )
         return relabelled.union(merged.toDF("node", "label").join(stars, "node", "left_anti"))
 
-    def _shared_buckets(self, block_members: int) -> DataFrame:
-        """The members of buckets that have several, each with the `load` it puts on a block."""
+    def _memberships(self, block_members: int) -> DataFrame:
+        """Each document's bucket in every band, and the `load` that it puts on a block."""
         rows = self._similarity.band_rows
-        members = self._sketches.withColumn(
-            "band", F.explode(F.sequence(F.lit(0), F.lit(self._similarity.bands - 1)))
-        ).select(
+        bands = F.explode(F.sequence(F.lit(0), F.lit(self._similarity.bands - 1)))
+        return self._sketches.withColumn("band", bands).select(
             "band",
             F.xxhash64(F.substring("signature", F.col("band") * rows + 1, rows)).alias("bucket"),
             "doc_id",
+            "n_shingles",
             F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_members)).alias("load"),
         )
-        buckets = (
-            members.groupBy("band", "bucket")
-            .agg(F.min("doc_id").alias("first"), F.count("*").alias("size"), _blocks(F.sum("load")))
-            .where("size > 1")
-            .drop("size")
+
+    def _without_hopeless(self, suspects: DataFrame) -> DataFrame:
+        """The memberships, but for those in which one of the `suspects` provably has no link.
+
+        Sets of sizes a and b at similarity t share t / (1 + t) * (a + b) shingles. A document can
+        share only those that a member of its buckets has, and b is at least the bucket's smallest.
+        """
+        members, percent = self._members, self._similarity.percent
+        buckets = members.join(suspects, "doc_id", "left_semi").select(*_BUCKET).distinct()
+        nearby = members.join(splittable(buckets), _BUCKET, "left_semi").select("doc_id").distinct()
+        texts = self._texts.join(nearby, "doc_id", "left_semi")
+        hash_them = self._similarity.shingle_hashes
+        own = (
+            map_column(texts, ["doc_id"], F.col("text"), hash_them, "hashes array<long>")
+            .select("doc_id", F.explode("hashes").alias("hash"))
+            .groupBy("hash")
+            .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+            .where("doc_id = last")
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("own"))
+            .join(suspects, "doc_id", "left_semi")
         )
-        return members.join(broadcast_if_fits(materialize(buckets)), ["band", "bucket"])
+        shareable = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+        enough = (100 + percent) * shareable >= percent * (F.col("n_shingles") + F.col("smallest"))
+        hopeful = members.join(own, "doc_id", "left").where(enough)
+        return _in_shared_buckets(materialize(hopeful.drop("own", "first", "smallest", "blocks")))
 
     def _star_tiles(self) -> DataFrame:
-        """Tiles in which one document meets the other members of all buckets that it heads."""
+        """Tiles in which every document meets the first members of all its buckets, its hubs.
+
+        A document joins one tile only, that of its smallest hub, and its other hubs come to it.
+        """
         spokes = (
             self._members.where(F.col("doc_id") != F.col("first"))
-            .groupBy("first", "doc_id")
-            .agg(F.max("blocks").alias("blocks"))
-            .select("first", (1 + _block_among("blocks")).alias("right"), "doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_set("first").alias("hubs"), F.max("blocks").alias("blocks"))
         )
-        hubs = spokes.select("first", "right", F.col("first").alias("doc_id")).distinct()
-        return spokes.union(hubs).select(
+        placed = spokes.select(
             F.lit(0).alias("band"),
-            F.col("first").alias("bucket"),
+            F.array_min("hubs").alias("bucket"),
             F.lit(0).cast("long").alias("left"),
-            "right",
-            "doc_id",
-            F.col("doc_id").alias("component"),
-            (F.col("doc_id") == F.col("first")).alias("probe"),
+            (1 + _block_among("blocks")).alias("right"),
+            "hubs",
+            F.posexplode(F.array_prepend("hubs", F.col("doc_id"))).alias("place", "doc_id"),
         )
+        own_hubs = F.when(F.col("place") == 0, F.col("hubs")).otherwise(F.array())
+        tiles = placed.withColumns({"component": F.col("doc_id"), "hubs": own_hubs})
+        return splittable(tiles.drop("place").distinct())
 
     def _remaining_tiles(self, labels: DataFrame) -> DataFrame:
         """Tiles that cover the pairs of a bucket which are neither compared nor connected yet.
@@ -149,21 +180,11 @@ class _Search:
             .withColumn("component", F.coalesce("label", "doc_id"))
             .select("band", "bucket", "doc_id", "load", "component")
         )
-        parts = members.groupBy("band", "bucket", "component").agg(F.sum("load").alias("load"))
-        mixed = (
-            parts.groupBy("band", "bucket")
-            .agg(
-                F.max(F.struct("load", "component"))["component"].alias("main"),
-                _blocks(F.max("load"), "main_blocks"),
-                _blocks(F.sum("load") - F.max("load"), "probe_blocks"),
-            )
-            .where("probe_blocks > 0")
-        )
         in_main, probe_blocks = F.col("component") == F.col("main"), F.col("probe_blocks")
         block = F.when(in_main, probe_blocks + _block_among("main_blocks"))
         met = probe_blocks + F.when(in_main, 0).otherwise(F.col("main_blocks"))
         return (
-            members.join(splittable(mixed), ["band", "bucket"])
+            members.join(splittable(_mixed_buckets(members)), _BUCKET)
             .withColumn("block", block.otherwise(_block_among("probe_blocks")))
             .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
             .select(
@@ -185,6 +206,33 @@ class _Search:
         return materialize(map_groups(full, _TILE, self._similarity.confirm, "src long, dst long"))
 
 
+def _in_shared_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that have several, with the bucket's `first` id, and its sizes."""
+    summary = F.min("doc_id").alias("first"), F.min("n_shingles").alias("smallest")
+    buckets = (
+        members.groupBy(*_BUCKET)
+        .agg(*summary, _blocks(F.sum("load")), F.count("*").alias("size"))
+        .where("size > 1")
+        .drop("size")
+    )
+    return materialize(members.join(broadcast_if_fits(materialize(buckets)), _BUCKET))
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components: the `main` one, and the blocks in and outside it."""
+    return (
+        members.groupBy(*_BUCKET, "component")
+        .agg(F.sum("load").alias("load"))
+        .groupBy(*_BUCKET)
+        .agg(
+            F.max(F.struct("load", "component"))["component"].alias("main"),
+            _blocks(F.max("load"), "main_blocks"),
+            _blocks(F.sum("load") - F.max("load"), "probe_blocks"),
+        )
+        .where("probe_blocks > 0")
+    )
+
+
 def _blocks(load: Column, name: str = "blocks") -> Column:
     return F.ceil(load / BLOCK_SHINGLES).alias(name)
 

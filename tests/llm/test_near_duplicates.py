@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from swapmeet.llm.duplicates import near
 from swapmeet.llm.duplicates.minhash import Similarity
 from swapmeet.llm.duplicates.near import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
@@ -47,6 +48,23 @@ def test_clouds_and_chains_around_the_threshold_equal_brute_force(spark, block_m
     assert sorted(rows_of(found)) == brute_force(texts)
 
 
+def test_huge_groups_and_a_common_passage_cost_in_proportion_to_their_size(spark, monkeypatch):
+    def counting(tiles, *arguments, map_groups=near.map_groups):
+        tile_rows.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    chance, third, tile_rows = random.Random(0), 3000, []
+    texts = [prose(-1, 100)] * third + [edited(prose(0, 200), chance, 1) for _ in range(third)]
+    texts += [prose("passage", 80) + " " + prose(seed + 2, 22) for seed in range(third)]
+    texts.append(texts[-1] + " again")
+    monkeypatch.setattr(near, "map_groups", counting)
+    found = near_duplicate_groups(documents(spark, texts), block_members=16).orderBy("doc_id")
+
+    expected = [0] * third + [third] * third + [*range(2 * third, 3 * third), 3 * third - 1]
+    assert [row.component_id for row in found.collect()] == expected
+    assert sum(tile_rows) < 10 * len(texts)
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     long = prose(5, 60_000)
     texts = [prose(1, 304), prose(1, 404), prose(2, 303), prose(2, 404)]

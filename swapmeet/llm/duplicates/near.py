@@ -29,6 +29,8 @@ from swapmeet.sources.scratch import materialize
 BLOCK_MEMBERS = 256
 # Blocks of long documents have fewer members, so that a tile's sets fit in memory.
 BLOCK_SHINGLES = 250_000
+# Only the hubs are copied when a star is divided, so its tiles can be smaller than a block.
+STARS_PER_BLOCK = 8
 # For the members of a bucket with more blocks than this, it pays to count their own shingles.
 CROWDED_BLOCKS = 2
 
@@ -152,14 +154,16 @@ class _Search:
 
         A document joins one tile only, that of its smallest hub, and its other hubs come to it.
         """
-        spokes = (
+        spokes = materialize(
             self._members.where(F.col("doc_id") != F.col("first"))
             .groupBy("doc_id")
-            .agg(F.collect_set("first").alias("hubs"), F.max("blocks").alias("blocks"))
+            .agg(F.collect_set("first").alias("hubs"), F.max("load").alias("load"))
+            .withColumn("bucket", F.array_min("hubs"))
         )
-        placed = spokes.select(
+        stars = spokes.groupBy("bucket").agg(_blocks(F.sum("load") * STARS_PER_BLOCK))
+        placed = spokes.join(splittable(stars), "bucket").select(
             F.lit(0).alias("band"),
-            F.array_min("hubs").alias("bucket"),
+            "bucket",
             F.lit(0).cast("long").alias("left"),
             (1 + _block_among("blocks")).alias("right"),
             "hubs",

@@ -135,7 +135,7 @@ def _target_per_weight(sources: DataFrame, share: float) -> float:
 
 def _with_cutoffs(targets: DataFrame, draws: DataFrame) -> DataFrame:
     """Add the largest key of the prefix whose sizes come nearest to the source's remainder."""
-    summed = scan(draws, ["source"], ["key"], through=running_sum("size"))
+    summed = scan(draws, ["source"], ["key", "size"], through=running_sum("size"))
     remainders = broadcast_if_fits(targets.select("source", "remainder"), F.octet_length("source"))
     cutoffs = (
         join_with_nulls(summed, remainders, ["source"])

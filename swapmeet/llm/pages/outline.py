@@ -40,6 +40,8 @@ FURNITURE_WORDS = set(
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NUMBER = re.compile(r"[0-9]+")
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -87,8 +89,10 @@ class Outline(HTMLParser):
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link, self._linked = False, 0
-        self.feed(html)
-        self.close()
+        self.feed(_ABSURD_REFERENCE.sub("\ufffd", html))
+        # A tag or comment that the end of the page cuts off is dropped, as browsers drop it.
+        if not _MARKUP.match(self.rawdata):
+            self.close()
         self._end_block()
         # The second of three columns is not the same node as the second of two.
         siblings = Counter((node.parent, node.label) for node in self.nodes)

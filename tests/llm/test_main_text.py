@@ -93,6 +93,10 @@ def test_markup_references_and_white_space(spark):
         "<p> a\n\t<b>b</b>c<br>d &amp;lt; &#x1F600; &eacute; 1 < 2": "a bc d &lt; 😀 é 1 < 2",
         "<title>t</title><style>p{}</style>a<script>x='</p>'</script>b<!-- <p>c --><p>d": "ab\nd",
         "<p>a<span hidden><span>x</span>y</span> b</p><![odd]></div><ul><li>c<li>d": "a b\nc\nd",
+        "cut off <a href='": "cut off",
+        "R&D <!-- cut off": "R&D",
+        "AT&T": "AT&T",
+        "&#" + "9" * 5000 + ";": "\ufffd",
         "<div>" * 3000 + "deep": "deep",
         paragraphs([long, "end"]): f"{long}\nend",
     }

@@ -6,6 +6,7 @@ import pytest
 import zstandard
 
 from swapmeet.llm.jobs import read_corpus, run_token_shards
+from swapmeet.llm.tokens import shards
 from swapmeet.llm.tokens.frames import FrameReader, FrameWriter
 from swapmeet.llm.tokens.shards import read_token_shards, write_token_shards
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
@@ -50,6 +51,22 @@ def test_shards_hold_the_library_ids_in_order_and_any_decoder_reads_them(
     assert found == [row for row in expected if row[0] in (ids[3], ids[50])]
 
 
+def test_a_failed_write_leaves_the_last_edition_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    def lost(*_):
+        raise OSError("made-up failure")
+
+    def stored_ids():
+        return sorted(row.doc_id for row in read_token_shards(spark, str(tmp_path)).collect())
+
+    write_token_shards(documents(spark, ["a"]), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(shards, "publish", lost)
+        write_token_shards(documents(spark, ["a", "b"]), str(tmp_path))
+    assert stored_ids() == [0]
+    write_token_shards(documents(spark, ["a", "b"]), str(tmp_path))
+    assert stored_ids() == [0, 1]
+
+
 def test_a_damaged_frame_is_noticed_and_does_not_affect_the_others():
     content = small_file()
     # The damage is made up for the test: one bit of the first document's ids.

@@ -25,7 +25,6 @@ from swapmeet.llm.toxicity.words import SEED_LEXICON, TOKEN, entries_for, normal
 from swapmeet.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
-CANDIDATE_ENTRIES = 20_000
 MIN_PRECISION = 0.5
 # An entry gains up to 2 for each unexplained toxic document, and loses 1 for each clean one.
 MIN_GAIN = 3
@@ -144,17 +143,15 @@ def _candidates(examples: DataFrame) -> dict[str, int]:
             yield pa.record_batch(columns, schema)
 
     schema = pa.schema({"entry": pa.string(), "documents": pa.int64(), "toxic": pa.int64()})
-    best = (
+    leaning = (
         examples.select("toxic", "text")
         .mapInArrow(counted, "entry string, documents long, toxic long")
         .groupBy("entry")
         .agg(*summed(["documents", "toxic"]))
         .withColumn("precision", F.col("toxic") / (F.col("documents") + 1))
         .where((F.col("toxic") > 1) & (F.col("precision") >= MIN_PRECISION))
-        .orderBy(F.desc(F.col("toxic") * F.col("precision")), "entry")
-        .limit(CANDIDATE_ENTRIES)
     )
-    return {row.entry: row.documents - row.toxic for row in best.collect()}
+    return {row.entry: row.documents - row.toxic for row in leaning.collect()}
 
 
 def _calibrated(model: ToxicityModel, matches: Sequence[Row]) -> ToxicityModel:

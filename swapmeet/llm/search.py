@@ -127,27 +127,28 @@ def _search_tile(query_rows: pa.Table, candidate_rows: pa.Table, *, k: int, metr
     width = int(max(2, _lengths(query_rows).max(), _lengths(candidate_rows).max()))
     queries, candidates = _Block(query_rows, width), _Block(candidate_rows, width)
 
-    to_beat = np.full(len(queries.ids), -np.inf)
+    # Candidates come in order of id, so a later one loses a tie and has to score one more.
+    to_reach = np.full(len(queries.ids), -np.inf)
     for start in range(0, len(candidates.ids), CANDIDATES_PER_STEP):
         step = slice(start, start + CANDIDATES_PER_STEP)
-        rows, columns = _survivors(queries, candidates, step, to_beat, metric)
+        rows, columns = _survivors(queries, candidates, step, to_reach, metric)
         scores = _picked(queries.vectors, candidates.vectors[step], rows, columns, metric)
         found = np.stack([rows, candidates.ids[step][columns], scores])
-        best = np.hstack([best, found[:, scores >= to_beat[rows]]])
+        best = np.hstack([best, found[:, scores >= to_reach[rows]]])
         best = best[:, np.lexsort([best[1], -best[2], best[0]])]
         place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
-        to_beat[best[0, place == k - 1]] = best[2, place == k - 1]
+        to_reach[best[0, place == k - 1]] = best[2, place == k - 1] + 1
         best = best[:, place < k]
     return pa.table([queries.ids[best[0]], best[1], best[2]], names=names)
 
 
 def _survivors(
-    queries: _Block, candidates: _Block, step: slice, to_beat: np.ndarray, metric: Metric
+    queries: _Block, candidates: _Block, step: slice, to_reach: np.ndarray, metric: Metric
 ) -> tuple[np.ndarray, ...]:
     """The (query, candidate) places of the pairs that no resolution rules out."""
     norms = queries.norms[:, None] + candidates.norms[step]
     # A squared distance is the two squared norms less twice the inner product.
-    product = (to_beat[:, None] + norms) / 2 if metric == "euclidean" else to_beat[:, None]
+    product = (to_reach[:, None] + norms) / 2 if metric == "euclidean" else to_reach[:, None]
     needed = product - SLACK * norms
     alive = queries.ids[:, None] != candidates.ids[step]
     for left, right in zip(queries.summaries, candidates.summaries):

@@ -7,6 +7,8 @@ read again, so a lost executor costs a part of one stage at most.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from swapmeet.llm.jobs import SOURCE_WEIGHTS, TOXIC_FROM, read_corpus, train_tox
 from swapmeet.llm.mixing import mix_sources, repeat_copies, repeating
 from swapmeet.llm.tokens.bpe import BytePairCodec
 from swapmeet.llm.toxicity.scoring import score_toxicity
-from swapmeet.sources.scratch import materialize
+from swapmeet.sources.outputs import publish_once
+from swapmeet.sources.scratch import new_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -64,13 +67,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents.
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and keep each result in `work_dir/<stage>`.
 
+    A run that was stopped goes on after its last finished stage if it gets the same `work_dir`.
     Every stage ignores other columns, treats rows that are repeated alike, and makes no rows of
     none. Its operator says what becomes of nulls and ties.
     """
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_corpus(spark, sf_dir), work_dir or new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        docs = publish_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

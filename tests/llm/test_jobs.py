@@ -70,3 +70,18 @@ def test_the_pipeline_takes_odd_tables(spark, tmp_path, texts):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert bag_of(result.select("doc_id")) == bag_of(docs.select("doc_id"))
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def lost(spark, docs, data_dir):
+        return docs.selectExpr("string(raise_error('made-up failure')) AS text")
+
+    def run(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("lines", first), ("ids", second)])
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+
+    documents(spark, ["a\nb", "a\nb", "c"]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="made-up failure"):
+        run(corpus_pipeline.drop_repeated_lines, lost)
+    resumed = run(lost, corpus_pipeline.encode)
+    assert sorted(rows_of(resumed.select("doc_id", "n_tokens"))) == [(0, 3), (2, 1)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from hashlib import sha256
-from itertools import batched
+from itertools import batched, chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from swapmeet.llm.tokens.words import WordSplitter, concatenated, lists_by_owner, splits_into_words
+from swapmeet.llm.tasks import offsets_of
+from swapmeet.llm.tokens.words import WordSplitter, as_lists, concatenated, is_plain_byte_bpe
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 REMEMBERED_WORDS = 2**19
@@ -42,13 +43,21 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
         added = [token["content"] for token in config["added_tokens"]]
-        self._splitter = WordSplitter(added) if splits_into_words(config) else None
+        self._splitter = WordSplitter(added) if is_plain_byte_bpe(config) else None
         if self._splitter:
             # The library gets whole words, and need not look for their edges again.
             self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], IDS)
+            self._tokenizer.post_processor = None
+        # An ordinary token is spelled with one character for each byte.
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        for token, number in vocabulary.items():
+            self._token_bytes[number] = len(token.encode() if token in added else token)
+        # The ids of the remembered words, and where each word's stand among them.
+        self._ids = pa.array([], IDS)
+        self._places: dict[str, int] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""
@@ -57,14 +66,25 @@ class Encoder:
             ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
             return pa.array(ids, IDS)
         words = self._splitter.split(texts)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        unseen = batched(numbered.dictionary[known:].to_pylist(), WORDS_PER_CALL)
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, unseen)])
-        self._words, self._ids = numbered.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        return concatenated(words, ids.take(numbered.indices[known:]))
+        numbered = words.values.dictionary_encode()
+        return concatenated(words, self._recall(numbered.dictionary).take(numbered.indices))
 
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoded.word_ids, np.int64)
-        return lists_by_owner(owners, pa.array(encoded.ids, pa.int32()), len(words))
+    def _recall(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of distinct words. New ones are remembered for as long as there is room."""
+        listed, known = words.to_numpy(zero_copy_only=False), len(self._ids)
+        places = np.fromiter(map(self._places.get, listed, repeat(-1)), np.int64, len(listed))
+        new = np.flatnonzero(places < 0)
+        places[new] = known + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._ask_library(words.take(new))])
+        self._ids = ids[:REMEMBERED_WORDS]
+        self._places.update(zip(listed[new], range(known, REMEMBERED_WORDS)))
+        return ids.take(places)
+
+    def _ask_library(self, words: pa.StringArray) -> pa.ListArray:
+        """The library's fast path does not say where a word's ids end, but their bytes do."""
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        calls = batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        answers = (self._tokenizer.encode_batch_fast([call], **options)[0].ids for call in calls)
+        ids = np.fromiter(chain.from_iterable(answers), np.int32)
+        ends, edges = np.cumsum(self._token_bytes[ids]), offsets_of(words)
+        return as_lists(np.searchsorted(ends, edges - edges[0], side="right"), ids)

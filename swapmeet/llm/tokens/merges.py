@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from swapmeet.llm.tasks import offsets_of
 from swapmeet.llm.tokens.encoding import IDS
-from swapmeet.llm.tokens.words import WordSplitter, lists_by_owner, splits_into_words
+from swapmeet.llm.tokens.words import WordSplitter, is_plain_byte_bpe, lists_by_owner
 
 # Up to this many bytes, words are merged side by side. The time for that grows with the square of
 # a word's length, so longer ones go through a heap. Both give the same ids.
@@ -28,8 +28,7 @@ class Merges:
     def __init__(self, tokenizer_file: Path):
         config = json.loads(tokenizer_file.read_bytes())
         model = config["model"]
-        extras = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-        if model["type"] != "BPE" or any(map(model.get, extras)) or not splits_into_words(config):
+        if model.get("ignore_merges") or not is_plain_byte_bpe(config):
             raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
         vocabulary = model["vocab"]
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}

@@ -24,16 +24,19 @@ _UNSEEN, _LETTER, _DIGIT, _SYMBOL, _BLANK = range(5)
 _EXAMPLES = {_LETTER: "a", _DIGIT: "0", _SYMBOL: "!"}
 
 
-def splits_into_words(config: dict) -> bool:
-    """Whether `WordSplitter` does all that this tokenizer does before its model sees a text."""
-    cutter = config["pre_tokenizer"] or {}
+def is_plain_byte_bpe(config: dict) -> bool:
+    """Whether a tokenizer cuts texts as `WordSplitter` does, and its tokens spell every byte."""
+    cutter, model = config["pre_tokenizer"] or {}, config["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     options = ("single_word", "lstrip", "rstrip", "normalized")
     return (
         config["normalizer"] is None
         and cutter.get("type") == "ByteLevel"
         and cutter.get("use_regex", True)
         and not cutter["add_prefix_space"]
-        and not config["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, extras))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(token[option] for token in config["added_tokens"] for option in options)
     )
 

@@ -30,7 +30,7 @@ BLOCK_MEMBERS = 256
 # Blocks of long documents have fewer members, so that a tile's sets fit in memory.
 BLOCK_SHINGLES = 250_000
 # Only the hubs are copied when a star is divided, so its tiles can be smaller than a block.
-STARS_PER_BLOCK = 8
+STARS_PER_BLOCK = 4
 # For the members of a bucket with more blocks than this, it pays to count their own shingles.
 CROWDED_BLOCKS = 2
 
@@ -152,7 +152,8 @@ class _Search:
     def _star_tiles(self) -> DataFrame:
         """Tiles in which every document meets the first members of all its buckets, its hubs.
 
-        A document joins one tile only, that of its smallest hub, and its other hubs come to it.
+        A document joins one tile only, that of its smallest hub, and its other hubs come to it. So
+        it loads that tile once for itself and once for each hub.
         """
         spokes = materialize(
             self._members.where(F.col("doc_id") != F.col("first"))
@@ -160,8 +161,10 @@ class _Search:
             .agg(F.collect_set("first").alias("hubs"), F.max("load").alias("load"))
             .withColumn("bucket", F.array_min("hubs"))
         )
-        stars = spokes.groupBy("bucket").agg(_blocks(F.sum("load") * STARS_PER_BLOCK))
-        placed = spokes.join(splittable(stars), "bucket").select(
+        load = F.sum(F.col("load") * (1 + F.size("hubs"))) * STARS_PER_BLOCK
+        divided = materialize(spokes.groupBy("bucket").agg(_blocks(load)).where("blocks > 1"))
+        stars = spokes.join(broadcast_if_fits(divided), "bucket", "left").fillna({"blocks": 1})
+        placed = splittable(stars).select(
             F.lit(0).alias("band"),
             "bucket",
             F.lit(0).cast("long").alias("left"),
@@ -171,7 +174,7 @@ class _Search:
         )
         own_hubs = F.when(F.col("place") == 0, F.col("hubs")).otherwise(F.array())
         tiles = placed.withColumns({"component": F.col("doc_id"), "hubs": own_hubs})
-        return splittable(tiles.drop("place").distinct())
+        return tiles.drop("place").distinct()
 
     def _remaining_tiles(self, labels: DataFrame) -> DataFrame:
         """Tiles that cover the pairs of a bucket which are neither compared nor connected yet.

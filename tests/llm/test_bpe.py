@@ -2,7 +2,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
+from swapmeet.llm.tokens import encoding
 from swapmeet.llm.tokens.bpe import BytePairCodec
 from swapmeet.llm.tokens.encoding import IDS, Encoder, tokenizer_path
 from swapmeet.llm.tokens.lexicon import Lexicon, compile_lexicon
@@ -40,6 +42,19 @@ def test_encoding_by_words_equals_the_library(merges, encoder, library_ids, text
     assert encoder.encode(sliced).to_pylist() == expected
 
 
+def test_an_encoder_whose_memory_is_full_gives_the_same_ids(library_ids, monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 50)
+    encoder = Encoder()
+    for text in [prose(seed, 40) for seed in (1, 2, 1, 3, 2)]:
+        assert encoder.encode(pa.array([text])).to_pylist() == [library_ids(text)]
+
+
+def test_an_encoder_gives_whole_texts_to_another_kind_of_tokenizer():
+    path, texts = str(tokenizer_path(None).with_name("word_bpe_49k.json")), ODD_TEXTS[1:]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert Encoder(path).encode(pa.array(texts)).to_pylist() == [one.ids for one in expected]
+
+
 @thorough
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 50_300)))
 def test_decoding_any_ids_equals_the_library(merges, tokenizer, ids):

@@ -76,7 +76,10 @@ def _learn_insults(examples: DataFrame) -> list[str]:
     """Words and stems that mark toxic documents, chosen greedily by what they newly explain.
 
     Taking all that lean towards toxic documents would take every rare word of a much-copied one.
+    For the same reason, exact copies with the same label count once.
     """
+    firsts = examples.groupBy("toxic", F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"))
+    examples = examples.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
     clean_documents = _candidates(examples)
     known = {word for word, role in SEED_LEXICON.items() if role == "insult"}
     unexplained, uses = {}, defaultdict(list)

@@ -2,8 +2,9 @@
 
 A hash rolls over the hashes of a text's lines, and a chunk begins wherever it has a local minimum.
 That depends on a few nearby lines alone, so a passage is cut in the same places wherever it stands.
-Chunks have three lines on average. Hashes find the chunks that may be repeated, and only those have
-their bytes shuffled and compared.
+Chunks have three lines on average. The cuts near a passage's ends depend on the text around it, so
+the window that begins at every line is compared too, which finds all that the chunks leave. Hashes
+find the chunks and windows that may be repeated, and only those have their bytes shuffled.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ ROLLING_LINES = 2
 
 # The hash of the text tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "text_hash"]
-_PLACE = [*_DOCUMENT, "start"]
+_SPAN = ["start", "n_lines"]
+_PLACE = [*_DOCUMENT, *_SPAN]
 
 
 def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Every row, its `text` without the chunks that stand earlier in the corpus.
+    """Every row, its `text` without the passages that stand earlier in the corpus.
 
-    Earlier means in a smaller `doc_id` or further up in the same text. A chunk needs `min_lines`
-    lines that are not blank to be removed. `n_removed_lines` and `removed_spans`, an array of
-    (`start` from 0, `n_lines`), say what went. Lines end at \\n and are compared byte for byte.
+    Earlier means in a smaller `doc_id` or beginning further up in the same text, so of three equal
+    lines in a row one is left. A passage is any run of lines of which `min_lines` are not blank.
+    Blank lines within it go with it, and those around it only as part of a repeated chunk.
+    `n_removed_lines` and `removed_spans`, an array of (`start` from 0, `n_lines`) for each unbroken
+    run, say what went. Lines end at \\n and are compared byte for byte.
 
     Null and empty texts stay as they are, and a text that loses every line becomes empty. Texts
     of any length are read whole. A null id comes first, and different texts under one id are
@@ -44,9 +48,9 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     )
     texts = keyed.drop("row")
     repeats = _later_copies(texts, _suspects(texts, min_lines))
-    marked = join_with_nulls(keyed, _starts_per_document(repeats), _DOCUMENT, "left")
+    marked = join_with_nulls(keyed, _spans_per_document(repeats), _DOCUMENT, "left")
 
-    edit = F.when(F.isnotnull("starts"), let(chunks(F.col("text")), _without_starts))
+    edit = F.when(F.isnotnull("starts"), let(F.split("text", "\n"), _without_spans))
     edited = marked.select("row", "text", edit.alias("edit"))
     spans = F.coalesce("edit.spans", F.array())
     lines = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["n_lines"])
@@ -74,6 +78,27 @@ def chunks(text: Column) -> Column:
     return let(F.split(text, "\n"), of_lines)
 
 
+def windows(text: Column, width: int) -> Column:
+    """Every run of `width` lines that are not blank, with those between, as (`start`, `lines`)."""
+
+    def cut(lines: Column, filled: Column) -> Column:
+        def window(last: Column, i: Column) -> Column:
+            held = F.slice(lines, filled[i] + 1, last - filled[i] + 1)
+            return F.struct(filled[i].alias("start"), held.alias("lines"))
+
+        return F.transform(F.slice(filled, width, F.size(filled)), window)
+
+    def of_lines(lines: Column) -> Column:
+        places = F.transform(lines, lambda line, i: F.when(_is_filled(line), i))
+        return let(F.array_compact(places), lambda filled: cut(lines, filled))
+
+    return let(F.split(text, "\n"), of_lines)
+
+
+def _is_filled(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _rolling_hashes(hashes: Column) -> Column:
     """At each line, a cyclic-polynomial hash of the window that ends there."""
 
@@ -99,14 +124,27 @@ def _chunk_starts(rolled: Column) -> Column:
 
 
 def _suspects(texts: DataFrame, min_lines: int) -> DataFrame:
-    """The places of the removable chunks whose hash occurs twice.
+    """The places of the removable chunks and windows whose hash occurs twice.
 
-    The unique chunks are taken away by place, so that no join has a common chunk as its key.
+    The unique ones are taken away by place, so that no join has a common passage as its key.
     """
-    filled = F.size(F.filter("lines", lambda line: line.rlike(r"\S")))
+
+    def exceeds_window(chunk: Column) -> Column:
+        """A chunk that is just one window would be counted twice, as a copy of itself."""
+
+        def exceeds(filled: Column) -> Column:
+            tight = filled[0] & F.element_at(filled, -1)
+            return F.size(F.array_remove(filled, False)) >= min_lines + tight.cast("int")
+
+        return let(F.transform(chunk["lines"], _is_filled), exceeds)
+
+    text = F.col("text")
+    # Windows of one line would not cover the blank lines within a passage.
+    widths = [min_lines] if min_lines > 1 else [1, 2]
+    parts = F.concat(F.filter(chunks(text), exceeds_window), *[windows(text, n) for n in widths])
     hashed = materialize(
-        texts.select(*_DOCUMENT, F.inline(chunks(F.col("text"))))
-        .where(filled >= min_lines)
+        texts.select(*_DOCUMENT, F.inline(parts))
+        .withColumn("n_lines", F.size("lines"))
         .select(*_PLACE, F.xxhash64("lines").alias("hash"))
     )
     unique = (
@@ -118,40 +156,48 @@ def _suspects(texts: DataFrame, min_lines: int) -> DataFrame:
 
 
 def _later_copies(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The suspects that are not the first chunk with the same bytes."""
-    wanted = _starts_per_document(suspects)
-    picked = F.inline(_chosen(chunks(F.col("text")), listed=True))
+    """The suspects that are not the first with the same bytes."""
+
+    def with_bytes(lines: Column) -> Column:
+        def part(start: Column, length: Column) -> Column:
+            held = F.array_join(F.slice(lines, start + 1, length), "\n").cast("binary")
+            return F.struct(start.alias("start"), length.alias("n_lines"), held.alias("bytes"))
+
+        return F.zip_with("starts", "lengths", part)
+
+    wanted = _spans_per_document(suspects)
     firsts = (
         join_with_nulls(texts, wanted, _DOCUMENT)
-        .select(*_DOCUMENT, picked)
-        .groupBy(F.array_join("lines", "\n").cast("binary"))
+        .select(*_DOCUMENT, F.inline(let(F.split("text", "\n"), with_bytes)))
+        .groupBy("bytes")
         .agg(F.min(F.struct(*_PLACE)).alias("first"))
         .select("first.*")
     )
-    places = wanted.select(*_DOCUMENT, F.explode("starts").alias("start"))
+    places = wanted.select(*_DOCUMENT, F.inline(F.arrays_zip("starts", "lengths")).alias(*_SPAN))
     return join_with_nulls(places, firsts, _PLACE, "left_anti")
 
 
-def _starts_per_document(places: DataFrame) -> DataFrame:
-    listed = places.groupBy(*_DOCUMENT).agg(F.collect_set("start").alias("starts"))
-    return broadcast_if_fits(materialize(listed), 4 * F.size("starts"))
-
+def _spans_per_document(places: DataFrame) -> DataFrame:
+    """A row for each document, with the `starts` and `lengths` of its places in order."""
+    spans = F.sort_array(F.collect_set(F.struct(*_SPAN)))
+    listed = places.groupBy(*_DOCUMENT).agg(
+        spans["start"].alias("starts"), spans["n_lines"].alias("lengths")
+    )
+    return broadcast_if_fits(materialize(listed), 8 * F.size("starts"))
 
-def _chosen(all_chunks: Column, listed: bool) -> Column:
-    """The chunks that are among the row's `starts`, or those that are not, in linear time."""
 
-    def by_start(parts: Column) -> Column:
-        owners = F.transform(parts, lambda part, i: F.array_repeat(i, F.size(part["lines"])))
-        starts = (F.array_intersect if listed else F.array_except)(parts["start"], "starts")
-        return let(F.flatten(owners), lambda owner: F.transform(starts, lambda s: parts[owner[s]]))
+def _without_spans(lines: Column) -> Column:
+    """The `text` that the row's `starts` and `lengths` leave, and the `spans` that they cover."""
 
-    return let(all_chunks, by_start)
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), (end - start).alias("n_lines"))
 
+    def edit(removed: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        text = F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+        after = F.transform(removed, lambda i: i + 1)
+        spans = F.zip_with(F.array_except(removed, after), F.array_except(after, removed), span)
+        return F.struct(text.alias("text"), spans.alias("spans"))
 
-def _without_starts(parts: Column) -> Column:
-    spans = F.transform(
-        _chosen(parts, listed=True),
-        lambda part: F.struct(part["start"].alias("start"), F.size(part["lines"]).alias("n_lines")),
-    )
-    text = F.array_join(F.flatten(_chosen(parts, listed=False)["lines"]), "\n")
-    return F.struct(text.alias("text"), spans.alias("spans"))
+    covered = F.zip_with("starts", "lengths", lambda start, n: F.sequence(start, start + n - 1))
+    return let(F.array_distinct(F.flatten(covered)), edit)

@@ -1,9 +1,11 @@
 import random
+from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from swapmeet.llm.duplicates import lines as line_dedup
-from swapmeet.llm.duplicates.lines import chunks, remove_repeated_chunks
+from swapmeet.llm.duplicates.lines import chunks, remove_repeated_chunks, windows
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 
@@ -11,16 +13,22 @@ def lines_from(first, count):
     return [prose(seed, 4) for seed in range(first, first + count)]
 
 
-def one_after_another(docs):
-    """The texts after going through all chunks in order and dropping those seen before."""
-    seen, texts = set(), {}
+def one_after_another(docs, min_lines=2):
+    """The texts after dropping every chunk, and every passage of any length, seen before."""
+    seen_chunks, seen_passages, texts = set(), set(), {}
     for doc_id, parts in docs.select("doc_id", chunks(F.col("text"))).orderBy("doc_id").collect():
-        kept = []
-        for _, lines in parts or []:
-            filled = sum(bool(line.encode().strip()) for line in lines)
-            if filled < 2 or tuple(lines) not in seen:
-                kept += lines
-            seen.add(tuple(lines))
+        lines = tuple(line for part in parts or [] for line in part.lines)
+        filled = [bool(line.encode().strip()) for line in lines]
+        runs = [(start, start + len(held), seen_chunks) for start, held in parts or []]
+        for start, end in combinations(range(len(lines) + 1), 2):
+            if filled[start] and filled[end - 1]:
+                runs.append((start, end, seen_passages))
+        removed = set()
+        for start, end, seen in runs:
+            if sum(filled[start:end]) >= min_lines and lines[start:end] in seen:
+                removed.update(range(start, end))
+            seen.add(lines[start:end])
+        kept = [line for i, line in enumerate(lines) if i not in removed]
         texts[doc_id] = parts and "\n".join(kept)
     return texts
 
@@ -32,15 +40,18 @@ def random_corpus(spark):
     return documents(spark, ODD_TEXTS + texts)
 
 
-def test_equals_going_through_the_chunks_one_after_another(spark):
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_equals_going_through_the_passages_one_after_another(spark, min_lines):
     docs = random_corpus(spark)
-    cleaned = remove_repeated_chunks(docs)
-    assert dict(cleaned.select("doc_id", "text").collect()) == one_after_another(docs)
+    cleaned = remove_repeated_chunks(docs, min_lines)
+    assert dict(cleaned.select("doc_id", "text").collect()) == one_after_another(docs, min_lines)
 
 
 def test_bytes_decide_even_if_every_chunk_is_suspected(spark, monkeypatch):
     def everything(texts, min_lines):
-        parts = texts.select("doc_id", "text_hash", F.inline(chunks(F.col("text"))))
+        both = F.concat(chunks(F.col("text")), windows(F.col("text"), min_lines))
+        parts = texts.select("doc_id", "text_hash", F.inline(both))
+        parts = parts.withColumn("n_lines", F.size("lines"))
         return parts.where(r"size(filter(lines, line -> line RLIKE '\\S')) >= 2").drop("lines")
 
     monkeypatch.setattr(line_dedup, "_suspects", everything)
@@ -59,13 +70,27 @@ def test_a_passage_is_removed_wherever_it_is_shifted_to_and_nothing_else_is(spar
         removed = {start + i for start, count in row.removed_spans for i in range(count)}
         assert row.text.split("\n") == [line for i, line in enumerate(lines) if i not in removed]
         assert {lines[i] for i in removed} <= set(passage)
-        assert row.n_removed_lines == len(removed) >= 50
+        assert row.n_removed_lines == len(removed) == 60
+
+
+def test_short_passages_go_whole_from_the_start_middle_and_end(spark):
+    texts, expected = [], []
+    shapes = product(range(2, 9), [(0, 3), (1, 1), (3, 2), (3, 0)], ["\n", "\n\n"])
+    for case, (length, (n_before, n_after), gap) in enumerate(shapes):
+        own = lines_from(100 * case, 20)
+        passage, before, after = gap.join(own[:length]), own[10:][:n_before], own[15:][:n_after]
+        first = "\n".join([own[8], passage, own[9]])
+        texts += [first, "\n".join([*before, passage, *after])]
+        n_lines = passage.count("\n") + 1
+        expected += [(first, 0, []), ("\n".join(before + after), n_lines, [(n_before, n_lines)])]
+    cleaned = remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id")
+    assert cleaned.select("text", "n_removed_lines", "removed_spans").collect() == expected
 
 
 def test_a_very_long_text_loses_what_it_repeats_itself(spark):
     half = [f"line {number}" for number in range(60_000)]
     row = remove_repeated_chunks(documents(spark, ["\n".join(half * 2)])).first()
-    assert row.text.startswith("\n".join(half)) and row.n_removed_lines > 59_980
+    assert row.text == "\n".join(half) and row.n_removed_lines == 60_000
 
 
 def test_odd_tables(spark):

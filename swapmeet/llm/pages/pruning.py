@@ -10,14 +10,16 @@ from swapmeet.llm.pages.outline import CONTAINERS
 
 # With each further style of a node, its children's share of its importance falls by this factor.
 ATTENUATION = 0.9
-# A branch goes if it and all its descendants have less than this share of the article's importance.
+# A branch goes if it and all its descendants have less than this share of the core's importance.
 NOISE_LEVEL = 0.5
-# The article lies in a child that has this share of a node's information, unless the node's own
-# text has more than the second.
+# The article's core lies in a child that has this share of a node's information, unless the node's
+# own text has more than the second.
 DOMINANT_SHARE = 2 / 3
 OWN_TEXT_SHARE = 0.1
 # How many times information counts in an `article` or `main` element, or beside a title.
 LANDMARK_FACTOR = 4
+# A node is a list of records if it holds a run of them on this share of the pages with the core.
+RECORDS_SHARE = 0.5
 
 
 @dataclass(eq=False)
@@ -26,9 +28,12 @@ class Branch:
 
     parent: int
     tag: str
+    label: str
     furniture: bool
     styles: int
-    records: bool
+    # How many pages have the node, and on how many it holds a run of like containers.
+    pages: int
+    records: int
     # Importances in [0, 1]: the entropies of how the node is laid out and of what it says.
     presentation: float
     content: float
@@ -42,6 +47,7 @@ class Branch:
     size: float = 0.0
     information: float = 0.0
     titled: bool = False
+    holds_title: bool = False
 
     def sum_up(self) -> None:
         """Combine the node's own figures with those of its children, which must be ready."""
@@ -50,6 +56,7 @@ class Branch:
         self.size = self.chars + sum(child.size for child in below)
         self.information = own + sum(child.weight for child in below)
         self.titled = self.tag in ("h1", "main") or any(child.titled for child in below)
+        self.holds_title = self.is_title or any(child.holds_title for child in below)
         inner = (own + sum(child.size * child.importance for child in below)) / (self.size or 1)
         share = ATTENUATION**self.styles if below else 1.0
         self.importance = (1 - share) * self.presentation + share * inner
@@ -67,13 +74,20 @@ class Branch:
         """Whether it is a top heading other than the name of the site."""
         return self.tag == "h1" and self.content >= NOISE_LEVEL
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether most of its information is in paragraphs of its own."""
+        return self.chars * self.content > self.information / 2
+
 
 def kept_nodes(nodes: Sequence[Branch]) -> list[bool]:
     """For each node of a layout, parents first, whether its text belongs to the article.
 
-    The article is the smallest branch with most of the information, which is text outside links
-    that differs from page to page. All around it goes, but for a title and a lead. Within it go the
-    branches of low importance, such as the notes that a template puts between paragraphs.
+    The core is the smallest branch with most of the information, which is text outside links that
+    differs from page to page. The article is the part of the page around it that markup or the
+    title marks out. All outside goes, but for a title and a lead. Within it no branch goes for its
+    size: only furniture, lists of comments or teasers, and branches of low importance do, such as
+    the notes that a template puts between paragraphs.
     """
     _link(nodes, [True] * len(nodes))
     # Comments and adverts vary as much as articles do, so their markup has to tell. It is
@@ -85,16 +99,45 @@ def kept_nodes(nodes: Sequence[Branch]) -> list[bool]:
         readable.append(under_readable and (wrapper or not node.furniture))
     _link(nodes, readable)
 
-    article = _article(nodes[0])
+    path = _within_article(_path_to_core(nodes[0]))
+    article, core, wrappers = path[0], path[-1], set(path[:-1])
     introduction = _introduction(nodes, article)
-    # Beside an article's own paragraphs, a list of records is one of comments or teasers.
-    plain = article.chars * article.content > article.information / 2
+    lists = _record_lists(nodes, core)
+    level = NOISE_LEVEL * core.importance
     kept: list[bool] = []
     for node, is_readable in zip(nodes, readable):
         inside = node in introduction or (node.parent >= 0 and kept[node.parent])
-        noise = node.peak < NOISE_LEVEL * article.importance or (plain and node.records)
-        kept.append(node is article or (is_readable and inside and not noise))
-    return kept
+        noise = node.peak < level or node in lists
+        kept.append(node is core or node in wrappers or (is_readable and inside and not noise))
+    # A wrapper owes its importance to the core, so its own text is judged apart.
+    template = {node for node in wrappers if node.content < level}
+    return [keep and node not in template for node, keep in zip(nodes, kept)]
+
+
+def _record_lists(nodes: Sequence[Branch], core: Branch) -> set[Branch]:
+    """The lists of comments or teasers: runs of containers other than those the core is made of."""
+
+    def is_list(node: Branch) -> bool:
+        return node.records >= RECORDS_SHARE * core.pages and not node.is_plain
+
+    parts = core.children if is_list(core) else []
+    named = core.label.strip() != core.tag
+    if named and core.parent >= 0 and is_list(nodes[core.parent]):
+        parts = [*parts, core]
+    labels = {part.label for part in parts if part.tag in CONTAINERS}
+
+    # A core with few paragraphs of its own has its text in the containers below it.
+    own = set() if core.is_plain else {core}
+    for node in nodes[1:]:
+        if nodes[node.parent] in own:
+            own.add(node)
+    return {
+        node
+        for node in nodes
+        if is_list(node)
+        and node not in own
+        and labels.isdisjoint(child.label for child in node.children)
+    }
 
 
 def _introduction(nodes: Sequence[Branch], article: Branch) -> set[Branch]:
@@ -115,11 +158,26 @@ def _link(nodes: Sequence[Branch], included: Sequence[bool]) -> None:
             nodes[node.parent].children.append(node)
 
 
-def _article(node: Branch) -> Branch:
+def _path_to_core(node: Branch) -> list[Branch]:
+    path = [node]
     while node.children and node.tag != "article":
         best = max(node.children, key=lambda child: child.weight)
         dominant = best.tag in CONTAINERS and best.weight >= DOMINANT_SHARE * node.information
         if not dominant or node.chars * node.content > OWN_TEXT_SHARE * node.information:
             break
         node = best
-    return node
+        path.append(node)
+    return path
+
+
+def _within_article(path: list[Branch]) -> list[Branch]:
+    """The path from its `article`, else its `main`, else its lowest node with a title, else whole.
+
+    A section or header is a part of something larger, even if the title is in it.
+    """
+    tags = [node.tag for node in path]
+    for landmark in ("article", "main"):
+        if landmark in tags:
+            return path[tags.index(landmark) :]
+    wholes = [i for i, tag in enumerate(tags) if tag not in ("section", "header")]
+    return path[max((i for i in wholes if path[i].holds_title), default=0) :]

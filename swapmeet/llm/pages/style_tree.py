@@ -28,11 +28,11 @@ HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#\s]*)"
 
 _OUTLINE = """
     layout binary,
-    nodes array<struct<key: long, parent: int, tag: string, furniture: boolean>>,
+    nodes array<struct<key: long, parent: int, tag: string, label: string, furniture: boolean>>,
     features array<struct<key: long, feature: long, chars: long, plain: long, records: boolean>>,
     blocks array<struct<node: int, text: string>>
 """
-_BRANCH = ("parent", "tag", "furniture", "styles", "records", "presentation", "content", "chars")
+_BRANCH = "parent tag label furniture styles pages records presentation content chars".split()
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def style_tree(outlines: DataFrame) -> DataFrame:
 
     is_style = F.col("chars") == 0
     styled = F.when(is_style, F.col("pages"))
-    pages, records = F.sum(styled), F.bool_or("records").alias("records")
+    pages, records = F.sum(styled), F.count_if("records").alias("records")
     return (
         outlines.select(F.inline("features"))
         .groupBy("key", "feature")
@@ -88,12 +88,14 @@ def style_tree(outlines: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(
             F.count_if(is_style).alias("styles"),
-            records,
+            F.sum("records").alias("records"),
+            pages.alias("node_pages"),
             # Rounding hides the order in which the sums were taken.
             F.round(importance(styled, pages), 9).alias("presentation"),
             F.round(importance(F.col("plain"), F.sum("chars")), 9).alias("content"),
             (F.sum("chars") / pages).alias("chars"),
         )
+        .withColumnRenamed("node_pages", "pages")
     )
 
 
@@ -110,7 +112,7 @@ def _outline(host: str, html: str) -> tuple[bytes, list[tuple], list[tuple], lis
         plain[feature] += block.plain
     texts = [(*feature, chars[feature], plain[feature], False) for feature in chars]
     styles = [(node.key, fingerprint(f"\n{node.style}"), 0, 0, node.records) for node in page.nodes]
-    nodes = [(node.key, node.parent, node.tag, node.furniture) for node in page.nodes]
+    nodes = [(node.key, node.parent, node.tag, node.label, node.furniture) for node in page.nodes]
     blocks = [(block.node, block.text) for block in page.blocks]
     return xxh3_128_digest(repr(nodes).encode()), nodes, styles + texts, blocks
 

@@ -83,6 +83,51 @@ def test_unmarked_comments_and_notices_go(spark, layout):
     assert extracted(spark, pages) == articles
 
 
+def test_an_article_split_over_sibling_sections_is_kept_whole(spark):
+    body, end = "<section class='body'>{body}</section>", "<section class='end'>{end}</section>"
+    layouts = [
+        "<main>{title}" + body + end + "</main><div>{other}</div>",
+        "<main>{note}{title}" + body + end + "<div>{note}</div><div>{comments}</div></main>",
+        "<main><div>{title}" + body + "</div>" + end + "<aside>{other}</aside></main>",
+        "<div><div class='top'>{title}</div>" + body + end + "</div><div>{other}</div>",
+        "<div><section class='body'>{title}{body}</section>" + end + "</div>",
+        "<div>{heading}" + body + end + "</div><div>{note}</div>",
+        "<main>{title}<div class='body'>{body_divs}</div><div class='end'>{end_divs}</div>"
+        "<div class='kq'>{comments}</div></main>",
+    ]
+    pages, articles = [], []
+    for number in range(12 * len(layouts)):
+        title, other, *voices = [prose(f"{number} short {part}", 5) for part in range(4)]
+        texts = [prose(f"{number} {part}", 25) for part in range(10)]
+        content = layouts[number // 12].format(
+            title=f"<h1>{title}</h1>",
+            heading=f"<h2>{title}</h2>",
+            body=paragraphs(texts[:8]),
+            end=paragraphs(texts[8:]),
+            body_divs="".join(f"<div class='para'>{text}</div>" for text in texts[:8]),
+            end_divs="".join(f"<div class='para'>{text}</div>" for text in texts[8:]),
+            note=paragraphs([prose(1, 20)]),
+            other=other,
+            comments="".join(f"<div><b>Reader</b><p>{voice}</p></div>" for voice in voices),
+        )
+        pages.append(content)
+        articles.append("\n".join([title, *texts]))
+    assert extracted(spark, pages, host=lambda number: f"site{number // 12}.example") == articles
+
+
+@pytest.mark.parametrize("usual", ["<div class='more'><div>{}</div></div>", "{}"])
+def test_like_containers_on_one_page_do_not_make_a_list_of_comments(spark, usual):
+    pages, articles = [], []
+    for number in range(12):
+        title, *texts = [prose(f"{number} {part}", 25) for part in range(9)]
+        end = usual.format(paragraphs(texts[6:]))
+        if number == 0:
+            end = f"<div class='more'><div>{texts[6]}</div><div>{texts[7]}</div></div>"
+        pages.append(f"<main><h1>{title}</h1>{paragraphs(texts[:6])}{end}</main>")
+        articles.append("\n".join([title, *texts]))
+    assert extracted(spark, pages) == articles
+
+
 def test_markup_references_and_white_space(spark):
     long = prose(1, 100_000)
     cases = {

@@ -25,6 +25,15 @@ def splittable(summary: DataFrame) -> DataFrame:
     return summary.coalesce(_MORE_THAN_ANY_PARTITIONS)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of `rows` shuffle both sides, however small Spark takes either to be.
+
+    Spark's estimate is the size of compressed files, and does not grow when rows are exploded.
+    A side that it puts at a few megabytes can take gigabytes as a broadcast hash table.
+    """
+    return rows.hint("merge")
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast a narrow aggregate if it proves to have at most `max_rows`, else `splittable`.
 

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from swapmeet.functions.columns import stack_rows
 from swapmeet.model import READ_SCHEMAS
-from swapmeet.operators.joins import BROADCAST_ROWS, narrowed_to
+from swapmeet.operators.joins import BROADCAST_ROWS, narrowed_to, shuffled, splittable
 from swapmeet.sources.outputs import Journal
 from swapmeet.sources.tables import read_table, table_path
 
@@ -102,11 +103,24 @@ class TouchedKeys:
         if self._few is not None:
             return rows.join(F.broadcast(self._few), self._key, "left_semi")
         if not spread_by:
-            return narrowed_to(rows, self._keys, [self._key])
+            return narrowed_to(rows, shuffled(splittable(self._keys)), [self._key])
         salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), SALTS))
-        keys = self._keys.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+        keys = shuffled(self._with_salts_of(salted))
         return narrowed_to(salted, keys, [self._key, "salt"]).drop("salt")
 
+    def _with_salts_of(self, salted: DataFrame) -> DataFrame:
+        """The batch's keys with each `salt` that their rows have. Only a hot key has them all."""
+        used = salted.select(self._key, F.expr("shiftleft(1L, salt)").alias("salts"))
+        return (
+            stack_rows([used, self._keys.withColumn("touched", F.lit(True))])
+            .groupBy(self._key)
+            .agg(F.bit_or("salts").alias("salts"), F.bool_or("touched").alias("touched"))
+            .where("touched")
+            .withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+            .where(F.bit_get("salts", "salt") == 1)
+            .select(self._key, "salt")
+        )
+
 
 def _covering_ranges(cells: np.ndarray, bits: int) -> list[tuple[int, int]]:
     """Ranges of keys that cover the ascending cells and leave out the widest gaps between them."""

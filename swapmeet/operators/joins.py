@@ -34,6 +34,15 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_by_count(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Broadcast narrow rows if they are few, else `shuffled`; the other side is never broadcast.
+
+    Give their `count`, or a bound on it, unless `rows` is a plain scan that is cheap to count.
+    """
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else shuffled(rows)
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast a narrow aggregate if it proves to have at most `max_rows`, else `splittable`.
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from swapmeet.functions.dates import days_since
 from swapmeet.functions.statuses import awaits_delivery
 from swapmeet.model import CHANGE_LOGS, PURCHASES
+from swapmeet.operators.joins import broadcast_by_count
 from swapmeet.plans.loading.jobs import open_loader
 from swapmeet.plans.loading.loader import Loader
 from swapmeet.plans.upkeep.changes import LISTING_EDITS, STATUS_EVENTS
@@ -100,7 +101,7 @@ class ListingHistory:
     def apply(self, changes: DataFrame, number: int) -> None:
         touched = TouchedKeys(changes, "product_id")
         products = materialize(touched.only(first_versions(self.products)))
-        self.edits.append(number, LISTING_EDITS.counting(changes, products))
+        self.edits.append(number, LISTING_EDITS.counting(changes, broadcast_by_count(products)))
         edits = materialize(touched.only(self.edits.read(number), "change_id"))
         stored = self.history.read(number, touched.only)
         self.history.replace(number + 1, stored, listing_history(products, edits))

@@ -94,3 +94,16 @@ def test_a_large_batch_of_events_is_not_broadcast_once_per_salt(observe):
     )
     assert sorted(row[0] for row in seen.rows.elements()) == list(KEYS)
     assert seen.largest_broadcast <= ROWS
+
+
+def test_a_large_batch_of_edits_broadcasts_neither_its_keys_nor_its_listings(observe):
+    seen = observe(
+        "stream_listing_history",
+        products=[support.product(key) for key in KEYS],
+        product_changes=[
+            support.change(key, "2025-01-01", product_id=key, price="7") for key in KEYS
+        ],
+    )
+    versions = [(key, version) for key in KEYS for version in (1, 2)]
+    assert sorted(row[:2] for row in seen.rows.elements()) == versions
+    assert seen.largest_broadcast <= FEW

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from swapmeet.functions.columns import stack_rows
 from swapmeet.functions.dates import midnight
 from swapmeet.functions.statuses import is_sale
+from swapmeet.operators.joins import broadcast_by_count, shuffled
 from swapmeet.operators.ranking import top_per_group
 from swapmeet.operators.scans import running_count, scan
 from swapmeet.plans.models import DEFAULT_CUTOFF
@@ -51,12 +52,13 @@ def recommend_sellers(
         .agg(F.count("*").alias("buyers"))
         .withColumn("share", F.col("buyers") / all_buyers)
     )
-    buyers = materialize(_signatures(bought, sellers))
+    popularity = broadcast_by_count(sellers)
+    buyers = materialize(_signatures(bought, popularity))
     tastes = materialize(
-        bought.join(buyers, "buyer_id")
+        bought.join(broadcast_by_count(buyers), "buyer_id")
         .groupBy("signature", "seller_id")
         .agg(F.count("*").alias("votes"))
-        .join(sellers, "seller_id")
+        .join(popularity, "seller_id")
     )
 
     prior_votes = PRIOR_BUYERS * F.col("share")
@@ -106,11 +108,22 @@ def _places_needed(buyers: DataFrame, n: int) -> DataFrame:
 
 
 def _offers(places: DataFrame, sellers: DataFrame, group: list[str], score: Column) -> DataFrame:
-    """The seller at each of the buyers' places, when each group's sellers are ranked by score."""
+    """The seller at each of the buyers' places, when each group's sellers are ranked by score.
+
+    The places outnumber the buyers many times over, so they are never broadcast. All buyers ask
+    for the first places of the market's ranking: those are broadcast, lest they be hot keys.
+    """
     scored = sellers.withColumns({"score": score, "descending": -score})
     ranked = scan(scored, group, ["descending", "seller_id"], place=running_count())
     ranked = materialize(ranked.select(*group, "place", "seller_id", "score"))
-    return places.join(ranked, [*group, "place"]).select("buyer_id", "seller_id", "score")
+    if group:
+        offers = places.join(broadcast_by_count(ranked), [*group, "place"])
+    else:
+        leading = F.col("place") <= _PLACES_PER_TASK
+        head = places.join(F.broadcast(ranked.where(leading)), "place")
+        tail = places.where(~leading).join(shuffled(ranked), "place")
+        offers = stack_rows([head, tail])
+    return offers.select("buyer_id", "seller_id", "score")
 
 
 def run_recommend_sellers(

@@ -107,3 +107,13 @@ def test_a_large_batch_of_edits_broadcasts_neither_its_keys_nor_its_listings(obs
     versions = [(key, version) for key in KEYS for version in (1, 2)]
     assert sorted(row[:2] for row in seen.rows.elements()) == versions
     assert seen.largest_broadcast <= FEW
+
+
+def test_recommendations_stay_the_same_when_buyers_are_too_many_to_broadcast(observe):
+    pairs = [(key % 400, key * key % 701) for key in KEYS] + [(7, key) for key in range(600)]
+    purchases = [support.purchase(key, 1, *pair) for key, pair in enumerate(pairs)]
+    limits = {**LIMITS, "swapmeet.plans.models.recommend._PLACES_PER_TASK": 8}
+    seen = observe("recommend_sellers", limits=limits, purchases=purchases)
+    assert seen.largest_broadcast <= FEW
+    assert seen.rows.total() == 10 * 400
+    assert seen.rows == observe("recommend_sellers", limits={}, purchases=purchases).rows

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from swapmeet.operators.joins import broadcast_if_small
 from swapmeet.operators.ranking import exact_quantiles
 from swapmeet.operators.repeats import quick_repeats
 from swapmeet.plans.deals import with_listing
+from swapmeet.session import in_parallel
+from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
 
 OUTLIER_FACTOR = Decimal(20)
@@ -44,7 +47,7 @@ def consistency_audit(
     def is_party(user: str) -> Column:
         return F.col(user).isin(F.col("buyer_id"), F.col("seller_id"))
 
-    return stack_rows(
+    return _computed_apart(
         [
             _warnings(
                 PRODUCTS,
@@ -117,6 +120,16 @@ def _warnings(table: Table, rows: DataFrame, **rules: Column) -> DataFrame:
     )
 
 
+def _computed_apart(parts: list[DataFrame]) -> DataFrame:
+    """All rows of the parts, each computed by a query of its own.
+
+    Spark divides its tasks among the branches of a union, so that a join in one of them would
+    sort several times as many rows per task as it does alone.
+    """
+    jobs = [partial(materialize, part) for part in parts]
+    return stack_rows(in_parallel(parts[0].sparkSession, jobs))
+
+
 def run_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows that contradict themselves or each other."""
     tables = read_tables(spark, data_dir, "products", "purchases", "payments", "reviews")

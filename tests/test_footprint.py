@@ -117,3 +117,17 @@ def test_recommendations_stay_the_same_when_buyers_are_too_many_to_broadcast(obs
     assert seen.largest_broadcast <= FEW
     assert seen.rows.total() == 10 * 400
     assert seen.rows == observe("recommend_sellers", limits={}, purchases=purchases).rows
+
+
+def test_each_join_of_the_audit_is_spread_over_all_tasks(observe):
+    seen = observe(
+        "consistency_audit",
+        broadcasts=False,
+        products=[support.product(key, status="sold") for key in KEYS],
+        purchases=[support.purchase(key, key, delivered_at="2025-01-01") for key in KEYS],
+        payments=[support.payment(key, key) for key in KEYS],
+        reviews=[support.review(key, key) for key in KEYS],
+    )
+    assert seen.rows == Counter(("purchases", key, "missing_paid_at") for key in KEYS)
+    both_sides = 2 * ROWS
+    assert max(map(max, seen.stages)) < both_sides / 3

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from swapmeet.functions.statuses import has_status, is_sale
 from swapmeet.operators.levels import levels_per_period
 from swapmeet.plans.deals import first_sales, listed_sales, with_listing
 from swapmeet.plans.reports.sales import REPORT_DAY
+from swapmeet.session import shuffle_partitions
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
 
@@ -21,6 +23,7 @@ TRAILING_DAYS = 28
 
 # What each dimension of the cube adds to `level` when it is totalled.
 CUBE_DIMENSIONS = {"month": 4, "category": 2, "condition": 1}
+CUBE_PURCHASES_PER_TASK = 200_000
 
 
 def purchase_funnel(purchases: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -148,8 +151,11 @@ def sales_cube(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
     `cube` with a distinct count would shuffle eight copies of every sale. Here each buyer's
     totals per cell, of which there are boundedly many, are brought together first. The eight
-    levels are then formed and reduced to one row per buyer without another shuffle.
+    levels are then formed and reduced to one row per buyer without another shuffle. Spark would
+    size those tasks by the rows before they grow eightfold, so their number is set here.
     """
+    needed = math.ceil(purchases.count() / CUBE_PURCHASES_PER_TASK)
+    tasks = max(needed, shuffle_partitions(purchases.sparkSession))
     dimensions = list(CUBE_DIMENSIONS)
     level = F.col("level")
     totalled = {
@@ -162,7 +168,7 @@ def sales_cube(purchases: DataFrame, products: DataFrame) -> DataFrame:
         .withColumns({"month": month_number("created_at"), "sales": F.lit(1)})
         .groupBy("buyer_id", *dimensions)
         .agg(*sums)
-        .repartition("buyer_id")
+        .repartition(tasks, "buyer_id")
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(CUBE_DIMENSIONS.values())))))
         .withColumns(totalled)
         .groupBy("buyer_id", "level", *dimensions)

@@ -131,3 +131,15 @@ def test_each_join_of_the_audit_is_spread_over_all_tasks(observe):
     assert seen.rows == Counter(("purchases", key, "missing_paid_at") for key in KEYS)
     both_sides = 2 * ROWS
     assert max(map(max, seen.stages)) < both_sides / 3
+
+
+def test_the_cube_takes_more_tasks_for_more_purchases(observe):
+    seen = observe(
+        "sales_cube",
+        limits={"swapmeet.plans.market.trends.CUBE_PURCHASES_PER_TASK": FEW},
+        products=[support.product(1)],
+        purchases=[support.purchase(key, buyer_id=key) for key in KEYS],
+    )
+    assert sorted((row[0], row[-1]) for row in seen.rows) == [(level, ROWS) for level in range(8)]
+    *_, forming_levels = (tasks for tasks in seen.stages if sum(tasks) == ROWS)
+    assert max(forming_levels) < 2 * FEW

@@ -13,9 +13,10 @@ from swapmeet.functions.columns import stack_rows
 from swapmeet.functions.dates import midnight, month_label, month_number
 from swapmeet.functions.statuses import has_status
 from swapmeet.model import TABLES
+from swapmeet.operators.joins import broadcast_by_count, splittable
 from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import Journal
-from swapmeet.sources.scratch import materialize, new_folder
+from swapmeet.sources.scratch import materialize, new_folder, release
 from swapmeet.sources.tables import read_table
 
 CLOSED_BEFORE = date(2024, 1, 1)
@@ -52,7 +53,7 @@ def closed_keys(live: Mapping[str, DataFrame], cutoff: date) -> DataFrame:
         .select("purchase_id")
         .join(unsettled.select("purchase_id").distinct(), "purchase_id", "left_anti")
     )
-    staying = live["purchases"].join(deals, "purchase_id", "left_anti")
+    staying = live["purchases"].join(broadcast_by_count(deals), "purchase_id", "left_anti")
     listings = (
         live["products"]
         .where(F.col("status").isin("sold", "archived") & ~recent("created_at", "updated_at"))
@@ -97,16 +98,25 @@ class Archive:
             self._carry_out(number)
 
     def _carry_out(self, number: int) -> None:
-        keys, writes = self._keys.read([number]), []
-        for name, column in FOLLOWS.items():
-            rows, moving = self.live(name), keys.select(column).dropna()
-            for journal, how in ((self._archived, "left_semi"), (self._live, "left_anti")):
-                part = rows.join(moving, column, how).select(*rows.columns)
-                writes.append(partial(journal[name].write, number, part))
-        in_parallel(keys.sparkSession, writes)
+        keys = self._keys.read([number])
+        splits = [partial(self._split, name, number, keys) for name in FOLLOWS]
+        in_parallel(keys.sparkSession, splits)
         counts = F.count("purchase_id").alias("purchases"), F.count("product_id").alias("products")
         self._receipts.write(number, keys.agg(*counts))
 
+    def _split(self, name: str, number: int, keys: DataFrame) -> None:
+        """Write both parts of a table from one join, so that no row is shuffled twice."""
+        rows, column = self.live(name), FOLLOWS[name]
+        moving = keys.select(column).dropna()
+        marks = splittable(moving.distinct()).withColumn("moves", F.lit(True))
+        marked = materialize(rows.join(broadcast_by_count(marks, moving.count()), column, "left"))
+        moves = F.isnotnull("moves")
+        try:
+            for journal, part in ((self._archived, moves), (self._live, ~moves)):
+                journal[name].write(number, marked.where(part).select(*rows.columns))
+        finally:
+            release(marked)
+
 
 def run_archive_closed_deals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cutoff: date = CLOSED_BEFORE

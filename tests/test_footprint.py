@@ -143,3 +143,19 @@ def test_the_cube_takes_more_tasks_for_more_purchases(observe):
     assert sorted((row[0], row[-1]) for row in seen.rows) == [(level, ROWS) for level in range(8)]
     *_, forming_levels = (tasks for tasks in seen.stages if sum(tasks) == ROWS)
     assert max(forming_levels) < 2 * FEW
+
+
+def test_archiving_shuffles_a_row_once_and_keeps_repeated_and_null_keys(observe):
+    closed = support.purchase(1, created_at="2020-01-01")
+    seen = observe(
+        "archive_closed_deals",
+        broadcasts=False,
+        limits={"swapmeet.operators.joins.BROADCAST_ROWS": 0},
+        purchases=[closed, closed, support.purchase(2, status="paid")],
+        payments=[
+            support.payment(key, key % 3 or None, created_at="2020-01-01") for key in KEYS
+        ],
+    )
+    moved = [("payments", key, "2020-01") for key in KEYS if key % 3 == 1]
+    assert seen.rows == Counter(moved + 2 * [("purchases", 1, "2020-01")])
+    assert sum(map(sum, seen.stages)) < 1.1 * ROWS

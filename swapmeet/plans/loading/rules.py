@@ -108,7 +108,8 @@ def row_violations(table: Table) -> Column:
 def missing_parents(feeds: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]) -> DataFrame:
     """The non-null foreign keys, in feeds given by table name, that match no stored row.
 
-    The keys of all columns are stacked, so a single join checks them all.
+    The keys of all columns are stacked, so a single join checks them all. They are unpacked only
+    after the feeds are stacked, or Spark would join each feed with all parents' keys on its own.
     """
     mentions, parents = [], set()
     for name, feed in feeds.items():
@@ -121,10 +122,13 @@ def missing_parents(feeds: Mapping[str, DataFrame], stored: Mapping[str, DataFra
             )
             for field in TABLES[name].foreign_keys
         ]
-        mentions.append(
-            feed.select(F.lit(name).alias("table_name"), *LINE_ORDER, F.inline(F.array(*entries)))
-        )
-    wanted = stack_rows(mentions).where(F.col("key").isNotNull())
+        packed = F.array(*entries).alias("entries")
+        mentions.append(feed.select(F.lit(name).alias("table_name"), *LINE_ORDER, packed))
+    wanted = (
+        stack_rows(mentions)
+        .select("table_name", *LINE_ORDER, F.inline("entries"))
+        .where(F.col("key").isNotNull())
+    )
     keys = stack_rows(
         stored[parent].select(F.lit(parent).alias("parent"), F.col(TABLES[parent].key).alias("key"))
         for parent in sorted(parents)

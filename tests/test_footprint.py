@@ -159,3 +159,21 @@ def test_archiving_shuffles_a_row_once_and_keeps_repeated_and_null_keys(observe)
     moved = [("payments", key, "2020-01") for key in KEYS if key % 3 == 1]
     assert seen.rows == Counter(moved + 2 * [("purchases", 1, "2020-01")])
     assert sum(map(sum, seen.stages)) < 1.1 * ROWS
+
+
+def test_stored_keys_are_sorted_once_for_all_feeds(observe):
+    seen = observe(
+        "check_foreign_keys",
+        broadcasts=False,
+        purchases=[support.purchase(key) for key in KEYS],
+        product_feed=[support.line(1, 1, seller_id=5)],
+        purchase_feed=[support.line(2, 1, product_id=6)],
+        payment_feed=[support.line(3, 1, purchase_id=7)],
+        review_feed=[support.line(4, 1, purchase_id=-8)],
+    )
+    assert sorted(seen.rows.elements()) == [
+        ("products", 1, "seller_id", 5),
+        ("purchases", 2, "product_id", 6),
+        ("reviews", 4, "purchase_id", -8),
+    ]
+    assert sum(map(sum, seen.stages)) < 1.1 * ROWS

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import stack_rows
 from swapmeet.operators.graph.edges import both_directions, compose, relabel
+from swapmeet.operators.joins import broadcast_by_count
 from swapmeet.sources.scratch import materialize, release, supersede
 
 _SMALLEST_LONG = -(2**63)
@@ -60,9 +61,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
         if busiest is None:
             release(inner, *own_edges)
             return stack_rows(found)
+        count = inner.count()
         ranks = inner.select("node", _rank(busiest["node"]).alias("label"))
-        learned = _first_in_reach(relabel(edges, ranks), ranks.select("label"))
-        marks = supersede(ranks.join(_both_ends(learned), "label").drop("label"), inner, learned)
+        lookup = broadcast_by_count(ranks, count)
+        learned = _first_in_reach(relabel(edges, lookup), ranks.select("label"), count)
+        marks = supersede(lookup.join(_both_ends(learned), "label").drop("label"), inner, learned)
         settled = F.col("upstream") == F.col("downstream")
         found.append(marks.where(settled).select("node", _label(len(found), "upstream")))
         edges = supersede(_within_classes(edges, marks.where(~settled)), *own_edges)
@@ -82,11 +85,12 @@ def _rank(first: int) -> Column:
     return F.xxhash64("node").bitwiseXOR(offset)
 
 
-def _first_in_reach(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _first_in_reach(edges: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
     """Per `node`, as `label`: the smallest node upstream (`forward`) or downstream, or itself.
 
     Both directions spread in the same passes. Only news is sent along edges, and each node also
-    adopts what its current label has learned, which crosses long paths in few passes.
+    adopts what its current label has learned, which crosses long paths in few passes. `count`
+    is the number of nodes. A pass broadcasts its news, or its state, only if they are few.
     """
     edges = materialize(edges)
     arcs = edges.select(
@@ -100,10 +104,10 @@ def _first_in_reach(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         "label",
         F.lit(True).alias("changed"),
     )
-    while not state.where("changed").isEmpty():
-        sent = arcs.join(state.where("changed"), ["forward", "node"])
+    while news := state.where("changed").count():
+        sent = arcs.join(broadcast_by_count(state.where("changed"), news), ["forward", "node"])
         onward = state.select("forward", F.col("node").alias("label"), F.col("label").alias("next"))
-        own = state.join(onward, ["forward", "label"]).select(
+        own = state.join(broadcast_by_count(onward, 2 * count), ["forward", "label"]).select(
             "forward", "node", F.col("next").alias("label"), F.col("label").alias("before")
         )
         smallest = F.min("label")
@@ -131,6 +135,7 @@ def _label(attempt: int, rank: str) -> Column:
 
 
 def _within_classes(edges: DataFrame, marks: DataFrame) -> DataFrame:
+    marks = broadcast_by_count(marks)
     marked = edges.join(marks.withColumnRenamed("node", "src"), "src")
     alike = marked.join(marks.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"])
     return alike.select("src", "dst")

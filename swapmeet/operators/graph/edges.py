@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swapmeet.operators.joins import splittable
+from swapmeet.operators.joins import broadcast_by_count
+from swapmeet.sources.scratch import materialize
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -42,7 +43,11 @@ def among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return edges
 
 
-def named_groups(labels: DataFrame) -> DataFrame:
-    """Each `node` with the smallest node of the same label as `group`, and that group's `size`."""
+def named_groups(labels: DataFrame, min_size: int = 1) -> DataFrame:
+    """Each `node` with the smallest node of the same label as `group`, and that group's `size`.
+
+    Nodes whose group has fewer than `min_size` members are left out.
+    """
     groups = labels.groupBy("label").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    return labels.join(splittable(groups), "label").drop("label")
+    groups = materialize(groups.where(F.col("size") >= min_size))
+    return labels.join(broadcast_by_count(groups), "label").drop("label")

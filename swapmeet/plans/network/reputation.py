@@ -9,6 +9,7 @@ from swapmeet.functions.statuses import BEST_RATING, GOOD_RATING
 from swapmeet.operators.graph.components import strong_components
 from swapmeet.operators.graph.edges import among, named_groups
 from swapmeet.operators.graph.pagerank import pagerank
+from swapmeet.operators.joins import broadcast_by_count
 from swapmeet.sources.scratch import materialize
 from swapmeet.sources.tables import read_table, read_tables
 
@@ -40,15 +41,16 @@ def review_rings(reviews: DataFrame) -> DataFrame:
     A small ring that gets no such score from outside has made its reputation by itself.
     """
     links = materialize(review_links(reviews, F.col("rating") == BEST_RATING))
-    rings = named_groups(strong_components(links)).where(F.col("size") > 1)
+    rings = named_groups(strong_components(links), min_size=2)
     rings = materialize(rings.toDF("user_id", "ring_id", "ring_size"))
+    members = rings.count()
     origins = rings.select(F.col("user_id").alias("src"), F.col("ring_id").alias("origin"))
     inside = F.when(F.col("origin") == F.col("ring_id"), F.col("count")).otherwise(0)
     return (
-        links.join(origins, "src", "left")
+        links.join(broadcast_by_count(origins, members), "src", "left")
         .groupBy(F.col("dst").alias("user_id"), "origin")
         .count()
-        .join(rings, "user_id")
+        .join(broadcast_by_count(rings, members), "user_id")
         .groupBy(*rings.columns)
         .agg(
             F.sum(inside).alias("inside_links"),

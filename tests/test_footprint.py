@@ -161,6 +161,15 @@ def test_archiving_shuffles_a_row_once_and_keeps_repeated_and_null_keys(observe)
     assert sum(map(sum, seen.stages)) < 1.1 * ROWS
 
 
+def test_a_large_ring_is_found_without_broadcasting_it(observe):
+    links = [link for key in KEYS for link in ((0, key), (key, 0))]
+    reviews = [support.review(key, 1, *link) for key, link in enumerate(links)]
+    seen = observe("review_rings", reviews=reviews)
+    spokes = [(key, 0, ROWS + 1, 1, 0) for key in KEYS]
+    assert seen.rows == Counter([(0, 0, ROWS + 1, ROWS, 0), *spokes])
+    assert seen.largest_broadcast <= FEW
+
+
 def test_stored_keys_are_sorted_once_for_all_feeds(observe):
     seen = observe(
         "check_foreign_keys",

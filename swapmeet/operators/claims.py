@@ -41,7 +41,9 @@ def first_come_first_served(claims: DataFrame) -> DataFrame:
 
 
 def _first_in_every_line(claims: DataFrame) -> DataFrame:
-    fronts = claims.groupBy("resource").agg(F.min("claimant").alias("claimant"))
+    # Spark adds this filter to one use of `fronts` only; with it in both, they share a shuffle.
+    named = claims.where(F.isnotnull("resource"))
+    fronts = named.groupBy("resource").agg(F.min("claimant").alias("claimant"))
     queued = claims.join(fronts, ["resource", "claimant"], "left_anti")
     return fronts.join(splittable(queued.select("claimant").distinct()), "claimant", "left_anti")
 

@@ -30,7 +30,7 @@ Loaders = Mapping[str, Loader]
 def load_feeds(
     warehouse: Warehouse,
     feeds: Mapping[str, DataFrame],
-    load: Callable[[Loader, DataFrame], None] = Loader.load_batches,
+    load: Callable[[Loader, DataFrame, DataFrame | None], None] = Loader.load_batches,
     parents: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, Loader]:
     """Load feeds, given by table name, each after the loads of its parents.
@@ -42,7 +42,9 @@ def load_feeds(
     order = TopologicalSorter({name: TABLES[name].parents & changing for name in feeds})
     order.prepare()
     while ready := order.get_ready():
-        in_parallel(warehouse.spark, [partial(load, loaders[name], feeds[name]) for name in ready])
+        orphans = Loader.shared_orphans([loaders[name] for name in ready], feeds)
+        loads = [partial(load, loaders[name], feeds[name], orphans.get(name)) for name in ready]
+        in_parallel(warehouse.spark, loads)
         order.done(*ready)
     return loaders
 

@@ -1,8 +1,9 @@
 """Decides which lines of a feed may be loaded, without changing any table.
 
-Both judges return the feed's distinct lines as `rules.typed_lines`, with their `violations` and
+Both judges return the feed's distinct lines as they were sent, with their `violations` and
 whether they are `accepted`. Only the narrow list of violations is stored on the way, never the
-lines. `stored` holds the table and its parents, by name.
+lines. `stored` holds the table and its parents, by name. `orphans` are the feed's
+`rules.missing_parents`, if those have been looked up already.
 """
 
 from __future__ import annotations
@@ -20,26 +21,32 @@ from swapmeet.plans.loading import rules
 from swapmeet.sources.scratch import materialize
 
 
-def judge_lines(feed: DataFrame, table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
+def judge_lines(
+    feed: DataFrame, table: Table, stored: Mapping[str, DataFrame], orphans: DataFrame | None = None
+) -> DataFrame:
     """Accept each line that breaks no rule. Only the first line with a unique value may have it."""
-    found = _violations(feed, table, stored)
+    found = _violations(feed, table, stored, orphans)
     if table.unique_fields:
         clashes = rules.value_clashes(feed.drop(table.key), table, stored[table.name])
         repeated = F.col("in_stored") | (F.col("line_id") > F.col("first_line_id"))
         found.append(_as_violations("unique", clashes.where(repeated)))
-    lines = _lines_with(materialize(stack_rows(found)), feed, table)
+    lines = _lines_with(materialize(stack_rows(found)), feed)
     return lines.withColumn("accepted", F.size("violations") == 0)
 
 
 def judge_batches(
-    feed: DataFrame, table: Table, stored: Mapping[str, DataFrame], closed: DataFrame | None = None
+    feed: DataFrame,
+    table: Table,
+    stored: Mapping[str, DataFrame],
+    closed: DataFrame | None = None,
+    orphans: DataFrame | None = None,
 ) -> DataFrame:
     """Accept each batch whole or not at all, as if they came one by one in order of id.
 
     `closed` lists the `batch_id`s that were judged before. A line that comes after the rest of
     its batch is refused, since it could no longer share their fate.
     """
-    found = _violations(feed, table, stored)
+    found = _violations(feed, table, stored, orphans)
     if closed is not None:
         late = feed.join(closed, "batch_id", "left_semi")
         found.append(_as_violations("closed", late.withColumn("column_name", F.lit("batch_id"))))
@@ -52,16 +59,19 @@ def judge_batches(
     else:
         faults = materialize(stack_rows(found))
     rejected = _faulty_batches(faults).withColumn("accepted", F.lit(False))
-    lines = _lines_with(faults, feed, table)
+    lines = _lines_with(faults, feed)
     return lines.join(rejected, "batch_id", "left").fillna({"accepted": True})
 
 
-def _violations(feed: DataFrame, table: Table, stored: Mapping[str, DataFrame]) -> list[DataFrame]:
+def _violations(
+    feed: DataFrame, table: Table, stored: Mapping[str, DataFrame], orphans: DataFrame | None
+) -> list[DataFrame]:
     """What each line breaks on its own or against its parents, once for every time it was sent."""
     own = F.explode(rules.row_violations(table)).alias("violation")
     found = [rules.typed_lines(feed, table).select(*rules.LINE_ORDER, own)]
     if table.parents:
-        orphans = rules.missing_parents({table.name: feed}, stored)
+        if orphans is None:
+            orphans = rules.missing_parents({table.name: feed}, stored)
         found.append(_as_violations("foreign_key", orphans))
     return found
 
@@ -71,10 +81,10 @@ def _as_violations(kind: str, faults: DataFrame) -> DataFrame:
     return faults.select(*rules.LINE_ORDER, violation)
 
 
-def _lines_with(faults: DataFrame, feed: DataFrame, table: Table) -> DataFrame:
+def _lines_with(faults: DataFrame, feed: DataFrame) -> DataFrame:
     """One shuffle both drops repeated lines and gives each at most one violation per rule."""
     values = [name for name in feed.columns if name not in rules.LINE_ORDER]
-    lines = (
+    return (
         stack_rows([feed, faults])
         .groupBy(*rules.LINE_ORDER)
         .agg(
@@ -82,7 +92,6 @@ def _lines_with(faults: DataFrame, feed: DataFrame, table: Table) -> DataFrame:
             F.collect_set("violation").alias("violations"),
         )
     )
-    return rules.typed_lines(lines, table)
 
 
 def _faulty_batches(faults: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ next one completes it from those decisions before it judges anything else.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -53,13 +53,35 @@ class Loader:
         # What a load needs to know of the earlier ones, in few folders however many there were.
         self._judged = RollingLog(spark, f"{folder}/judged", "line_id long, key long", ["line_id"])
 
-    def load_batches(self, feed: DataFrame) -> None:
+    def load_batches(self, feed: DataFrame, orphans: DataFrame | None = None) -> None:
         """Load each new batch whole or not at all, as if they came one by one in order of id."""
-        self._load(feed, whole_batches=True)
+        self._load(feed, orphans, whole_batches=True)
 
-    def load_lines(self, feed: DataFrame) -> None:
+    def load_lines(self, feed: DataFrame, orphans: DataFrame | None = None) -> None:
         """Load each new line that is good, whatever else its batch holds."""
-        self._load(feed, whole_batches=False)
+        self._load(feed, orphans, whole_batches=False)
+
+    @staticmethod
+    def shared_orphans(
+        loaders: Iterable[Loader], feeds: Mapping[str, DataFrame]
+    ) -> dict[str, DataFrame]:
+        """By table name, the `orphans` for loads that start together: one join finds them all.
+
+        Only first loads take part. A later one looks up just those lines that are new to it.
+        """
+        first = [
+            loader
+            for loader in loaders
+            if loader.table.parents and not loader._decisions.next_number()
+        ]
+        if len(first) < 2:
+            return {}
+        lines, stored = {}, {}
+        for loader in first:
+            lines[loader.table.name] = rules.complete_feed(feeds[loader.table.name], loader.table)
+            stored |= loader._stored()
+        orphans = materialize(rules.missing_parents(lines, stored))
+        return {name: orphans.where(F.col("table_name") == name) for name in lines}
 
     def decisions(self) -> DataFrame:
         """Every line judged so far, with its typed values, its key if loaded, and `problems`."""
@@ -89,7 +111,7 @@ class Loader:
         """Per batch: its size, whether all of it was loaded, and the range of keys it got."""
         return self._ledger.read()
 
-    def _load(self, feed: DataFrame, whole_batches: bool) -> None:
+    def _load(self, feed: DataFrame, orphans: DataFrame | None, whole_batches: bool) -> None:
         feed = rules.complete_feed(feed, self.table)
         number = self._decisions.next_number()
         if number:
@@ -106,7 +128,7 @@ class Loader:
         lines, in_order, largest_key = in_parallel(
             self.warehouse.spark,
             [
-                partial(judge, feed, self.table, stored),
+                partial(judge, feed, self.table, stored, orphans=orphans),
                 partial(OrderedGroups, feed, [], rules.LINE_ORDER),
                 partial(self._largest_key, stored[self.table.name], number),
             ],
@@ -146,7 +168,9 @@ class Loader:
         accepted = F.col("accepted")
         placed = in_order.scan(lines, place=running_sum(accepted.cast("int")))
         kinds = F.array_join(F.sort_array(F.array_distinct("violations.kind")), ",")
-        return placed.withColumns(
+        # Typed only now, so that no shuffle carries a line both as text and as values.
+        typed = rules.typed_lines(placed, self.table)
+        return typed.withColumns(
             {
                 self.table.key: F.when(accepted, largest_key + F.col("place")),
                 "problems": F.nullif(kinds, F.lit("")),

@@ -34,8 +34,13 @@ def above_category_average(products: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def seller_inventory(users: DataFrame, products: DataFrame) -> DataFrame:
-    """The number, mean price and value of each seller's active listings, largest stock first."""
+def with_stock(users: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the number, mean price and value of each user's active listings; null if there are none.
+
+    Users who already carry these columns are returned as they are, so reports can share them.
+    """
+    if "active_products" in users.columns:
+        return users
     stock = (
         products.where(has_status("active"))
         .groupBy(F.col("seller_id").alias("user_id"))
@@ -45,9 +50,16 @@ def seller_inventory(users: DataFrame, products: DataFrame) -> DataFrame:
             total("price").alias("total_inventory_value"),
         )
     )
+    return users.join(stock, "user_id", "left")
+
+
+def seller_inventory(users: DataFrame, products: DataFrame) -> DataFrame:
+    """The number, mean price and value of each seller's active listings, largest stock first."""
+    stock = ("active_products", "avg_product_price", "total_inventory_value")
     return (
-        users.select("user_id", "name", "rating")
-        .join(stock, "user_id")
+        with_stock(users, products)
+        .where(F.isnotnull("active_products"))
+        .select("user_id", "name", "rating", *stock)
         .orderBy(F.desc("active_products"), "user_id")
     )
 

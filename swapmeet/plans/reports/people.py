@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from swapmeet.functions.columns import zero_filled
 from swapmeet.functions.numbers import exact_mean
-from swapmeet.functions.statuses import NEGATIVE_RATING, has_status
+from swapmeet.functions.statuses import NEGATIVE_RATING
 from swapmeet.plans.deals import with_listing, with_names
+from swapmeet.plans.reports.listings import with_stock
 from swapmeet.sources.tables import read_tables
 
 TOP_RATING = Decimal("4.8")
@@ -25,14 +26,24 @@ def count_per_user(rows: DataFrame, role: str, name: str) -> DataFrame:
     return rows.groupBy(F.col(role).alias("user_id")).agg(F.count("*").alias(name))
 
 
+def with_activity(users: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
+    """`with_stock`, and each user's `purchases_made`; null if there are none.
+
+    Users who already carry these columns are returned as they are, so reports can share them.
+    """
+    users = with_stock(users, products)
+    if "purchases_made" in users.columns:
+        return users
+    return users.join(count_per_user(purchases, "buyer_id", "purchases_made"), "user_id", "left")
+
+
 def two_sided_users(users: DataFrame, products: DataFrame, purchases: DataFrame) -> DataFrame:
     """Users with an active listing and a purchase of any status, the most active first."""
-    selling = count_per_user(products.where(has_status("active")), "seller_id", "products_for_sale")
-    buying = count_per_user(purchases, "buyer_id", "purchases_made")
+    for_sale = F.col("active_products").alias("products_for_sale")
     return (
-        users.select("user_id", "name", "email", "rating")
-        .join(selling, "user_id")
-        .join(buying, "user_id")
+        with_activity(users, products, purchases)
+        .where(F.isnotnull("active_products") & F.isnotnull("purchases_made"))
+        .select("user_id", "name", "email", "rating", for_sale, "purchases_made")
         .withColumn("total_activity", F.col("products_for_sale") + F.col("purchases_made"))
         .orderBy(F.desc("total_activity"), "user_id")
     )
@@ -46,15 +57,13 @@ def top_rated_user_activity(
     min_rating: Decimal = TOP_RATING,
 ) -> DataFrame:
     """What users rated `min_rating` or better list, buy and review. Idle users stay, with zeros."""
-    selling = count_per_user(products.where(has_status("active")), "seller_id", "products_on_sale")
-    buying = count_per_user(purchases, "buyer_id", "total_purchases")
     reviewing = reviews.groupBy(F.col("reviewer_id").alias("user_id")).agg(
         F.count("*").alias("reviews_written"), exact_mean("rating").alias("avg_rating_given")
     )
     return (
-        users.where(F.col("rating") >= F.lit(min_rating))
-        .join(selling, "user_id", "left")
-        .join(buying, "user_id", "left")
+        with_activity(users.where(F.col("rating") >= F.lit(min_rating)), products, purchases)
+        .withColumnRenamed("active_products", "products_on_sale")
+        .withColumnRenamed("purchases_made", "total_purchases")
         .join(reviewing, "user_id", "left")
         .select(
             "user_id",

@@ -17,7 +17,7 @@ from swapmeet.model import SALE_STATUSES
 from swapmeet.plans.reports import listings, people, sales
 from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import publish
-from swapmeet.sources.scratch import new_folder
+from swapmeet.sources.scratch import materialize, new_folder, release
 from swapmeet.sources.tables import read_tables
 
 # The column of each report whose sum lets a recipient check that the report arrived whole.
@@ -60,15 +60,17 @@ def publish_reports(
     another session appends meanwhile.
     """
     deals = (purchases, products, users)
+    counted = materialize(_reported_users(users, products, purchases, options.min_rating))
+    activity = (counted, products, purchases)
     reports = {
         "above_category_average": partial(listings.above_category_average, products, users),
-        "two_sided_users": partial(people.two_sided_users, users, products, purchases),
+        "two_sided_users": partial(people.two_sided_users, *activity),
         "top_sales": partial(sales.top_sales, *deals, options.top_sales),
-        "seller_inventory": partial(listings.seller_inventory, users, products),
+        "seller_inventory": partial(listings.seller_inventory, counted, products),
         "delivery_backlog": partial(sales.delivery_backlog, *deals, options.as_of),
         "category_sales": partial(sales.category_sales, purchases, products, options.sale_statuses),
         "top_rated_user_activity": partial(
-            people.top_rated_user_activity, users, products, purchases, reviews, options.min_rating
+            people.top_rated_user_activity, *activity, reviews, options.min_rating
         ),
         "discounted_sales": partial(sales.discounted_sales, *deals),
         "negative_reviews": partial(
@@ -81,7 +83,18 @@ def publish_reports(
         return publish(report(), f"{output_dir}/{name}")
 
     jobs = [partial(write, name, report) for name, report in reports.items()]
-    return dict(zip(reports, in_parallel(users.sparkSession, jobs)))
+    published = dict(zip(reports, in_parallel(users.sparkSession, jobs)))
+    release(counted)
+    return published
+
+
+def _reported_users(
+    users: DataFrame, products: DataFrame, purchases: DataFrame, min_rating: Decimal
+) -> DataFrame:
+    """Those who sell or are highly rated, with the figures that three of the reports share."""
+    profiles = users.select("user_id", "name", "email", "rating")
+    reported = F.isnotnull("active_products") | (F.col("rating") >= F.lit(min_rating))
+    return people.with_activity(profiles, products, purchases).where(reported)
 
 
 def control_totals(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ event log shows where the rows went.
 """
 
 import json
+import re
 from collections import Counter, defaultdict
 from concurrent.futures import ProcessPoolExecutor
 from contextlib import ExitStack
@@ -36,6 +37,7 @@ def run_job(job, folder, broadcasts, limits):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1m" if broadcasts else "1",
             "spark.sql.autoBroadcastJoinThreshold": "10m" if broadcasts else "-1",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.checkpoint.dir": f"{folder}/shared",
@@ -60,25 +62,42 @@ def broadcast_counters(plan):
         yield from broadcast_counters(child)
 
 
+def scan_counters(plan):
+    if table := re.search(r"/(\w+)\.parquet\]", plan["metadata"].get("Location", "")):
+        metrics = {metric["name"]: metric["accumulatorId"] for metric in plan["metrics"]}
+        yield metrics["number of output rows"], table[1]
+    for child in plan["children"]:
+        yield from scan_counters(child)
+
+
 @pytest.fixture(scope="module")
 def observe(tmp_path_factory):
-    """Runs a job: its `rows`, its `largest_broadcast` and, by stage, each task's shuffled rows."""
+    """Runs a job: its `rows`, its `largest_broadcast` and, by stage, each task's shuffled rows.
+
+    `scans` says how often each table, or its working copy, was read.
+    """
 
     def observed(job, broadcasts=True, limits=LIMITS, **tables):
         folder = tmp_path_factory.mktemp(job)
         data_dir = support.write_data(folder, **tables)
         rows = pool.submit(run_job, job, data_dir, broadcasts, limits).result()
         counters, counts, stages = set(), {}, defaultdict(list)
+        table_of, updated = {}, set()
         (log,) = folder.glob("local-*")
         for event in map(json.loads, log.read_text().splitlines()):
             counts.update(event.get("accumUpdates", []))
             if "sparkPlanInfo" in event:
                 counters.update(broadcast_counters(event["sparkPlanInfo"]))
+                table_of.update(scan_counters(event["sparkPlanInfo"]))
             elif "Task Metrics" in event:
+                updated.update(counter["ID"] for counter in event["Task Info"]["Accumulables"])
                 read = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
                 stages[event["Stage ID"]].append(read)
         largest = max((counts.get(counter, 0) for counter in counters), default=0)
-        return SimpleNamespace(rows=rows, largest_broadcast=largest, stages=list(stages.values()))
+        scans = Counter(table for counter, table in table_of.items() if counter in updated)
+        return SimpleNamespace(
+            rows=rows, largest_broadcast=largest, stages=list(stages.values()), scans=scans
+        )
 
     with ProcessPoolExecutor(1, get_context("spawn")) as pool:
         yield observed
@@ -186,3 +205,18 @@ def test_stored_keys_are_sorted_once_for_all_feeds(observe):
         ("reviews", 4, "purchase_id", -8),
     ]
     assert sum(map(sum, seen.stages)) < 1.1 * ROWS
+
+
+def test_loads_share_their_parents_keys_and_reports_their_counts_per_user(observe):
+    attempt = {"amount": "5", "method": "card", "status": "DEFAULT"}
+    seen = observe(
+        "load_and_report",
+        users=[support.user(1, rating="5.0"), support.user(2)],
+        products=[support.product(1)],
+        purchases=[support.purchase(1)],
+        payment_feed=[support.line(1, 1, purchase_id=1, **attempt)],
+        review_feed=[support.line(1, 1, purchase_id=1, reviewer_id=2, reviewed_id=1, rating="1")],
+    )
+    assert [row[:2] for row in seen.rows] == [("coins", 1)]
+    assert 0 < seen.scans["purchases"] <= 10
+    assert 0 < seen.scans["products"] <= 12

@@ -325,3 +325,23 @@ def test_dumps_are_imported_once_however_often_the_import_is_started(
         new = [(key,) for of, _, key, outcome, _ in expected if (of, outcome) == (name, "appended")]
         before, after = (read_table(spark, str(folder), name) for folder in (awkward_dir, tmp_path))
         assert bag_of(after.select(table.key)) == bag_of(before.select(table.key)) + Counter(new)
+
+
+def test_feeds_that_load_together_each_get_their_own_missing_parents(spark, tmp_path):
+    def score(line_id, purchase_id, reviewer_id=1):
+        keys = {"purchase_id": purchase_id, "reviewer_id": reviewer_id, "reviewed_id": 1}
+        return line(line_id, line_id, rating="5", **keys)
+
+    data_dir = write_data(
+        tmp_path / "data",
+        users=[user(1)],
+        purchases=[purchase(1), purchase(1), purchase(None)],
+        payment_feed=[attempt(1, 1), attempt(2, 2, 9), attempt(2, 2, 9), attempt(3, 3, None)],
+        review_feed=[score(1, 9), score(2, 1), score(3, 1, reviewer_id=9)],
+    )
+    assert sorted(as_text(jobs.run_validated_load(spark, data_dir))) == [
+        "payments,2,2,foreign_key,purchase_id",
+        "payments,3,3,not_null,purchase_id",
+        "reviews,1,1,foreign_key,purchase_id",
+        "reviews,3,3,foreign_key,reviewer_id",
+    ]

@@ -203,3 +203,24 @@ def test_publishing_again_replaces_each_report_and_takes_the_options(spark, mark
     assert {report for report, *_ in second - first} == {"top_sales", "negative_reviews"}
     assert read_published(spark, f"{tmp_path}/top_sales").count() == 1
     assert read_published(spark, f"{tmp_path}/monthly_sales").count() == 2
+
+
+def test_published_user_reports_keep_null_and_repeated_keys(spark, tmp_path):
+    nobody = user(9, rating="5.0") | {"user_id": None}
+    accounts = [user(1, rating="4.9")] * 2 + [user(2, name=None, rating=None), user(3), nobody]
+    users = frame(spark, "users", accounts)
+    offers = [product(1), product(1), product(2, 2, price=None), product(3, None)]
+    products = frame(spark, "products", offers)
+    deals = [purchase(key, buyer_id=buyer) for key, buyer in enumerate((1, 3, None))]
+    purchases, reviews = frame(spark, "purchases", deals), frame(spark, "reviews", [])
+    published = publish.publish_reports(users, products, purchases, reviews, str(tmp_path))
+
+    assert as_text(published["two_sided_users"]) == 2 * ["1,User 1,u1@example.com,4.9,2,1,3"]
+    assert sorted(as_text(published["seller_inventory"])) == [
+        *2 * ["1,User 1,4.9,2,10.00,20.00"],
+        "2,,,1,,0.00",
+    ]
+    assert sorted(as_text(published["top_rated_user_activity"])) == [
+        ",User 9,5.0,0,0,0,",
+        *2 * ["1,User 1,4.9,2,1,0,"],
+    ]

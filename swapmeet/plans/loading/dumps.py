import_keyed_dumps: search the stored rows for the dump's keys once

Symptom: Importing a small dump read and shuffled each stored table four times, twice at full width.
Evidence: The same keys were looked up to block claims, to compare rows, to find contradictions and to skip held rows; for purchases, the two wide lookups shuffled 77 and 70 MB.
Fix: One join records with each line whether its key is stored and the row equal. append_missing is told which files were searched, and searches again only if others have appeared or an import is resumed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 863 -> 623 s, shuffle 5.42 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.21 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 273 -> 206 MB; at 6 GB of input CPU 2728 -> 1892 s, shuffle 35.95 -> 21.10 GB, spill 0.00 -> 0.00 GB, read 29.30 -> 19.21 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 621 -> 487 MB; with hot keys, at 1 GB of input CPU 821 -> 654 s, shuffle 5.66 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 3.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 273 -> 206 MB.

@@ -8,11 +8,11 @@ changes, so an import that is interrupted or repeated appends nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -50,31 +50,24 @@ def import_dumps(warehouse: Warehouse, dumps: Mapping[str, DataFrame]) -> DataFr
 
 def judge_dump(dump: DataFrame, table: Table, stored: Mapping[str, DataFrame]) -> DataFrame:
     """Each line with its `outcome` and `held_line_id`. `stored` has the table and its parents."""
-    lines = materialize(_checked(dump, table, stored))
-    unique = [table.fields[0], *table.unique_fields]
-    sound = lines.where(~F.col("invalid") & ~F.col("orphan"))
-    claims = sound.select(F.col("line_id").alias("claimant"), _resources(unique))
-    blocked = claims.join(stored[table.name].select(_resources(unique)), "resource", "left_semi")
-    claims = claims.join(blocked, "claimant", "left_anti")
-    if table.unique_fields:
-        winners = first_come_first_served(claims).select("claimant").distinct()
-    else:
-        winners = claims.groupBy("resource").agg(F.min("claimant")).drop("resource")
-    appended = materialize(sound.join(winners.toDF("line_id"), "line_id", "left_semi"))
+    lines = materialize(_compared(_checked(dump, table, stored), table, stored[table.name]))
+    appended = _appended(lines, table, stored[table.name])
+    appended = appended.withColumnRenamed("line_id", "held_line_id")
 
-    held = stack_rows([stored[table.name], appended]).withColumnRenamed("line_id", "held_line_id")
     in_time = F.isnull("held_line_id") | (F.col("held_line_id") < F.col("line_id"))
     row = F.struct(*table.columns)
-    has_key = F.isnotnull("held") & in_time & ~F.col("invalid")
+    equal = F.coalesce("equals_stored", F.col("held") == row)
+    has_key = equal.isNotNull() & in_time & ~F.col("invalid")
     outcome = (
         F.when(F.col("invalid"), "invalid")
-        .when(has_key & (F.col("held") == row), "present")
+        .when(has_key & equal, "present")
         .when(has_key, "key_conflict")
     )
-    lines = lines.join(held.select(table.key, "held_line_id", row.alias("held")), table.key, "left")
+    held = appended.select(table.key, "held_line_id", row.alias("held"))
+    lines = lines.join(held, table.key, "left")
     if table.unique_fields:
         values = _resources(table.unique_fields)
-        holders = held.select("held_line_id", values)
+        holders = stack_rows([stored[table.name], appended]).select("held_line_id", values)
         taken = lines.select("line_id", values).join(holders, "resource").where(in_time)
         taken = taken.select("line_id", F.lit(True).alias("taken")).distinct()
         lines = lines.join(splittable(taken), "line_id", "left")
@@ -94,11 +87,11 @@ def _import(warehouse: Warehouse, table: Table, dump: DataFrame) -> DataFrame:
     outcomes = Journal(spark, f"{folder}/outcomes", schema)
     refused = Journal(spark, f"{folder}/refused", schema)
 
-    def carry_out(number: int) -> None:
+    def carry_out(number: int, judged_against: Collection[str] = ()) -> None:
         if refused.folder(number) is None:
             lines, appended = outcomes.read([number]), F.col("outcome") == "appended"
             rows = lines.where(appended).select(*table.columns)
-            warehouse.append_missing(table, rows, distinct_keys=True)
+            warehouse.append_missing(table, rows, distinct_keys=True, absent_from=judged_against)
             refused.write(number, lines.where(~appended))
 
     if number := outcomes.next_number():
@@ -106,8 +99,9 @@ def _import(warehouse: Warehouse, table: Table, dump: DataFrame) -> DataFrame:
         dump = dump.join(outcomes.read(), "line_id", "left_anti")
     if not dump.isEmpty():
         stored = {name: warehouse.read(TABLES[name]) for name in {table.name, *table.parents}}
+        files = stored[table.name].inputFiles()
         outcomes.write(number, judge_dump(dump, table, stored))
-        carry_out(number)
+        carry_out(number, files)
     return outcomes.read()
 
 
@@ -128,6 +122,31 @@ def _checked(dump: DataFrame, table: Table, stored: Mapping[str, DataFrame]) ->
     return lines
 
 
+def _compared(lines: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+    """Add `equals_stored`: whether the row stored under the line's key equals it; null if none."""
+    row = F.struct(*table.columns)
+    paired = lines.join(stored.select(table.key, row.alias("held")), table.key, "left")
+    return paired.select(*lines.columns, (F.col("held") == row).alias("equals_stored"))
+
+
+def _appended(lines: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
+    """The sound lines whose key and unique values are still free when their turn comes."""
+    sound = lines.where(~F.col("invalid") & ~F.col("orphan"))
+    stored_keys = F.count("equals_stored").over(Window.partitionBy("line_id"))
+    new = sound.withColumn("stored_keys", stored_keys).where(F.col("stored_keys") == 0)
+    unique = [table.fields[0], *table.unique_fields]
+    claims = new.select(F.col("line_id").alias("claimant"), _resources(unique))
+    if table.unique_fields:
+        values = stored.select(_resources(table.unique_fields))
+        claims = claims.join(claims.join(values, "resource", "left_semi"), "claimant", "left_anti")
+        winners = first_come_first_served(claims).select("claimant").distinct()
+    else:
+        winners = claims.groupBy("resource").agg(F.min("claimant")).drop("resource")
+    appended = sound.join(winners.toDF("line_id"), "line_id", "left_semi")
+    # With unique values the rows are needed twice: by key and by value.
+    return materialize(appended) if table.unique_fields else appended
+
+
 def _resources(fields: Iterable[Field]) -> Column:
     """A row for each of the fields, with its name and value as `resource`."""
     values = [F.concat(F.lit(f"{field.name}="), field.name) for field in fields]

@@ -102,15 +102,23 @@ class Warehouse:
             rows=rows,
         )
 
-    def append_missing(self, table: Table, rows: DataFrame, distinct_keys: bool = False) -> None:
+    def append_missing(
+        self,
+        table: Table,
+        rows: DataFrame,
+        distinct_keys: bool = False,
+        absent_from: Collection[str] = (),
+    ) -> None:
         """Append the rows that are not stored yet, which is safe to repeat.
 
         If a key is null, comes twice or is stored with other values, this raises `KeyConflict` and
         appends nothing. `distinct_keys` vouches for the rows themselves, and spares their shuffle.
+        `absent_from` lists files that are known to hold none of the keys; unless the table has
+        others, it is not searched again.
         """
         stored = self.read(table)
         faults = [] if distinct_keys else [_repeated_keys(table, rows)]
-        if stored.inputFiles():
+        if set(stored.inputFiles()).difference(absent_from):
             faults.append(_contradicted_keys(table, rows, stored))
             rows = rows.join(stored, table.key, "left_anti")
         if faults and (found := stack_rows(faults).orderBy(table.key).take(CONFLICTS_SHOWN)):

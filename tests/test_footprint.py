@@ -220,3 +220,15 @@ def test_loads_share_their_parents_keys_and_reports_their_counts_per_user(observ
     assert [row[:2] for row in seen.rows] == [("coins", 1)]
     assert 0 < seen.scans["purchases"] <= 10
     assert 0 < seen.scans["products"] <= 12
+
+
+def test_an_import_searches_the_stored_rows_once(observe):
+    seen = observe(
+        "import_keyed_dumps",
+        users=[support.user(1)],
+        products=[support.product(1)],
+        product_dump=[support.product(key, line_id=key) for key in (1, 2)],
+    )
+    assert sorted(row[2:4] for row in seen.rows) == [(1, "present"), (2, "appended")]
+    copy_and_search = 2
+    assert seen.scans["products"] == copy_and_search

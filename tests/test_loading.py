@@ -345,3 +345,45 @@ def test_feeds_that_load_together_each_get_their_own_missing_parents(spark, tmp_
         "reviews,1,1,foreign_key,purchase_id",
         "reviews,3,3,foreign_key,reviewer_id",
     ]
+
+
+def test_a_dump_is_judged_with_null_and_repeated_ids(spark):
+    held = [payment(1), payment(1, amount="7"), payment(2, method=None), payment(None)]
+    stored = {
+        "payments": frame(spark, "payments", held),
+        "purchases": frame(spark, "purchases", [purchase(1)]),
+    }
+    sent = [(1, 1), (2, 2), (3, None), (5, 3), (5, 3), (6, 3), (None, 4), (7, 2), (7, 5), (8, 5)]
+    lines = [payment(key, line_id=line_id) for line_id, key in sent] + [payment(3, 9, line_id=4)]
+    judged = dumps.judge_dump(frame(spark, "payment_review_dump", lines), PAYMENTS, stored)
+    assert sorted(as_text(judged.select("line_id", "payment_id", "outcome", "held_line_id"))) == [
+        ",4,appended,",
+        "1,1,key_conflict,",
+        "1,1,present,",
+        "2,2,key_conflict,",
+        "3,,invalid,",
+        *2 * ["4,3,orphan,"],
+        *4 * ["5,3,appended,"],
+        *2 * ["6,3,present,5"],
+        "7,2,key_conflict,",
+        "7,5,appended,",
+        "8,5,appended,",
+    ]
+
+
+def test_an_import_does_not_double_a_row_that_arrived_after_judging(spark, tmp_path, monkeypatch):
+    warehouse = open_warehouse(spark, str(tmp_path))
+    warehouse.create([PURCHASES, PAYMENTS])
+    warehouse.append(PURCHASES, frame(spark, "purchases", [purchase(1)]))
+    warehouse.append(PAYMENTS, frame(spark, "payments", [payment(1)]))
+    write = Journal.write
+
+    def write_and_add(journal, number, rows):
+        write(journal, number, rows)
+        if journal.path.endswith("/outcomes"):
+            warehouse.append(PAYMENTS, frame(spark, "payments", [payment(2)]))
+
+    monkeypatch.setattr(Journal, "write", write_and_add)
+    dump = frame(spark, "payment_review_dump", [payment(key, line_id=key) for key in (2, 3)])
+    dumps.import_dumps(warehouse, {"payments": dump})
+    assert sorted(as_text(warehouse.read(PAYMENTS).select("payment_id"))) == ["1", "2", "3"]

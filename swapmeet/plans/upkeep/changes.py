@@ -31,14 +31,22 @@ class ChangeLog:
         """The part of the rules that needs no parent."""
         return F.col("changed_at").isNotNull() & F.expr(self.allowed)
 
+    def with_start(self, changes: DataFrame, parents: DataFrame) -> DataFrame:
+        """Each distinct change with its `parent_start`, which is null if the parent is unknown.
+
+        `counting` and `judge` do not look that column up again, so they can share this join.
+        """
+        if "parent_start" in changes.columns:
+            return changes
+        joined = changes.distinct().join(self._starts(parents), self.key, "left")
+        return joined.select(*changes.columns, "parent_start")
+
     def counting(self, changes: DataFrame, parents: DataFrame, *columns: Column | str) -> DataFrame:
         """The changes that count, repeats included, with the given columns of their parent."""
-        return (
-            changes.where(self.is_well_formed())
-            .join(self._starts(parents, *columns), self.key)
-            .where(F.col("changed_at") >= F.col("parent_start"))
-            .drop("parent_start")
-        )
+        changes = changes.where(self.is_well_formed())
+        if columns or "parent_start" not in changes.columns:
+            changes = changes.drop("parent_start").join(self._starts(parents, *columns), self.key)
+        return changes.where(F.col("changed_at") >= F.col("parent_start")).drop("parent_start")
 
     def judge(self, changes: DataFrame, parents: DataFrame) -> DataFrame:
         """Each distinct change with its `problem`, which is null if the change counts."""
@@ -48,8 +56,8 @@ class ChangeLog:
             .when(F.col("changed_at") < F.col("parent_start"), "before_parent")
             .when(~F.expr(self.allowed).eqNullSafe(True), "value_not_allowed")
         )
-        joined = changes.distinct().join(self._starts(parents), self.key, "left")
-        return joined.select(*changes.columns, problem.alias("problem"))
+        dated = self.with_start(changes, parents)
+        return dated.select("*", problem.alias("problem")).drop("parent_start")
 
     def _starts(self, parents: DataFrame, *columns: Column | str) -> DataFrame:
         return parents.select(self.key, F.col(self.start).alias("parent_start"), *columns)

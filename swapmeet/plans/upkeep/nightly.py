@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from swapmeet.plans.upkeep import merges
 from swapmeet.plans.upkeep.changes import LISTING_EDITS, STATUS_EVENTS, ChangeLog
 from swapmeet.session import in_parallel
 from swapmeet.sources.outputs import publish_once
-from swapmeet.sources.scratch import new_folder
+from swapmeet.sources.scratch import materialize, new_folder, release
 from swapmeet.sources.tables import read_tables
 
 UPKEEP_DAY = date(2025, 2, 1)
@@ -29,6 +30,8 @@ UPDATED = {
     PURCHASES: ("status", "paid_at", "delivered_at"),
 }
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def nightly_upkeep(stored: Mapping[str, DataFrame], output_dir: str, as_of: date) -> DataFrame:
     """Merge both logs, close sold listings, refresh ratings, publish reports; return what changed.
@@ -45,19 +48,27 @@ def nightly_upkeep(stored: Mapping[str, DataFrame], output_dir: str, as_of: date
     def together(**stages: Callable[[], DataFrame]) -> list[DataFrame]:
         return in_parallel(spark, [partial(stage, *named) for named in stages.items()])
 
-    def refused(rules: ChangeLog, changes: DataFrame, parents: DataFrame) -> DataFrame:
-        return rules.judge(changes, parents).where(F.isnotnull("problem"))
-
-    edited, deals, *_ = together(
-        edited_products=lambda: merges.merge_listing_changes(
-            products, LISTING_EDITS.counting(edits, products)
-        ),
-        purchases=lambda: merges.merge_purchase_status(
-            purchases, STATUS_EVENTS.counting(events, purchases)
-        ),
-        products_quarantine=partial(refused, LISTING_EDITS, edits, products),
-        purchases_quarantine=partial(refused, STATUS_EVENTS, events, purchases),
-    )
+    def merge_log(
+        name: str, table: Table, rules: ChangeLog, changes: DataFrame, merge: Merge
+    ) -> DataFrame:
+        """A log's quarantine and merged table share one lookup, made only if either is missing."""
+        parents, refused = stored[table.name], F.isnotnull("problem")
+
+        @cache
+        def dated() -> DataFrame:
+            rows = materialize(rules.with_start(changes, parents))
+            cleanup.callback(release, rows)
+            return rows
+
+        with ExitStack() as cleanup:
+            stage(f"{table.name}_quarantine", lambda: rules.judge(dated(), parents).where(refused))
+            return stage(name, lambda: merge(parents, rules.counting(dated(), parents)))
+
+    logs = [
+        ("edited_products", PRODUCTS, LISTING_EDITS, edits, merges.merge_listing_changes),
+        ("purchases", PURCHASES, STATUS_EVENTS, events, merges.merge_purchase_status),
+    ]
+    edited, deals = in_parallel(spark, [partial(merge_log, *log) for log in logs])
     listings, people = together(
         products=lambda: merges.close_sold_listings(edited, deals).select(*PRODUCTS.columns),
         users=lambda: merges.refresh_user_ratings(users, reviews).select(*USERS.columns),

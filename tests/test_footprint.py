@@ -222,6 +222,18 @@ def test_loads_share_their_parents_keys_and_reports_their_counts_per_user(observ
     assert 0 < seen.scans["products"] <= 12
 
 
+def test_the_nightly_job_looks_each_log_up_once(observe):
+    seen = observe(
+        "nightly_upkeep",
+        products=[support.product(1)],
+        purchases=[support.purchase(1)],
+        product_changes=[support.change(1, "2025-01-01", product_id=1, price="7")],
+        purchase_changes=[support.change(1, "2025-01-01", purchase_id=1, status="cancelled")],
+    )
+    assert sorted(row[2] for row in seen.rows) == ["price", "status", "updated_at"]
+    assert seen.scans == Counter(product_changes=1, purchase_changes=1, products=3, purchases=3)
+
+
 def test_an_import_searches_the_stored_rows_once(observe):
     seen = observe(
         "import_keyed_dumps",

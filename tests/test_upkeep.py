@@ -21,6 +21,7 @@ from tests.support import (
     purchase,
     rows_of,
     user,
+    write_data,
 )
 
 
@@ -180,6 +181,35 @@ def test_the_nightly_job_resumes_and_repeats_no_stage(spark, awkward_dir, tmp_pa
         assert bag_of(final) == bag_of(read_table(spark, awkward_dir, table.name).drop(*updated))
 
 
+def test_the_nightly_job_takes_null_and_repeated_ids(spark, tmp_path, monkeypatch):
+    paid = change(1, "2025-01-01", purchase_id=1, status="paid")
+    early = change(2, "2020-01-01", purchase_id=1, status="cancelled")
+    odd = [
+        change(3, "2025-01-01", purchase_id=None, status="paid"),
+        change(4, None, purchase_id=2, status="paid"),
+        change(5, "2025-01-01", purchase_id=2, status=None),
+    ]
+    data_dir = write_data(
+        tmp_path / "data",
+        purchases=[purchase(key, paid_at="2024-01-02") for key in (1, 1, 2, None)],
+        purchase_changes=[paid, paid, early, early, *odd],
+    )
+
+    def run():
+        return as_text(nightly.run_nightly_upkeep(spark, data_dir, str(tmp_path)))
+
+    assert run() == 4 * ["purchases,1,status,delivered,paid"]
+    quarantine = read_published(spark, f"{tmp_path}/2025-02-01/purchases_quarantine")
+    assert sorted(as_text(quarantine)) == [
+        *2 * ["2,1,cancelled,2020-01-01,2020-01-01,before_parent"],
+        "3,,paid,2025-01-01,2025-01-01,unknown_parent",
+        "4,2,paid,,,no_time",
+        "5,2,,2025-01-01,2025-01-01,value_not_allowed",
+    ]
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.parquet", lambda *_, **__: pytest.fail())
+    assert len(run()) == 4
+
+
 def test_every_row_is_live_or_archived_through_stops_and_later_cutoffs(
     spark, sample_dir, tmp_path, monkeypatch
 ):
